@@ -2,32 +2,18 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
 from pyspark import StorageLevel
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lexitally.operators.lookups import hot_keys, join_lookup, with_every_salt, with_one_salt
-from lexitally.session import shuffle_partitions
+from lexitally.session import REUSE_GENERATED_CODE, default_settings, shuffle_partitions
 from lexitally.storage.scratch import materialize
 
 # Steps that run as one plan before the scores are stored and tested for convergence.
 _STEPS_PER_CHECK = 7
 
 
-def _extrapolation_weights(damping: float) -> Iterator[float]:
-    """Chebyshev weights, with which the error shrinks about 3.6 times as fast at damping 0.85.
-
-    They apply because an undirected network's transition matrix has only real eigenvalues.
-    """
-    yield 1.0
-    weight = 2.0
-    while True:
-        weight = 1 / (1 - damping**2 * weight / 4)
-        yield weight
-
-
 def _transitions(links: DataFrame, nodes: DataFrame) -> DataFrame:
     """``node``, ``target`` and the ``share`` of the node's score that flows to the target.
 
@@ -61,20 +47,31 @@ class _Network:
     def __exit__(self, *_: object) -> None:
         self._transitions.unpersist()
 
-    def spread(self, scores: DataFrame) -> DataFrame:
-        """Add to ``node``, ``score`` and ``previous`` the ``inflow`` from the node's neighbours."""
+    def step(self, state: DataFrame, aggregates: list[Column]) -> DataFrame:
+        """Send each node's state along its transitions, and aggregate what reaches each node."""
         if self._hubs is not None:
-            scores = with_every_salt(scores, self._hubs, "node")
-        is_loop = F.col("share").isNull()
-        return (
-            self._transitions.join(scores.hint("shuffle_hash"), self._key)
-            .groupBy(F.col("target").alias("node"))
-            .agg(
-                F.sum(F.col("share") * F.col("score")).alias("inflow"),
-                F.sum(F.when(is_loop, F.col("score"))).alias("score"),
-                F.sum(F.when(is_loop, F.col("previous"))).alias("previous"),
-            )
-        )
+            state = with_every_salt(state, self._hubs, "node")
+        flows = self._transitions.join(state.hint("shuffle_hash"), self._key)
+        return flows.groupBy(F.col("target").alias("node")).agg(*aggregates)
+
+
+def _next_state(damping: float, uniform: float) -> list[Column]:
+    """Aggregates for a node's next ``score``, ``previous`` score and ``boost``.
+
+    Plain power iteration is extrapolated by the Chebyshev factor ``boost``, which takes 3.6 times
+    fewer steps at damping 0.85. That is valid because an undirected network has only real
+    eigenvalues. The factor travels as a column so that every step runs the same compiled code.
+    """
+    is_loop, boost = F.col("share").isNull(), F.col("boost")
+    from_itself = boost * ((1 - damping) * uniform) + (1 - boost) * F.col("previous")
+    from_neighbour = boost * damping * F.col("share") * F.col("score")
+    # The first step is a plain one, after which the recurrence starts from 2.
+    last_boost = F.when(F.max(boost) == 1, 2.0).otherwise(F.max(boost))
+    return [
+        F.sum(F.when(is_loop, from_itself).otherwise(from_neighbour)).alias("score"),
+        F.max(F.when(is_loop, F.col("score"))).alias("previous"),
+        (1 / (1 - damping**2 / 4 * last_boost)).alias("boost"),
+    ]
 
 
 def centrality(
@@ -92,18 +89,16 @@ def centrality(
         .withColumn("node", F.monotonically_increasing_id())
     )
     uniform = 1 / max(nodes.count(), 1)
-    scores = nodes.select("node", F.lit(uniform).alias("score"), F.lit(uniform).alias("previous"))
-    weights = _extrapolation_weights(damping)
-    plain_step = (1 - damping) * uniform + damping * F.col("inflow")
+    start = {"score": F.lit(uniform), "previous": F.lit(uniform), "boost": F.lit(1.0)}
+    state = materialize(nodes.select("node").withColumns(start))
+    next_state = _next_state(damping, uniform)
     with _Network(_transitions(links, nodes)) as network:
         for _ in range(0, max_steps, _STEPS_PER_CHECK):
             for _ in range(_STEPS_PER_CHECK):
-                score = F.col("previous") + next(weights) * (plain_step - F.col("previous"))
-                scores = network.spread(scores).select(
-                    "node", score.alias("score"), F.col("score").alias("previous")
-                )
-            scores = materialize(scores)
+                state = network.step(state, next_state)
+            with default_settings(links.sparkSession, REUSE_GENERATED_CODE):
+                state = materialize(state)
             change = F.abs(F.col("score") - F.col("previous"))
-            if scores.where(change > tolerance * F.col("score")).isEmpty():
-                return nodes.join(scores, "node").select("word", "neighbours", "score")
+            if state.where(change > tolerance * F.col("score")).isEmpty():
+                return nodes.join(state, "node").select("word", "neighbours", "score")
     raise ArithmeticError(f"centrality scores did not settle within {max_steps} steps")

@@ -47,27 +47,38 @@ def top_phrases(phrases: DataFrame, k: int = DEFAULT_TOP) -> DataFrame:
     return ranked.select("n", "rank", "phrase", "cnt")
 
 
-def pair_counts(lines: DataFrame, rules: WordRules, distance: int, min_count: int = 1) -> DataFrame:
+def pair_counts(
+    lines: DataFrame, rules: WordRules, distance: int, min_count: int = 1, diagonal: bool = False
+) -> DataFrame:
     """``word``, ``partner`` and ``pair_cnt``, both ways, for different words near each other.
 
     Two words are near if at most ``distance`` places apart among their line's countable words.
+    With ``diagonal``, each word is also its own partner once, with its plain count.
     """
     near = _runs(lines, rules, distance + 1, keep_gaps=False).select(
-        F.col("run")[0].alias("one"), F.explode(F.slice("run", 2, distance)).alias("other")
+        F.col("run")[0].alias("one"), F.posexplode("run").alias("apart", "other")
     )
+    is_diagonal = F.col("low") == F.col("high")
     unordered = (
-        near.where(F.col("one") != F.col("other"))
+        near.where((F.col("one") != F.col("other")) | ((F.col("apart") == 0) & F.lit(diagonal)))
         .groupBy(F.least("one", "other").alias("low"), F.greatest("one", "other").alias("high"))
         .agg(F.count("*").alias("pair_cnt"))
-        .where(F.col("pair_cnt") >= min_count)
+        .where((F.col("pair_cnt") >= min_count) | is_diagonal)
+    )
+    ends = F.when(is_diagonal, F.array("low")).otherwise(F.array("low", "high"))
+    partner = F.when(F.col("word") == F.col("low"), F.col("high")).otherwise(F.col("low"))
+    return unordered.withColumn("word", F.explode(ends)).select(
+        "word", partner.alias("partner"), "pair_cnt"
     )
-    both_ways = F.stack(F.lit(2), "low", "high", "high", "low").alias("word", "partner")
-    return unordered.select(both_ways, "pair_cnt")
 
 
-def collocates(pairs: DataFrame, counts: DataFrame, k: int = 10) -> DataFrame:
+def collocates(
+    lines: DataFrame, rules: WordRules, distance: int = 4, min_count: int = 5, k: int = 10
+) -> DataFrame:
     """Each word's ``k`` partners with the highest pointwise mutual information (``score``, bits)."""
-    pairs, counts = materialize(pairs), materialize(counts)
+    table = materialize(pair_counts(lines, rules, distance, min_count, diagonal=True))
+    pairs = table.where("word <> partner")
+    counts = table.where("word = partner").select("word", F.col("pair_cnt").alias("cnt"))
     partner_counts = counts.select(F.col("word").alias("partner"), F.col("cnt").alias("partner_cnt"))
     strength = F.col("pair_cnt") / F.col("partner_cnt")
     ranked = first_rows(

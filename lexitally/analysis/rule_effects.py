@@ -79,25 +79,40 @@ def _literal_match_counts(blanked: Column, characters: str) -> list[Column]:
     return match_counts
 
 
-def skip_pattern_hits(lines: DataFrame, patterns: Sequence[str]) -> DataFrame:
-    """For each pattern, its matches and matching lines in the text as earlier patterns left it."""
-    patterns = [pattern for pattern in patterns if pattern]
-    rows = lines.where(F.col("line").isNotNull()).select(
-        "line", F.array().cast("array<int>").alias("matches")
-    )
-    for scrub_pass in scrub_passes(patterns):
-        found = F.regexp_extract_all("line", F.lit(scrub_pass.regex), 0)
+def _match_counts(lines: DataFrame, patterns: Sequence[str]) -> DataFrame:
+    """For each line, the array ``matches`` with the number of matches of each pattern in turn."""
+    rows = lines.select("line", F.array().cast("array<int>").alias("matches"))
+    passes = scrub_passes(patterns)
+    if len(passes) > text.MAX_NESTED_PASSES:
+
+        def apply(state: Column, pattern: Column) -> Column:
+            matches = F.array_append(state["matches"], F.regexp_count(state["line"], pattern))
+            line = F.regexp_replace(state["line"], pattern, " ")
+            return F.struct(line.alias("line"), matches.alias("matches"))
+
+        final = F.aggregate(F.lit(list(patterns)), F.struct("line", "matches"), apply)
+        return rows.select(final["matches"].alias("matches"))
+
+    for scrub_pass in passes:
+        rows = rows.withColumn("found", F.regexp_extract_all("line", F.lit(scrub_pass.regex), 0))
+        match_counts = [F.size("found")]
         if scrub_pass.characters:
-            rows = rows.withColumn("blanked", F.array_join(found, ""))
+            rows = rows.withColumn("blanked", F.array_join("found", ""))
             match_counts = _literal_match_counts(F.col("blanked"), scrub_pass.characters)
-        else:
-            match_counts = [F.size(found)]
+        scrubbed = F.when(F.size("found") > 0, text.after_passes(F.col("line"), [scrub_pass]))
         rows = rows.select(
-            text.after_passes(F.col("line"), [scrub_pass]).alias("line"),
+            scrubbed.otherwise(F.col("line")).alias("line"),
             F.concat("matches", F.array(*match_counts)).alias("matches"),
         )
+    return rows.select("matches")
+
+
+def skip_pattern_hits(lines: DataFrame, patterns: Sequence[str]) -> DataFrame:
+    """For each pattern, its matches and matching lines in the text as earlier patterns left it."""
+    patterns = [pattern for pattern in patterns if pattern]
     hits = (
-        rows.select(F.posexplode_outer("matches").alias("place", "n"))
+        _match_counts(lines.where(F.col("line").isNotNull()), patterns)
+        .select(F.posexplode_outer("matches").alias("place", "n"))
         .where(F.col("n") > 0)
         .groupBy("place")
         .agg(F.sum("n").alias("match_cnt"), F.count("*").alias("line_cnt"))

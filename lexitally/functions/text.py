@@ -15,8 +15,8 @@ LINE_END = r"\r\n|\r|\n"
 # An optional sign and any number of ASCII digits, so a lone sign is numeric too.
 NUMERIC = r"^[-+]?[0-9]*\z"
 
-# Deeper nests of replacements would exhaust the stack during planning.
-_MAX_NESTED_PASSES = 64
+# Deeper nests of replacements would exhaust the stack, so longer lists run as a (slower) loop.
+MAX_NESTED_PASSES = 64
 
 
 def folded(line: Column, case_sensitive: bool = False) -> Column:
@@ -31,7 +31,7 @@ def scrubbed(line: Column, patterns: Iterable[str]) -> Column:
 
 def after_passes(line: Column, passes: Sequence[ScrubPass]) -> Column:
     """The line after the given scrub passes."""
-    if len(passes) > _MAX_NESTED_PASSES:
+    if len(passes) > MAX_NESTED_PASSES:
         regexes = F.lit([scrub_pass.regex for scrub_pass in passes])
         return F.aggregate(regexes, line, lambda text, regex: F.regexp_replace(text, regex, " "))
     for scrub_pass in passes:
@@ -46,7 +46,7 @@ def token_array(line: Column, patterns: Iterable[str] = ()) -> Column:
     if passes and passes[-1].characters:
         # Blanking characters just before splitting equals splitting at them.
         separators += passes.pop().characters
-    token = character_class(separators, negate=True) + "+"
+    token = character_class(separators, negate=True) + "++"
     return F.regexp_extract_all(after_passes(line, passes), F.lit(token), 0)
 
 

@@ -12,20 +12,22 @@ from lexitally.operators.ranking import DEFAULT_TOP, top_k
 from lexitally.storage.scratch import materialize
 
 
-def _feature_rates(doc_counts: DataFrame, features: int) -> DataFrame:
-    """``doc`` and ``rates``: its share of each of the corpus's top words, zeros included."""
+def _feature_rates(doc_counts: DataFrame, catalog: DataFrame, features: int) -> DataFrame:
+    """``doc``, ``author``, ``feature`` and ``rate`` for each of the top words, zeros included."""
     doc_counts = materialize(doc_counts)
     leaders = F.broadcast(top_k(merge_counts(doc_counts), features).select("word", "rank"))
-    entry = F.when(F.col("rank").isNotNull(), F.struct("rank", "cnt"))
-    rates = F.transform(
-        F.sequence(F.lit(1).cast("bigint"), F.lit(features)),
-        lambda rank: F.zeroifnull(F.col("counts")[rank]) / F.col("occurrences"),
-    )
-    return (
+    # A document's map has at most one entry per feature.
+    entries = F.collect_list(F.when(F.col("rank").isNotNull(), F.struct("rank", "cnt")))
+    docs = materialize(
         doc_counts.join(leaders, "word", "left")
         .groupBy("doc")
-        .agg(F.sum("cnt").alias("occurrences"), F.map_from_entries(F.collect_list(entry)).alias("counts"))
-        .select("doc", rates.alias("rates"))
+        .agg(F.sum("cnt").alias("occurrences"), F.map_from_entries(entries).alias("counts"))
+        .join(catalog.select("doc", "author"), "doc", "left")
+    )
+    rate = F.zeroifnull(F.col("counts")[F.col("feature")]) / F.col("occurrences")
+    every_feature = F.explode(F.sequence(F.lit(1), F.lit(features).cast("bigint")))
+    return docs.withColumn("feature", every_feature).select(
+        "doc", "author", "feature", rate.alias("rate")
     )
 
 
@@ -38,10 +40,7 @@ def attribute_authors(
     mean rates, each measured in standard deviations of the attributed documents. Words whose rate
     does not vary among those are skipped.
     """
-    docs = materialize(
-        _feature_rates(doc_counts, features).join(catalog.select("doc", "author"), "doc", "left")
-    )
-    rates = docs.select("doc", "author", F.posexplode("rates").alias("feature", "rate"))
+    rates = _feature_rates(doc_counts, catalog, features)
     attributed = rates.where(F.col("author").isNotNull())
     spreads = (
         attributed.groupBy("feature")

@@ -12,6 +12,17 @@ from lexitally.operators.ordering import number_rows
 from lexitally.storage.scratch import materialize
 
 
+def _assignments(vectors: DataFrame, clusters: int, seed: int) -> DataFrame:
+    """``doc`` and ``cluster_id``."""
+    # MLlib fails unless it finds that many different starting points. The extra sampling steps
+    # let it find them even among masses of identical documents.
+    clusters = vectors.select(F.xxhash64("features")).distinct().limit(clusters).count()
+    if clusters < 2:
+        return vectors.select("doc", F.lit(0).alias("cluster_id"))
+    k_means = KMeans(k=clusters, initSteps=4, maxIter=50, seed=seed, predictionCol="cluster_id")
+    return k_means.fit(vectors).transform(vectors).select("doc", "cluster_id")
+
+
 def _distances_to_means(weights: DataFrame, assignments: DataFrame) -> DataFrame:
     """Squared distance of each unit vector to its cluster's mean: 1 - 2 x.m + m.m."""
     members = join_lookup(weights, assignments, "doc")
@@ -43,11 +54,7 @@ def cluster_docs(
     Documents with none of those words get no row.
     """
     weights = materialize(unit_length(tf_idf_weights(doc_counts, one_doc_in), "doc"))
-    if weights.isEmpty():
-        return weights.select("doc", F.lit(0).alias("cluster_id"), F.lit(0.0).alias("distance"))
     numbered = number_rows(weights.select("word").distinct(), ["word"])
     vocabulary = numbered.select("word", (F.col("rank") - 1).cast("int").alias("index"))
     vectors = doc_vectors(weights, vocabulary, "weight")
-    model = KMeans(k=clusters, maxIter=50, seed=seed, predictionCol="cluster_id").fit(vectors)
-    assignments = materialize(model.transform(vectors).select("doc", "cluster_id"))
-    return _distances_to_means(weights, assignments)
+    return _distances_to_means(weights, materialize(_assignments(vectors, clusters, seed)))

@@ -13,6 +13,8 @@ from lexitally.operators.ordering import first_rows
 from lexitally.session import shuffle_partitions
 from lexitally.storage.scratch import materialize, scratch_path
 
+_VECTORS_SCHEMA = StructType().add("doc", "string").add("features", VectorUDT())
+
 
 def tf_idf_weights(doc_counts: DataFrame, one_doc_in: int | None = None) -> DataFrame:
     """``doc``, ``word`` and ``weight``, which is ``cnt * ln(1 + documents / doc_cnt)``.
@@ -63,7 +65,7 @@ def doc_vectors(entries: DataFrame, vocabulary: DataFrame, value: str) -> DataFr
         F.col("all.value").alias("values"),
     )
     path = str(scratch_path(spark, "vectors"))
-    vectors = collected.select("doc", stored_vector.alias("features"))
-    vectors.repartition(shuffle_partitions(spark), "doc").sortWithinPartitions("doc").write.parquet(path)
-    schema = StructType().add("doc", "string").add("features", VectorUDT())
-    return spark.read.schema(schema).parquet(path)
+    collected.select("doc", stored_vector.alias("features")).write.parquet(path)
+    vectors = spark.read.schema(_VECTORS_SCHEMA).parquet(path)
+    # A fixed arrangement makes seeded training repeatable, and spreads its heavy work evenly.
+    return vectors.repartition(shuffle_partitions(spark), "doc").sortWithinPartitions("doc")

@@ -13,8 +13,9 @@ from lexitally.learning.features import doc_vectors, widespread_words
 from lexitally.operators.counts import doc_frequencies, number_of_docs
 from lexitally.storage.scratch import materialize
 
-# The online optimizer updates the topics from a fresh mini-batch of about this many documents.
-_DOCS_PER_STEP = 50_000
+# Each step of the online optimizer learns from a fresh mini-batch. Together they amount to one
+# pass over a large corpus, and to several over a small one.
+_MIN_DOCS_PER_STEP = 1_024
 
 _WORDS_SCHEMA = "topic_id int, rank int, word string, weight double"
 _MIXES_SCHEMA = "doc string, topic_id int, share double"
@@ -58,7 +59,7 @@ def learn_topics(
     model = LDA(
         k=topics,
         maxIter=steps,
-        subsamplingRate=min(1.0, _DOCS_PER_STEP / docs),
+        subsamplingRate=min(1.0, max(1 / steps, _MIN_DOCS_PER_STEP / docs)),
         learningOffset=1.0,
         seed=seed,
     ).fit(vectors)
@@ -73,5 +74,7 @@ def learn_topics(
             F.col("termWeights")[F.col("place")].alias("weight"),
         )
     )
-    shares = F.posexplode(vector_to_array("topicDistribution")).alias("topic_id", "share")
-    return Topics(words, model.transform(vectors).select("doc", shares))
+    mixes = model.transform(vectors).select("doc", vector_to_array("topicDistribution").alias("mix"))
+    # MLlib gives zeros to a document without any of the model's words. It gets even shares.
+    mix = F.when(F.array_max("mix") > 0, F.col("mix")).otherwise(F.lit([1 / topics] * topics))
+    return Topics(words, mixes.select("doc", F.posexplode(mix).alias("topic_id", "share")))

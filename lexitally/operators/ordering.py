@@ -7,6 +7,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from lexitally.operators.lookups import join_lookup
 from lexitally.session import shuffle_partitions
 from lexitally.storage.scratch import materialize
 
@@ -21,50 +22,69 @@ def line_block(lines_per_block: int = LINES_PER_BLOCK) -> Column:
     return F.expr(f"line_no div {lines_per_block:d}")
 
 
-def running_totals(
-    rows: DataFrame, order: SortOrder, totals: Mapping[str, Column], by: Sequence[str] = ()
-) -> DataFrame:
-    """Add, for each entry of ``totals``, its sum up to and including the row within its group.
+def number_runs(rows: DataFrame, run: Sequence[str], by: Sequence[str], name: str) -> DataFrame:
+    """Number each group's rows from 1, when they come in runs that are in order already.
 
-    The rows are cut into ordered slices of similar size, so that a large group spans many. Each
-    slice is summed on its own and then raised by what its group gathered in earlier slices.
+    The ``run`` columns identify and order the runs of a group. Within a run, the column
+    ``_sequence`` must count up by one. A single offset per run is then all that has to be worked
+    out, and no rows are sorted. The helper columns are dropped.
     """
-    # Slice boundaries come from a sample. Storing the slices makes both passes see the same ones.
-    sliced = materialize(
-        rows.repartitionByRange(*by, *order).withColumn("_slice", F.spark_partition_id())
-    )
-    earlier = Window.partitionBy(*by).orderBy("_slice").rowsBetween(Window.unboundedPreceding, -1)
-    gathered = F.struct(*(F.sum(name).over(earlier).alias(name) for name in totals))
-    # Only a slice's first group can have begun earlier: at most one row per shuffle partition.
-    carried = (
-        sliced.groupBy(*by, "_slice")
-        .agg(*(F.sum(value).alias(name) for name, value in totals.items()))
-        .select(
-            F.struct(*by, "_slice").alias("_part"),
-            F.when(F.count("*").over(earlier) > 0, gathered).alias("_carried"),
-        )
-        .where(F.col("_carried").isNotNull())
-    )
-    same_part = [F.col(name).eqNullSafe(F.col("_part")[name]) for name in (*by, "_slice")]
-    so_far = (
-        Window.partitionBy("_slice", *by)
-        .orderBy(*order)
-        .rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    rows = materialize(rows)
+    up_to_run = F.sum("_rows").over(Window.partitionBy(*by).orderBy(*run))
+    offsets = (
+        rows.groupBy(*by, *run)
+        .agg(F.count("*").alias("_rows"), F.max("_sequence").alias("_last"))
+        .select(*by, *run, (up_to_run - F.col("_last")).alias("_offset"))
     )
     return (
-        sliced.repartitionById(shuffle_partitions(rows.sparkSession), "_slice")
-        .withColumns({name: F.sum(value).over(so_far) for name, value in totals.items()})
-        .join(F.broadcast(carried), same_part, "left")
-        .withColumns({name: F.col(name) + F.zeroifnull(F.col("_carried")[name]) for name in totals})
-        .select(*rows.columns, *totals)
+        join_lookup(rows, offsets, *by, *run)
+        .withColumn(name, F.col("_sequence") + F.col("_offset"))
+        .drop(*run, "_sequence", "_offset")
     )
 
 
+def _in_slices(rows: DataFrame, order: SortOrder) -> DataFrame:
+    """Sort the rows into numbered slices of similar size, one per task.
+
+    Slice boundaries come from a sample, so the result must be stored before it is used twice.
+    """
+    ordered = rows.repartitionByRange(*order).sortWithinPartitions(*order)
+    return ordered.withColumn("_slice", F.spark_partition_id())
+
+
 def number_rows(
     rows: DataFrame, order: SortOrder, by: Sequence[str] = (), name: str = "rank"
 ) -> DataFrame:
-    """Number all rows of each group from 1, in 64 bits."""
-    return running_totals(rows, order, {name: F.lit(1)}, by)
+    """Number all rows of each group from 1, in 64 bits. A large group spans many tasks.
+
+    The ``by`` columns must not be null.
+    """
+    sliced = _in_slices(rows, [*by, *order]).withColumn("_sequence", F.monotonically_increasing_id())
+    return number_runs(sliced, ["_slice"], by, name)
+
+
+def running_totals(rows: DataFrame, order: SortOrder, totals: Mapping[str, Column]) -> DataFrame:
+    """Add, for each entry of ``totals``, its sum over all rows up to and including this one.
+
+    Each slice of the order is summed on its own, then raised by the sum of the earlier slices.
+    """
+    sliced = materialize(_in_slices(rows, order))
+    earlier = Window.orderBy("_slice").rowsBetween(Window.unboundedPreceding, -1)
+    carry = F.struct(*(F.zeroifnull(F.sum(name).over(earlier)).alias(name) for name in totals))
+    # One row per shuffle partition.
+    carried = (
+        sliced.groupBy("_slice")
+        .agg(*(F.sum(value).alias(name) for name, value in totals.items()))
+        .select("_slice", carry.alias("_carry"))
+    )
+    so_far = Window.partitionBy("_slice").orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
+    sums = {name: F.sum(value).over(so_far) + F.col("_carry")[name] for name, value in totals.items()}
+    return (
+        sliced.join(F.broadcast(carried), "_slice")
+        .repartitionById(shuffle_partitions(rows.sparkSession), "_slice")
+        .withColumns(sums)
+        .select(*rows.columns, *totals)
+    )
 
 
 def first_rows(

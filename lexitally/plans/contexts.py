@@ -8,7 +8,6 @@ from lexitally.analysis import cooccurrence
 from lexitally.analysis.centrality import centrality
 from lexitally.analysis.concordance import concordance
 from lexitally.analysis.word_index import read_word_index, write_word_index
-from lexitally.operators.counts import count_words
 from lexitally.plans import sql
 from lexitally.plans.collection import Collection
 from lexitally.rules import ASCII_PUNCTUATION, WordList, WordRules
@@ -73,9 +72,7 @@ TOP_PHRASES_SQL = f"""
 def word_collocates(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each word, the ten words most drawn to it, among those seen within four places 5+ times."""
     collection = Collection(spark, data_dir)
-    lines, rules = collection.numbered_lines(), collection.analysis_rules()
-    pairs = cooccurrence.pair_counts(lines, rules, distance=4, min_count=5)
-    return cooccurrence.collocates(pairs, count_words(lines, rules))
+    return cooccurrence.collocates(collection.numbered_lines(), collection.analysis_rules())
 
 
 WORD_COLLOCATES_SQL = f"""

@@ -90,9 +90,14 @@ def top_words_after_restart(
     collection = Collection(spark, data_dir)
     folder = output_or_scratch(spark, folder, "two-stage-report")
     rules = collection.report_rules()
-    # The stages share nothing but the saved state, exactly as if they ran in separate applications.
-    ResumableCorpusJob(spark, folder / "state", str(data_dir), rules).count(collection.lines())
-    return ResumableCorpusJob(spark, folder / "state", str(data_dir), rules).finish(folder / "output")
+
+    def resume() -> ResumableCorpusJob:
+        # The stages share nothing but the saved state, as if they ran in separate applications.
+        return ResumableCorpusJob(spark, folder / "state", str(data_dir), rules)
+
+    if not resume().is_counted():
+        resume().count(collection.lines())
+    return resume().finish(folder / "output")
 
 
 TOP_WORDS_AFTER_RESTART_SQL = CORPUS_TOP_WORDS_SQL

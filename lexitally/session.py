@@ -8,6 +8,9 @@ from contextlib import contextmanager
 from pyspark import SparkConf
 from pyspark.sql import SparkSession
 
+# Lets the equal stages of an iterative plan share one compiled class.
+REUSE_GENERATED_CODE = {"spark.sql.codegen.useIdInClassName": "false"}
+
 DEFAULT_SETTINGS = {
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
@@ -17,6 +20,10 @@ DEFAULT_SETTINGS = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # Tokenizing costs far more per byte than opening a file, so small inputs are split finely.
     "spark.sql.files.openCostInBytes": "256k",
+    # Iterations and micro-batches repeat their plans. These let them reuse compiled code.
+    "spark.sql.artifact.isolation.enabled": "false",
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    **REUSE_GENERATED_CODE,
 }
 
 
@@ -37,6 +44,12 @@ def shuffle_partitions(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
+def bounded_listing(spark: SparkSession) -> dict[str, str]:
+    """Settings under which listing many paths takes one task per core instead of one per path."""
+    cores = spark.sparkContext.defaultParallelism
+    return {"spark.sql.sources.parallelPartitionDiscovery.parallelism": str(cores)}
+
+
 def broadcast_limit(spark: SparkSession) -> int:
     """Size in bytes up to which the session allows a table to be broadcast; negative for never."""
     return spark._jconf.autoBroadcastJoinThreshold()

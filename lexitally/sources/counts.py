@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lexitally.functions import formats
-from lexitally.session import default_settings
+from lexitally.session import bounded_listing, default_settings
 from lexitally.sources.text_folder import number_lines, reading_position
 from lexitally.storage.paths import Location, SharedPath
 
@@ -60,11 +60,7 @@ def scan_frequency_table(
     :func:`parse_frequency_lines` for tables that may be damaged.
     """
     path = SharedPath(spark, path).require_existing()
-    # Left alone, Spark would start a task per document only to list that document's folder.
-    listing_tasks = str(spark.sparkContext.defaultParallelism)
-    with default_settings(
-        spark, {"spark.sql.sources.parallelPartitionDiscovery.parallelism": listing_tasks}
-    ):
+    with default_settings(spark, bounded_listing(spark)):
         scan = spark.read.text(str(path), recursiveFileLookup=True)
     lines = scan.select(F.col("value").alias("line"), *(reading_position() if with_rank else []))
     malformed = F.raise_error(F.concat(F.lit("malformed frequency line: "), "line"))

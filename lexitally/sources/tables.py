@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from lexitally.storage.paths import Location
 
@@ -34,9 +35,12 @@ def read_table(spark: SparkSession, data_dir: Location, name: str) -> DataFrame:
 
 
 def spread(scan: DataFrame, *key: Column | str) -> DataFrame:
-    """Repartition a scan that would leave most cores idle while its text is tokenized.
+    """Repartition a table by ``key`` if it has too few row groups to keep half the cores busy.
 
-    A scan with so few partitions is small, so this never shuffles a large input.
+    Such a table is small, so this never shuffles a large input. The test reads no column.
     """
     cores = scan.sparkSession.sparkContext.defaultParallelism
-    return scan.repartition(cores, *key) if 2 * scan.rdd.getNumPartitions() <= cores else scan
+    if scan.rdd.getNumPartitions() > 2 * cores:
+        return scan
+    busy = scan.select(F.spark_partition_id()).distinct().take(cores)
+    return scan.repartition(cores, *key) if 2 * len(busy) <= cores else scan

@@ -9,12 +9,11 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lexitally.operators.lookups import join_lookup
+from lexitally.operators.ordering import number_runs
 from lexitally.storage.paths import Location, SharedPath
-from lexitally.storage.scratch import materialize
 
 READ_OPTIONS = {
     # Spark's own rule lets a name such as "_a=b.txt" through, taking it for a partition.
@@ -65,19 +64,6 @@ def scan_numbered_lines(spark: SparkSession, folder: Location) -> DataFrame:
 def number_lines(lines: DataFrame, by: Sequence[str], name: str) -> DataFrame:
     """Number the lines of each group of whole files from 1, taking its files in name order.
 
-    ``lines`` must hold the :func:`reading_position`. A task reads a split's lines consecutively,
-    so one offset per split is all that has to be worked out; no lines are sorted.
+    ``lines`` must hold the :func:`reading_position`.
     """
-    lines = materialize(lines)
-    split = [*by, "_file", "_split"]
-    up_to_split = F.sum("_lines").over(Window.partitionBy(*by).orderBy("_file", "_split"))
-    offsets = (
-        lines.groupBy(*split)
-        .agg(F.count("*").alias("_lines"), F.max("_sequence").alias("_last"))
-        .select(*split, (up_to_split - F.col("_last")).alias("_offset"))
-    )
-    return (
-        join_lookup(lines, offsets, *split)
-        .withColumn(name, F.col("_sequence") + F.col("_offset"))
-        .drop("_file", "_split", "_sequence", "_offset")
-    )
+    return number_runs(lines, ["_file", "_split"], by, name)

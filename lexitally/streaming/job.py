@@ -8,8 +8,9 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
+from lexitally.jobs.standing_tables import pin_rules
 from lexitally.rules import WordRules
-from lexitally.session import default_settings
+from lexitally.session import bounded_listing, default_settings
 from lexitally.storage.paths import Location, SharedPath
 from lexitally.storage.scratch import scratch_scope
 from lexitally.storage.versioned import VersionedTable
@@ -20,6 +21,8 @@ STREAM_SETTINGS = {
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    # Keeping count of the state's rows would cost a read for every write.
+    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
     # No result here waits for the watermark, so a batch without data would do nothing useful.
     "spark.sql.streaming.noDataMicroBatches.enabled": "false",
 }
@@ -36,6 +39,7 @@ class StreamingJob(ABC):
         self.spark = spark
         self.folder = SharedPath(spark, folder)
         self.rules = rules
+        pin_rules(self.folder, rules)
 
     @abstractmethod
     def result(self) -> DataFrame:
@@ -55,7 +59,6 @@ class StreamingJob(ABC):
 
     def start(self, stream: DataFrame, every: str | None = None) -> list[StreamingQuery]:
         """Start a batch ``every`` so often or, without it, take what has arrived and stop."""
-        self._check_rules()
         main = self._changes(stream).writeStream.outputMode("update")
         writers: dict[str, DataStreamWriter] = {"main": main.foreachBatch(self._on_batch)}
         if (rejected := self._rejected(stream)) is not None:
@@ -70,26 +73,18 @@ class StreamingJob(ABC):
 
     def run(self, stream: DataFrame, every: str | None = None) -> None:
         """:meth:`start` the job and wait until it ends, raising the error if it fails."""
-        queries = self.start(stream, every)
-        try:
-            running = queries
-            while running:
-                running = [query for query in running if not query.awaitTermination(1)]
-        finally:
-            for query in queries:
-                query.stop()
+        with default_settings(self.spark, bounded_listing(self.spark)):
+            running = queries = self.start(stream, every)
+            try:
+                while running:
+                    running = [query for query in running if not query.awaitTermination(1)]
+            finally:
+                for query in queries:
+                    query.stop()
 
     def _table(self, name: str, schema: str, key: Sequence[str] = ()) -> VersionedTable:
         return VersionedTable(self.spark, f"{self.folder}/{name}", schema, key)
 
-    def _check_rules(self) -> None:
-        fingerprint = self.rules.fingerprint()
-        recorded = self.folder / "rules.fingerprint"
-        if not recorded.exists():
-            recorded.write_text(fingerprint)
-        elif recorded.read_text() != fingerprint:
-            raise ValueError(f"{self.folder} holds counts that were made under other word rules")
-
     def _on_batch(self, changes: DataFrame, batch_id: int) -> None:
         with scratch_scope(self.spark):
             self._store(f"batch-{batch_id}", changes)
