@@ -39,14 +39,15 @@ def learn_topics(
     doc_counts: DataFrame,
     topics: int = 12,
     leading_words: int = 10,
-    vocabulary_size: int = 2_000,
+    vocabulary_size: int = 750,
     steps: int = 20,
     seed: int = 0,
 ) -> Topics:
     """Learn ``topics`` themes, and the mix of them in every document that has words.
 
     The model knows the ``vocabulary_size`` most widespread words among those in at most half of
-    the documents; words that are everywhere say nothing about a theme.
+    the documents. Words that are everywhere say nothing about a theme, and rare ones are mostly
+    the names of single works, which would crowd the themes out.
     """
     spark = doc_counts.sparkSession
     doc_counts = materialize(doc_counts)
@@ -61,6 +62,9 @@ def learn_topics(
         maxIter=steps,
         subsamplingRate=min(1.0, max(1 / steps, _MIN_DOCS_PER_STEP / docs)),
         learningOffset=1.0,
+        # A learned prior soon pins each document to one topic, which locks in early mistakes.
+        docConcentration=[1.0],
+        optimizeDocConcentration=False,
         seed=seed,
     ).fit(vectors)
     words = (
