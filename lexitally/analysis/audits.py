@@ -80,7 +80,8 @@ def reconcile_frequency_tables(frequency_lines: DataFrame) -> DataFrame:
     """
 
     def total(layout: str) -> Column:
-        return F.sum(F.when(F.col("layout") == layout, F.col("cnt")).otherwise(0).cast("decimal(28)"))
+        cnt = F.when(F.col("layout") == layout, F.col("cnt")).otherwise(0)
+        return F.sum(cnt.cast("decimal(28)"))
 
     figures = ("corpus_cnt", "docs_cnt", "difference")
     return (

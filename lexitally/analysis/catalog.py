@@ -28,7 +28,8 @@ def _labelled_lines(lines: DataFrame, catalog: DataFrame, name: str, label: Colu
 
 def author_counts(lines: DataFrame, catalog: DataFrame, rules: WordRules) -> DataFrame:
     """Word counts per ``author``, over the documents that have one."""
-    return count_words(_labelled_lines(lines, catalog, "author", F.col("author")), rules, ["author"])
+    attributed = _labelled_lines(lines, catalog, "author", F.col("author"))
+    return count_words(attributed, rules, ["author"])
 
 
 def facet_counts(lines: DataFrame, catalog: DataFrame, rules: WordRules) -> DataFrame:
@@ -54,6 +55,7 @@ def decade_trends(
     # All other words are counted as one null word, which is enough for the decade's total.
     lumped = flagged.withColumn("word", F.when(F.col("is_watched"), F.col("word")))
     counts = materialize(word_counts(lumped, ["decade"]))
+    # One small array, with an element per decade.
     decades = (
         counts.groupBy("decade")
         .agg(F.sum("cnt").alias("total"))

@@ -7,8 +7,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lexitally.operators.lookups import hot_keys, join_lookup, with_every_salt, with_one_salt
-from lexitally.session import REUSE_GENERATED_CODE, default_settings, shuffle_partitions
-from lexitally.storage.scratch import materialize
+from lexitally.session import REUSE_GENERATED_CODE, scoped_settings, shuffle_partitions
+from lexitally.storage.scratch import materialize, tasks_for
 
 # Steps that run as one plan before the scores are stored and tested for convergence.
 _STEPS_PER_CHECK = 7
@@ -92,13 +92,15 @@ def centrality(
     start = {"score": F.lit(uniform), "previous": F.lit(uniform), "boost": F.lit(1.0)}
     state = materialize(nodes.select("node").withColumns(start))
     next_state = _next_state(damping, uniform)
-    with _Network(_transitions(links, nodes)) as network:
+    transitions = _transitions(links, nodes)
+    # A fixed number of partitions keeps each step's scores aligned with the cached transitions.
+    settings = {"spark.sql.shuffle.partitions": str(tasks_for(transitions)), **REUSE_GENERATED_CODE}
+    unsettled = F.abs(F.col("score") - F.col("previous")) > tolerance * F.col("score")
+    with scoped_settings(links.sparkSession, settings), _Network(transitions) as network:
         for _ in range(0, max_steps, _STEPS_PER_CHECK):
             for _ in range(_STEPS_PER_CHECK):
                 state = network.step(state, next_state)
-            with default_settings(links.sparkSession, REUSE_GENERATED_CODE):
-                state = materialize(state)
-            change = F.abs(F.col("score") - F.col("previous"))
-            if state.where(change > tolerance * F.col("score")).isEmpty():
+            state = materialize(state)
+            if state.where(unsettled).isEmpty():
                 return nodes.join(state, "node").select("word", "neighbours", "score")
     raise ArithmeticError(f"centrality scores did not settle within {max_steps} steps")

@@ -77,7 +77,8 @@ def concordance(
     worked on in blocks of lines, which then exchange only their first and last few tokens.
     """
     tokens = _tokens_in_context(lines, rules, width, line_block(lines_per_block))
-    needed = materialize(watched.flag(tokens, "is_hit").where("is_hit OR opens_block OR closes_block"))
+    flagged = watched.flag(tokens, "is_hit")
+    needed = materialize(flagged.where("is_hit OR opens_block OR closes_block"))
 
     head = F.when(F.col("opens_block"), _first(F.concat(F.array("word"), "right"), width))
     tail = F.when(F.col("closes_block"), _last(F.concat("left", F.array("word")), width))

@@ -27,7 +27,7 @@ def _runs(lines: DataFrame, rules: WordRules, length: int, keep_gaps: bool) -> D
 
 
 def phrase_counts(lines: DataFrame, rules: WordRules, sizes: Sequence[int] = (2, 3)) -> DataFrame:
-    """``n``, ``phrase`` and ``cnt`` for runs of ``n`` adjacent words. A dropped token breaks a run."""
+    """``n``, ``phrase`` and ``cnt`` for ``n`` adjacent words with no dropped token between."""
     phrases = []
     for n in sizes:
         parts = [part for step in range(n) for part in (F.lit(" "), F.col("run")[step])]
@@ -75,11 +75,11 @@ def pair_counts(
 def collocates(
     lines: DataFrame, rules: WordRules, distance: int = 4, min_count: int = 5, k: int = 10
 ) -> DataFrame:
-    """Each word's ``k`` partners with the highest pointwise mutual information (``score``, bits)."""
+    """Each word's ``k`` partners of highest pointwise mutual information (``score``, in bits)."""
     table = materialize(pair_counts(lines, rules, distance, min_count, diagonal=True))
     pairs = table.where("word <> partner")
     counts = table.where("word = partner").select("word", F.col("pair_cnt").alias("cnt"))
-    partner_counts = counts.select(F.col("word").alias("partner"), F.col("cnt").alias("partner_cnt"))
+    partner_counts = counts.toDF("partner", "partner_cnt")
     strength = F.col("pair_cnt") / F.col("partner_cnt")
     ranked = first_rows(
         join_lookup(pairs, partner_counts, "partner"), [strength.desc(), "partner"], k, ["word"]

@@ -1,4 +1,4 @@
-"""What the word rules remove, and what they might, for keeping stop lists and skip files in shape."""
+"""What the word rules remove, and what they might: for maintaining stop lists and skip files."""
 
 from __future__ import annotations
 
@@ -64,66 +64,62 @@ def stop_word_hits(lines: DataFrame, stop_words: DataFrame, rules: WordRules) ->
     )
 
 
-def _literal_match_counts(blanked: Column, characters: str) -> list[Column]:
-    """Matches of each pattern of a literal run, given all the characters that the run blanks."""
-    match_counts: list[Column] = []
-    for place, character in enumerate(characters):
-        if character == " ":
-            # A space also matches what the run's earlier patterns have turned into spaces.
-            others = F.translate(blanked, characters[: place + 1], "")
-        elif character in characters[:place]:
-            others = blanked
-        else:
-            others = F.replace(blanked, F.lit(character))
-        match_counts.append(F.length(blanked) - F.length(others))
-    return match_counts
-
-
-def _match_counts(lines: DataFrame, patterns: Sequence[str]) -> DataFrame:
-    """For each line, the array ``matches`` with the number of matches of each pattern in turn."""
-    rows = lines.select("line", F.array().cast("array<int>").alias("matches"))
+def _match_labels(lines: DataFrame, patterns: Sequence[str]) -> tuple[DataFrame, list[str]]:
+    """Each line's array ``labels``, with one element per match, and the label of each pattern."""
+    rows = lines.select("line", F.array().cast("array<string>").alias("labels"))
     passes = scrub_passes(patterns)
     if len(passes) > text.MAX_NESTED_PASSES:
-
-        def apply(state: Column, pattern: Column) -> Column:
-            matches = F.array_append(state["matches"], F.regexp_count(state["line"], pattern))
-            line = F.regexp_replace(state["line"], pattern, " ")
-            return F.struct(line.alias("line"), matches.alias("matches"))
-
-        final = F.aggregate(F.lit(list(patterns)), F.struct("line", "matches"), apply)
-        return rows.select(final["matches"].alias("matches"))
-
+        return _match_labels_in_a_loop(rows, patterns)
+    labels: list[str] = []
     for scrub_pass in passes:
-        rows = rows.withColumn("found", F.regexp_extract_all("line", F.lit(scrub_pass.regex), 0))
-        match_counts = [F.size("found")]
         if scrub_pass.characters:
-            rows = rows.withColumn("blanked", F.array_join("found", ""))
-            match_counts = _literal_match_counts(F.col("blanked"), scrub_pass.characters)
+            # A matched character is its own label. It belongs to the first pattern that lists it.
+            added = F.col("found")
+            for character in scrub_pass.characters:
+                labels.append("shadowed" if character in labels else character)
+        else:
+            labels.append(f"step {len(labels)}")
+            added = F.array_repeat(F.lit(labels[-1]), F.size("found"))
         scrubbed = F.when(F.size("found") > 0, text.after_passes(F.col("line"), [scrub_pass]))
+        rows = rows.withColumn("found", F.regexp_extract_all("line", F.lit(scrub_pass.regex), 0))
         rows = rows.select(
             scrubbed.otherwise(F.col("line")).alias("line"),
-            F.concat("matches", F.array(*match_counts)).alias("matches"),
+            F.concat("labels", added).alias("labels"),
         )
-    return rows.select("matches")
+    return rows.select("labels"), labels
+
+
+def _match_labels_in_a_loop(
+    rows: DataFrame, patterns: Sequence[str]
+) -> tuple[DataFrame, list[str]]:
+    def apply(state: Column, step: Column) -> Column:
+        added = F.array_repeat(step["0"], F.regexp_count(state["line"], step["1"]))
+        line = F.regexp_replace(state["line"], step["1"], " ")
+        return F.struct(line.alias("line"), F.concat(state["labels"], added).alias("labels"))
+
+    labels = [f"step {place}" for place in range(len(patterns))]
+    steps = F.arrays_zip(F.lit(labels), F.lit(list(patterns)))
+    final = F.aggregate(steps, F.struct("line", "labels"), apply)
+    return rows.select(final["labels"].alias("labels")), labels
 
 
 def skip_pattern_hits(lines: DataFrame, patterns: Sequence[str]) -> DataFrame:
     """For each pattern, its matches and matching lines in the text as earlier patterns left it."""
     patterns = [pattern for pattern in patterns if pattern]
+    matches, labels = _match_labels(lines.where(F.col("line").isNotNull()), patterns)
+    in_line = F.size("labels") - F.size(F.array_remove("labels", F.col("label")))
     hits = (
-        _match_counts(lines.where(F.col("line").isNotNull()), patterns)
-        .select(F.posexplode_outer("matches").alias("place", "n"))
-        .where(F.col("n") > 0)
-        .groupBy("place")
-        .agg(F.sum("n").alias("match_cnt"), F.count("*").alias("line_cnt"))
-    )
-    listed = lines.sparkSession.range(1).select(
-        F.posexplode(F.lit(patterns).cast("array<string>")).alias("place", "pattern")
+        matches.withColumn("label", F.explode(F.array_distinct("labels")))
+        .groupBy("label")
+        .agg(F.sum(in_line).alias("match_cnt"), F.count("*").alias("line_cnt"))
     )
-    step = (F.col("place") + 1).cast("bigint").alias("step")
-    return (
-        listed.join(hits, "place", "left").fillna(0).select("pattern", step, "match_cnt", "line_cnt")
+    columns = [F.lit(values).cast("array<string>") for values in (patterns, labels)]
+    listed = (
+        lines.sparkSession.range(1)
+        .select(F.posexplode(F.arrays_zip(*columns)))
+        .selectExpr("col.`0` AS pattern", "bigint(pos + 1) AS step", "col.`1` AS label")
     )
+    return listed.join(hits, "label", "left").drop("label").fillna(0)
 
 
 def stop_word_candidates(doc_counts: DataFrame, min_doc_share: float = 0.5) -> DataFrame:

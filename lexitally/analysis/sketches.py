@@ -123,15 +123,12 @@ def rate_quantiles(
     leaders = F.broadcast(top_k(merge_counts(doc_counts), k))
     rate = F.col("cnt") / F.col("occurrences")
     quantiles = F.percentile_approx(rate, [percent / 100 for percent in percents], 1_000)
+    labelled = F.inline(F.arrays_zip(F.lit(list(percents)), "rates"))
     return (
         join_lookup(doc_counts.join(leaders, "word", "left_semi"), doc_sizes(doc_counts), "doc")
         .groupBy("word")
         .agg(quantiles.alias("rates"), F.count("*").alias("doc_cnt"))
-        .select(
-            "word",
-            F.inline(F.arrays_zip(F.lit(list(percents)), "rates")).alias("quantile_percent", "rate"),
-            "doc_cnt",
-        )
+        .select("word", labelled.alias("quantile_percent", "rate"), "doc_cnt")
     )
 
 

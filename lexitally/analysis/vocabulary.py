@@ -1,4 +1,8 @@
-"""The shape of a vocabulary. Most figures come from the small count spectrum, without a sort."""
+"""The shape of a vocabulary.
+
+Most figures come from the count spectrum instead of a sorted vocabulary. The windows in this module
+run over that spectrum, which for N occurrences has fewer than sqrt(2N) rows.
+"""
 
 from __future__ import annotations
 
@@ -20,7 +24,7 @@ _RANKS_PER_CHUNK = 65_536
 
 
 def frequency_spectrum(counts: DataFrame) -> DataFrame:
-    """Per ``cnt``: ``word_cnt``, and the ``share_up_to`` of the text in words that rare or rarer."""
+    """Per ``cnt``: ``word_cnt``, and ``share_up_to``, the share of the text in words so rare."""
     occurrences = F.sum(F.col("cnt") * F.col("word_cnt"))
     share = occurrences.over(Window.orderBy("cnt")) / occurrences.over(Window.partitionBy())
     return count_spectrum(counts).withColumn("share_up_to", share)

@@ -1,8 +1,9 @@
 """An inverted index: for every word, the documents and lines where it occurs.
 
 The index is a folder of two Parquet tables, both in word order so that a lookup reads little.
-``entries`` has one row per word and document. ``postings`` has their line numbers in blocks, so
-that no stored row grows with the size of a document.
+``entries`` has one row per word and document, with the line numbers of any ordinary document. Those
+of a long document are kept block by block in ``blocks`` instead, so that no stored row grows with
+the size of a document.
 """
 
 from __future__ import annotations
@@ -11,44 +12,52 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lexitally.operators.counts import merge_counts
+from lexitally.operators.lookups import join_lookup
 from lexitally.operators.ordering import LINES_PER_BLOCK, line_block, number_rows
 from lexitally.operators.tokens import words
 from lexitally.rules import WordRules
 from lexitally.storage.outputs import new_output
 from lexitally.storage.paths import Location
-from lexitally.storage.scratch import write_table
+from lexitally.storage.scratch import materialize
 
-_ENTRIES = "word string, doc string, doc_rank bigint, cnt bigint"
-_POSTINGS = "word string, doc string, block bigint, cnt bigint, line_nos array<bigint>"
+_ENTRIES = "word string, doc string, doc_rank bigint, cnt bigint, line_nos array<bigint>"
+_BLOCKS = "word string, doc string, block bigint, cnt bigint, line_nos array<bigint>"
 
 
 def write_word_index(
     lines: DataFrame, rules: WordRules, output: Location, lines_per_block: int = LINES_PER_BLOCK
 ) -> None:
     """Index the countable words of ``lines`` in the new folder ``output``."""
-    postings = (
-        words(lines, rules)
-        .groupBy("word", "doc", line_block(lines_per_block).alias("block"))
-        .agg(F.count("*").alias("cnt"), F.sort_array(F.collect_set("line_no")).alias("line_nos"))
-        .orderBy("word", "doc", "block")
-    )
+    lines = lines.withColumn("block", line_block(lines_per_block))
+    spans = lines.groupBy("doc").agg((F.min("block") < F.max("block")).alias("is_long"))
+    line_nos = F.sort_array(F.collect_set("line_no")).alias("line_nos")
     with new_output(lines.sparkSession, output) as folder:
-        counts = merge_counts(write_table(postings, folder / "postings"), by=["doc"])
-        entries = number_rows(counts, [F.desc("cnt"), "doc"], ["word"], "doc_rank")
-        entries.write.parquet(f"{folder}/entries")
+        postings = materialize(
+            words(join_lookup(lines, spans.where("is_long"), "doc", how="left"), rules)
+            .groupBy("word", "doc", "block", "is_long")
+            .agg(F.count("*").alias("cnt"), line_nos)
+        )
+        whole = postings.where("is_long IS NULL").drop("is_long", "block")
+        blocks = postings.where("is_long").drop("is_long")
+        blocks.orderBy("word", "doc", "block").write.parquet(f"{folder}/blocks")
+        entries = whole.unionByName(merge_counts(blocks, by=["doc"]), allowMissingColumns=True)
+        ranked = number_rows(entries, [F.desc("cnt"), "doc"], ["word"], "doc_rank")
+        ranked.write.parquet(f"{folder}/entries")
 
 
-def read_postings(spark: SparkSession, index: Location) -> DataFrame:
-    """``word``, ``doc``, ``block``, ``cnt`` and the block's distinct ``line_nos``, ascending."""
-    return spark.read.schema(_POSTINGS).parquet(f"{index}/postings")
+def read_blocks(spark: SparkSession, index: Location) -> DataFrame:
+    """``word``, ``doc``, ``block``, ``cnt`` and the block's ``line_nos``, for long documents."""
+    return spark.read.schema(_BLOCKS).parquet(f"{index}/blocks")
 
 
 def read_word_index(spark: SparkSession, index: Location) -> DataFrame:
     """``word``, ``doc``, ``doc_rank`` (1 where the word is most frequent), ``cnt``, ``line_nos``.
 
     A filter on ``word`` reaches both tables. Each row holds all line numbers of its word and
-    document; where those could be too many for one row, use :func:`read_postings`.
+    document; where those could be too many for one row, use :func:`read_blocks`.
     """
+    entries = spark.read.schema(_ENTRIES).parquet(f"{index}/entries")
     line_nos = F.flatten(F.sort_array(F.collect_list("line_nos"))).alias("line_nos")
-    lists = read_postings(spark, index).groupBy("word", "doc").agg(line_nos)
-    return spark.read.schema(_ENTRIES).parquet(f"{index}/entries").join(lists, ["word", "doc"])
+    joined_up = read_blocks(spark, index).groupBy("word", "doc").agg(line_nos)
+    long = entries.where("line_nos IS NULL").drop("line_nos").join(joined_up, ["word", "doc"])
+    return entries.where("line_nos IS NOT NULL").unionByName(long)

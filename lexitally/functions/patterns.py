@@ -32,7 +32,8 @@ class ScrubPass:
 
 def literal_character(pattern: str) -> str | None:
     """The one character that ``pattern`` stands for, or None if it is any other expression."""
-    if len(pattern) == 1 and pattern not in _METACHARACTERS:
+    # A space is left out, because it also matches what other patterns have replaced.
+    if len(pattern) == 1 and pattern != " " and pattern not in _METACHARACTERS:
         return pattern
     if len(pattern) == 2 and pattern[0] == "\\" and pattern[1] in string.punctuation:
         return pattern[1]

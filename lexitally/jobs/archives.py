@@ -14,7 +14,7 @@ from lexitally.operators.screening import screen, screen_doc_counts
 from lexitally.sources.counts import ARCHIVED_FILE, parse_archived_lines
 from lexitally.storage.outputs import new_output
 from lexitally.storage.paths import Location
-from lexitally.storage.scratch import materialize
+from lexitally.storage.scratch import write_table
 
 
 def _publish_counts(counts: DataFrame, rejected: DataFrame, output: Location) -> DataFrame:
@@ -48,8 +48,10 @@ def recover_counts(frequency_lines: DataFrame, output: Location) -> DataFrame:
     )
 
 
-def rebuild_reports(frequency_lines: DataFrame, output: Location, k: int = DEFAULT_TOP) -> DataFrame:
-    """Write a report per run and layout below ``output/reports``, and return the reports' lines.
+def rebuild_reports(
+    frequency_lines: DataFrame, output: Location, k: int = DEFAULT_TOP
+) -> DataFrame:
+    """Write a report per run and layout below ``output/reports``, and return their lines.
 
     Each file gives its first ``k`` well-formed lines as they stand, neither re-sorted nor merged.
     A large report comes as several parts that are in order when joined by name.
@@ -58,7 +60,7 @@ def rebuild_reports(frequency_lines: DataFrame, output: Location, k: int = DEFAU
     as_stored = valid.withColumn("cnt", count_text_of_line(F.col("line"))).drop("line")
     ranked = first_rows(as_stored, ["line_no"], k, ARCHIVED_FILE)
     with new_output(frequency_lines.sparkSession, output) as folder:
-        report = materialize(report_top_words_by_doc(ranked, k, ARCHIVED_FILE))
+        report = write_table(report_top_words_by_doc(ranked, k, ARCHIVED_FILE), folder / "lines")
         ordered = report.orderBy(*ARCHIVED_FILE, "pos").select("run_id", "layout", "line")
         ordered.write.partitionBy("run_id", "layout").text(f"{folder}/reports")
-    return report
+    return report.sparkSession.read.schema(report.schema).parquet(f"{output}/lines")

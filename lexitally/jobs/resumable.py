@@ -6,9 +6,7 @@ from dataclasses import astuple
 
 from pyspark.sql import DataFrame, SparkSession
 
-from lexitally.jobs.top_words import ReportOptions, count_input_words, publish_corpus
-from lexitally.operators.ranking import top_k
-from lexitally.operators.tokens import keep_countable
+from lexitally.jobs.top_words import ReportOptions, count_input_words, publish_corpus, read_ranking
 from lexitally.rules import WordRules, digest
 from lexitally.storage.outputs import new_output
 from lexitally.storage.paths import Location, SharedPath
@@ -45,11 +43,10 @@ class ResumableCorpusJob:
         """
         if not self.is_counted():
             raise FileNotFoundError("no complete counts are saved for this corpus and these rules")
-        input_counts = self._counts.read()
         receipt_text = digest([self._run_id, *astuple(options)])
         receipt = SharedPath(self._spark, output) / _RECEIPT
         if not (receipt.exists() and receipt.read_text() == receipt_text):
             with new_output(self._spark, output) as folder:
-                publish_corpus(input_counts, self._rules, folder, options)
+                publish_corpus(self._counts.read(), self._rules, folder, options)
                 (folder / _RECEIPT).write_text(receipt_text)
-        return top_k(keep_countable(input_counts, self._rules), options.top)
+        return read_ranking(self._spark, output)

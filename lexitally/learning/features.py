@@ -10,8 +10,7 @@ from pyspark.sql.types import StructType
 from lexitally.operators.counts import doc_frequencies, number_of_docs
 from lexitally.operators.lookups import join_lookup
 from lexitally.operators.ordering import first_rows
-from lexitally.session import shuffle_partitions
-from lexitally.storage.scratch import materialize, scratch_path
+from lexitally.storage.scratch import materialize, scratch_path, tasks_for, write_table
 
 _VECTORS_SCHEMA = StructType().add("doc", "string").add("features", VectorUDT())
 
@@ -26,8 +25,8 @@ def tf_idf_weights(doc_counts: DataFrame, one_doc_in: int | None = None) -> Data
     frequencies = doc_frequencies(doc_counts)
     if one_doc_in is not None:
         frequencies = frequencies.where(one_doc_in * F.col("doc_cnt") >= docs)
-    weight = F.col("cnt") * F.log1p(docs / F.col("doc_cnt"))
-    return join_lookup(doc_counts, frequencies, "word").select("doc", "word", weight.alias("weight"))
+    weight = (F.col("cnt") * F.log1p(docs / F.col("doc_cnt"))).alias("weight")
+    return join_lookup(doc_counts, frequencies, "word").select("doc", "word", weight)
 
 
 def unit_length(weights: DataFrame, item: str) -> DataFrame:
@@ -38,7 +37,7 @@ def unit_length(weights: DataFrame, item: str) -> DataFrame:
 
 
 def widespread_words(frequencies: DataFrame, size: int) -> DataFrame:
-    """A model vocabulary: the ``size`` words with the greatest ``doc_cnt``, with ``index`` from 0."""
+    """A model vocabulary: the ``size`` words of greatest ``doc_cnt``, with ``index`` from 0."""
     ranked = first_rows(frequencies, [F.desc("doc_cnt"), "word"], size)
     return ranked.select("word", (F.col("rank") - 1).cast("int").alias("index"))
 
@@ -49,23 +48,25 @@ def doc_vectors(entries: DataFrame, vocabulary: DataFrame, value: str) -> DataFr
     A vector is no longer than the vocabulary, however large the document. A document with none
     of the words gets the zero vector.
     """
-    spark = entries.sparkSession
     vocabulary = materialize(vocabulary)
-    entry = F.when(F.col("index").isNotNull(), F.struct("index", F.col(value).cast("double")))
+    entry = F.struct("index", F.col(value).cast("double").alias("value"))
+    known_entries = F.collect_list(F.when(F.col("index").isNotNull(), entry))
     collected = (
         join_lookup(entries, vocabulary, "word", how="left")
         .groupBy("doc")
-        .agg(F.sort_array(F.collect_list(entry.cast("struct<index:int,value:double>"))).alias("all"))
+        .agg(F.sort_array(known_entries).alias("entries"))
     )
     # This is how MLlib lays a sparse vector out in Parquet, so it reads the table as vectors.
     stored_vector = F.struct(
         F.lit(0).cast("tinyint").alias("type"),
         F.lit(vocabulary.count()).cast("int").alias("size"),
-        F.col("all.index").alias("indices"),
-        F.col("all.value").alias("values"),
+        F.col("entries.index").alias("indices"),
+        F.col("entries.value").alias("values"),
+    )
+    vectors = write_table(
+        collected.select("doc", stored_vector.alias("features")),
+        scratch_path(entries.sparkSession, "vectors"),
+        read_as=_VECTORS_SCHEMA,
     )
-    path = str(scratch_path(spark, "vectors"))
-    collected.select("doc", stored_vector.alias("features")).write.parquet(path)
-    vectors = spark.read.schema(_VECTORS_SCHEMA).parquet(path)
     # A fixed arrangement makes seeded training repeatable, and spreads its heavy work evenly.
-    return vectors.repartition(shuffle_partitions(spark), "doc").sortWithinPartitions("doc")
+    return vectors.repartition(tasks_for(vectors), "doc").sortWithinPartitions("doc")

@@ -50,12 +50,12 @@ def predict_genres(doc_counts: DataFrame, model_path: Location) -> DataFrame:
 def held_out_metrics(predictions: DataFrame) -> dict[str, float | None]:
     """``held_out_docs`` and ``accuracy`` over the predictions that have a known ``genre``."""
     is_right = (F.col("genre") == F.col("predicted_genre")).cast("double")
-    summary = predictions.agg(F.count(is_right).alias("held_out_docs"), F.avg(is_right).alias("accuracy"))
-    return summary.first().asDict()
+    held_out_docs, accuracy = predictions.agg(F.count(is_right), F.avg(is_right)).first()
+    return {"held_out_docs": held_out_docs, "accuracy": accuracy}
 
 
 def classify_genres(doc_counts: DataFrame, catalog: DataFrame, output: Location) -> DataFrame:
-    """Train on most catalogued works and return ``doc``, ``genre``, ``predicted_genre`` for the rest.
+    """Train on most catalogued works; return ``genre`` and ``predicted_genre`` for the rest.
 
     The new folder ``output`` gets ``model``, ``predictions`` and ``metrics.json``. Without any
     training document there is no model and there are no predictions.

@@ -26,7 +26,7 @@ _PROBE_ITEMS = 48
 
 
 def _as_other(vectors: DataFrame) -> DataFrame:
-    return vectors.select(F.col("id").alias("other"), "feature", F.col("weight").alias("other_weight"))
+    return vectors.selectExpr("id AS other", "feature", "weight AS other_weight")
 
 
 def _dot_products(matches: DataFrame) -> DataFrame:
@@ -39,7 +39,7 @@ def _closest(similarities: DataFrame, k: int) -> DataFrame:
 
 
 class _Space:
-    """Unit vectors as rows of numeric ``id``, ``feature`` and ``weight``, none of them collected."""
+    """Unit vectors as rows of numeric ``id``, ``feature`` and ``weight``."""
 
     def __init__(self, weights: DataFrame):
         self.items = materialize(
@@ -91,7 +91,7 @@ class _Space:
         """
 
         def sized(name: str) -> DataFrame:
-            return self.items.select(F.col("id").alias(name), F.struct("size", "id").alias(f"{name}_size"))
+            return self.items.select("id", F.struct("size", "id")).toDF(name, f"{name}_size")
 
         ends = ("id_size", "other_size")
         oriented = (
@@ -100,7 +100,9 @@ class _Space:
             .distinct()
         )
         wanted = join_lookup(self.vectors, oriented, "id")
-        products = _dot_products(wanted.join(_as_other(self.vectors), ["other", "feature"]))
+        # Hashing the vectors spares a sort of the many times more numerous lookups.
+        larger = _as_other(self.vectors).hint("shuffle_hash")
+        products = _dot_products(wanted.join(larger, ["other", "feature"]))
         both_ways = F.stack(F.lit(2), "id", "other", "other", "id").alias("id", "other")
         return products.select(both_ways, "similarity")
 

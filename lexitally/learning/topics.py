@@ -30,7 +30,8 @@ class Topics(NamedTuple):
     def labelled_mixes(self) -> DataFrame:
         """The mixes with each topic's ``leading_words``, most probable first, as one string."""
         in_order = F.sort_array(F.collect_list(F.struct("rank", "word")))["word"]
-        labels = self.words.groupBy("topic_id").agg(F.array_join(in_order, " ").alias("leading_words"))
+        label = F.array_join(in_order, " ").alias("leading_words")
+        labels = self.words.groupBy("topic_id").agg(label)
         labelled = self.mixes.join(F.broadcast(labels), "topic_id")
         return labelled.select("doc", "topic_id", "share", "leading_words")
 
@@ -55,7 +56,7 @@ def learn_topics(
     telling = doc_frequencies(doc_counts).where(F.col("doc_cnt") <= max(docs / 2, 1))
     vocabulary = materialize(widespread_words(telling, vocabulary_size))
     if vocabulary.isEmpty():
-        return Topics(spark.createDataFrame([], _WORDS_SCHEMA), spark.createDataFrame([], _MIXES_SCHEMA))
+        return Topics(*(spark.createDataFrame([], ddl) for ddl in (_WORDS_SCHEMA, _MIXES_SCHEMA)))
     vectors = doc_vectors(doc_counts, vocabulary, "cnt")
     model = LDA(
         k=topics,
@@ -78,7 +79,7 @@ def learn_topics(
             F.col("termWeights")[F.col("place")].alias("weight"),
         )
     )
-    mixes = model.transform(vectors).select("doc", vector_to_array("topicDistribution").alias("mix"))
+    mixes = model.transform(vectors).withColumn("mix", vector_to_array("topicDistribution"))
     # MLlib gives zeros to a document without any of the model's words. It gets even shares.
     mix = F.when(F.array_max("mix") > 0, F.col("mix")).otherwise(F.lit([1 / topics] * topics))
     return Topics(words, mixes.select("doc", F.posexplode(mix).alias("topic_id", "share")))

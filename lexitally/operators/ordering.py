@@ -30,16 +30,18 @@ def number_runs(rows: DataFrame, run: Sequence[str], by: Sequence[str], name: st
     out, and no rows are sorted. The helper columns are dropped.
     """
     rows = materialize(rows)
+    # Joining on a struct lets a group whose key is null find its offset too.
+    run_key = F.struct(*by, *run).alias("_run")
     up_to_run = F.sum("_rows").over(Window.partitionBy(*by).orderBy(*run))
     offsets = (
         rows.groupBy(*by, *run)
         .agg(F.count("*").alias("_rows"), F.max("_sequence").alias("_last"))
-        .select(*by, *run, (up_to_run - F.col("_last")).alias("_offset"))
+        .select(run_key, (up_to_run - F.col("_last")).alias("_offset"))
     )
     return (
-        join_lookup(rows, offsets, *by, *run)
+        join_lookup(rows.select("*", run_key), offsets, "_run")
         .withColumn(name, F.col("_sequence") + F.col("_offset"))
-        .drop(*run, "_sequence", "_offset")
+        .drop(*run, "_run", "_sequence", "_offset")
     )
 
 
@@ -55,12 +57,10 @@ def _in_slices(rows: DataFrame, order: SortOrder) -> DataFrame:
 def number_rows(
     rows: DataFrame, order: SortOrder, by: Sequence[str] = (), name: str = "rank"
 ) -> DataFrame:
-    """Number all rows of each group from 1, in 64 bits. A large group spans many tasks.
-
-    The ``by`` columns must not be null.
-    """
-    sliced = _in_slices(rows, [*by, *order]).withColumn("_sequence", F.monotonically_increasing_id())
-    return number_runs(sliced, ["_slice"], by, name)
+    """Number all rows of each group from 1, in 64 bits. A large group spans many tasks."""
+    sliced = _in_slices(rows, [*by, *order])
+    sequenced = sliced.withColumn("_sequence", F.monotonically_increasing_id())
+    return number_runs(sequenced, ["_slice"], by, name)
 
 
 def running_totals(rows: DataFrame, order: SortOrder, totals: Mapping[str, Column]) -> DataFrame:
@@ -78,7 +78,7 @@ def running_totals(rows: DataFrame, order: SortOrder, totals: Mapping[str, Colum
         .select("_slice", carry.alias("_carry"))
     )
     so_far = Window.partitionBy("_slice").orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
-    sums = {name: F.sum(value).over(so_far) + F.col("_carry")[name] for name, value in totals.items()}
+    sums = {name: F.sum(totals[name]).over(so_far) + F.col("_carry")[name] for name in totals}
     return (
         sliced.join(F.broadcast(carried), "_slice")
         .repartitionById(shuffle_partitions(rows.sparkSession), "_slice")

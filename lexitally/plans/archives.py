@@ -39,7 +39,8 @@ def refilter_saved_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 REFILTER_SAVED_COUNTS_SQL = f"""
     WITH stored AS (SELECT doc, word AS line, cnt FROM {sql.USABLE_SHARD_COUNTS}),
          summed AS (
-            SELECT doc, word, CAST(sum(cnt) AS BIGINT) AS cnt FROM {sql.words("stored")} GROUP BY ALL)
+            SELECT doc, word, CAST(sum(cnt) AS BIGINT) AS cnt
+            FROM {sql.words("stored")} GROUP BY ALL)
     FROM {sql.ranking("summed", "doc")}"""
 
 _VALID_LINES = r"""(

@@ -38,12 +38,12 @@ def watch_word_concordance(spark: SparkSession, data_dir: str) -> DataFrame:
 
 WATCH_WORD_CONCORDANCE_SQL = f"""
     SELECT doc, line_no, CAST(place AS BIGINT) AS pos, word,
-           coalesce(string_agg(word, ' ') OVER (reading ROWS BETWEEN 5 PRECEDING AND 1 PRECEDING), '')
-               AS left_text,
-           coalesce(string_agg(word, ' ') OVER (reading ROWS BETWEEN 1 FOLLOWING AND 5 FOLLOWING), '')
-               AS right_text
+           coalesce(string_agg(word, ' ') OVER earlier, '') AS left_text,
+           coalesce(string_agg(word, ' ') OVER later, '') AS right_text
     FROM {sql.tokens()}
-    WINDOW reading AS (PARTITION BY doc ORDER BY line_no, place)
+    WINDOW reading AS (PARTITION BY doc ORDER BY line_no, place),
+           earlier AS (reading ROWS BETWEEN 5 PRECEDING AND 1 PRECEDING),
+           later AS (reading ROWS BETWEEN 1 FOLLOWING AND 5 FOLLOWING)
     QUALIFY word IN {sql.WATCHED_WORDS}"""
 
 
@@ -70,7 +70,7 @@ TOP_PHRASES_SQL = f"""
 
 
 def word_collocates(spark: SparkSession, data_dir: str) -> DataFrame:
-    """For each word, the ten words most drawn to it, among those seen within four places 5+ times."""
+    """For each word, the ten words most drawn to it, of those seen near it five times or more."""
     collection = Collection(spark, data_dir)
     return cooccurrence.collocates(collection.numbered_lines(), collection.analysis_rules())
 
@@ -87,7 +87,8 @@ WORD_COLLOCATES_SQL = f"""
             FROM reach JOIN kept USING (doc, line_no, pos)
             WHERE reach.word <> kept.word GROUP BY ALL HAVING pair_cnt >= 5)
     SELECT pairs.word,
-           row_number() OVER (PARTITION BY pairs.word ORDER BY pair_cnt / b.cnt DESC, partner) AS rank,
+           row_number() OVER (PARTITION BY pairs.word ORDER BY pair_cnt / b.cnt DESC, partner)
+               AS rank,
            partner, pair_cnt,
            log2(pair_cnt * (SELECT sum(cnt) FROM totals) / (a.cnt * b.cnt)) AS score
     FROM pairs JOIN totals AS a ON a.word = pairs.word JOIN totals AS b ON b.word = partner

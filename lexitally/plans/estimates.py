@@ -37,7 +37,7 @@ def approx_frequent_words(spark: SparkSession, data_dir: str) -> DataFrame:
 def approx_watch_word_counts(
     spark: SparkSession, data_dir: str, output: Location | None = None
 ) -> DataFrame:
-    """Save a fixed-size summary of all counts as ``output``, and look the watched words up in it."""
+    """Save a fixed-size summary of all counts as ``output`` and look the watched words up."""
     collection = Collection(spark, data_dir)
     output = output_or_scratch(spark, output, "count-sketch")
     saved = write_table(sketches.count_min_sketch(_words(collection)), output)

@@ -24,7 +24,9 @@ def saved_counts(spark: SparkSession, data_dir: str, output: Location | None = N
 SAVED_COUNTS_SQL = steps.CORPUS_COUNTS_SQL
 
 
-def exchanged_counts(spark: SparkSession, data_dir: str, output: Location | None = None) -> DataFrame:
+def exchanged_counts(
+    spark: SparkSession, data_dir: str, output: Location | None = None
+) -> DataFrame:
     """Export the corpus counts as Hadoop SequenceFiles keyed by word."""
     output = output_or_scratch(spark, output, "sequence-files")
     export_sequence_files(steps.corpus_counts(spark, data_dir), output)
@@ -73,7 +75,9 @@ def frequency_file_lines(
 FREQUENCY_FILE_LINES_SQL = f"SELECT cnt || chr(9) || word AS line FROM {sql.REPORT_COUNTS}"
 
 
-def reparsed_counts(spark: SparkSession, data_dir: str, output: Location | None = None) -> DataFrame:
+def reparsed_counts(
+    spark: SparkSession, data_dir: str, output: Location | None = None
+) -> DataFrame:
     """Publish the corpus's frequency table and parse it back into plain counts."""
     output = output_or_scratch(spark, output, "frequencies")
     write_frequency_table(steps.corpus_counts(spark, data_dir), output)
@@ -100,7 +104,7 @@ DOC_FREQUENCY_TABLES_SQL = (
 def split_doc_frequency_tables(
     spark: SparkSession, data_dir: str, output: Location | None = None
 ) -> DataFrame:
-    """:func:`doc_frequency_tables` with the tables of large documents written in parallel parts."""
+    """Publish the per-document frequency tables, those of large documents in parallel parts."""
     return doc_frequency_tables(spark, data_dir, output, split_large=True)
 
 

@@ -79,7 +79,8 @@ AUTHOR_KEYWORDS_SQL = f"""
          scored AS (
             SELECT *, (cnt + other_cnt) / (size + other_size) AS p,
                    2 * (cnt * ln(cnt / (size * p))
-                        + if(other_cnt = 0, 0, other_cnt * ln(other_cnt / (other_size * p)))) AS score
+                        + if(other_cnt = 0, 0, other_cnt * ln(other_cnt / (other_size * p))))
+                       AS score
             FROM sides WHERE cnt * other_size > other_cnt * size)
     SELECT author,
            row_number() OVER (PARTITION BY author ORDER BY round(score, 6) DESC, word) AS rank,

@@ -22,7 +22,7 @@ def approx_related_docs(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def word_usage_neighbours(spark: SparkSession, data_dir: str) -> DataFrame:
-    """For each word with enough evidence, the five words that appear in the most similar contexts."""
+    """For each word with enough evidence, the five words used in the most similar contexts."""
     collection = Collection(spark, data_dir)
     lines, rules = collection.numbered_lines(), collection.analysis_rules()
     return usage_neighbours(pair_counts(lines, rules, distance=2))
@@ -41,7 +41,7 @@ def doc_topics(spark: SparkSession, data_dir: str) -> DataFrame:
 def genre_classifier(
     spark: SparkSession, data_dir: str, output: Location | None = None
 ) -> DataFrame:
-    """A proposed genre for every work outside the training set. Saves the model and its accuracy."""
+    """A proposed genre for every work outside the training set. Saves model and accuracy."""
     collection = Collection(spark, data_dir)
     output = output_or_scratch(spark, output, "genres")
     return classify_genres(collection.doc_counts(), collection.catalog(), output)
@@ -66,7 +66,8 @@ AUTHOR_ATTRIBUTION_SQL = f"""
             SELECT word, avg(rate) AS mean, stddev_pop(rate) AS spread
             FROM rates WHERE author IS NOT NULL GROUP BY word HAVING min(rate) < max(rate)),
          scores AS (
-            SELECT doc, author, word, (rate - mean) / spread AS z FROM rates JOIN scales USING (word)),
+            SELECT doc, author, word, (rate - mean) / spread AS z
+            FROM rates JOIN scales USING (word)),
          profiles AS (
             SELECT author, word, avg(z) AS z FROM scores WHERE author IS NOT NULL GROUP BY ALL),
          distances AS (

@@ -71,7 +71,7 @@ SKIP_PATTERN_HITS_SQL = """
 
 
 def stop_word_candidates(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Possible additions to the stop list: words in half the documents or more, and their spread."""
+    """Possible additions to the stop list: words that most documents use, and their spread."""
     return rule_effects.stop_word_candidates(Collection(spark, data_dir).doc_counts())
 
 

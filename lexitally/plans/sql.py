@@ -39,7 +39,8 @@ def is_countable(stop_words: str = STOP_WORDS) -> str:
 def tokens(lines: str = "corpus_lines", split: str = ANALYSIS_TOKEN_LIST) -> str:
     """One row per token: the columns of ``lines`` but ``line``, then ``word`` and ``place``."""
     return f"""(
-        SELECT * EXCLUDE (line, parts), unnest(parts) AS word, generate_subscripts(parts, 1) AS place
+        SELECT * EXCLUDE (line, parts), unnest(parts) AS word,
+               generate_subscripts(parts, 1) AS place
         FROM (SELECT *, {split} AS parts FROM {lines}))"""
 
 
@@ -86,7 +87,7 @@ WORDS = words()
 COUNTS = counts(WORDS)
 DOC_COUNTS = counts(WORDS, "doc")
 
-USABLE_SHARD_COUNTS = "(SELECT * FROM shard_counts WHERE doc IS NOT NULL AND word <> '' AND cnt >= 1)"
+USABLE_SHARD_COUNTS = "(FROM shard_counts WHERE doc IS NOT NULL AND word <> '' AND cnt >= 1)"
 
 REVISED_LINES = """(
     WITH latest AS (

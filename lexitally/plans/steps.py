@@ -81,7 +81,8 @@ LONG_ENOUGH_TOKENS_SQL = f"{RAW_TOKENS_SQL} WHERE strlen(word) >= 3"
 
 def unstopped_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
     """The tokens that the stop list lets through."""
-    return tokens.remove_stopwords(raw_tokens(spark, data_dir), Collection(spark, data_dir).stop_words())
+    stop_words = Collection(spark, data_dir).stop_words()
+    return tokens.remove_stopwords(raw_tokens(spark, data_dir), stop_words)
 
 
 UNSTOPPED_TOKENS_SQL = f"{RAW_TOKENS_SQL} WHERE word NOT IN {sql.STOP_WORDS}"

@@ -41,7 +41,7 @@ ADD_CORPUS_TO_TOTALS_SQL = f"""
 def apply_doc_revisions(
     spark: SparkSession, data_dir: str, table: Location | None = None
 ) -> DataFrame:
-    """Apply the revisions to the per-document counts in ``table``, saving them first if it is new."""
+    """Apply the revisions to the per-document counts in ``table``, saving those first if new."""
     collection = Collection(spark, data_dir)
     table = output_or_scratch(spark, table, "doc-counts")
     counts = DocCounts(spark, table, collection.analysis_rules())

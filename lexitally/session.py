@@ -3,40 +3,48 @@
 from __future__ import annotations
 
 from collections.abc import Iterator, Mapping
-from contextlib import contextmanager
+from contextlib import AbstractContextManager, contextmanager
 
-from pyspark import SparkConf
 from pyspark.sql import SparkSession
 
+Settings = Mapping[str, str]
+
 # Lets the equal stages of an iterative plan share one compiled class.
 REUSE_GENERATED_CODE = {"spark.sql.codegen.useIdInClassName": "false"}
 
-DEFAULT_SETTINGS = {
+_STARTUP_SETTINGS = {
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
+    # Iterations and micro-batches repeat their plans. These two let them reuse compiled code.
+    "spark.sql.artifact.isolation.enabled": "false",
+    "spark.sql.codegen.cache.maxEntries": "2000",
+}
+
+_RUNTIME_DEFAULTS = {
     "spark.sql.session.timeZone": "UTC",
-    "spark.sql.adaptive.enabled": "true",
     # Word and document keys are always skewed, so splitting them is worth an extra shuffle.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # Tokenizing costs far more per byte than opening a file, so small inputs are split finely.
     "spark.sql.files.openCostInBytes": "256k",
-    # Iterations and micro-batches repeat their plans. These let them reuse compiled code.
-    "spark.sql.artifact.isolation.enabled": "false",
-    "spark.sql.codegen.cache.maxEntries": "2000",
     **REUSE_GENERATED_CODE,
 }
 
 
+def _not_yet_set(spark: SparkSession, settings: Settings) -> Settings:
+    return {name: value for name, value in settings.items() if spark.conf.get(name, None) is None}
+
+
 def build_session(
-    app_name: str = "lexitally",
-    master: str | None = None,
-    settings: Mapping[str, str] | None = None,
+    app_name: str = "lexitally", master: str | None = None, settings: Settings | None = None
 ) -> SparkSession:
     """Return a session with the library's defaults, overridden by ``settings``."""
-    conf = SparkConf().setAll([*DEFAULT_SETTINGS.items(), *(settings or {}).items()])
+    builder = SparkSession.builder.appName(app_name)
     if master:
-        conf.setMaster(master)
-    return SparkSession.builder.config(conf=conf).appName(app_name).getOrCreate()
+        builder = builder.master(master)
+    spark = builder.config(map={**_STARTUP_SETTINGS, **(settings or {})}).getOrCreate()
+    for name, value in _not_yet_set(spark, _RUNTIME_DEFAULTS).items():
+        spark.conf.set(name, value)
+    return spark
 
 
 def shuffle_partitions(spark: SparkSession) -> int:
@@ -44,25 +52,33 @@ def shuffle_partitions(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
-def bounded_listing(spark: SparkSession) -> dict[str, str]:
-    """Settings under which listing many paths takes one task per core instead of one per path."""
-    cores = spark.sparkContext.defaultParallelism
-    return {"spark.sql.sources.parallelPartitionDiscovery.parallelism": str(cores)}
-
-
 def broadcast_limit(spark: SparkSession) -> int:
     """Size in bytes up to which the session allows a table to be broadcast; negative for never."""
     return spark._jconf.autoBroadcastJoinThreshold()
 
 
+def bounded_listing(spark: SparkSession) -> Settings:
+    """Settings under which listing many paths takes one task per core instead of one per path."""
+    cores = spark.sparkContext.defaultParallelism
+    return {"spark.sql.sources.parallelPartitionDiscovery.parallelism": str(cores)}
+
+
 @contextmanager
-def default_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
-    """Apply, for the length of the block, those ``settings`` that the session has not set itself."""
-    missing = [name for name in settings if spark.conf.get(name, None) is None]
-    for name in missing:
-        spark.conf.set(name, settings[name])
+def scoped_settings(spark: SparkSession, settings: Settings) -> Iterator[None]:
+    """Apply ``settings`` for the length of the block."""
+    before = {name: spark.conf.get(name, None) for name in settings}
     try:
+        for name, value in settings.items():
+            spark.conf.set(name, value)
         yield
     finally:
-        for name in missing:
-            spark.conf.unset(name)
+        for name, value in before.items():
+            if value is None:
+                spark.conf.unset(name)
+            else:
+                spark.conf.set(name, value)
+
+
+def default_settings(spark: SparkSession, settings: Settings) -> AbstractContextManager[None]:
+    """Like :func:`scoped_settings`, but leaves alone whatever the session has set itself."""
+    return scoped_settings(spark, _not_yet_set(spark, settings))

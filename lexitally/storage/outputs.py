@@ -8,19 +8,21 @@ from contextlib import contextmanager
 from pyspark.sql import SparkSession
 
 from lexitally.storage.paths import Location, OwnedFolder, SharedPath
-from lexitally.storage.scratch import scratch_path
+from lexitally.storage.scratch import scratch_path, scratch_scope
 
 
 @contextmanager
 def new_output(spark: SparkSession, output: Location) -> Iterator[SharedPath]:
     """Yield a draft folder that becomes ``output`` if the block succeeds and is removed if not.
 
-    An existing ``output`` is refused before any work is done.
+    An existing ``output`` is refused before any work is done. Intermediate tables made inside
+    the block are removed when it ends.
     """
     target = SharedPath(spark, output).require_unused()
     draft = OwnedFolder(target.unique_sibling())
     try:
-        yield draft
+        with scratch_scope(spark):
+            yield draft
         draft.move_to(target)
     finally:
         draft.remove()

@@ -7,6 +7,7 @@ scope, until the application ends, so lazy results that read them stay valid.
 
 from __future__ import annotations
 
+import math
 import tempfile
 import uuid
 from collections.abc import Iterator
@@ -16,6 +17,7 @@ from weakref import WeakKeyDictionary
 
 from pyspark import SparkContext
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 from lexitally.storage.paths import Location, OwnedFolder, SharedPath
 
@@ -67,10 +69,10 @@ def scratch_path(spark: SparkSession, label: str) -> SharedPath:
     return SharedPath(spark, f"{folder}/{label}-{uuid.uuid4().hex[:12]}")
 
 
-def write_table(rows: DataFrame, path: Location) -> DataFrame:
+def write_table(rows: DataFrame, path: Location, read_as: StructType | None = None) -> DataFrame:
     """Write ``rows`` as Parquet to the unused ``path`` and return them as read from there."""
     rows.write.parquet(str(path))
-    stored = rows.sparkSession.read.schema(rows.schema).parquet(str(path))
+    stored = rows.sparkSession.read.schema(read_as or rows.schema).parquet(str(path))
     _table_paths[stored] = str(path)
     return stored
 
@@ -85,3 +87,9 @@ def materialize(rows: DataFrame) -> DataFrame:
 def stored_bytes(materialized: DataFrame) -> int:
     """Size on disk of a result of :func:`materialize`."""
     return SharedPath(materialized.sparkSession, _table_paths[materialized]).total_bytes()
+
+
+def tasks_for(materialized: DataFrame, bytes_per_task: int = 32 << 20) -> int:
+    """How many tasks suit heavy or repeated work on a stored table: at least one per core."""
+    cores = materialized.sparkSession.sparkContext.defaultParallelism
+    return max(cores, math.ceil(stored_bytes(materialized) / bytes_per_task))

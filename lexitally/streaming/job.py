@@ -54,7 +54,7 @@ class StreamingJob(ABC):
         """Update the job's tables. May be called again for the same batch after a failure."""
 
     def _rejected(self, stream: DataFrame) -> DataFrame | None:
-        """The rows to append to ``folder/rejected``, for jobs that set rows aside."""
+        """The rows to append to ``folder/rejected``, once per delivery, if any are set aside."""
         return None
 
     def start(self, stream: DataFrame, every: str | None = None) -> list[StreamingQuery]:
@@ -64,10 +64,11 @@ class StreamingJob(ABC):
         if (rejected := self._rejected(stream)) is not None:
             sink = rejected.writeStream.format("parquet")
             writers["rejected"] = sink.option("path", f"{self.folder}/rejected")
+        checkpoints = self.folder / "checkpoints"
         trigger = {"processingTime": every} if every else {"availableNow": True}
         with default_settings(self.spark, STREAM_SETTINGS):
             return [
-                writer.trigger(**trigger).start(checkpointLocation=f"{self.folder}/checkpoints/{name}")
+                writer.trigger(**trigger).start(checkpointLocation=f"{checkpoints}/{name}")
                 for name, writer in writers.items()
             ]
 

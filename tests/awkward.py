@@ -12,23 +12,29 @@ import pyarrow.parquet as pq
 from lexitally.sources.tables import SCHEMAS
 from tests.support import at
 
-_ODD_TOKENS = [
+_STEMS = "harbour harbor harbours arbour marbour lantern lanthern lanterns meadow medow willow"
+_TOKENS = [
+    *_STEMS.split(),
     *"nan null true NaN -42 +7 + 3.14 1st 007 ox éa É ÉCOLE école 山 ٢٤٧ 🍂 the The THE and".split(),
-    *"king's well-met <i>stress</i> [aside] &amp; “quoted” it’s a\vb c\xa0d 123\u2028 e\u0301a".split(" "),
-    "x" * 400,
+    *"king's well-met <i>stress</i> [aside] &amp; “quoted” it’s".split(),
+    *["a\vb", "c\xa0d", "123\N{LINE SEPARATOR}", "e\N{COMBINING ACUTE ACCENT}a", "x" * 400],
+    *(f"word{letter}{digit}" for letter in "abcdefghijklm" for digit in range(10)),
 ]
-_STEMS = "harbour harbor harbours arbour marbour lantern lanthern lanterns meadow medow willow".split()
+_WEIGHTS = [1 / place for place in range(1, len(_TOKENS) + 1)]
 _DOCS = ["big.txt", "a b+c.txt", "50%20off.txt", "A.TXT", "a.txt", "it's (1), x=y.txt", "tiny.txt"]
 
 
 def _line(rng: random.Random) -> str | None:
     if rng.random() < 0.15:
         return rng.choice([None, "", "  \t", "...", "12 ox"])
-    pool = [*_STEMS, *_ODD_TOKENS, *(f"word{letter}{digit}" for letter in "abcdefghijklm" for digit in range(10))]
-    tokens = rng.choices(pool, [1 / place for place in range(1, len(pool) + 1)], k=rng.randint(1, 12))
+    tokens = rng.choices(_TOKENS, _WEIGHTS, k=rng.randint(1, 12))
     return "".join(token + rng.choice([" ", " ", ", ", "\t", "\f", "! ", "\r"]) for token in tokens)
 
 
+def _text(rng: random.Random) -> str | None:
+    return rng.choice([None, f"{_line(rng)}\n{_line(rng)}\r\n"])
+
+
 def awkward_lines(seed: int = 1) -> list[tuple]:
     """Corpus lines with gaps in their numbers, and one document that holds most of them."""
     rng = random.Random(seed)
@@ -38,7 +44,8 @@ def awkward_lines(seed: int = 1) -> list[tuple]:
         for doc, size in zip(_DOCS, sizes)
         for line_no in rng.sample(range(1, 60 * size), size)
     ]
-    return [*lines, ("null.txt", 1, None), ("wordless.txt", 7, "the 12"), ("one.txt", 2**40, "solitary")]
+    tiny = [("null.txt", 1, None), ("wordless.txt", 7, "the 12"), ("one.txt", 2**40, "solitary")]
+    return lines + tiny
 
 
 def _frequency_lines() -> list[tuple]:
@@ -46,7 +53,7 @@ def _frequency_lines() -> list[tuple]:
         (1, "corpus", 0): ["5\tnan", "3\tnull", "1\téa"],
         (1, "doc", 0): ["3\ta b.txt nan", "3\ta b.txt null"],
         (1, "doc", 1): ["2\tc.txt nan", "1\tc.txt éa"],
-        (2, "corpus", 0): [None, "", "007\tbond", "9\trises", "9\trises", "-1\tneg", "2\tox", "1\t-42"],
+        (2, "corpus", 0): [None, "", "007\tbond", *["9\trises"] * 2, "-1\tneg", "2\tox", "1\t-42"],
         (2, "corpus", 1): ["1" * 19 + "\tlong", "1\ttwo words", "1\ta\tb", "x\ty", "٣\tdigit"],
         (2, "doc", 0): ["4\tnameless", "4\t word", "3\t  word", "3\td.txt word ", "2\te.txt word"],
         (2, "doc", 1): [f"{300 - place}\tlong.txt word{place}" for place in range(130)],
@@ -79,13 +86,12 @@ def awkward_tables() -> dict[str, list[tuple]]:
         (9, "big.txt", "delete", None, at(9), None),
         (10, "big.txt", None, at(1), at(10), None),
     ]
+    stop_words = ["the", "the", None, "", "And", "ox", "007", "nan ", "willow"]
+    watch_words = ["Harbour", "harbour", "the", "ox", "", None, "absent", "nan "]
     stored_words = ["King", "king", "king's", "the", "12", "ox", "", None, "well-met", "lantern"]
     return {
         "corpus_lines": awkward_lines(),
-        "documents": [
-            (doc_id, rng.choice([None, f"{_line(rng)}\n{_line(rng)}\r\n"]), rng.choice(["web", "Web", None]))
-            for doc_id in range(60)
-        ],
+        "documents": [(key, _text(rng), rng.choice(["web", "Web", None])) for key in range(60)],
         "work_catalog": [
             ("a b+c.txt", 1, None, "Ash", "verse", 1799),
             ("50%20off.txt", 2, "T", "ash", "prose", 1790),
@@ -95,13 +101,13 @@ def awkward_tables() -> dict[str, list[tuple]]:
             ("lost.txt", 7, "T", "Cedar", "drama", 1600),
         ],
         "input_files": [("a.txt", at(0), b"one\n"), ("b.gz", at(0), gzip.compress(b"two"))],
-        "stop_words": list(enumerate(["the", "the", None, "", "And", "ox", "007", "nan ", "willow"])),
+        "stop_words": list(enumerate(stop_words)),
         "skip_patterns": [
             (name, line_no, pattern)
             for name, listed in patterns.items()
             for line_no, pattern in enumerate(listed, 1)
         ],
-        "watch_words": list(enumerate(["Harbour", "harbour", "the", "ox", "", None, "absent", "nan "])),
+        "watch_words": list(enumerate(watch_words)),
         "line_feed": [],
         "doc_revisions": revisions + revisions[:2],
         "shard_counts": [

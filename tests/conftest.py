@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+from contextlib import ExitStack
 from pathlib import Path
 
 import pyarrow as pa
@@ -11,6 +12,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from lexitally import build_session
+from lexitally.session import scoped_settings
 
 
 @pytest.fixture(scope="session")
@@ -51,18 +53,8 @@ def frame(spark):
 @pytest.fixture
 def configure(spark):
     """Changes session settings until the end of the test."""
-    before = {}
-
-    def change(name, value):
-        before.setdefault(name, spark.conf.get(name, None))
-        spark.conf.set(name, value)
-
-    yield change
-    for name, value in before.items():
-        if value is None:
-            spark.conf.unset(name)
-        else:
-            spark.conf.set(name, value)
+    with ExitStack() as scopes:
+        yield lambda name, value: scopes.enter_context(scoped_settings(spark, {name: value}))
 
 
 @pytest.fixture

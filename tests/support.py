@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import codecs
 import gzip
 import math
 import re
@@ -54,7 +55,7 @@ def plain_words(line: str | None, stop_words=STOP_WORDS) -> list[str]:
     return [
         token
         for token in plain_tokens(line)
-        if len(token.encode()) >= 3 and not re.fullmatch("[0-9]+", token) and token not in stop_words
+        if len(token.encode()) >= 3 and not token.encode().isdigit() and token not in stop_words
     ]
 
 
@@ -69,7 +70,8 @@ def plain_file_lines(name: str, content: bytes) -> list[str]:
     if name.startswith(("_", ".")):
         return []
     content = gzip.decompress(content) if name.endswith(".gz") else content
-    return [line.decode(errors="replace") for line in content.removeprefix(b"\xef\xbb\xbf").splitlines()]
+    lines = content.removeprefix(codecs.BOM_UTF8).splitlines()
+    return [line.decode(errors="replace") for line in lines]
 
 
 def table_rows(data_dir: Path, name: str) -> list[dict]:

@@ -17,7 +17,7 @@ from lexitally.analysis.concordance import concordance
 from lexitally.analysis.cooccurrence import pair_counts
 from lexitally.analysis.keywords import likelihood_keywords
 from lexitally.analysis.spelling import variant_groups
-from lexitally.analysis.word_index import read_postings, read_word_index, write_word_index
+from lexitally.analysis.word_index import read_blocks, read_word_index, write_word_index
 from lexitally.sources.tables import SCHEMAS
 from tests.awkward import awkward_lines
 from tests.support import (
@@ -54,7 +54,7 @@ def test_context_runs_across_lines_and_blocks_but_not_documents(frame, lines_per
 
 
 def test_index_is_complete_although_stored_in_bounded_blocks(spark, frame, tmp_path):
-    corpus = awkward_lines()
+    corpus = awkward_lines() + [("short.txt", 9, "harbour harbour"), ("short.txt", 2, "harbour")]
     write_word_index(frame(corpus, LINES), RULES, tmp_path / "index", lines_per_block=100)
     places = defaultdict(lambda: defaultdict(list))
     for doc, line_no, line in corpus:
@@ -67,9 +67,10 @@ def test_index_is_complete_although_stored_in_bounded_blocks(spark, frame, tmp_p
     ]
     index = read_word_index(spark, tmp_path / "index")
     assert_same_rows(index, expected)
-    blocks = read_postings(spark, tmp_path / "index")
+    blocks = read_blocks(spark, tmp_path / "index")
     assert blocks.where("array_max(line_nos) - array_min(line_nos) >= 100").isEmpty()
-    assert physical_plan(index.where("word = 'harbour'")).count("EqualTo(word,harbour)") == 2
+    lookup = physical_plan(index.where("word = 'harbour'"))
+    assert lookup.count("EqualTo(word,harbour)") == lookup.count("FileScan") == 3
 
 
 @pytest.mark.parametrize("lines_per_block", [1, 3, 1_000])
@@ -77,7 +78,7 @@ def test_audit_finds_rises_across_blocks_and_malformed_lines(frame, lines_per_bl
     rng = random.Random(5)
     counts = [rng.choice([None, None, *range(4)]) for _ in range(200)]
     # The lines without a count are made up for the test.
-    lines = [(1, "corpus", 0, number, f"{cnt}\tword{number}") for number, cnt in enumerate(counts, 1)]
+    lines = [(1, "corpus", 0, no, f"{cnt}\tword{no}") for no, cnt in enumerate(counts, 1)]
     valid = [cnt for cnt in counts if cnt is not None]
     rises = sum(later > earlier for earlier, later in pairwise(valid))
     audit = audit_frequency_tables(frame(lines, SCHEMAS["frequency_lines"]), 3, lines_per_block)
@@ -93,7 +94,7 @@ def test_reconciling_survives_sums_beyond_64_bits(frame):
 def test_keywords_with_counts_whose_products_exceed_64_bits(frame):
     big = 10**13
     counts = [("x", "king", big + 1), ("x", "men", big), ("y", "king", big), ("y", "men", big)]
-    keywords = likelihood_keywords(frame(counts, "author string, word string, cnt bigint"), "author")
+    keywords = likelihood_keywords(frame(counts, f"author string, {COUNTS}"), "author")
     assert_same_rows(keywords.select("author", "word"), [("x", "king"), ("y", "men")])
 
 
@@ -109,7 +110,7 @@ def test_zipf_fit_across_chunks_of_tied_words(frame, monkeypatch):
 @pytest.mark.parametrize(
     "corpus",
     [
-        awkward_lines() + [("pair.txt", 1, "lonely couple"), ("star.txt", 1, "ray1 sun ray2 sun ray3")],
+        awkward_lines() + [("pair", 1, "lonely couple"), ("star", 1, "ray1 sun ray2 sun ray3")],
         [("chain.txt", 1, " ".join(f"link{number}" for number in range(150)))],
     ],
     ids=["hubs and islands", "long chain"],

@@ -121,7 +121,8 @@ def test_totals_take_each_batch_once(spark, frame, tmp_path):
     assert not WordTotals(spark, tmp_path).add("monday", monday)
     assert_same_rows(totals.read(), [("king", 2**32 + 1), ("queen", 2), ("art", 4)])
     assert_same_rows(
-        totals.breakdown("monday"), [("king", 2**31, 2**31, 2**32), ("queen", 0, 2, 2), ("art", 4, 0, 4)]
+        totals.breakdown("monday"),
+        [("king", 2**31, 2**31, 2**32), ("queen", 0, 2, 2), ("art", 4, 0, 4)],
     )
 
 
@@ -133,7 +134,10 @@ def test_document_counts_follow_revisions(spark, frame, play, unreadable, tmp_pa
         (4, "c.txt", "touch", at(5), at(5), "ignored"),
         (5, "c.txt", "put", None, at(5), "ignored"),
     ]
-    outdated = [(6, "b.txt", "put", at(4), at(9), "ghost"), (0, "a.txt", "delete", at(5), at(9), None)]
+    outdated = [
+        (6, "b.txt", "put", at(4), at(9), "ghost"),
+        (0, "a.txt", "delete", at(5), at(9), None),
+    ]
     expected = [("a.txt", "crown", 2), ("a.txt", "king", 1), ("new.txt", "fresh", 1)]
     DocCounts(spark, tmp_path, RULES).initialize(play)
     for batch in (revisions * 2, revisions + outdated):

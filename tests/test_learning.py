@@ -17,7 +17,6 @@ from lexitally.learning.genres import classify_genres, predict_genres
 from lexitally.learning.neighbours import nearest_neighbours, usage_neighbours
 from lexitally.learning.topics import learn_topics
 from lexitally.plans import learned
-from lexitally.sources.tables import SCHEMAS
 from tests.awkward import awkward_tables, write_collection
 from tests.support import DOC_COUNTS, LINES, RULES, plain_doc_counts, rows
 
@@ -46,13 +45,18 @@ def _unit_vectors(data_dir, one_doc_in=None) -> tuple[dict[str, int], np.ndarray
 def themed_lines(frame):
     """Sixty documents, each drawing on one theme's words, and a few odd ones."""
     rng = random.Random(7)
+
+    def line(theme):
+        return "common " + " ".join(f"{theme}{rng.randrange(15)}" for _ in range(8))
+
     lines = [
-        (f"{theme}{number}", line_no, "common " + " ".join(f"{theme}{rng.randrange(15)}" for _ in range(8)))
+        (f"{theme}{number}", line_no, line(theme))
         for theme in THEMES
         for number in range(20)
         for line_no in range(1, 9)
     ]
-    return frame([*lines, ("null", 1, None), ("wordless", 1, "the 12"), ("plain", 1, "common")], LINES)
+    odd = [("null", 1, None), ("wordless", 1, "the 12"), ("plain", 1, "common")]
+    return frame(lines + odd, LINES)
 
 
 @pytest.fixture(scope="module")
@@ -75,7 +79,7 @@ def test_related_docs_are_nearly_the_nearest_and_scored_exactly(spark, data_dir)
 
 def test_neighbour_search_widens_until_it_is_good_enough(frame, caplog, as_if_large):
     matrix = np.random.default_rng(8).random((40, 12)) ** 3
-    weights = [(f"item{i}", f"feature{j}", float(weight)) for (i, j), weight in np.ndenumerate(matrix)]
+    weights = [(f"item{i}", f"feature{j}", float(x)) for (i, j), x in np.ndenumerate(matrix)]
     with caplog.at_level(logging.INFO, "lexitally"):
         found = nearest_neighbours(
             frame(weights, "item string, feature string, weight double"), 3, 0.97, breadth=2
@@ -114,8 +118,9 @@ def test_clusters_recover_planted_themes(themed_counts):
 
 
 def test_topics_recover_planted_themes(themed_counts):
+    topics = learn_topics(themed_counts, topics=3)
     mixes = defaultdict(list)
-    for doc, _, share, leading_words in rows(learn_topics(themed_counts, topics=3).labelled_mixes()):
+    for doc, _, share, leading_words in rows(topics.labelled_mixes()):
         mixes[doc].append((share, leading_words.split()))
     assert len(mixes) == 61
     assert all(sum(share for share, _ in mix) == pytest.approx(1) for mix in mixes.values())
@@ -134,11 +139,12 @@ def test_genre_accuracy_on_held_out_works(spark, data_root, tmp_path):
 
 def test_held_out_labels_do_not_reach_the_model(frame, themed_counts, tmp_path):
     works = [
-        (f"{theme}{number}", 100 * place + number, None, None, theme if number % 5 else "wrong", None)
+        (f"{theme}{number}", 100 * place + number, theme if number % 5 else "wrong")
         for place, theme in enumerate(THEMES)
         for number in range(18)
     ]
-    found = rows(classify_genres(themed_counts, frame(works, SCHEMAS["work_catalog"]), tmp_path / "out"))
+    catalog = frame(works, "doc string, work_id bigint, genre string")
+    found = rows(classify_genres(themed_counts, catalog, tmp_path / "out"))
     expected = [
         (f"{theme}{number}", "wrong" if number < 18 else None, theme)
         for theme in THEMES

@@ -48,7 +48,8 @@ def test_document_rankings_are_cut_before_they_are_shuffled_by_document(lines, r
 
 
 def test_positions_and_neighbours_need_no_shuffle_and_tokenize_once(lines, rules):
-    placed, phrases = physical_plan(placed_words(lines, rules)), physical_plan(phrase_counts(lines, rules))
+    placed = physical_plan(placed_words(lines, rules))
+    phrases = physical_plan(phrase_counts(lines, rules))
     assert "Exchange" not in placed and phrases.count("Exchange") == 1
     assert placed.count("regexp_extract_all") == phrases.count("regexp_extract_all") == 1
 

@@ -24,7 +24,9 @@ from tests.support import (
     plain_ranking,
 )
 
-TRICKY = Counter({'"tis': 2**40, "nan": 7, "true": 7, "null": 7, "a,b\\c": 3, "x\u2028y\v": 2, "éa": 2})
+TRICKY = Counter(
+    {'"tis': 2**40, "nan": 7, "true": 7, "null": 7, "a,b\\c": 3, "x\u2028y\v": 2, "éa": 2}
+)
 VOCABULARY = TRICKY + Counter({f"word{number}": number % 5 + 1 for number in range(300)})
 NAMES = ["a.txt", "A.txt", "a b+c.txt", "a_b_c.txt", "50%20 x=y ", "_é", "n" * 255]
 

@@ -46,7 +46,7 @@ def _write(folder, files):
 def test_folder_with_every_kind_of_file(spark, tmp_path):
     expected = _write(tmp_path, FILES)
     assert_same_rows(scan_numbered_lines(spark, tmp_path), expected)
-    assert_same_rows(scan_with_filename(spark, tmp_path), [(doc, line) for doc, _, line in expected])
+    assert_same_rows(scan_with_filename(spark, tmp_path), [row[::2] for row in expected])
     assert_same_rows(scan_text_lines(spark, tmp_path), [(line,) for *_, line in expected])
 
 
@@ -56,7 +56,7 @@ def test_random_bytes_decode_as_the_unicode_standard_advises(spark, tmp_path):
     assert_same_rows(scan_numbered_lines(spark, tmp_path), expected)
 
 
-def test_line_numbers_run_across_the_splits_of_a_large_file(spark, tmp_path, configure, as_if_large):
+def test_line_numbers_run_across_the_splits_of_a_file(spark, tmp_path, configure, as_if_large):
     configure("spark.sql.files.maxPartitionBytes", "1000")
     text = "".join(f"line {number}\r\n" for number in range(2_000)) + "x" * 5_000 + "\nlast"
     expected = _write(tmp_path, {"large.txt": text.encode(), "small.txt": b"a\nb"})

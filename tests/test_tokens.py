@@ -27,6 +27,8 @@ from tests.support import (
     rows,
 )
 
+OVERLAPPING_PATTERNS = [r"\,", r"\.", r"\]", r"\^", *",- a…🍂", "a b", "^b", ".,"]
+
 
 @pytest.fixture
 def values(frame):
@@ -122,10 +124,7 @@ def test_hundreds_of_general_patterns(frame, values):
 
 @settings(max_examples=25, deadline=None, derandomize=True, database=None)
 @given(
-    st.lists(
-        st.sampled_from([r"\,", ",", r"\.", r"\]", r"\^", "-", " ", "a", "…", "🍂", "a b", "^b", ".,"]),
-        max_size=7,
-    ),
+    st.lists(st.sampled_from(OVERLAPPING_PATTERNS), max_size=7),
     st.lists(st.text("ab ,.-]^…🍂", max_size=12), min_size=5, max_size=15),
 )
 def test_grouped_passes_act_like_the_patterns_one_by_one(frame, patterns, texts):
@@ -160,7 +159,8 @@ def test_short_and_long_stop_lists_act_alike(frame, max_inline):
         for doc, line_no, line in corpus
         if plain_tokens(line)
     ]
-    assert_same_rows(tokens.line_words(lines, rules, keep_gaps=True).where("size(words) > 0"), with_gaps)
+    arrays = tokens.line_words(lines, rules, keep_gaps=True)
+    assert_same_rows(arrays.where("size(words) > 0"), with_gaps)
 
 
 def test_fingerprint_changes_with_every_option(frame):
