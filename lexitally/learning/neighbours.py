@@ -157,31 +157,3 @@ def related_docs(doc_counts: DataFrame, k: int = 5) -> DataFrame:
     """``doc``, ``other_doc`` and the cosine ``similarity`` of their full tf-idf vectors."""
     weights = tf_idf_weights(doc_counts).toDF("item", "feature", "weight")
     return nearest_neighbours(weights, k).drop("rank").toDF("doc", "other_doc", "similarity")
-
-
-def usage_neighbours(pairs: DataFrame, k: int = 5, min_contexts: int = 20) -> DataFrame:
-    """``word``, ``rank``, ``neighbour`` and ``similarity``: words that keep the same company.
-
-    ``pairs`` are co-occurrence counts listed both ways. A word's vector is its positive pointwise
-    mutual information with each partner, smoothed as by Levy, Goldberg and Dagan. Words with fewer
-    than ``min_contexts`` co-occurrences have too little evidence and take no part.
-    """
-    pairs = materialize(pairs)
-    totals = materialize(
-        pairs.groupBy("word")
-        .agg(F.sum("pair_cnt").alias("contexts"))
-        .where(F.col("contexts") >= min_contexts)
-    )
-    smoothed = F.pow("contexts", 0.75)
-    expected = totals.select(
-        F.col("word").alias("partner"),
-        (smoothed / totals.agg(F.sum(smoothed)).scalar()).alias("expected_share"),
-    )
-    information = F.ln(F.col("pair_cnt") / F.col("contexts") / F.col("expected_share"))
-    weights = (
-        join_lookup(join_lookup(pairs, totals, "word"), expected, "partner")
-        .select("word", "partner", information)
-        .toDF("item", "feature", "weight")
-        .where(F.col("weight") > 0)
-    )
-    return nearest_neighbours(materialize(weights), k).withColumnRenamed("item", "word")

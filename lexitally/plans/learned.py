@@ -7,8 +7,9 @@ from pyspark.sql import DataFrame, SparkSession
 from lexitally.analysis.cooccurrence import pair_counts
 from lexitally.learning.authorship import attribute_authors
 from lexitally.learning.clusters import cluster_docs
+from lexitally.learning.embeddings import nearest_words, word_embeddings
 from lexitally.learning.genres import classify_genres
-from lexitally.learning.neighbours import related_docs, usage_neighbours
+from lexitally.learning.neighbours import related_docs
 from lexitally.learning.topics import learn_topics
 from lexitally.plans import sql
 from lexitally.plans.collection import Collection
@@ -25,7 +26,7 @@ def word_usage_neighbours(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each word with enough evidence, the five words used in the most similar contexts."""
     collection = Collection(spark, data_dir)
     lines, rules = collection.numbered_lines(), collection.analysis_rules()
-    return usage_neighbours(pair_counts(lines, rules, distance=2))
+    return nearest_words(word_embeddings(pair_counts(lines, rules, distance=4)))
 
 
 def doc_clusters(spark: SparkSession, data_dir: str) -> DataFrame:

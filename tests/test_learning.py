@@ -13,11 +13,12 @@ import pytest
 from lexitally import count_words
 from lexitally.analysis.cooccurrence import pair_counts
 from lexitally.learning.clusters import cluster_docs
+from lexitally.learning.embeddings import nearest_words, word_embeddings
 from lexitally.learning.genres import classify_genres, predict_genres
-from lexitally.learning.neighbours import nearest_neighbours, usage_neighbours
+from lexitally.learning.neighbours import nearest_neighbours
 from lexitally.learning.topics import learn_topics
 from lexitally.plans import learned
-from tests.awkward import awkward_tables, write_collection
+from tests.awkward import awkward_lines, awkward_tables, write_collection
 from tests.support import DOC_COUNTS, LINES, RULES, plain_doc_counts, rows
 
 THEMES = ("sea", "war", "law")
@@ -91,12 +92,40 @@ def test_neighbour_search_widens_until_it_is_good_enough(frame, caplog, as_if_la
 
 
 def test_usage_neighbours_share_a_theme(themed_lines):
-    found = rows(usage_neighbours(pair_counts(themed_lines, RULES, distance=2)))
+    found = rows(nearest_words(word_embeddings(pair_counts(themed_lines, RULES, distance=2))))
     themed = [(word, neighbour) for word, _, neighbour, _ in found if word != "common"]
     assert len(themed) == len(THEMES) * 15 * 5
     assert all(word[:3] == neighbour[:3] and word != neighbour for word, neighbour in themed)
 
 
+def test_embeddings_equal_a_dense_factorization(frame, as_if_large):
+    pairs = pair_counts(frame(awkward_lines(), LINES), RULES, distance=4)
+    counts = pairs.toPandas().pivot(index="word", columns="partner", values="pair_cnt").fillna(0)
+    totals = counts.sum(axis=1)
+    ratios = counts / np.outer(totals, totals) * totals.sum()
+    profiles = np.log(ratios.clip(lower=1))[totals >= 40]
+    unit = profiles.to_numpy() / np.linalg.norm(profiles, axis=1, keepdims=True)
+    left, scales, _ = np.linalg.svd(unit - unit.mean(axis=0))
+    expected = left[:, :6] * scales[:6]
+    expected /= np.linalg.norm(expected, axis=1, keepdims=True)
+
+    words, vectors = zip(*sorted(rows(word_embeddings(pairs, dimensions=6))))
+    assert list(words) == list(profiles.index)
+    assert np.inner(vectors, vectors) == pytest.approx(expected @ expected.T, abs=1e-9)
+
+
+def test_small_blocks_find_most_true_neighbours(frame):
+    vectors = np.random.default_rng(9).standard_normal((2_000, 8))
+    vectors[:700] = vectors[0]
+    vectors /= np.linalg.norm(vectors, axis=1, keepdims=True)
+    embeddings = [(str(number), list(vector)) for number, vector in enumerate(vectors)]
+    words = frame(embeddings, "word string, vector array<double>")
+    found = rows(nearest_words(words, block_size=64))
+    fifth_best = np.sort(vectors @ vectors.T)[:, -6]
+    assert len(found) == 5 * len(vectors)
+    assert np.mean([cosine > fifth_best[int(word)] - 1e-9 for word, *_, cosine in found]) >= 0.95
+
+
 def test_cluster_distances_are_to_the_true_means(spark, data_dir):
     places, vectors = _unit_vectors(data_dir, one_doc_in=25)
     found = sorted(rows(learned.doc_clusters(spark, str(data_dir))), key=lambda row: places[row[0]])
