@@ -12,7 +12,6 @@ from lexitally.operators.ranking import top_k
 from lexitally.operators.screening import screen_doc_counts
 from lexitally.plans import sql
 from lexitally.plans.collection import Collection
-from lexitally.sources.tables import read_table
 from lexitally.storage.outputs import output_or_scratch
 from lexitally.storage.paths import Location
 
@@ -22,7 +21,7 @@ def merge_shard_counts(
 ) -> DataFrame:
     """One count per document and word from all shards. Unusable rows are quarantined."""
     output = output_or_scratch(spark, output, "merged-shards")
-    return merge_shards(read_table(spark, data_dir, "shard_counts"), output)
+    return merge_shards(Collection(spark, data_dir).table("shard_counts"), output)
 
 
 MERGE_SHARD_COUNTS_SQL = f"""
@@ -62,7 +61,7 @@ def read_frequency_tables(
 ) -> DataFrame:
     """The archived text frequency tables as counts. Malformed lines are quarantined."""
     output = output_or_scratch(spark, output, "recovered-counts")
-    return recover_counts(read_table(spark, data_dir, "frequency_lines"), output)
+    return recover_counts(Collection(spark, data_dir).frequency_lines(), output)
 
 
 READ_FREQUENCY_TABLES_SQL = f"SELECT * EXCLUDE (stored_cnt) FROM {_VALID_LINES}"
@@ -73,7 +72,7 @@ def reports_from_frequency_tables(
 ) -> DataFrame:
     """Rebuild the top-100 reports of earlier runs from their frequency tables."""
     output = output_or_scratch(spark, output, "rebuilt-reports")
-    return rebuild_reports(read_table(spark, data_dir, "frequency_lines"), output)
+    return rebuild_reports(Collection(spark, data_dir).frequency_lines(), output)
 
 
 REPORTS_FROM_FREQUENCY_TABLES_SQL = f"""
@@ -90,7 +89,7 @@ REPORTS_FROM_FREQUENCY_TABLES_SQL = f"""
 
 def frequency_table_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """The faults of each archived frequency file."""
-    return audits.audit_frequency_tables(read_table(spark, data_dir, "frequency_lines"))
+    return audits.audit_frequency_tables(Collection(spark, data_dir).frequency_lines())
 
 
 FREQUENCY_TABLE_AUDIT_SQL = f"""
@@ -112,7 +111,7 @@ FREQUENCY_TABLE_AUDIT_SQL = f"""
 
 def reconcile_frequency_tables(spark: SparkSession, data_dir: str) -> DataFrame:
     """The words on which a run's corpus table and its per-document tables disagree."""
-    return audits.reconcile_frequency_tables(read_table(spark, data_dir, "frequency_lines"))
+    return audits.reconcile_frequency_tables(Collection(spark, data_dir).frequency_lines())
 
 
 RECONCILE_FREQUENCY_TABLES_SQL = f"""
@@ -125,4 +124,4 @@ RECONCILE_FREQUENCY_TABLES_SQL = f"""
 
 def input_folder_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which input files a run will skip, and which are empty, unreadable or badly encoded."""
-    return audit_files(read_table(spark, data_dir, "input_files"))
+    return audit_files(Collection(spark, data_dir).table("input_files"))

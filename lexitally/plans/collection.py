@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from lexitally.operators.counts import count_words
 from lexitally.operators.ordering import line_block
 from lexitally.rules import ASCII_PUNCTUATION, WordList, WordRules
+from lexitally.sources.counts import ARCHIVED_FILE
 from lexitally.sources.tables import read_table, spread
 from lexitally.sources.word_lists import (
     skip_patterns_from_table,
@@ -20,6 +21,9 @@ from lexitally.storage.paths import Location
 
 PUNCTUATION_FILE = "punctuation.txt"
 
+# When a small table is spread out, runs of a file's lines stay together for combining.
+_LINES_PER_RUN = 1_024
+
 
 @dataclass(frozen=True)
 class Collection:
@@ -34,13 +38,16 @@ class Collection:
 
     def numbered_lines(self) -> DataFrame:
         """``doc``, ``line_no`` and ``line`` of the whole corpus."""
-        # Runs of a document's lines stay together, which makes counting within tasks effective.
-        return spread(self.table("corpus_lines"), "doc", line_block(1_024))
+        return spread(self.table("corpus_lines"), "doc", line_block(_LINES_PER_RUN))
 
     def lines(self) -> DataFrame:
         """``doc`` and ``line`` of the whole corpus."""
         return self.numbered_lines().drop("line_no")
 
+    def frequency_lines(self) -> DataFrame:
+        """The lines of all archived frequency tables."""
+        return spread(self.table("frequency_lines"), *ARCHIVED_FILE, line_block(_LINES_PER_RUN))
+
     def catalog(self) -> DataFrame:
         """Author, genre and year of the catalogued documents."""
         return self.table("work_catalog")

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from lexitally.functions import formats
 from lexitally.session import bounded_listing, default_settings
-from lexitally.sources.text_folder import number_lines, reading_position
+from lexitally.sources.text_folder import READ_OPTIONS, number_lines, reading_position
 from lexitally.storage.paths import Location, SharedPath
 
 # The columns that identify one file among the archived frequency tables.
@@ -61,7 +61,7 @@ def scan_frequency_table(
     """
     path = SharedPath(spark, path).require_existing()
     with default_settings(spark, bounded_listing(spark)):
-        scan = spark.read.text(str(path), recursiveFileLookup=True)
+        scan = spark.read.options(**READ_OPTIONS).text(str(path))
     lines = scan.select(F.col("value").alias("line"), *(reading_position() if with_rank else []))
     malformed = F.raise_error(F.concat(F.lit("malformed frequency line: "), "line"))
     counts = (

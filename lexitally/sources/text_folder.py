@@ -2,7 +2,8 @@
 
 Hidden files (names starting with ``_`` or a dot) are skipped, compressed files are unpacked, a
 leading byte-order mark is dropped and invalid UTF-8 becomes U+FFFD. Lines end at LF, CR or CRLF.
-Large plain files are read in parallel splits, never whole.
+Large plain files are read in parallel splits, never whole. Subfolders are read too, and files of
+the same name make up one document.
 """
 
 from __future__ import annotations
@@ -13,7 +14,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lexitally.operators.ordering import number_runs
-from lexitally.storage.paths import Location, SharedPath
+from lexitally.storage.paths import WITHOUT_CHECKSUM_FILES, Location, SharedPath
 
 READ_OPTIONS = {
     # Spark's own rule lets a name such as "_a=b.txt" through, taking it for a partition.
@@ -21,6 +22,8 @@ READ_OPTIONS = {
     # A file that cannot be read must fail the job, whatever the session prefers.
     "ignoreCorruptFiles": "false",
     "ignoreMissingFiles": "false",
+    "recursiveFileLookup": "true",
+    **WITHOUT_CHECKSUM_FILES,
 }
 
 
@@ -34,7 +37,7 @@ def doc_and_line() -> list[Column]:
 def reading_position() -> list[Column]:
     """Columns to select straight from Spark's text source for :func:`number_lines`."""
     return [
-        F.col("_metadata.file_name").alias("_file"),
+        F.col("_metadata.file_path").alias("_file"),
         F.col("_metadata.file_block_start").alias("_split"),
         F.monotonically_increasing_id().alias("_sequence"),
     ]

@@ -9,6 +9,13 @@ from pyspark.sql import SparkSession
 
 Location = str | PathLike
 
+# Reader and writer options for many plain files on a mounted disk. Hadoop would otherwise pair each
+# with a hidden checksum file, which is slow and fails for names with a colon.
+WITHOUT_CHECKSUM_FILES = {
+    "fs.file.impl": "org.apache.hadoop.fs.RawLocalFileSystem",
+    "fs.file.impl.disable.cache": "true",
+}
+
 
 class SharedPath(PathLike):
     """A small ``pathlib``-like view of Hadoop's file system API, for metadata and tiny files."""

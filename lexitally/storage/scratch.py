@@ -15,7 +15,6 @@ from contextlib import contextmanager
 from contextvars import ContextVar
 from weakref import WeakKeyDictionary
 
-from pyspark import SparkContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
@@ -24,7 +23,7 @@ from lexitally.storage.paths import Location, OwnedFolder, SharedPath
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
 _scope_folder: ContextVar[OwnedFolder | None] = ContextVar("scratch_scope", default=None)
-_application_folders: WeakKeyDictionary[SparkContext, OwnedFolder] = WeakKeyDictionary()
+_application_folders: dict[str, OwnedFolder] = {}
 _table_paths: WeakKeyDictionary[DataFrame, str] = WeakKeyDictionary()
 
 
@@ -44,11 +43,11 @@ def _new_folder(spark: SparkSession) -> OwnedFolder:
 
 
 def _application_folder(spark: SparkSession) -> OwnedFolder:
-    context = spark.sparkContext
-    if context not in _application_folders:
-        _application_folders[context] = _new_folder(spark)
-        _application_folders[context].remove_at_exit()
-    return _application_folders[context]
+    shared = shared_folder(spark)
+    if shared not in _application_folders:
+        _application_folders[shared] = _new_folder(spark)
+        _application_folders[shared].remove_at_exit()
+    return _application_folders[shared]
 
 
 @contextmanager

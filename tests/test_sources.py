@@ -19,6 +19,7 @@ BOM = b"\xef\xbb\xbf"
 FILES = {
     "a b+c.txt": b"one\ntwo\n\ntwo\n",
     "50%20off, (it's) x=y.TXT": b"crlf\r\ncr\rno final end",
+    "act 1: [é].txt": b"one",
     "marked.txt": BOM + b"first\n" + BOM + b"second",
     "only-mark.txt": BOM,
     "blank.txt": b"\n",
@@ -64,6 +65,13 @@ def test_line_numbers_run_across_the_splits_of_a_file(spark, tmp_path, configure
     assert_same_rows(scan_numbered_lines(spark, tmp_path), expected)
 
 
+def test_subfolders_are_read_and_not_taken_for_partitions(spark, tmp_path):
+    (tmp_path / "year=1800").mkdir()
+    _write(tmp_path, {"a.txt": b"one\ntwo", "year=1800/a.txt": b"three"})
+    expected = [("a.txt", 1, "one"), ("a.txt", 2, "two"), ("a.txt", 3, "three")]
+    assert_same_rows(scan_numbered_lines(spark, tmp_path), expected)
+
+
 def test_empty_folder_has_no_lines(spark, tmp_path):
     assert scan_numbered_lines(spark, tmp_path).collect() == []
 
@@ -134,6 +142,7 @@ def test_file_audit(frame):
     findings = {
         "a b+c.txt": ("ok", 4, 0),
         "50%20off, (it's) x=y.TXT": ("ok", 3, 0),
+        "act 1: [é].txt": ("ok", 1, 0),
         "marked.txt": ("ok", 2, 0),
         "only-mark.txt": ("empty", 0, 0),
         "blank.txt": ("ok", 1, 0),

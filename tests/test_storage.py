@@ -94,3 +94,19 @@ def test_many_updates_are_merged_so_that_reads_stay_short(frame, open_table):
     assert len(table.superseded_folders()) == MAX_UNMERGED_UPDATES + 1
     assert read_folders.isdisjoint(map(_local, table.superseded_folders()))
     assert open_table().has_batch("batch0")
+
+
+def test_small_changes_never_rewrite_a_large_table(spark, frame, open_table):
+    table = open_table()
+    base = spark.range(20_000).selectExpr("string(id) AS doc", "md5(doc) AS word", "0 AS cnt")
+    table.update("base", base)
+    base_files = set(table.read().inputFiles())
+    table.update("removal", frame([], DOC_COUNTS), keys=frame([("7",)], "doc string"))
+    for number in range(1, MAX_UNMERGED_UPDATES + 1):
+        table.update(f"batch{number}", frame([(str(number % 2), "word", number)], DOC_COUNTS))
+
+    current = open_table().read()
+    assert base_files < set(current.inputFiles())
+    assert len({_local(file).parents[1] for file in current.inputFiles()}) == 3
+    assert current.count() == 19_999
+    assert_same_rows(current.where("doc IN ('0', '1', '7')"), [("0", "word", 8), ("1", "word", 7)])
