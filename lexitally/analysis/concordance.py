@@ -39,7 +39,10 @@ def _tokens_in_context(lines: DataFrame, rules: WordRules, width: int, block: Co
     # Exploding a one-element array keeps the filter from tokenizing each line a second time.
     tokenized = F.explode(F.array(line_tokens(rules))).alias("tokens")
     pieces = (
-        lines.select("doc", "line_no", block.alias("block"), tokenized)
+        lines.withColumn("block", block)
+        # Lines are a third the size of their token arrays, so they are shuffled first.
+        .repartition("doc", "block")
+        .select("doc", "line_no", "block", tokenized)
         .where(F.size(tokens) > 0)
         .withColumns({"head": _first(tokens, width), "tail": _last(tokens, width)})
     )

@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lexitally.learning.features import tf_idf_weights
-from lexitally.operators.lookups import join_lookup
+from lexitally.operators.lookups import join_lookup, join_many
 from lexitally.operators.ordering import first_rows
 from lexitally.storage.scratch import materialize
 
@@ -99,7 +99,7 @@ class _Space:
             .select(F.least(*ends)["id"].alias("id"), F.greatest(*ends)["id"].alias("other"))
             .distinct()
         )
-        wanted = join_lookup(self.vectors, oriented, "id")
+        wanted = join_many(self.vectors, oriented, "id")
         # Hashing the vectors spares a sort of the many times more numerous lookups.
         larger = _as_other(self.vectors).hint("shuffle_hash")
         products = _dot_products(wanted.join(larger, ["other", "feature"]))

@@ -1,4 +1,4 @@
-"""Many-to-one joins on skewed keys, such as counts to their word's or document's totals."""
+"""Joins on skewed keys, such as counts to their word's or document's totals."""
 
 from __future__ import annotations
 
@@ -27,6 +27,17 @@ def join_lookup(rows: DataFrame, lookup: DataFrame, *key: str, how: str = "inner
     return salted.join(with_every_salt(lookup, hot, *key), [*key, "_salt"], how).drop("_salt")
 
 
+def join_many(rows: DataFrame, partners: DataFrame, *key: str) -> DataFrame:
+    """An inner :func:`join_lookup` for when a key may be hot among the ``partners`` as well."""
+    partners = materialize(partners)
+    if fits_broadcast(partners):
+        return join_lookup(rows, partners, *key)
+    hot = hot_keys(partners, *key)
+    copies = with_every_salt(rows, hot, *key).withColumnRenamed("_salt", "_part")
+    parts = with_one_salt(partners, hot, *key).withColumnRenamed("_salt", "_part")
+    return join_lookup(copies, parts, *key, "_part").drop("_part")
+
+
 def fits_broadcast(materialized: DataFrame) -> bool:
     """Whether a stored table is within the session's broadcast limit."""
     return stored_bytes(materialized) <= broadcast_limit(materialized.sparkSession)

@@ -11,6 +11,8 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from lexitally.storage.scratch import materialize
+
 # Lists up to this length become literals of the plan; longer ones stay tables and are joined.
 MAX_INLINE_WORDS = 1_000
 
@@ -35,7 +37,10 @@ class WordList:
         """The non-null values of ``entries.word``. At most ``max_inline + 1`` rows are fetched."""
         table = entries.select("word").where(F.col("word").isNotNull())
         head = table.take(max_inline + 1)
-        return cls.of(row.word for row in head) if len(head) <= max_inline else cls(table=table)
+        if len(head) <= max_inline:
+            return cls.of(row.word for row in head)
+        # Spark broadcasts a stored table if its size allows, and else splits the skewed join.
+        return cls(table=materialize(table.distinct()))
 
     @property
     def is_inline(self) -> bool:
@@ -52,7 +57,7 @@ class WordList:
         """Add the boolean column ``name``: whether the row's ``word`` is on the list."""
         if self.is_inline:
             return rows.withColumn(name, self.contains(F.col("word")))
-        listed = self.table.distinct().withColumn(name, F.lit(True))
+        listed = self.table.withColumn(name, F.lit(True))
         flagged = rows.join(listed, "word", "left")
         return flagged.select(*rows.columns, F.col(name).isNotNull().alias(name))
 
@@ -60,7 +65,7 @@ class WordList:
         """A digest of the list's content that ignores order and repeats."""
         if self.is_inline:
             return digest(self.words)
-        summary = self.table.distinct().agg(F.count("*"), F.bit_xor(F.xxhash64("word")))
+        summary = self.table.agg(F.count("*"), F.bit_xor(F.xxhash64("word")))
         return digest(summary.first())
 
 

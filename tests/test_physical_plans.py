@@ -4,12 +4,13 @@ from __future__ import annotations
 
 import pytest
 
-from lexitally import count_words, top_k
+from lexitally import WordList, count_words, top_k
 from lexitally.analysis.cooccurrence import phrase_counts
 from lexitally.operators.lookups import join_lookup
 from lexitally.operators.tokens import placed_words
 from lexitally.plans.collection import Collection
-from tests.support import physical_plan
+from lexitally.storage.versioned import VersionedTable
+from tests.support import DOC_COUNTS, physical_plan
 
 
 @pytest.fixture(scope="module")
@@ -59,3 +60,30 @@ def test_lookup_is_broadcast_only_within_the_limit(collection, lines, configure)
     configure("spark.sql.autoBroadcastJoinThreshold", "100")
     plan = physical_plan(join_lookup(lines, collection.catalog(), "doc"))
     assert any("SortMergeJoin" in line and "_salt" in line for line in plan.splitlines())
+
+
+class TestJoinsThatSparkSplitsItself:
+    """These joins are not salted, so their plans must qualify for adaptive skew handling."""
+
+    @pytest.fixture
+    def skewed(self, spark, configure, as_if_large):
+        configure("spark.sql.adaptive.forceOptimizeSkewedJoin", "false")
+        configure("spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes", "1k")
+        configure("spark.sql.adaptive.advisoryPartitionSizeInBytes", "1k")
+        key = "if(id % 10 = 0, string(id), 'hot')"
+        numbers = spark.range(20_000, numPartitions=8)
+        return numbers.selectExpr(f"{key} AS doc", f"{key} AS word", "id AS cnt")
+
+    def test_reading_an_updated_table(self, spark, frame, skewed, tmp_path):
+        table = VersionedTable(spark, tmp_path, DOC_COUNTS, ["doc"])
+        table.update("base", skewed)
+        table.update("removal", frame([], DOC_COUNTS), keys=frame([("10",)], "doc string"))
+        current = table.read()
+        assert len(current.collect()) == 19_999
+        assert "skew=true" in physical_plan(current)
+
+    def test_joining_a_long_word_list(self, frame, skewed):
+        long_list = WordList.from_table(frame([("hot",), ("10",)], "word string"), max_inline=1)
+        flagged = long_list.flag(skewed, "listed")
+        assert sum(row.listed for row in flagged.collect()) == 18_001
+        assert "skew=true" in physical_plan(flagged)
