@@ -1,60 +1,135 @@
-"""Grouping documents by their vocabulary with k-means."""
+"""Grouping documents by their vocabulary with k-means.
+
+Several searches share each pass over the data, and the best is kept. Each starts from a random
+split of the documents. MLlib can only start from single documents, and text vectors are so far
+apart that it tends to leave those alone beside one huge cluster.
+"""
 
 from __future__ import annotations
 
-from pyspark.ml.clustering import KMeans
+import sys
+from collections.abc import Iterator
+from functools import partial
+from typing import NamedTuple
+
+import numpy as np
+import pandas as pd
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from lexitally.learning.features import doc_vectors, tf_idf_weights, unit_length
+from lexitally.learning.features import inverse_doc_frequencies, sparse_rows
+from lexitally.learning.matrices import summed_matrix
 from lexitally.operators.lookups import join_lookup
 from lexitally.operators.ordering import number_rows
 from lexitally.storage.scratch import materialize
 
+# The helpers below travel with the task, so executors do not need this package installed.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
-def _assignments(vectors: DataFrame, clusters: int, seed: int) -> DataFrame:
-    """``doc`` and ``cluster_id``."""
-    # MLlib fails unless it finds that many different starting points. The extra sampling steps
-    # let it find them even among masses of identical documents.
-    clusters = vectors.select(F.xxhash64("features")).distinct().limit(clusters).count()
-    if clusters < 2:
-        return vectors.select("doc", F.lit(0).alias("cluster_id"))
-    k_means = KMeans(k=clusters, initSteps=4, maxIter=50, seed=seed, predictionCol="cluster_id")
-    return k_means.fit(vectors).transform(vectors).select("doc", "cluster_id")
-
-
-def _distances_to_means(weights: DataFrame, assignments: DataFrame) -> DataFrame:
-    """Squared distance of each unit vector to its cluster's mean: 1 - 2 x.m + m.m."""
-    members = join_lookup(weights, assignments, "doc")
-    sizes = assignments.groupBy("cluster_id").agg(F.count("*").alias("size"))
-    means = materialize(
-        members.groupBy("cluster_id", "word")
-        .agg(F.sum("weight").alias("total"))
-        .join(F.broadcast(sizes), "cluster_id")
-        .select("cluster_id", "word", (F.col("total") / F.col("size")).alias("mean"))
-    )
-    mean_squares = means.groupBy("cluster_id").agg(F.sum(F.pow("mean", 2)).alias("square"))
-    distance = F.greatest(1 - 2 * F.col("product") + F.col("square"), F.lit(0.0))
-    return (
-        join_lookup(members, means, "cluster_id", "word")
-        .groupBy("doc", "cluster_id")
-        .agg(F.sum(F.col("weight") * F.col("mean")).alias("product"))
-        .join(F.broadcast(mean_squares), "cluster_id")
-        .select("doc", "cluster_id", distance.alias("distance"))
+
+class _Search(NamedTuple):
+    """The clusters of one search, given by the ``assigning`` means or else by its random split."""
+
+    start: int
+    assigning: np.ndarray | None = None
+    # The true means of those clusters, and the summed squared distances to them.
+    means: np.ndarray | None = None
+    cost: float = np.inf
+
+
+class _Batch:
+    """A batch of sparse rows, scaled to length 1, as flat arrays."""
+
+    def __init__(self, docs: pd.DataFrame):
+        self.splits = np.stack(docs["splits"].array, axis=1)
+        self.owners = np.repeat(np.arange(len(docs)), docs["indices"].map(len))
+        self.indices = np.hstack(docs["indices"].array)
+        values = np.hstack(docs["values"].array)
+        self.values = values / np.sqrt(np.bincount(self.owners, values**2))[self.owners]
+
+    def distances(self, means: np.ndarray) -> np.ndarray:
+        """Squared distances, one row per mean; infinite for the zero mean of an empty cluster."""
+        products = [np.bincount(self.owners, self.values * mean[self.indices]) for mean in means]
+        squares = (means**2).sum(axis=1, keepdims=True)
+        return np.where(squares > 0, np.maximum(1 - 2 * np.array(products) + squares, 0), np.inf)
+
+    def clusters(self, start: int, means: np.ndarray | None) -> np.ndarray:
+        """Each row's nearest mean, or its place in the random split while there are no means."""
+        return self.splits[start] if means is None else self.distances(means).argmin(axis=0)
+
+
+def _cluster_sums(docs: pd.DataFrame, searches: list[_Search], k: int, words: int) -> np.ndarray:
+    """Per search and next cluster: the summed vectors, the size and the number of newcomers."""
+    batch = _Batch(docs)
+    sums = np.zeros((len(searches), k, words + 2))
+    for search, own in zip(searches, sums):
+        clusters = batch.clusters(search.start, search.means)
+        np.add.at(own, (clusters[batch.owners], batch.indices), batch.values)
+        np.add.at(own, (clusters, -2), 1)
+        np.add.at(own, (clusters, -1), clusters != batch.clusters(search.start, search.assigning))
+    return sums.reshape(-1, words + 2)
+
+
+def _step(
+    vectors: DataFrame, searches: list[_Search], k: int, words: int
+) -> Iterator[tuple[_Search, float]]:
+    """Each search after one more step, and the share of documents that the step moved."""
+    of_batch = partial(_cluster_sums, searches=searches, k=k, words=words)
+    stacked = summed_matrix(vectors, of_batch, (len(searches) * k, words + 2))
+    for search, own in zip(searches, np.vsplit(stacked, len(searches))):
+        sums, sizes, newcomers = np.hsplit(own, [words, words + 1])
+        means = sums / np.maximum(sizes, 1)
+        cost = sizes.sum() - (sums * means).sum()
+        moved = np.inf if search.means is None else newcomers.sum() / max(sizes.sum(), 1)
+        yield _Search(search.start, search.means, means, cost), moved
+
+
+def _memberships(vectors: DataFrame, search: _Search) -> DataFrame:
+    def describe(docs: pd.DataFrame) -> pd.DataFrame:
+        batch = _Batch(docs)
+        clusters = batch.clusters(search.start, search.assigning)
+        distances = batch.distances(search.means)[clusters, np.arange(len(docs))]
+        return docs[["doc"]].assign(cluster_id=clusters, distance=distances)
+
+    return vectors.mapInPandas(
+        lambda batches: map(describe, batches), "doc string, cluster_id int, distance double"
     )
 
 
+def _doc_rows(doc_counts: DataFrame, one_doc_in: int) -> tuple[DataFrame, int]:
+    """Sparse tf-idf rows over the words that enough documents have, and their number."""
+    doc_counts = materialize(doc_counts)
+    words = materialize(number_rows(inverse_doc_frequencies(doc_counts, one_doc_in), ["word"]))
+    entries = join_lookup(doc_counts, words, "word")
+    index, value = F.col("rank") - 1, F.col("cnt") * F.col("idf")
+    return sparse_rows(entries, "doc", index, value), words.count()
+
+
 def cluster_docs(
-    doc_counts: DataFrame, clusters: int = 12, one_doc_in: int = 25, seed: int = 0
+    doc_counts: DataFrame,
+    clusters: int = 12,
+    one_doc_in: int = 25,
+    starts: int = 4,
+    max_misplaced: float = 0.01,
+    max_steps: int = 200,
+    seed: int = 0,
 ) -> DataFrame:
     """``doc``, ``cluster_id`` and the squared ``distance`` of its vector to the cluster's mean.
 
     Vectors are unit tf-idf vectors over the words found in at least one in ``one_doc_in``
     documents. That keeps them no longer than ``one_doc_in`` average documents' vocabularies.
-    Documents with none of those words get no row.
+    Documents with none of those words get no row. A search ends once no more than the share
+    ``max_misplaced`` of the documents is nearer to another cluster's mean.
     """
-    weights = materialize(unit_length(tf_idf_weights(doc_counts, one_doc_in), "doc"))
-    numbered = number_rows(weights.select("word").distinct(), ["word"])
-    vocabulary = numbered.select("word", (F.col("rank") - 1).cast("int").alias("index"))
-    vectors = doc_vectors(weights, vocabulary, "weight")
-    return _distances_to_means(weights, materialize(_assignments(vectors, clusters, seed)))
+    rows, words = _doc_rows(doc_counts, one_doc_in)
+    splits = [F.pmod(F.xxhash64(F.lit(seed + start), "doc"), clusters) for start in range(starts)]
+    vectors = materialize(rows.withColumn("splits", F.array(*splits)))
+    running, settled = [_Search(start) for start in range(starts)], []
+    for _ in range(max_steps):
+        steps = list(zip(running, _step(vectors, running, clusters, words)))
+        settled += [search for search, (_, moved) in steps if moved <= max_misplaced]
+        running = [advanced for _, (advanced, moved) in steps if moved > max_misplaced]
+        if not running:
+            return _memberships(vectors, min(settled, key=lambda search: search.cost))
+    raise ArithmeticError(f"the clusters did not settle within {max_steps} steps")

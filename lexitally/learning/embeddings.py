@@ -18,6 +18,8 @@ from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from lexitally.learning.features import sparse_rows
+from lexitally.learning.matrices import summed_matrix
 from lexitally.operators.counts import total_count
 from lexitally.operators.lookups import join_lookup
 from lexitally.operators.ordering import first_rows
@@ -33,23 +35,19 @@ _SIGNATURE_BITS = 48
 
 
 def _context_profiles(pairs: DataFrame, contexts: int, min_cooccurrences: int) -> DataFrame:
-    """``word`` with the ``indices`` and ``weights`` of its contexts, at most ``contexts`` long."""
+    """``word`` with the ``indices`` and ``values`` of its contexts, at most ``contexts`` long."""
     pairs = materialize(pairs)
     totals = materialize(pairs.groupBy("word").agg(F.sum("pair_cnt").alias("cnt")))
     common = top_k(totals, contexts).select(
-        F.col("word").alias("partner"),
-        (F.col("rank") - 1).cast("int").alias("index"),
-        (F.col("cnt") / total_count(totals)).alias("share"),
+        F.col("word").alias("partner"), "rank", (F.col("cnt") / total_count(totals)).alias("share")
     )
     information = F.ln(F.col("pair_cnt") / (F.col("cnt") * F.col("share")))
-    return (
+    entries = (
         join_lookup(pairs, totals.where(F.col("cnt") >= min_cooccurrences), "word")
         .join(F.broadcast(common), "partner")
         .where(information > 0)
-        .groupBy("word")
-        .agg(F.collect_list(F.struct("index", information.alias("weight"))).alias("entries"))
-        .selectExpr("word", "entries.index AS indices", "entries.weight AS weights")
     )
+    return sparse_rows(entries, "word", F.col("rank") - 1, information)
 
 
 def _unit_rows(matrix: np.ndarray) -> np.ndarray:
@@ -59,32 +57,22 @@ def _unit_rows(matrix: np.ndarray) -> np.ndarray:
 def _dense(profiles: pd.DataFrame, contexts: int) -> np.ndarray:
     matrix = np.zeros((len(profiles), contexts))
     rows = np.repeat(np.arange(len(profiles)), profiles["indices"].map(len))
-    matrix[rows, np.hstack(profiles["indices"].array)] = np.hstack(profiles["weights"].array)
+    matrix[rows, np.hstack(profiles["indices"].array)] = np.hstack(profiles["values"].array)
     return _unit_rows(matrix)
 
 
-def _task_moments(batches: Batches, contexts: int) -> Batches:
-    """A task's sums of products. An extra column of ones adds the plain sums and the row count."""
-    moments = np.zeros((contexts + 1, contexts + 1))
-    for profiles in batches:
-        extended = np.column_stack([_dense(profiles, contexts), np.ones(len(profiles))])
-        moments += extended.T @ extended
-    yield pd.DataFrame({"row": range(len(moments)), "sums": list(moments)})
-
-
-def _added_up(parts: pd.DataFrame) -> pd.DataFrame:
-    return pd.DataFrame({"row": [parts["row"].iloc[0]], "sums": [parts["sums"].sum()]})
+def _moments(profiles: pd.DataFrame, contexts: int) -> np.ndarray:
+    """Sums of products. An extra column of ones adds the plain sums and the number of rows."""
+    extended = np.column_stack([_dense(profiles, contexts), np.ones(len(profiles))])
+    return extended.T @ extended
 
 
 def _principal_axes(
     profiles: DataFrame, contexts: int, dimensions: int
 ) -> tuple[np.ndarray, np.ndarray]:
     """The profiles' mean, and as columns the directions in which they vary most."""
-    schema = "row int, sums array<double>"
-    by_task = profiles.mapInPandas(partial(_task_moments, contexts=contexts), schema)
-    moments = np.zeros((contexts + 1, contexts + 1))
-    for row, sums in by_task.groupBy("row").applyInPandas(_added_up, schema).collect():
-        moments[row] = sums
+    shape = (contexts + 1, contexts + 1)
+    moments = summed_matrix(profiles, partial(_moments, contexts=contexts), shape)
     moments /= max(moments[-1, -1], 1)
     mean = moments[-1, :-1]
     _, axes = np.linalg.eigh(moments[:-1, :-1] - np.outer(mean, mean))

@@ -1,9 +1,9 @@
-"""Turning per-document counts into weights and MLlib vectors, without leaving the JVM."""
+"""Turning counts into weights and sparse vectors, without leaving the JVM."""
 
 from __future__ import annotations
 
 from pyspark.ml.linalg import VectorUDT
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -15,25 +15,30 @@ from lexitally.storage.scratch import materialize, scratch_path, tasks_for, writ
 _VECTORS_SCHEMA = StructType().add("doc", "string").add("features", VectorUDT())
 
 
-def tf_idf_weights(doc_counts: DataFrame, one_doc_in: int | None = None) -> DataFrame:
-    """``doc``, ``word`` and ``weight``, which is ``cnt * ln(1 + documents / doc_cnt)``.
+def inverse_doc_frequencies(doc_counts: DataFrame, one_doc_in: int | None = None) -> DataFrame:
+    """``word`` and ``idf``, which is ``ln(1 + documents / doc_cnt)``, from stored counts.
 
     With ``one_doc_in``, only words found in at least one in that many documents are kept.
     """
-    doc_counts = materialize(doc_counts)
     docs = number_of_docs(doc_counts)
     frequencies = doc_frequencies(doc_counts)
     if one_doc_in is not None:
         frequencies = frequencies.where(one_doc_in * F.col("doc_cnt") >= docs)
-    weight = (F.col("cnt") * F.log1p(docs / F.col("doc_cnt"))).alias("weight")
-    return join_lookup(doc_counts, frequencies, "word").select("doc", "word", weight)
+    return frequencies.select("word", F.log1p(docs / F.col("doc_cnt")).alias("idf"))
 
 
-def unit_length(weights: DataFrame, item: str) -> DataFrame:
-    """Scale ``weight`` so that each ``item``'s weights form a vector of length 1."""
-    lengths = weights.groupBy(item).agg(F.sqrt(F.sum(F.pow("weight", 2))).alias("length"))
-    scaled = join_lookup(weights, lengths, item)
-    return scaled.withColumn("weight", F.col("weight") / F.col("length")).drop("length")
+def sparse_rows(entries: DataFrame, item: str, index: Column, value: Column) -> DataFrame:
+    """Each ``item`` with its non-null ``indices``, ascending, and their ``values``.
+
+    Indices must come from a vocabulary of bounded size; that is what bounds a row.
+    """
+    entry = F.struct(index.cast("int").alias("index"), value.cast("double").alias("value"))
+    collected = F.sort_array(F.collect_list(F.when(index.isNotNull(), entry)))
+    return (
+        entries.groupBy(item)
+        .agg(collected.alias("entries"))
+        .selectExpr(item, "entries.index AS indices", "entries.value AS `values`")
+    )
 
 
 def widespread_words(frequencies: DataFrame, size: int) -> DataFrame:
@@ -42,30 +47,25 @@ def widespread_words(frequencies: DataFrame, size: int) -> DataFrame:
     return ranked.select("word", (F.col("rank") - 1).cast("int").alias("index"))
 
 
-def doc_vectors(entries: DataFrame, vocabulary: DataFrame, value: str) -> DataFrame:
-    """``doc`` and ``features``, the sparse vector of its ``value`` for each word of ``vocabulary``.
+def count_vectors(doc_counts: DataFrame, vocabulary: DataFrame) -> DataFrame:
+    """``doc`` and ``features``, the MLlib vector of its counts of the words in ``vocabulary``.
 
     A vector is no longer than the vocabulary, however large the document. A document with none
     of the words gets the zero vector.
     """
     vocabulary = materialize(vocabulary)
-    entry = F.struct("index", F.col(value).cast("double").alias("value"))
-    known_entries = F.collect_list(F.when(F.col("index").isNotNull(), entry))
-    collected = (
-        join_lookup(entries, vocabulary, "word", how="left")
-        .groupBy("doc")
-        .agg(F.sort_array(known_entries).alias("entries"))
-    )
+    indexed = join_lookup(doc_counts, vocabulary, "word", how="left")
+    rows = sparse_rows(indexed, "doc", F.col("index"), F.col("cnt"))
     # This is how MLlib lays a sparse vector out in Parquet, so it reads the table as vectors.
     stored_vector = F.struct(
         F.lit(0).cast("tinyint").alias("type"),
         F.lit(vocabulary.count()).cast("int").alias("size"),
-        F.col("entries.index").alias("indices"),
-        F.col("entries.value").alias("values"),
+        "indices",
+        "values",
     )
     vectors = write_table(
-        collected.select("doc", stored_vector.alias("features")),
-        scratch_path(entries.sparkSession, "vectors"),
+        rows.select("doc", stored_vector.alias("features")),
+        scratch_path(doc_counts.sparkSession, "vectors"),
         read_as=_VECTORS_SCHEMA,
     )
     # A fixed arrangement makes seeded training repeatable, and spreads its heavy work evenly.

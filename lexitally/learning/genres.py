@@ -11,7 +11,7 @@ from pyspark.ml.feature import StringIndexer
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from lexitally.learning.features import doc_vectors, widespread_words
+from lexitally.learning.features import count_vectors, widespread_words
 from lexitally.operators.counts import doc_frequencies
 from lexitally.operators.lookups import join_lookup
 from lexitally.storage.outputs import new_output
@@ -33,7 +33,7 @@ def train_genre_model(doc_counts: DataFrame, labels: DataFrame, model_path: Loca
     vocabulary = write_table(
         widespread_words(doc_frequencies(counts), FEATURE_WORDS), f"{model_path}/vocabulary"
     )
-    examples = doc_vectors(counts, vocabulary, "cnt").join(labels, "doc")
+    examples = count_vectors(counts, vocabulary).join(labels, "doc")
     stages = [StringIndexer(inputCol="genre", outputCol="label"), NaiveBayes()]
     Pipeline(stages=stages).fit(examples).save(f"{model_path}/classifier")
 
@@ -43,7 +43,7 @@ def predict_genres(doc_counts: DataFrame, model_path: Location) -> DataFrame:
     vocabulary = doc_counts.sparkSession.read.parquet(f"{model_path}/vocabulary")
     indexer, classifier = PipelineModel.load(f"{model_path}/classifier").stages
     genre = F.lit(indexer.labels)[F.col("prediction").cast("int")]
-    predictions = classifier.transform(doc_vectors(doc_counts, vocabulary, "cnt"))
+    predictions = classifier.transform(count_vectors(doc_counts, vocabulary))
     return predictions.select("doc", genre.alias("predicted_genre"))
 
 

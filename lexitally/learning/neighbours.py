@@ -14,7 +14,7 @@ import logging
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from lexitally.learning.features import tf_idf_weights
+from lexitally.learning.features import inverse_doc_frequencies
 from lexitally.operators.lookups import join_lookup, join_many
 from lexitally.operators.ordering import first_rows
 from lexitally.storage.scratch import materialize
@@ -155,5 +155,7 @@ def nearest_neighbours(
 
 def related_docs(doc_counts: DataFrame, k: int = 5) -> DataFrame:
     """``doc``, ``other_doc`` and the cosine ``similarity`` of their full tf-idf vectors."""
-    weights = tf_idf_weights(doc_counts).toDF("item", "feature", "weight")
+    doc_counts = materialize(doc_counts)
+    weighted = join_lookup(doc_counts, inverse_doc_frequencies(doc_counts), "word")
+    weights = weighted.selectExpr("doc AS item", "word AS feature", "cnt * idf AS weight")
     return nearest_neighbours(weights, k).drop("rank").toDF("doc", "other_doc", "similarity")

@@ -9,7 +9,7 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from lexitally.learning.features import doc_vectors, widespread_words
+from lexitally.learning.features import count_vectors, widespread_words
 from lexitally.operators.counts import doc_frequencies, number_of_docs
 from lexitally.storage.scratch import materialize
 
@@ -57,7 +57,7 @@ def learn_topics(
     vocabulary = materialize(widespread_words(telling, vocabulary_size))
     if vocabulary.isEmpty():
         return Topics(*(spark.createDataFrame([], ddl) for ddl in (_WORDS_SCHEMA, _MIXES_SCHEMA)))
-    vectors = doc_vectors(doc_counts, vocabulary, "cnt")
+    vectors = count_vectors(doc_counts, vocabulary)
     model = LDA(
         k=topics,
         maxIter=steps,
