@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from lexitally.analysis import audits
 from lexitally.analysis.file_audit import audit_files
@@ -124,4 +125,6 @@ RECONCILE_FREQUENCY_TABLES_SQL = f"""
 
 def input_folder_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which input files a run will skip, and which are empty, unreadable or badly encoded."""
-    return audit_files(Collection(spark, data_dir).table("input_files"))
+    files = Collection(spark, data_dir).table("input_files")
+    stored_bytes = F.octet_length("file_bytes").cast("bigint")
+    return audit_files(files.withColumn("stored_bytes", stored_bytes))

@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lexitally.operators.ordering import number_runs
-from lexitally.storage.paths import WITHOUT_CHECKSUM_FILES, Location, SharedPath
+from lexitally.storage.paths import HIDDEN_PREFIXES, WITHOUT_CHECKSUM_FILES, Location, SharedPath
 
 READ_OPTIONS = {
     # Spark's own rule lets a name such as "_a=b.txt" through, taking it for a partition.
@@ -27,11 +27,14 @@ READ_OPTIONS = {
 }
 
 
+def _file_name() -> Column:
+    # The name arrives percent-encoded, but with plus signs as they are.
+    return F.url_decode(F.replace(F.col("_metadata.file_name"), F.lit("+"), F.lit("%2B")))
+
+
 def doc_and_line() -> list[Column]:
     """``doc``, the file's exact base name, and ``line``, selected from Spark's text source."""
-    # The name arrives percent-encoded, but with plus signs as they are.
-    name = F.url_decode(F.replace(F.col("_metadata.file_name"), F.lit("+"), F.lit("%2B")))
-    return [name.alias("doc"), F.make_valid_utf8("value").alias("line")]
+    return [_file_name().alias("doc"), F.make_valid_utf8("value").alias("line")]
 
 
 def reading_position() -> list[Column]:
@@ -64,6 +67,25 @@ def scan_numbered_lines(spark: SparkSession, folder: Location) -> DataFrame:
     return number_lines(lines, ["doc"], "line_no").select("doc", "line_no", "line")
 
 
+def scan_files(spark: SparkSession, folder: Location) -> DataFrame:
+    """``file_name``, ``stored_bytes`` and ``file_bytes`` of every file, for an audit.
+
+    A file must fit one row, which holds up to 2 GB. Hidden files are listed but not read.
+    """
+    path = SharedPath(spark, folder).require_existing()
+    contents = spark.read.format("binaryFile").options(**READ_OPTIONS).load(str(path))
+    # Spark gives no row for hidden or empty files, so those come from the folder's listing.
+    passed_over = spark.createDataFrame(
+        [
+            (name, size, b"")
+            for name, size in path.file_sizes()
+            if size == 0 or name.startswith(HIDDEN_PREFIXES)
+        ],
+        "file_name string, stored_bytes bigint, file_bytes binary",
+    )
+    return passed_over.union(contents.select(_file_name(), "length", "content"))
+
+
 def number_lines(lines: DataFrame, by: Sequence[str], name: str) -> DataFrame:
     """Number the lines of each group of whole files from 1, taking its files in name order.
 

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from lexitally.functions.patterns import scrub_passes
 from lexitally.rules import WordList
 from lexitally.sources.text_folder import number_lines, reading_position
-from lexitally.storage.paths import Location, SharedPath
+from lexitally.storage.paths import HIDDEN_PREFIXES, Location, SharedPath
 
 # Every pattern is part of the plan and scans every line, so a longer list is taken for a mistake.
 MAX_SKIP_PATTERN_LINES = 10_000
@@ -47,7 +47,7 @@ def watched_words(entries: DataFrame) -> DataFrame:
 def _read_lists(spark: SparkSession, *paths: Location) -> DataFrame:
     files = [str(SharedPath(spark, path).require_existing()) for path in paths]
     for file in files:
-        if file.rpartition("/")[2].startswith(("_", ".")):
+        if file.rpartition("/")[2].startswith(HIDDEN_PREFIXES):
             raise ValueError(f"Spark skips files whose name starts with _ or a dot: {file}")
     return spark.read.text(files)
 

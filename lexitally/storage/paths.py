@@ -3,12 +3,16 @@
 from __future__ import annotations
 
 import uuid
+from collections.abc import Iterator
 from os import PathLike
 
 from pyspark.sql import SparkSession
 
 Location = str | PathLike
 
+# Spark's readers pass over files and folders whose names start like this.
+HIDDEN_PREFIXES = ("_", ".")
+
 # Reader and writer options for many plain files on a mounted disk. Hadoop would otherwise pair each
 # with a hidden checksum file, which is slow and fails for names with a colon.
 WITHOUT_CHECKSUM_FILES = {
@@ -62,6 +66,15 @@ class SharedPath(PathLike):
             return []
         return sorted(status.getPath().getName() for status in self._fs.listStatus(self._path))
 
+    def file_sizes(self) -> Iterator[tuple[str, int]]:
+        """The name and size of each file in this folder and its visible subfolders."""
+        for status in self._fs.listStatus(self._path):
+            name = status.getPath().getName()
+            if status.isFile():
+                yield name, status.getLen()
+            elif not name.startswith(HIDDEN_PREFIXES):
+                yield from (self / name).file_sizes()
+
     def total_bytes(self) -> int:
         """Size of this file, or of all files below this folder."""
         return self._fs.getContentSummary(self._path).getLength()

@@ -11,7 +11,12 @@ from py4j.protocol import Py4JJavaError
 from lexitally.analysis.file_audit import audit_files
 from lexitally.functions.patterns import InvalidPatternError
 from lexitally.sources.tables import spread
-from lexitally.sources.text_folder import scan_numbered_lines, scan_text_lines, scan_with_filename
+from lexitally.sources.text_folder import (
+    scan_files,
+    scan_numbered_lines,
+    scan_text_lines,
+    scan_with_filename,
+)
 from lexitally.sources.word_lists import load_skip_patterns, load_stopwords
 from tests.support import assert_same_rows, plain_file_lines
 
@@ -132,7 +137,7 @@ def test_only_a_table_with_too_few_row_groups_is_repartitioned(spark, tmp_path):
     assert spread(wide, "id") is wide
 
 
-def test_file_audit(frame):
+def test_file_audit(spark, tmp_path):
     damaged = {
         "not-packed.gz": b"plain",
         "cut.gz": gzip.compress(b"line\n" * 100)[:-12],
@@ -158,7 +163,10 @@ def test_file_audit(frame):
         "not-packed.gz": ("unreadable", None, None),
         "cut.gz": ("unreadable", None, None),
     }
+    (tmp_path / "nested").mkdir()
+    for number, (name, content) in enumerate(files.items()):
+        (tmp_path / ("nested" if number % 2 else "") / name).write_bytes(content)
     assert_same_rows(
-        audit_files(frame(files.items(), "file_name string, file_bytes binary")),
+        audit_files(scan_files(spark, tmp_path)),
         [(name, status, len(files[name]), *lines) for name, (status, *lines) in findings.items()],
     )
