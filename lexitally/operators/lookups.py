@@ -2,8 +2,9 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, BinaryType, DataType, MapType, StringType, StructType
 
 from lexitally.session import broadcast_limit, shuffle_partitions
 from lexitally.storage.scratch import materialize, stored_bytes
@@ -11,20 +12,28 @@ from lexitally.storage.scratch import materialize, stored_bytes
 # A key is split once it holds more than this part of an average shuffle partition.
 _HOT_PARTITION_SHARE = 0.25
 
+# What Spark spends in memory on each field, besides any content of variable length.
+_FIELD_BYTES = 8
 
-def join_lookup(rows: DataFrame, lookup: DataFrame, *key: str, how: str = "inner") -> DataFrame:
+
+def join_lookup(
+    rows: DataFrame, lookup: DataFrame, *key: str, how: str = "inner", sizes: str | None = None
+) -> DataFrame:
     """Join ``rows`` (``inner`` or ``left``) to a ``lookup`` that has few rows for any one key.
 
     The lookup is stored and measured. It is broadcast if it fits the session's broadcast limit.
     Otherwise both sides are shuffled, with hot keys salted; that reads ``rows`` twice, so they
-    should come from a table.
+    should come from a table. If a column of the lookup already says how many rows each key has,
+    naming it in ``sizes`` saves the first of those passes.
     """
     lookup = materialize(lookup)
     if fits_broadcast(lookup):
         return rows.join(F.broadcast(lookup), list(key), how)
-    hot = hot_keys(rows, *key)
+    hot = hot_keys(lookup, *key, sizes=sizes) if sizes else hot_keys(rows, *key)
     salted = with_one_salt(rows, hot, *key)
-    return salted.join(with_every_salt(lookup, hot, *key), [*key, "_salt"], how).drop("_salt")
+    # Left to itself, the optimizer would go by the size on disk and broadcast after all.
+    copies = with_every_salt(lookup, hot, *key).hint("merge")
+    return salted.join(copies, [*key, "_salt"], how).drop("_salt")
 
 
 def join_many(rows: DataFrame, partners: DataFrame, *key: str) -> DataFrame:
@@ -38,20 +47,47 @@ def join_many(rows: DataFrame, partners: DataFrame, *key: str) -> DataFrame:
     return join_lookup(copies, parts, *key, "_part").drop("_part")
 
 
+def _width(value: Column, kind: DataType) -> Column:
+    """About how many bytes ``value`` takes in memory."""
+    content = F.lit(0)
+    if isinstance(kind, StringType | BinaryType):
+        content = F.octet_length(value)
+    elif isinstance(kind, StructType):
+        content = sum(_width(value[field.name], field.dataType) for field in kind)
+    elif isinstance(kind, ArrayType):
+        nothing = F.lit(0).cast("bigint")
+        content = F.aggregate(value, nothing, lambda total, x: total + _width(x, kind.elementType))
+    elif isinstance(kind, MapType):
+        content = _width(F.map_keys(value), ArrayType(kind.keyType))
+        content += _width(F.map_values(value), ArrayType(kind.valueType))
+    return F.coalesce(content, F.lit(0)).cast("bigint") + _FIELD_BYTES
+
+
 def fits_broadcast(materialized: DataFrame) -> bool:
-    """Whether a stored table is within the session's broadcast limit."""
-    return stored_bytes(materialized) <= broadcast_limit(materialized.sparkSession)
+    """Whether a stored table is within the session's broadcast limit once it is unpacked.
+
+    Regular rows can shrink a hundredfold on disk, so the files' size only rules tables out.
+    """
+    limit = broadcast_limit(materialized.sparkSession)
+    if stored_bytes(materialized) > limit:
+        return False
+    unpacked = materialized.agg(F.sum(_width(F.struct("*"), materialized.schema))).first()[0]
+    return (unpacked or 0) <= limit
 
 
-def hot_keys(rows: DataFrame, *key: str) -> DataFrame:
+def hot_keys(rows: DataFrame, *key: str, sizes: str | None = None) -> DataFrame:
     """The keys that need splitting, each with ``_salts``, its number of parts.
 
+    With ``sizes``, there is one row per key and that column says how many rows it stands for.
     There are fewer than four per shuffle partition whatever the data, so they can be broadcast.
     """
-    sizes = rows.groupBy(*key).agg(F.count("*").alias("_rows"))
+    if sizes:
+        keys = rows.select(*key, F.col(sizes).alias("_rows"))
+    else:
+        keys = rows.groupBy(*key).agg(F.count("*").alias("_rows"))
     parts = shuffle_partitions(rows.sparkSession) / _HOT_PARTITION_SHARE
-    salts = F.ceil(F.col("_rows") / sizes.agg(F.sum("_rows")).scalar() * parts).cast("int")
-    return materialize(sizes.select(*key, salts.alias("_salts")).where(F.col("_salts") > 1))
+    salts = F.ceil(F.col("_rows") / keys.agg(F.sum("_rows")).scalar() * parts).cast("int")
+    return materialize(keys.select(*key, salts.alias("_salts")).where(F.col("_salts") > 1))
 
 
 def with_one_salt(rows: DataFrame, hot: DataFrame, *key: str) -> DataFrame:
