@@ -2,8 +2,10 @@
 
 from __future__ import annotations
 
+import os
 from collections.abc import Iterator, Mapping
 from contextlib import AbstractContextManager, contextmanager
+from pathlib import Path
 
 from pyspark.sql import SparkSession
 
@@ -47,6 +49,18 @@ def build_session(
     return spark
 
 
+def share_package(spark: SparkSession) -> None:
+    """Let Python workers on this machine import the library, wherever the session was started.
+
+    Workers on other machines need it installed, or shipped with ``--py-files``.
+    """
+    environment = spark.sparkContext.environment
+    known = [entry for entry in environment.get("PYTHONPATH", "").split(os.pathsep) if entry]
+    root = str(Path(__file__).resolve().parent.parent)
+    if root not in known:
+        environment["PYTHONPATH"] = os.pathsep.join([*known, root])
+
+
 def shuffle_partitions(spark: SparkSession) -> int:
     """Number of partitions that the session gives a shuffle."""
     return int(spark.conf.get("spark.sql.shuffle.partitions"))

@@ -7,6 +7,9 @@ from pyspark.sql import functions as F
 
 from lexitally.storage.paths import Location
 
+_ROW_GROUP_BYTES = 64 << 20
+_SMALL_TABLE_BYTES = 1 << 30
+
 SCHEMAS = {
     "corpus_lines": "doc string, line_no bigint, line string",
     "documents": "doc_id bigint, text string, source string",
@@ -35,12 +38,13 @@ def read_table(spark: SparkSession, data_dir: Location, name: str) -> DataFrame:
 
 
 def spread(scan: DataFrame, *key: Column | str) -> DataFrame:
-    """Repartition a table by ``key`` if it has too few row groups to keep half the cores busy.
+    """Repartition a table by ``key`` if it is too small to have a row group for every core.
 
-    Such a table is small, so this never shuffles a large input. The test reads no column.
+    This goes by the size of the table's files, so it runs no job and never shuffles a large input.
     """
     cores = scan.sparkSession.sparkContext.defaultParallelism
-    if scan.rdd.getNumPartitions() > 2 * cores:
+    sources = scan._jdf.queryExecution().analyzed().collectLeaves()
+    size = sum(int(sources.apply(n).stats().sizeInBytes()) for n in range(sources.size()))
+    if size > min(cores * _ROW_GROUP_BYTES, _SMALL_TABLE_BYTES):
         return scan
-    busy = scan.select(F.spark_partition_id()).distinct().take(cores)
-    return scan.repartition(cores, *key) if 2 * len(busy) <= cores else scan
+    return scan.repartition(cores, *key) if 2 * len(scan.inputFiles()) <= cores else scan

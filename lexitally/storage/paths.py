@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 import uuid
 from collections.abc import Iterator
 from os import PathLike
@@ -40,6 +41,10 @@ class SharedPath(PathLike):
     def __truediv__(self, name: str) -> SharedPath:
         return SharedPath(self.spark, f"{self._uri}/{name}")
 
+    def as_pattern(self) -> str:
+        """What to give Spark's readers, which take every path for a glob, to read just this one."""
+        return re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", self._uri)
+
     def unique_sibling(self) -> SharedPath:
         """An unused path in the same folder, at which to prepare what is then moved here."""
         return SharedPath(self.spark, f"{self._uri}.unfinished-{uuid.uuid4().hex[:12]}")

@@ -18,10 +18,14 @@ from weakref import WeakKeyDictionary
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+from lexitally.session import default_settings
 from lexitally.storage.paths import Location, OwnedFolder, SharedPath
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
+# Once a table is written, nothing reads the shuffles that produced it.
+_RELEASE_SHUFFLES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
+
 _scope_folder: ContextVar[OwnedFolder | None] = ContextVar("scratch_scope", default=None)
 _application_folders: dict[str, OwnedFolder] = {}
 _table_paths: WeakKeyDictionary[DataFrame, str] = WeakKeyDictionary()
@@ -70,8 +74,10 @@ def scratch_path(spark: SparkSession, label: str) -> SharedPath:
 
 def write_table(rows: DataFrame, path: Location, read_as: StructType | None = None) -> DataFrame:
     """Write ``rows`` as Parquet to the unused ``path`` and return them as read from there."""
-    rows.write.parquet(str(path))
-    stored = rows.sparkSession.read.schema(read_as or rows.schema).parquet(str(path))
+    with default_settings(rows.sparkSession, _RELEASE_SHUFFLES):
+        rows.write.parquet(str(path))
+    reader = rows.sparkSession.read.schema(read_as or rows.schema)
+    stored = reader.parquet(SharedPath(rows.sparkSession, path).as_pattern())
     _table_paths[stored] = str(path)
     return stored
 
