@@ -305,11 +305,13 @@ def score_texts(
 
     unigram_mass = float(np.log10(model.n_tokens + model.n_distinct + 1))
     end_token = float(np.log10(model.n_texts + 1))
+    unseen = F.col("n_tokens") - 1 - total("known")
+    score = total("bigram") + unseen * float(np.log10(model.smoothing))
     return scored.join(rare_sums.hint("merge"), "row", "left").select(
         "doc_id",
         "n_tokens",
         (total("known") + int(model.n_texts > 0)).alias("n_known"),
         (total("unigram") + end_token - F.col("n_tokens") * unigram_mass).alias("base_score"),
-        total("bigram").alias("score"),
-        F.pow(10, -total("bigram") / F.col("n_tokens")).alias("perplexity"),
+        score.alias("score"),
+        F.pow(10, -score / F.col("n_tokens")).alias("perplexity"),
     )
