@@ -55,6 +55,8 @@ def document_statistics(texts: pa.Array) -> dict[str, np.ndarray]:
         return per_word(np.bincount(text, weights, len(texts)))
 
     mean_length = per_word(words.sum_per_text(lengths))
+    # On a binary grid these sum exactly, so a text's result cannot depend on the rest of its batch.
+    surprisal = np.round(np.log2(words.counts[text] / counts) * 2**16) / 2**16
     last_marks = pc.utf8_slice_codeunits(pc.ascii_rtrim_whitespace(lines.values), -1)
     finished = pc.is_in(last_marks, pa.array(list('.?!"'))).to_numpy(zero_copy_only=False)
     return {
@@ -64,7 +66,7 @@ def document_statistics(texts: pa.Array) -> dict[str, np.ndarray]:
         "short_words": per_word(words.sum_per_text(lengths <= 3)),
         "distinct_words": over_distinct_words(None),
         "words_used_once": over_distinct_words(counts == 1),
-        "word_entropy": over_distinct_words(counts * np.log2(words.counts[text] / counts)),
+        "word_entropy": over_distinct_words(counts * surprisal),
         "top_word": per_word(top_count),
         "repeated_pairs": per_word(_repeated_pairs(words)),
         "words_per_line": share(words.counts, lines.counts),
