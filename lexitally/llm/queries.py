@@ -145,3 +145,25 @@ def substring_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
     return remove_repeated_passages(read_texts(spark, data_dir)).select(
         "doc_id", "n_words", "n_removed", F.sha2("kept_text", 256).alias("kept_sha256")
     )
+
+
+SUBSTRING_DEDUP_SQL = r"""
+    WITH split AS (
+            SELECT doc_id, regexp_extract_all(coalesce(text, ''), '[^\x20\x09-\x0D]+') AS words
+            FROM documents),
+         placed AS (
+            SELECT doc_id, unnest(words) AS word, generate_subscripts(words, 1) AS place FROM split),
+         windows AS (
+            SELECT doc_id, place, string_agg(word, ' ') OVER ahead AS content FROM placed
+            WINDOW ahead AS (
+                PARTITION BY doc_id ORDER BY place ROWS BETWEEN CURRENT ROW AND 34 FOLLOWING)
+            QUALIFY count(*) OVER ahead = 35),
+         repeated AS (FROM windows QUALIFY count(*) OVER (PARTITION BY content) > 1),
+         removed AS (
+            SELECT DISTINCT doc_id, unnest(range(place, place + 35)) AS place, true AS goes
+            FROM repeated)
+    SELECT doc_id, count(word) AS n_words, count(goes) AS n_removed,
+           sha256(coalesce(string_agg(word, ' ' ORDER BY place) FILTER (goes IS NULL), ''))
+               AS kept_sha256
+    FROM split LEFT JOIN placed USING (doc_id) LEFT JOIN removed USING (doc_id, place)
+    GROUP BY doc_id"""
