@@ -76,14 +76,13 @@ def audit_frequency_tables(
 def reconcile_frequency_tables(frequency_lines: DataFrame) -> DataFrame:
     """The words of each run whose per-document counts do not add up to their corpus count.
 
-    Sums are compared exactly. One that garbled counts have pushed beyond 64 bits shows as null.
+    The figures are exact decimals, since garbled counts can push a sum beyond 64 bits.
     """
 
     def total(layout: str) -> Column:
         cnt = F.when(F.col("layout") == layout, F.col("cnt")).otherwise(0)
         return F.sum(cnt.cast("decimal(28)"))
 
-    figures = ("corpus_cnt", "docs_cnt", "difference")
     return (
         parse_archived_lines(frequency_lines)
         .where(F.col("word").isNotNull())
@@ -91,5 +90,4 @@ def reconcile_frequency_tables(frequency_lines: DataFrame) -> DataFrame:
         .agg(total("corpus").alias("corpus_cnt"), total("doc").alias("docs_cnt"))
         .withColumn("difference", F.col("corpus_cnt") - F.col("docs_cnt"))
         .where(F.col("difference") != 0)
-        .withColumns({name: F.col(name).try_cast("bigint") for name in figures})
     )

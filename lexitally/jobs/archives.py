@@ -13,7 +13,7 @@ from lexitally.operators.reports import report_top_words_by_doc
 from lexitally.operators.screening import screen, screen_doc_counts
 from lexitally.sources.counts import ARCHIVED_FILE, parse_archived_lines
 from lexitally.storage.outputs import new_output
-from lexitally.storage.paths import Location
+from lexitally.storage.paths import Location, read_parquet
 from lexitally.storage.scratch import write_table
 
 
@@ -22,7 +22,7 @@ def _publish_counts(counts: DataFrame, rejected: DataFrame, output: Location) ->
     with new_output(spark, output) as folder:
         counts.write.parquet(f"{folder}/counts")
         rejected.write.parquet(f"{folder}/quarantine")
-    return spark.read.schema(counts.schema).parquet(f"{output}/counts")
+    return read_parquet(spark, f"{output}/counts", counts.schema)
 
 
 def merge_shards(shard_counts: DataFrame, output: Location) -> DataFrame:
@@ -63,4 +63,4 @@ def rebuild_reports(
         report = write_table(report_top_words_by_doc(ranked, k, ARCHIVED_FILE), folder / "lines")
         ordered = report.orderBy(*ARCHIVED_FILE, "pos").select("run_id", "layout", "line")
         ordered.write.partitionBy("run_id", "layout").text(f"{folder}/reports")
-    return report.sparkSession.read.schema(report.schema).parquet(f"{output}/lines")
+    return read_parquet(report.sparkSession, f"{output}/lines", report.schema)

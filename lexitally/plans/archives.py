@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from lexitally.analysis import audits
 from lexitally.analysis.file_audit import audit_files
@@ -117,14 +116,12 @@ def reconcile_frequency_tables(spark: SparkSession, data_dir: str) -> DataFrame:
 
 RECONCILE_FREQUENCY_TABLES_SQL = f"""
     SELECT run_id, word,
-           CAST(sum(if(layout = 'corpus', cnt, 0)) AS BIGINT) AS corpus_cnt,
-           CAST(sum(if(layout = 'doc', cnt, 0)) AS BIGINT) AS docs_cnt,
+           CAST(sum(if(layout = 'corpus', cnt, 0)) AS DECIMAL(38)) AS corpus_cnt,
+           CAST(sum(if(layout = 'doc', cnt, 0)) AS DECIMAL(38)) AS docs_cnt,
            corpus_cnt - docs_cnt AS difference
     FROM {_VALID_LINES} GROUP BY run_id, word HAVING difference <> 0"""
 
 
 def input_folder_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which input files a run will skip, and which are empty, unreadable or badly encoded."""
-    files = Collection(spark, data_dir).table("input_files")
-    stored_bytes = F.octet_length("file_bytes").cast("bigint")
-    return audit_files(files.withColumn("stored_bytes", stored_bytes))
+    return audit_files(Collection(spark, data_dir).table("input_files"))

@@ -7,6 +7,8 @@ import json
 import string
 from collections.abc import Iterable
 from dataclasses import dataclass
+from functools import reduce
+from operator import xor
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -35,12 +37,12 @@ class WordList:
     @classmethod
     def from_table(cls, entries: DataFrame, max_inline: int = MAX_INLINE_WORDS) -> WordList:
         """The non-null values of ``entries.word``. At most ``max_inline + 1`` rows are fetched."""
-        table = entries.select("word").where(F.col("word").isNotNull())
+        table = entries.select("word").where(F.col("word").isNotNull()).distinct()
         head = table.take(max_inline + 1)
         if len(head) <= max_inline:
             return cls.of(row.word for row in head)
         # Spark broadcasts a stored table if its size allows, and else splits the skewed join.
-        return cls(table=materialize(table.distinct()))
+        return cls(table=materialize(table))
 
     @property
     def is_inline(self) -> bool:
@@ -62,11 +64,12 @@ class WordList:
         return flagged.select(*rows.columns, F.col(name).isNotNull().alias(name))
 
     def fingerprint(self) -> str:
-        """A digest of the list's content that ignores order and repeats."""
+        """A digest of the set of words, which is the same whether it is inline or a table."""
         if self.is_inline:
-            return digest(self.words)
-        summary = self.table.agg(F.count("*"), F.bit_xor(F.xxhash64("word")))
-        return digest(summary.first())
+            hashes = (int(hashlib.sha256(x.encode()).hexdigest()[:15], 16) for x in self.words)
+            return digest([len(self.words), reduce(xor, hashes, 0)])
+        hashed = F.conv(F.left(F.sha2("word", 256), F.lit(15)), 16, 10).cast("bigint")
+        return digest(self.table.agg(F.count("*"), F.bit_xor(hashed)).first())
 
 
 @dataclass(frozen=True)

@@ -4,11 +4,12 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from lexitally.functions import formats
 from lexitally.session import bounded_listing, default_settings
 from lexitally.sources.text_folder import READ_OPTIONS, number_lines, reading_position
-from lexitally.storage.paths import Location, SharedPath
+from lexitally.storage.paths import Location, SharedPath, read_parquet
 
 # The columns that identify one file among the archived frequency tables.
 ARCHIVED_FILE = ("run_id", "layout", "file_no")
@@ -16,15 +17,18 @@ ARCHIVED_FILE = ("run_id", "layout", "file_no")
 
 def load_counts(spark: SparkSession, path: Location) -> DataFrame:
     """Read a table written by :func:`lexitally.sinks.counts.save_counts`."""
-    return spark.read.parquet(str(SharedPath(spark, path).require_existing()))
+    return read_parquet(spark, SharedPath(spark, path).require_existing())
 
 
 def import_sequence_files(spark: SparkSession, path: Location, by_doc: bool = False) -> DataFrame:
-    """Read Hadoop SequenceFiles whose text key is ``word`` or, with ``by_doc``, ``doc word``."""
+    """Read SequenceFiles whose text key is ``word`` or, with ``by_doc``, ``doc word``."""
     folder = SharedPath(spark, path).require_existing()
-    # Spark reaches this format through its RDD API only.
-    records = spark.sparkContext.sequenceFile(str(folder))
-    pairs = spark.createDataFrame(records, "key string, cnt bigint", verifySchema=False)
+    # Spark reaches this format through its RDD API only. These are the JVM steps of
+    # createDataFrame, which would otherwise send every record through a Python worker first.
+    records, convert = spark.sparkContext.sequenceFile(folder.as_pattern()), spark._jvm.SerDeUtil
+    rows = convert.toJavaArray(convert.pythonToJava(records._jrdd, True)).rdd()
+    schema = StructType.fromDDL("key string, cnt bigint").json()
+    pairs = DataFrame(spark._jsparkSession.applySchemaToPythonRDD(rows, schema), spark)
     doc = [formats.doc_of_key(F.col("key")).alias("doc")] if by_doc else []
     return pairs.select(*doc, formats.word_of_key(F.col("key")).alias("word"), "cnt")
 
@@ -61,7 +65,7 @@ def scan_frequency_table(
     """
     path = SharedPath(spark, path).require_existing()
     with default_settings(spark, bounded_listing(spark)):
-        scan = spark.read.options(**READ_OPTIONS).text(str(path))
+        scan = spark.read.options(**READ_OPTIONS).text(path.as_pattern())
     lines = scan.select(F.col("value").alias("line"), *(reading_position() if with_rank else []))
     malformed = F.raise_error(F.concat(F.lit("malformed frequency line: "), "line"))
     counts = (

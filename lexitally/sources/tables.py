@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lexitally.storage.paths import Location
+from lexitally.storage.paths import Location, read_parquet
 
 _ROW_GROUP_BYTES = 64 << 20
 _SMALL_TABLE_BYTES = 1 << 30
@@ -34,7 +34,7 @@ SCHEMAS = {
 
 def read_table(spark: SparkSession, data_dir: Location, name: str) -> DataFrame:
     """Read ``<data_dir>/<name>.parquet``, which may be a file or a folder."""
-    return spark.read.schema(SCHEMAS[name]).parquet(f"{data_dir}/{name}.parquet")
+    return read_parquet(spark, f"{data_dir}/{name}.parquet", SCHEMAS[name])
 
 
 def spread(scan: DataFrame, *key: Column | str) -> DataFrame:
@@ -47,4 +47,4 @@ def spread(scan: DataFrame, *key: Column | str) -> DataFrame:
     size = sum(int(sources.apply(n).stats().sizeInBytes()) for n in range(sources.size()))
     if size > min(cores * _ROW_GROUP_BYTES, _SMALL_TABLE_BYTES):
         return scan
-    return scan.repartition(cores, *key) if 2 * len(scan.inputFiles()) <= cores else scan
+    return scan.repartition(cores, *key) if 0 < 2 * len(scan.inputFiles()) <= cores else scan

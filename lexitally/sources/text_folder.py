@@ -1,20 +1,24 @@
 """Reading a folder of raw text files.
 
-Hidden files (names starting with ``_`` or a dot) are skipped, compressed files are unpacked, a
-leading byte-order mark is dropped and invalid UTF-8 becomes U+FFFD. Lines end at LF, CR or CRLF.
-Large plain files are read in parallel splits, never whole. Subfolders are read too, and files of
-the same name make up one document.
+Hidden files (names starting with ``_`` or a dot) are skipped, ``.gz`` files are unpacked and every
+other file is plain text, whatever its name. A leading byte-order mark is dropped and invalid UTF-8
+becomes U+FFFD. Lines end at LF, CR or CRLF. Large plain files are read in parallel splits, never
+whole. Subfolders are read too, and files of the same name make up one document.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterable, Iterator, Sequence
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lexitally.operators.ordering import number_runs
-from lexitally.storage.paths import HIDDEN_PREFIXES, WITHOUT_CHECKSUM_FILES, Location, SharedPath
+from lexitally.session import share_package
+from lexitally.sources.direct_text import LINES_SCHEMA, read_lines
+from lexitally.sources.file_names import MISREAD_GLOB, WELL_READ_GLOB
+from lexitally.storage.paths import WITHOUT_CHECKSUM_FILES, Location, SharedPath
 
 READ_OPTIONS = {
     # Spark's own rule lets a name such as "_a=b.txt" through, taking it for a partition.
@@ -25,16 +29,18 @@ READ_OPTIONS = {
     "recursiveFileLookup": "true",
     **WITHOUT_CHECKSUM_FILES,
 }
+INPUT_OPTIONS = {**READ_OPTIONS, "pathGlobFilter": WELL_READ_GLOB}
 
 
-def _file_name() -> Column:
-    # The name arrives percent-encoded, but with plus signs as they are.
-    return F.url_decode(F.replace(F.col("_metadata.file_name"), F.lit("+"), F.lit("%2B")))
+def base_name(uri: Column | str) -> Column:
+    """The exact base name of a file whose name or URI comes from Spark."""
+    # It arrives percent-encoded, but with plus signs as they are.
+    return F.url_decode(F.replace(F.substring_index(uri, "/", -1), F.lit("+"), F.lit("%2B")))
 
 
 def doc_and_line() -> list[Column]:
     """``doc``, the file's exact base name, and ``line``, selected from Spark's text source."""
-    return [_file_name().alias("doc"), F.make_valid_utf8("value").alias("line")]
+    return [base_name("_metadata.file_name").alias("doc"), F.make_valid_utf8("value").alias("line")]
 
 
 def reading_position() -> list[Column]:
@@ -46,46 +52,41 @@ def reading_position() -> list[Column]:
     ]
 
 
-def _read(spark: SparkSession, folder: Location) -> DataFrame:
-    path = SharedPath(spark, folder).require_existing()
-    return spark.read.options(**READ_OPTIONS).text(str(path))
+def _read_directly(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        for location in batch["location"].to_pylist():
+            yield from read_lines(location)
+
+
+def scan_lines(spark: SparkSession, *locations: Location, placed: bool = False) -> DataFrame:
+    """``doc`` and ``line`` of files and folders; if ``placed``, also :func:`reading_position`."""
+    paths = [SharedPath(spark, location).require_existing() for location in locations]
+    scan = spark.read.options(**INPUT_OPTIONS).text([path.as_pattern() for path in paths])
+    lines = scan.select(*doc_and_line(), *(reading_position() if placed else []))
+    misread = [file for path in paths for file in path.find(MISREAD_GLOB)]
+    if not misread:
+        return lines
+    share_package(spark)
+    files = spark.createDataFrame(misread, "location string, size bigint")
+    return lines.union(files.mapInArrow(_read_directly, LINES_SCHEMA).select(*lines.columns))
 
 
 def scan_with_filename(spark: SparkSession, folder: Location) -> DataFrame:
     """``doc`` and ``line`` for every line of every file."""
-    return _read(spark, folder).select(*doc_and_line())
+    return scan_lines(spark, folder)
 
 
 def scan_text_lines(spark: SparkSession, folder: Location) -> DataFrame:
     """``line`` for every line of every file."""
-    return scan_with_filename(spark, folder).select("line")
+    return scan_lines(spark, folder).select("line")
 
 
 def scan_numbered_lines(spark: SparkSession, folder: Location) -> DataFrame:
     """``doc``, ``line_no`` (from 1, in file order) and ``line`` for every line of every file."""
-    lines = _read(spark, folder).select(*doc_and_line(), *reading_position())
+    lines = scan_lines(spark, folder, placed=True)
     return number_lines(lines, ["doc"], "line_no").select("doc", "line_no", "line")
 
 
-def scan_files(spark: SparkSession, folder: Location) -> DataFrame:
-    """``file_name``, ``stored_bytes`` and ``file_bytes`` of every file, for an audit.
-
-    A file must fit one row, which holds up to 2 GB. Hidden files are listed but not read.
-    """
-    path = SharedPath(spark, folder).require_existing()
-    contents = spark.read.format("binaryFile").options(**READ_OPTIONS).load(str(path))
-    # Spark gives no row for hidden or empty files, so those come from the folder's listing.
-    passed_over = spark.createDataFrame(
-        [
-            (name, size, b"")
-            for name, size in path.file_sizes()
-            if size == 0 or name.startswith(HIDDEN_PREFIXES)
-        ],
-        "file_name string, stored_bytes bigint, file_bytes binary",
-    )
-    return passed_over.union(contents.select(_file_name(), "length", "content"))
-
-
 def number_lines(lines: DataFrame, by: Sequence[str], name: str) -> DataFrame:
     """Number the lines of each group of whole files from 1, taking its files in name order.
 

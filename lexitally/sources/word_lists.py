@@ -7,23 +7,18 @@ from pyspark.sql import functions as F
 
 from lexitally.functions.patterns import scrub_passes
 from lexitally.rules import WordList
-from lexitally.sources.text_folder import number_lines, reading_position
+from lexitally.sources.text_folder import number_lines, scan_lines
 from lexitally.storage.paths import HIDDEN_PREFIXES, Location, SharedPath
 
-# Every pattern is part of the plan and scans every line, so a longer list is taken for a mistake.
-MAX_SKIP_PATTERN_LINES = 10_000
-
 
 def skip_patterns_from_table(entries: DataFrame) -> tuple[str, ...]:
     """The distinct non-empty values of ``entries.pattern``, checked, in UTF-8 byte order.
 
-    The fixed order makes overlapping patterns act the same however the files were listed.
+    The fixed order makes overlapping patterns act the same however the files were listed. Patterns
+    become part of the plan, which is why they are fetched.
     """
-    present = entries.select("pattern").where(F.col("pattern") != "")
-    rows = present.take(MAX_SKIP_PATTERN_LINES + 1)
-    if len(rows) > MAX_SKIP_PATTERN_LINES:
-        raise ValueError(f"more than {MAX_SKIP_PATTERN_LINES} lines of skip patterns")
-    patterns = tuple(sorted({row.pattern for row in rows}, key=str.encode))
+    present = entries.select("pattern").where(F.col("pattern") != "").distinct()
+    patterns = tuple(sorted((row.pattern for row in present.collect()), key=str.encode))
     scrub_passes(patterns)
     return patterns
 
@@ -35,35 +30,55 @@ def stopwords_from_table(entries: DataFrame, drop_last: bool = False) -> WordLis
     which were counted without the last line of the stop-word file.
     """
     if drop_last:
-        entries = entries.where(F.col("line_no") < entries.agg(F.max("line_no")).scalar())
+        entries = _with_legacy_flag(entries).where("in_legacy_list")
     return WordList.from_table(entries)
 
 
+def _with_legacy_flag(entries: DataFrame) -> DataFrame:
+    words = entries.groupBy("word").agg(F.min("line_no").alias("first_line"))
+    before_last = F.col("first_line") < entries.agg(F.max("line_no")).scalar()
+    return words.select("word", before_last.alias("in_legacy_list"))
+
+
 def watched_words(entries: DataFrame) -> DataFrame:
     """The distinct non-empty values of ``entries.word``, lower-cased as counted words are."""
     return entries.select(F.lower("word").alias("word")).where(F.col("word") != "").distinct()
 
 
-def _read_lists(spark: SparkSession, *paths: Location) -> DataFrame:
-    files = [str(SharedPath(spark, path).require_existing()) for path in paths]
-    for file in files:
+def _read_lists(spark: SparkSession, *paths: Location, placed: bool = False) -> DataFrame:
+    for path in paths:
+        file = str(SharedPath(spark, path).require_existing())
         if file.rpartition("/")[2].startswith(HIDDEN_PREFIXES):
             raise ValueError(f"Spark skips files whose name starts with _ or a dot: {file}")
-    return spark.read.text(files)
+    return scan_lines(spark, *paths, placed=placed)
 
 
 def load_skip_patterns(spark: SparkSession, *paths: Location) -> tuple[str, ...]:
     """Read any number of skip files into one set. A missing file or bad pattern is an error."""
     if not paths:
         return ()
-    entries = _read_lists(spark, *paths).select(F.make_valid_utf8("value").alias("pattern"))
-    return skip_patterns_from_table(entries)
+    return skip_patterns_from_table(_read_lists(spark, *paths).withColumnRenamed("line", "pattern"))
+
+
+def skip_pattern_steps(spark: SparkSession, *paths: Location) -> DataFrame:
+    """Each ``pattern`` of the skip files with its ``step``, from 1, in the order they apply."""
+    patterns = load_skip_patterns(spark, *paths)
+    steps = [(pattern, step) for step, pattern in enumerate(patterns, 1)]
+    return spark.createDataFrame(steps, "pattern string, step bigint")
+
+
+def stop_word_entries(spark: SparkSession, path: Location) -> DataFrame:
+    """Each distinct line of a stop-word file as ``word``, the empty one too.
+
+    ``in_legacy_list`` is false for a word that stands only on the last line, which older runs
+    never loaded.
+    """
+    lines = number_lines(_read_lists(spark, path, placed=True), [], "line_no")
+    return _with_legacy_flag(lines.withColumnRenamed("line", "word"))
 
 
 def load_stopwords(spark: SparkSession, path: Location, drop_last: bool = False) -> WordList:
     """Read a stop-word file. A missing file is an error; an empty one stops nothing."""
-    word = F.make_valid_utf8("value").alias("word")
-    if not drop_last:
-        return stopwords_from_table(_read_lists(spark, path).select(word))
-    entries = _read_lists(spark, path).select(word, *reading_position())
-    return stopwords_from_table(number_lines(entries, [], "line_no"), drop_last=True)
+    if drop_last:
+        return WordList.from_table(stop_word_entries(spark, path).where("in_legacy_list"))
+    return WordList.from_table(_read_lists(spark, path).withColumnRenamed("line", "word"))

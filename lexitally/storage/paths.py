@@ -7,14 +7,15 @@ import uuid
 from collections.abc import Iterator
 from os import PathLike
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 Location = str | PathLike
 
 # Spark's readers pass over files and folders whose names start like this.
 HIDDEN_PREFIXES = ("_", ".")
 
-# Reader and writer options for many plain files on a mounted disk. Hadoop would otherwise pair each
+# Reader and writer options for many plain files on a mounted disk. Spark would otherwise pair each
 # with a hidden checksum file, which is slow and fails for names with a colon.
 WITHOUT_CHECKSUM_FILES = {
     "fs.file.impl": "org.apache.hadoop.fs.RawLocalFileSystem",
@@ -23,7 +24,7 @@ WITHOUT_CHECKSUM_FILES = {
 
 
 class SharedPath(PathLike):
-    """A small ``pathlib``-like view of Hadoop's file system API, for metadata and tiny files."""
+    """A small ``pathlib``-like view of the session's file systems, for metadata and tiny files."""
 
     def __init__(self, spark: SparkSession, location: Location):
         self.spark = spark
@@ -71,14 +72,21 @@ class SharedPath(PathLike):
             return []
         return sorted(status.getPath().getName() for status in self._fs.listStatus(self._path))
 
-    def file_sizes(self) -> Iterator[tuple[str, int]]:
-        """The name and size of each file in this folder and its visible subfolders."""
-        for status in self._fs.listStatus(self._path):
-            name = status.getPath().getName()
+    def find(self, glob: str) -> Iterator[tuple[str, int]]:
+        """Location and size of each file here or in a visible subfolder whose name fits ``glob``.
+
+        A visible folder that fits stands for all its visible files. Names are matched in the JVM,
+        so a folder of many files and no subfolders costs a few calls.
+        """
+        fits = getattr(self.spark._jvm, "org.apache.hadoop.fs.GlobFilter")(glob)
+        for status in self._fs.listStatus(self._path, fits):
             if status.isFile():
-                yield name, status.getLen()
-            elif not name.startswith(HIDDEN_PREFIXES):
-                yield from (self / name).file_sizes()
+                yield status.getPath().toString(), status.getLen()
+        if self._fs.getContentSummary(self._path).getDirectoryCount() <= 1:
+            return
+        for folder in (x.getPath() for x in self._fs.listStatus(self._path) if x.isDirectory()):
+            if not (name := folder.getName()).startswith(HIDDEN_PREFIXES):
+                yield from (self / name).find("[!_.]*" if fits.accept(folder) else glob)
 
     def total_bytes(self) -> int:
         """Size of this file, or of all files below this folder."""
@@ -98,10 +106,10 @@ class SharedPath(PathLike):
     def supersede(self, target: SharedPath) -> None:
         """Make this file the new edition of ``target``, in one step where the file system can."""
         gateway = self.spark.sparkContext._gateway
-        hadoop = gateway.jvm.org.apache.hadoop.fs
-        options = gateway.new_array(hadoop.Options.Rename, 1)
-        options[0] = hadoop.Options.Rename.OVERWRITE
-        hadoop.FileUtil.rename(self._fs, self._path, target._path, options)
+        api = gateway.jvm.org.apache.hadoop.fs
+        options = gateway.new_array(api.Options.Rename, 1)
+        options[0] = api.Options.Rename.OVERWRITE
+        api.FileUtil.rename(self._fs, self._path, target._path, options)
 
     def read_text(self) -> str:
         """The content of a small UTF-8 file."""
@@ -136,3 +144,11 @@ class OwnedFolder(SharedPath):
     def remove_at_exit(self) -> None:
         """Have the folder removed when the application ends."""
         self._fs.deleteOnExit(self._path)
+
+
+def read_parquet(
+    spark: SparkSession, location: Location, schema: StructType | str | None = None
+) -> DataFrame:
+    """Read the Parquet file or folder at exactly ``location``, whatever characters its name has."""
+    reader = spark.read if schema is None else spark.read.schema(schema)
+    return reader.parquet(SharedPath(spark, location).as_pattern())

@@ -16,10 +16,9 @@ from contextvars import ContextVar
 from weakref import WeakKeyDictionary
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import StructType
 
 from lexitally.session import default_settings
-from lexitally.storage.paths import Location, OwnedFolder, SharedPath
+from lexitally.storage.paths import Location, OwnedFolder, SharedPath, read_parquet
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
@@ -72,12 +71,11 @@ def scratch_path(spark: SparkSession, label: str) -> SharedPath:
     return SharedPath(spark, f"{folder}/{label}-{uuid.uuid4().hex[:12]}")
 
 
-def write_table(rows: DataFrame, path: Location, read_as: StructType | None = None) -> DataFrame:
+def write_table(rows: DataFrame, path: Location) -> DataFrame:
     """Write ``rows`` as Parquet to the unused ``path`` and return them as read from there."""
     with default_settings(rows.sparkSession, _RELEASE_SHUFFLES):
         rows.write.parquet(str(path))
-    reader = rows.sparkSession.read.schema(read_as or rows.schema)
-    stored = reader.parquet(SharedPath(rows.sparkSession, path).as_pattern())
+    stored = read_parquet(rows.sparkSession, path, rows.schema)
     _table_paths[stored] = str(path)
     return stored
 

@@ -88,7 +88,8 @@ def test_audit_finds_rises_across_blocks_and_malformed_lines(frame, lines_per_bl
 def test_reconciling_survives_sums_beyond_64_bits(frame):
     lines = [(1, "doc", 0, number, "9" * 18 + "\ta.txt king") for number in range(12)]
     differences = reconcile_frequency_tables(frame(lines, SCHEMAS["frequency_lines"]))
-    assert rows(differences) == [(1, "king", 0, None, None)]
+    total = 12 * (10**18 - 1)
+    assert rows(differences) == [(1, "king", 0, total, -total)]
 
 
 def test_keywords_with_counts_whose_products_exceed_64_bits(frame):

@@ -8,20 +8,29 @@ import random
 import pytest
 from py4j.protocol import Py4JJavaError
 
-from lexitally.analysis.file_audit import audit_files
+from lexitally import WordList
+from lexitally.analysis.file_audit import audit_files, audit_folder
 from lexitally.functions.patterns import InvalidPatternError
 from lexitally.sources.tables import spread
-from lexitally.sources.text_folder import (
-    scan_files,
-    scan_numbered_lines,
-    scan_text_lines,
-    scan_with_filename,
+from lexitally.sources.text_folder import scan_numbered_lines, scan_text_lines, scan_with_filename
+from lexitally.sources.word_lists import (
+    load_skip_patterns,
+    load_stopwords,
+    skip_pattern_steps,
+    stop_word_entries,
 )
-from lexitally.sources.word_lists import load_skip_patterns, load_stopwords
-from tests.support import assert_same_rows, plain_file_lines
+from tests.support import assert_same_rows, physical_plan, plain_file_lines
 
 BOM = b"\xef\xbb\xbf"
+# Plain text under names that Spark would skip or unpack, and under names that only resemble those.
+SUGGESTIVE_NAMES = (
+    "x._COPYING_ plain.bz2 notes.deflate U.GZ a:b.Zst c.zstd d.gzip e.lz4 f.snappy "
+    "z gz bz2 a.bz a.bz22 agz a.gz.txt x._copying_"
+).split()
 FILES = {
+    **dict.fromkeys(SUGGESTIVE_NAMES, BOM + b"one\r\n\rbad \xff"),
+    "zero.bz2": b"",
+    "_hidden.bz2": b"hidden",
     "a b+c.txt": b"one\ntwo\n\ntwo\n",
     "50%20off, (it's) x=y.TXT": b"crlf\r\ncr\rno final end",
     "act 1: [é].txt": b"one",
@@ -137,7 +146,7 @@ def test_only_a_table_with_too_few_row_groups_is_repartitioned(spark, tmp_path):
     assert spread(wide, "id") is wide
 
 
-def test_file_audit(spark, tmp_path):
+def test_file_audit(spark, frame, tmp_path):
     damaged = {
         "not-packed.gz": b"plain",
         "cut.gz": gzip.compress(b"line\n" * 100)[:-12],
@@ -145,6 +154,9 @@ def test_file_audit(spark, tmp_path):
     }
     files = FILES | damaged
     findings = {
+        **dict.fromkeys(SUGGESTIVE_NAMES, ("bad_encoding", 3, 1)),
+        "zero.bz2": ("empty", 0, 0),
+        "_hidden.bz2": ("hidden", None, None),
         "a b+c.txt": ("ok", 4, 0),
         "50%20off, (it's) x=y.TXT": ("ok", 3, 0),
         "act 1: [é].txt": ("ok", 1, 0),
@@ -166,7 +178,61 @@ def test_file_audit(spark, tmp_path):
     (tmp_path / "nested").mkdir()
     for number, (name, content) in enumerate(files.items()):
         (tmp_path / ("nested" if number % 2 else "") / name).write_bytes(content)
-    assert_same_rows(
-        audit_files(scan_files(spark, tmp_path)),
-        [(name, status, len(files[name]), *lines) for name, (status, *lines) in findings.items()],
-    )
+    expected = [(name, status, len(files[name]), *n) for name, (status, *n) in findings.items()]
+    assert_same_rows(audit_folder(spark, tmp_path), expected)
+    table = frame(files.items(), "file_name string, file_bytes binary")
+    assert_same_rows(audit_files(table), expected)
+
+
+def test_audit_reads_a_plain_file_in_splits_and_never_whole(spark, tmp_path, configure):
+    configure("spark.sql.files.maxPartitionBytes", "1000")
+    configure("spark.sql.sources.binaryFile.maxLength", "10")
+    content = b"fine\r\nbad \xff\n" * 2_000
+    _write(tmp_path, {"large.txt": content, "large 100%.gz": gzip.compress(content)})
+    assert_same_rows(audit_folder(spark, tmp_path)["line_cnt", "bad_lines"], [(4_000, 2_000)] * 2)
+
+
+def test_audit_sends_only_packed_files_to_python(spark, data_root):
+    files = spark.read.parquet(str(data_root / "sf0.001/input_files.parquet"))
+    _, below_python = physical_plan(audit_files(files)).split("MapInPandas")
+    assert "StringEndsWith(file_name,.gz)" in below_python
+
+
+def test_glob_characters_in_a_path_are_taken_literally(spark, tmp_path):
+    names = ["books1", "books[1]", "books*", "books?", "{books1}", "books\\1"]
+    for name in names:
+        (tmp_path / name).mkdir()
+        (tmp_path / name / "a.txt").write_text(name)
+    for name in names:
+        assert_same_rows(scan_text_lines(spark, tmp_path / name), [(name,)])
+        assert load_stopwords(spark, tmp_path / name / "a.txt").words == (name,)
+    assert_same_rows(audit_folder(spark, tmp_path / "books[1]"), [("a.txt", "ok", 8, 1, 0)])
+
+
+def test_subfolder_named_like_an_upload_is_read(spark, tmp_path):
+    (tmp_path / "sub._COPYING_").mkdir()
+    (tmp_path / "sub._COPYING_/a.gz").write_bytes(gzip.compress(b"one"))
+    assert_same_rows(scan_with_filename(spark, tmp_path), [("a.gz", "one")])
+
+
+def test_stop_word_entries_show_what_older_runs_lacked(spark, tmp_path):
+    _write(tmp_path, {"a.txt": BOM + b"the\n\r\nAnd \rthe\nlast\n", "b.bz2": b"the\nand\nthe"})
+    expected = [("the", True), ("", True), ("And ", True), ("last", False)]
+    assert_same_rows(stop_word_entries(spark, tmp_path / "a.txt"), expected)
+    assert_same_rows(stop_word_entries(spark, tmp_path / "b.bz2"), [("the", True), ("and", True)])
+
+
+def test_skip_pattern_steps_of_any_number_of_lines(spark, tmp_path):
+    lists = {"a.txt": BOM + b",\n" * 10_001, "b.txt": "😀\n\n \n\uffee\r,\nZ".encode(), "c.txt": b""}
+    _write(tmp_path, lists)
+    steps = skip_pattern_steps(spark, *(tmp_path / name for name in lists))
+    assert_same_rows(steps, [(" ", 1), (",", 2), ("Z", 3), ("\uffee", 4), ("😀", 5)])
+
+
+def test_fingerprint_of_a_list_ignores_repeats_and_how_it_is_held(frame):
+    words = [f"wörd{number}" for number in range(600)]
+    twice = frame([(word,) for word in words * 2], "word string")
+    lists = [WordList.of(words), WordList.from_table(twice), WordList.from_table(twice, 10)]
+    assert [stop_list.is_inline for stop_list in lists] == [True, True, False]
+    assert len({stop_list.fingerprint() for stop_list in lists}) == 1
+    assert WordList.of(words[1:]).fingerprint() != lists[0].fingerprint()
