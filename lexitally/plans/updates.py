@@ -11,7 +11,7 @@ from lexitally.operators.screening import screen_doc_counts
 from lexitally.plans import sql
 from lexitally.plans.collection import Collection
 from lexitally.storage.outputs import output_or_scratch
-from lexitally.storage.paths import Location
+from lexitally.storage.paths import Location, SharedPath
 
 
 def add_corpus_to_totals(
@@ -25,7 +25,7 @@ def add_corpus_to_totals(
     totals = WordTotals(spark, output_or_scratch(spark, table, "totals"))
     archived = screen_doc_counts(collection.table("shard_counts")).accepted
     totals.add(INITIAL_BATCH, merge_counts(archived))
-    batch = batch or str(data_dir)
+    batch = batch or str(SharedPath(spark, data_dir))
     totals.add(batch, collection.counts())
     return totals.breakdown(batch)
 

@@ -25,6 +25,8 @@ STREAM_SETTINGS = {
     "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
     # No result here waits for the watermark, so a batch without data would do nothing useful.
     "spark.sql.streaming.noDataMicroBatches.enabled": "false",
+    # With a Python source among its inputs, a job would otherwise catch up in one huge batch.
+    "spark.sql.streaming.triggerAvailableNowWrapper.enabled": "true",
 }
 
 
@@ -54,7 +56,7 @@ class StreamingJob(ABC):
         """Update the job's tables. May be called again for the same batch after a failure."""
 
     def _rejected(self, stream: DataFrame) -> DataFrame | None:
-        """The rows to append to ``folder/rejected``, once per delivery, if any are set aside."""
+        """The messages to append to ``folder/rejected``, each once, if any are set aside."""
         return None
 
     def start(self, stream: DataFrame, every: str | None = None) -> list[StreamingQuery]:
@@ -62,7 +64,7 @@ class StreamingJob(ABC):
         main = self._changes(stream).writeStream.outputMode("update")
         writers: dict[str, DataStreamWriter] = {"main": main.foreachBatch(self._on_batch)}
         if (rejected := self._rejected(stream)) is not None:
-            sink = rejected.writeStream.format("parquet")
+            sink = rejected.dropDuplicates(["line_id"]).writeStream.format("parquet")
             writers["rejected"] = sink.option("path", f"{self.folder}/rejected")
         checkpoints = self.folder / "checkpoints"
         trigger = {"processingTime": every} if every else {"availableNow": True}

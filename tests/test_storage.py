@@ -9,6 +9,7 @@ import pytest
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
+from lexitally.storage import versioned
 from lexitally.storage.outputs import new_output
 from lexitally.storage.paths import OwnedFolder, SharedPath
 from lexitally.storage.scratch import materialize, scratch_scope, shared_folder
@@ -110,3 +111,39 @@ def test_small_changes_never_rewrite_a_large_table(spark, frame, open_table):
     assert len({_local(file).parents[1] for file in current.inputFiles()}) == 3
     assert current.count() == 19_999
     assert_same_rows(current.where("doc IN ('0', '1', '7')"), [("0", "word", 8), ("1", "word", 7)])
+
+
+def test_lookup_reads_only_the_bucket_of_its_key(spark, frame, open_table, monkeypatch):
+    monkeypatch.setattr(versioned, "BUCKET_BYTES", 40_000)
+    rows = spark.range(10_000).selectExpr("string(id % 500) AS doc", "md5(string(id)) AS word")
+    open_table().update("base", rows.withColumn("cnt", F.lit(1)))
+    assert len({_local(file).parent for file in open_table().read().inputFiles()}) == 16
+    one_doc = open_table().rows_for(frame([("7",)], "doc string"))
+    assert len({_local(file).parent for file in one_doc.inputFiles()}) == 1
+    assert one_doc.count() == 20
+
+    open_table().update("part", rows.where("doc < 150").withColumn("cnt", F.lit(2)))
+    open_table().update("removal", frame([], DOC_COUNTS), keys=frame([("8",)], "doc string"))
+    found = open_table().rows_for(frame([("7",), ("8",), ("400",), ("new",)], "doc string"))
+    assert_same_rows(found.groupBy("doc").sum("cnt"), [("7", 40), ("400", 20)])
+    assert open_table().rows_for(frame([], "doc string")).isEmpty()
+
+
+def test_opening_a_table_reads_only_its_last_commit(frame, open_table, monkeypatch):
+    for number in range(6):
+        open_table().update(f"batch{number}", frame([("a", "one", number)], DOC_COUNTS))
+    read, read_text = [], SharedPath.read_text
+    monkeypatch.setattr(SharedPath, "read_text", lambda path: read.append(path) or read_text(path))
+    assert_same_rows(open_table().read(), [("a", "one", 5)])
+    assert len(read) == 1
+
+
+def test_batch_whose_commit_was_never_written_is_not_taken_for_applied(
+    frame, open_table, monkeypatch
+):
+    with monkeypatch.context() as patch, pytest.raises(ZeroDivisionError):
+        patch.setattr(versioned, "json", SimpleNamespace(dumps=lambda _: 1 / 0))
+        open_table().update("lost", frame([("a", "one", 1)], DOC_COUNTS))
+    open_table().update("other", frame([("b", "one", 2)], DOC_COUNTS))
+    assert open_table().update("lost", frame([("a", "one", 1)], DOC_COUNTS))
+    assert_same_rows(open_table().read(), [("a", "one", 1), ("b", "one", 2)])
