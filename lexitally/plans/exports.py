@@ -27,7 +27,7 @@ SAVED_COUNTS_SQL = steps.CORPUS_COUNTS_SQL
 def exchanged_counts(
     spark: SparkSession, data_dir: str, output: Location | None = None
 ) -> DataFrame:
-    """Export the corpus counts as Hadoop SequenceFiles keyed by word."""
+    """Export the corpus counts as SequenceFiles keyed by word."""
     output = output_or_scratch(spark, output, "sequence-files")
     export_sequence_files(steps.corpus_counts(spark, data_dir), output)
     return import_sequence_files(spark, output)

@@ -1,7 +1,8 @@
-"""Saving counts for reuse, as Parquet or in the key/value format of Hadoop jobs."""
+"""Saving counts for reuse, as Parquet or as the SequenceFiles that older cluster jobs exchange."""
 
 from __future__ import annotations
 
+from pyspark import RDD
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -16,7 +17,7 @@ def save_counts(counts: DataFrame, path: Location) -> None:
 
 
 def export_sequence_files(counts: DataFrame, path: Location, by_doc: bool = False) -> None:
-    """Write Hadoop SequenceFiles: text key ``word`` or ``doc word``, 32-bit integer value.
+    """Write SequenceFiles: text key ``word`` or ``doc word``, 32-bit integer value.
 
     A count that does not fit 32 bits fails the job instead of wrapping.
     """
@@ -24,10 +25,14 @@ def export_sequence_files(counts: DataFrame, path: Location, by_doc: bool = Fals
     key = doc_word_key(F.col("doc"), F.col("word")) if by_doc else F.col("word")
     overflow = F.raise_error(F.concat(F.lit("count does not fit 32 bits: "), key))
     value = F.coalesce(F.col("cnt").try_cast("int"), overflow)
-    # Spark reaches this format through its RDD API only.
-    counts.select(key.alias("key"), value.alias("value")).rdd.map(tuple).saveAsNewAPIHadoopFile(
-        str(target),
-        outputFormatClass="org.apache.hadoop.mapreduce.lib.output.SequenceFileOutputFormat",
-        keyClass="org.apache.hadoop.io.Text",
-        valueClass="org.apache.hadoop.io.IntWritable",
-    )
+    # Spark reaches this format through its RDD API only. Pairing the rows in the JVM keeps them
+    # out of Python workers.
+    jvm = counts.sparkSession._jvm
+    types = jvm.org.apache.spark.sql.Encoders
+    as_typed = getattr(counts.select(key.alias("key"), value.alias("value"))._jdf, "as")
+    pairs = as_typed(types.tuple(types.STRING(), types.INT())).rdd()
+    if pairs.isEmpty():
+        target.make_folder()
+        return
+    records = jvm.SerDeUtil.pairRDDToPython(pairs, 0).toJavaRDD()
+    RDD(records, counts.sparkSession.sparkContext).saveAsSequenceFile(str(target))

@@ -10,6 +10,7 @@ from pyspark.errors import PySparkException
 
 from lexitally import count_words, top_k
 from lexitally.operators.reports import report_top_words, report_top_words_by_doc
+from lexitally.sinks import text_files
 from lexitally.sinks.counts import export_sequence_files, save_counts
 from lexitally.sinks.text_files import write_frequency_by_doc, write_frequency_table, write_report
 from lexitally.sources.counts import import_sequence_files, load_counts, scan_frequency_table
@@ -44,8 +45,11 @@ def test_frequency_table_round_trip(spark, frame, tmp_path, as_if_large, single_
     assert_same_rows(ranked, [(rank, cnt, word) for rank, word, cnt in ranking])
 
 
-@pytest.mark.parametrize("split_large", [False, True])
-def test_one_table_per_document(spark, frame, tmp_path, split_large):
+@pytest.mark.parametrize("way", ["whole", "sorted in parts and joined", "left in parts"])
+def test_one_table_per_document(spark, frame, tmp_path, monkeypatch, way):
+    split_large = way == "left in parts"
+    if way != "whole":
+        monkeypatch.setattr(text_files, "ONE_TASK_BYTES", 0)
     docs = {name: TRICKY for name in NAMES} | {"large.txt": VOCABULARY}
     counts = frame([(doc, *entry) for doc in docs for entry in docs[doc].items()], DOC_COUNTS)
     path = tmp_path / "tables"
