@@ -17,7 +17,7 @@ from lexitally.operators.ordering import LINES_PER_BLOCK, line_block, number_row
 from lexitally.operators.tokens import words
 from lexitally.rules import WordRules
 from lexitally.storage.outputs import new_output
-from lexitally.storage.paths import Location
+from lexitally.storage.paths import Location, read_parquet
 from lexitally.storage.scratch import materialize
 
 _ENTRIES = "word string, doc string, doc_rank bigint, cnt bigint, line_nos array<bigint>"
@@ -29,14 +29,12 @@ def write_word_index(
 ) -> None:
     """Index the countable words of ``lines`` in the new folder ``output``."""
     lines = lines.withColumn("block", line_block(lines_per_block))
-    spans = lines.groupBy("doc").agg((F.min("block") < F.max("block")).alias("is_long"))
     line_nos = F.sort_array(F.collect_set("line_no")).alias("line_nos")
     with new_output(lines.sparkSession, output) as folder:
-        postings = materialize(
-            words(join_lookup(lines, spans.where("is_long"), "doc", how="left"), rules)
-            .groupBy("word", "doc", "block", "is_long")
-            .agg(F.count("*").alias("cnt"), line_nos)
-        )
+        by_block = words(lines, rules).groupBy("word", "doc", "block")
+        postings = materialize(by_block.agg(F.count("*").alias("cnt"), line_nos))
+        spans = postings.groupBy("doc").agg((F.min("block") < F.max("block")).alias("is_long"))
+        postings = join_lookup(postings, spans.where("is_long"), "doc", how="left")
         whole = postings.where("is_long IS NULL").drop("is_long", "block")
         blocks = postings.where("is_long").drop("is_long")
         blocks.orderBy("word", "doc", "block").write.parquet(f"{folder}/blocks")
@@ -47,7 +45,7 @@ def write_word_index(
 
 def read_blocks(spark: SparkSession, index: Location) -> DataFrame:
     """``word``, ``doc``, ``block``, ``cnt`` and the block's ``line_nos``, for long documents."""
-    return spark.read.schema(_BLOCKS).parquet(f"{index}/blocks")
+    return read_parquet(spark, f"{index}/blocks", _BLOCKS)
 
 
 def read_word_index(spark: SparkSession, index: Location) -> DataFrame:
@@ -56,7 +54,7 @@ def read_word_index(spark: SparkSession, index: Location) -> DataFrame:
     A filter on ``word`` reaches both tables. Each row holds all line numbers of its word and
     document; where those could be too many for one row, use :func:`read_blocks`.
     """
-    entries = spark.read.schema(_ENTRIES).parquet(f"{index}/entries")
+    entries = read_parquet(spark, f"{index}/entries", _ENTRIES)
     line_nos = F.flatten(F.sort_array(F.collect_list("line_nos"))).alias("line_nos")
     joined_up = read_blocks(spark, index).groupBy("word", "doc").agg(line_nos)
     long = entries.where("line_nos IS NULL").drop("line_nos").join(joined_up, ["word", "doc"])

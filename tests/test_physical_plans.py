@@ -2,15 +2,21 @@
 
 from __future__ import annotations
 
+import random
+import string
+
 import pytest
 
-from lexitally import WordList, count_words, top_k
+from lexitally import WordList, count_words, rank_words, top_k
 from lexitally.analysis.cooccurrence import phrase_counts
+from lexitally.analysis.spelling import hashed_gaps, spelling_parents
 from lexitally.operators.lookups import join_lookup
 from lexitally.operators.tokens import placed_words
 from lexitally.plans.collection import Collection
+from lexitally.session import broadcast_limit
+from lexitally.storage.scratch import materialize, stored_bytes
 from lexitally.storage.versioned import VersionedTable
-from tests.support import DOC_COUNTS, physical_plan
+from tests.support import COUNTS, DOC_COUNTS, physical_plan
 
 
 @pytest.fixture(scope="module")
@@ -62,6 +68,26 @@ def test_lookup_is_broadcast_only_within_the_limit(collection, lines, configure)
     assert any("SortMergeJoin" in line and "_salt" in line for line in plan.splitlines())
 
 
+def test_table_that_is_small_only_on_disk_is_not_broadcast(spark):
+    lookup = materialize(spark.range(3_000_000).selectExpr("id div 1000 AS doc", "id % 1000 AS cnt"))
+    assert stored_bytes(lookup) < broadcast_limit(spark)
+    joined = join_lookup(lookup.limit(10), lookup, "doc", "cnt")
+    assert "SortMergeJoin" in physical_plan(joined)
+
+
+def test_gaps_of_near_duplicates_grow_linearly_with_their_length(frame):
+    def counts(length):
+        word = "".join(random.Random(length).choices(string.ascii_lowercase, k=length))
+        variants = [(f"{word[:place]}é{word[place + 1 :]}", 1) for place in range(0, 300, 10)]
+        return frame([(word, 9), *variants], COUNTS)
+
+    short, long = (
+        stored_bytes(materialize(hashed_gaps(rank_words(counts(length))))) for length in (350, 3_500)
+    )
+    assert long < 11 * short
+    assert spelling_parents(counts(3_500)).count() == 30
+
+
 class TestJoinsThatSparkSplitsItself:
     """These joins are not salted, so their plans must qualify for adaptive skew handling."""
 
