@@ -1,53 +1,53 @@
 """Word vectors learned from the company that words keep, and each word's nearest others.
 
-A word is described by its positive pointwise mutual information with the most common words, and
-that description is reduced to its principal components, which removes much of its noise (Levy and
-Goldberg, 2014). Tasks do the linear algebra on their own rows; only one square matrix, the size of
-the context vocabulary, is ever gathered.
+A word is described by its positive pointwise mutual information with its contexts, and that
+description is reduced to its principal components, which removes much of its noise (Levy and
+Goldberg, 2014). Every context counts: the most common have a column each, and all others are pooled
+by a hash into further columns. Tasks do the linear algebra on their own rows; only one square
+matrix of that fixed width is ever gathered.
 """
 
 from __future__ import annotations
 
-import sys
+import logging
 from collections.abc import Iterator
 from functools import partial
 
 import numpy as np
 import pandas as pd
-from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from lexitally.learning.features import sparse_rows
+from lexitally.learning.features import hashed_index, sparse_rows
 from lexitally.learning.matrices import summed_matrix
 from lexitally.operators.counts import total_count
 from lexitally.operators.lookups import join_lookup
-from lexitally.operators.ordering import first_rows
+from lexitally.operators.ordering import first_rows, number_rows
 from lexitally.operators.ranking import top_k
+from lexitally.session import share_package
 from lexitally.storage.scratch import materialize, tasks_for
 
-# The helpers below travel with the task, so executors do not need this package installed.
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
+logger = logging.getLogger(__name__)
 
 Batches = Iterator[pd.DataFrame]
 
 _SIGNATURE_BITS = 48
+_PROBE_WORDS = 200
+_CANDIDATES = "word string, neighbour string, similarity double"
 
 
-def _context_profiles(pairs: DataFrame, contexts: int, min_cooccurrences: int) -> DataFrame:
-    """``word`` with the ``indices`` and ``values`` of its contexts, at most ``contexts`` long."""
+def _context_profiles(pairs: DataFrame, contexts: int, pools: int) -> DataFrame:
+    """``word`` with the ``indices`` and ``values`` of its ``contexts + pools`` columns."""
     pairs = materialize(pairs)
     totals = materialize(pairs.groupBy("word").agg(F.sum("pair_cnt").alias("cnt")))
-    common = top_k(totals, contexts).select(
-        F.col("word").alias("partner"), "rank", (F.col("cnt") / total_count(totals)).alias("share")
-    )
+    common = F.broadcast(top_k(totals, contexts).selectExpr("word AS partner", "rank"))
+    column = F.coalesce(F.col("rank") - 1, contexts + hashed_index("partner", pools))
+    cells = pairs.join(common, "partner", "left").groupBy("word", column.alias("column"))
+    cells = materialize(cells.agg(F.sum("pair_cnt").alias("pair_cnt")))
+    shares = cells.groupBy("column").agg((F.sum("pair_cnt") / total_count(totals)).alias("share"))
     information = F.ln(F.col("pair_cnt") / (F.col("cnt") * F.col("share")))
-    entries = (
-        join_lookup(pairs, totals.where(F.col("cnt") >= min_cooccurrences), "word")
-        .join(F.broadcast(common), "partner")
-        .where(information > 0)
-    )
-    return sparse_rows(entries, "word", F.col("rank") - 1, information)
+    entries = join_lookup(cells, totals, "word").join(F.broadcast(shares), "column")
+    return sparse_rows(entries, "word", F.col("column"), F.greatest(information, F.lit(0)))
 
 
 def _unit_rows(matrix: np.ndarray) -> np.ndarray:
@@ -76,7 +76,9 @@ def _principal_axes(
     moments /= max(moments[-1, -1], 1)
     mean = moments[-1, :-1]
     _, axes = np.linalg.eigh(moments[:-1, :-1] - np.outer(mean, mean))
-    return mean, axes[:, -dimensions:]
+    axes = axes[:, -dimensions:]
+    # The sign of an axis is arbitrary, and would otherwise follow the rounding of the sums.
+    return mean, axes * np.where((axes**3).sum(axis=0) < 0, -1, 1)
 
 
 def _projected(batches: Batches, mean: np.ndarray, axes: np.ndarray) -> Batches:
@@ -86,67 +88,114 @@ def _projected(batches: Batches, mean: np.ndarray, axes: np.ndarray) -> Batches:
 
 
 def word_embeddings(
-    pairs: DataFrame, dimensions: int = 32, contexts: int = 1_000, min_cooccurrences: int = 40
+    pairs: DataFrame, dimensions: int = 32, contexts: int = 1_000, pools: int = 200
 ) -> DataFrame:
-    """``word`` and a unit ``vector``, from co-occurrence counts that are listed both ways.
+    """Every ``word`` that has a context, with a unit ``vector``.
 
-    Words with fewer than ``min_cooccurrences`` have too little evidence and get no vector.
+    ``pairs`` are co-occurrence counts, listed both ways. The commonest ``contexts`` have a column
+    each, and the rest share so many ``pools``.
     """
-    profiles = materialize(_context_profiles(pairs, contexts, min_cooccurrences))
-    mean, axes = _principal_axes(profiles, contexts, dimensions)
+    share_package(pairs.sparkSession)
+    profiles = materialize(_context_profiles(pairs, contexts, pools))
+    mean, axes = _principal_axes(profiles, contexts + pools, dimensions)
     project = partial(_projected, mean=mean, axes=axes)
     return profiles.mapInPandas(project, "word string, vector array<double>")
 
 
-def _signed(batches: Batches, orderings: int, seed: int) -> Batches:
+def _signed(batches: Batches, orderings: range, seed: int) -> Batches:
     for words in batches:
         vectors = np.stack(words["vector"].array)
-        shape = (orderings, vectors.shape[1], _SIGNATURE_BITS)
-        for ordering, planes in enumerate(np.random.default_rng(seed).standard_normal(shape)):
+        for ordering in orderings:
+            chance = np.random.default_rng([seed, ordering])
+            planes = chance.standard_normal((vectors.shape[1], _SIGNATURE_BITS))
             signatures = (vectors @ planes > 0) @ (1 << np.arange(_SIGNATURE_BITS))
-            yield words.assign(ordering=ordering, signature=signatures)
-
-
-def _nearest_within_blocks(batches: Batches, k: int, block_size: int) -> Batches:
-    for batch in batches:
-        place = batch.groupby("ordering").cumcount()
-        for _, block in batch.groupby(["ordering", place // block_size]):
-            words, vectors = block["word"].to_numpy(), np.stack(block["vector"].array)
-            cosines = np.minimum(vectors @ vectors.T, 1)
-            np.fill_diagonal(cosines, -1)
-            nearest = np.argpartition(-cosines, min(k, len(words)) - 1)[:, :k]
-            yield pd.DataFrame(
-                {
-                    "word": words.repeat(nearest.shape[1]),
-                    "neighbour": words[nearest].ravel(),
-                    "similarity": np.take_along_axis(cosines, nearest, axis=1).ravel(),
-                }
-            )
+            yield words[["word"]].assign(ordering=ordering, signature=signatures)
+
+
+def _nearest_among(asking: pd.DataFrame, offered: pd.DataFrame, k: int) -> pd.DataFrame:
+    """For each word of ``asking``, its ``k`` nearest others in ``offered``, and perhaps one more."""
+    cosines = np.stack(asking["vector"].array) @ np.stack(offered["vector"].array).T
+    # Without their last digits, the cosines of equal vectors tie, and ties fall the same way.
+    cosines = cosines.round(9)
+    nearest = np.argpartition(-cosines, min(k, len(offered) - 1))[:, : k + 1]
+    found = pd.DataFrame(
+        {
+            "word": asking["word"].to_numpy().repeat(nearest.shape[1]),
+            "neighbour": offered["word"].to_numpy()[nearest].ravel(),
+            "similarity": np.take_along_axis(cosines, nearest, axis=1).ravel(),
+        }
+    )
+    return found[(found["word"] != found["neighbour"]) & (found["similarity"] > 0)]
+
+
+def _block_candidates(
+    embeddings: DataFrame, k: int, orderings: range, block_size: int, seed: int
+) -> DataFrame:
+    """Compare each block of each ordering with itself and the near halves of its two neighbours."""
+
+    def within_block(block: pd.DataFrame) -> pd.DataFrame:
+        block = block.sort_values("place")
+        asking = block[block["place"] // block_size == block["block"]]
+        return _nearest_among(asking, block, k) if len(asking) else pd.DataFrame()
+
+    sign = partial(_signed, orderings=orderings, seed=seed)
+    signed = materialize(embeddings.mapInPandas(sign, "word string, ordering int, signature bigint"))
+    placed = number_rows(signed, ["signature", "word"], ["ordering"], "place")
+    blocks = (F.floor(F.col("place") / block_size + half) for half in (-0.5, 0.5))
+    return (
+        placed.join(embeddings.hint("merge"), "word")
+        .withColumn("block", F.explode(F.array(*blocks)))
+        .repartition(len(orderings) * tasks_for(embeddings), "ordering", "block")
+        .groupBy("ordering", "block")
+        .applyInPandas(within_block, _CANDIDATES)
+    )
+
+
+def _best(candidates: DataFrame, k: int) -> DataFrame:
+    distinct = candidates.groupBy("word", "neighbour").agg(F.max("similarity").alias("similarity"))
+    return materialize(first_rows(distinct, [F.desc("similarity"), "neighbour"], k, ["word"]))
+
+
+def _exact_for_probes(embeddings: DataFrame, k: int) -> DataFrame:
+    """For a fixed number of words: how many true nearest they have, and the ``least`` similarity."""
+    probes = embeddings.orderBy(F.xxhash64("word")).limit(_PROBE_WORDS).toArrow().to_pandas()
+
+    def against_all(batches: Batches) -> Batches:
+        return (_nearest_among(probes, words, k) for words in batches)
+
+    exact = _best(embeddings.mapInPandas(against_all, _CANDIDATES), k).groupBy("word")
+    return exact.agg(F.count("*").alias("cnt"), F.min("similarity").alias("least"))
 
 
 def nearest_words(
-    embeddings: DataFrame, k: int = 5, orderings: int = 16, block_size: int = 1_024, seed: int = 0
+    embeddings: DataFrame,
+    k: int = 5,
+    orderings: int = 8,
+    block_size: int = 1_024,
+    min_recall: float = 0.9,
+    max_passes: int = 8,
+    seed: int = 0,
 ) -> DataFrame:
     """``word``, ``rank``, ``neighbour`` and positive cosine ``similarity``, up to ``k`` per word.
 
     Sorting by the sides of random hyperplanes brings similar vectors close together (Charikar,
-    2002). Each word is compared within its block of that order, for several random ``orderings``,
-    so the work grows linearly with the vocabulary. More orderings miss fewer neighbours.
+    2002). Each word is compared within overlapping blocks of that order, which are cut by row
+    number and so do not depend on partitioning. A pass tries several random ``orderings``, at a
+    cost linear in the vocabulary. Passes are added until recall, measured against an exact search
+    for some probe words, reaches ``min_recall``; a warning is logged if ``max_passes`` fall short.
     """
-    schema = "word string, vector array<double>, ordering int, signature bigint"
-    sign = partial(_signed, orderings=orderings, seed=seed)
-    signed = materialize(embeddings.mapInPandas(sign, schema))
-    order = ["ordering", "signature", "word"]
-    candidates = (
-        signed.repartitionByRange(tasks_for(signed), *order)
-        .sortWithinPartitions(*order)
-        .mapInPandas(
-            partial(_nearest_within_blocks, k=k, block_size=block_size),
-            "word string, neighbour string, similarity double",
-        )
-        .where(F.col("similarity") > 0)
-        .groupBy("word", "neighbour")
-        .agg(F.max("similarity").alias("similarity"))
-    )
-    ranked = first_rows(candidates, [F.desc("similarity"), "neighbour"], k, ["word"])
-    return ranked.select("word", "rank", "neighbour", "similarity")
+    share_package(embeddings.sparkSession)
+    embeddings = materialize(embeddings)
+    exact = materialize(_exact_for_probes(embeddings, k))
+    wanted = total_count(exact)
+    found = embeddings.sparkSession.createDataFrame([], _CANDIDATES)
+    for done in range(0, max_passes * orderings, orderings):
+        fresh = _block_candidates(embeddings, k, range(done, done + orderings), block_size, seed)
+        found = _best(found.drop("rank").unionByName(fresh), k)
+        hits = found.join(F.broadcast(exact), "word").where("similarity > least - 1e-8").count()
+        logger.info("%d orderings found %d of %d true neighbours", done + orderings, hits, wanted)
+        if hits >= min_recall * wanted:
+            break
+    else:
+        logger.warning("recall stayed below %.2f; allow more passes or larger blocks", min_recall)
+    return found.select("word", "rank", "neighbour", "similarity")

@@ -2,17 +2,10 @@
 
 from __future__ import annotations
 
-from pyspark.ml.linalg import VectorUDT
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
 from lexitally.operators.counts import doc_frequencies, number_of_docs
-from lexitally.operators.lookups import join_lookup
-from lexitally.operators.ordering import first_rows
-from lexitally.storage.scratch import materialize, scratch_path, tasks_for, write_table
-
-_VECTORS_SCHEMA = StructType().add("doc", "string").add("features", VectorUDT())
 
 
 def inverse_doc_frequencies(doc_counts: DataFrame, one_doc_in: int | None = None) -> DataFrame:
@@ -27,6 +20,15 @@ def inverse_doc_frequencies(doc_counts: DataFrame, one_doc_in: int | None = None
     return frequencies.select("word", F.log1p(docs / F.col("doc_cnt")).alias("idf"))
 
 
+def reliability(docs: int, half_share: float = 0.1) -> Column:
+    """A weight between 0 and 1 for a word that ``doc_cnt`` of so many ``docs`` have.
+
+    Words of few documents are mostly the names and subjects of single works, which are repeated
+    far more than any theme explains. They are damped smoothly instead of being cut off.
+    """
+    return F.pow(F.col("doc_cnt") / (F.col("doc_cnt") + half_share * docs), 2)
+
+
 def sparse_rows(entries: DataFrame, item: str, index: Column, value: Column) -> DataFrame:
     """Each ``item`` with its non-null ``indices``, ascending, and their ``values``.
 
@@ -41,32 +43,16 @@ def sparse_rows(entries: DataFrame, item: str, index: Column, value: Column) ->
     )
 
 
-def widespread_words(frequencies: DataFrame, size: int) -> DataFrame:
-    """A model vocabulary: the ``size`` words of greatest ``doc_cnt``, with ``index`` from 0."""
-    ranked = first_rows(frequencies, [F.desc("doc_cnt"), "word"], size)
-    return ranked.select("word", (F.col("rank") - 1).cast("int").alias("index"))
+def hashed_index(word: Column | str, width: int) -> Column:
+    """The word's place among ``width`` features, which it may share with other words."""
+    return F.pmod(F.xxhash64(word), F.lit(width)).cast("int")
 
 
-def count_vectors(doc_counts: DataFrame, vocabulary: DataFrame) -> DataFrame:
-    """``doc`` and ``features``, the MLlib vector of its counts of the words in ``vocabulary``.
+def hashed_rows(weights: DataFrame, width: int) -> DataFrame:
+    """Each ``doc`` as :func:`sparse_rows` of every ``word``'s ``weight`` at its hashed index.
 
-    A vector is no longer than the vocabulary, however large the document. A document with none
-    of the words gets the zero vector.
+    Every word counts, yet no row is longer than ``width``, however large the document.
     """
-    vocabulary = materialize(vocabulary)
-    indexed = join_lookup(doc_counts, vocabulary, "word", how="left")
-    rows = sparse_rows(indexed, "doc", F.col("index"), F.col("cnt"))
-    # This is how MLlib lays a sparse vector out in Parquet, so it reads the table as vectors.
-    stored_vector = F.struct(
-        F.lit(0).cast("tinyint").alias("type"),
-        F.lit(vocabulary.count()).cast("int").alias("size"),
-        "indices",
-        "values",
-    )
-    vectors = write_table(
-        rows.select("doc", stored_vector.alias("features")),
-        scratch_path(doc_counts.sparkSession, "vectors"),
-        read_as=_VECTORS_SCHEMA,
-    )
-    # A fixed arrangement makes seeded training repeatable, and spreads its heavy work evenly.
-    return vectors.repartition(tasks_for(vectors), "doc").sortWithinPartitions("doc")
+    indexed = weights.groupBy("doc", hashed_index("word", width).alias("index"))
+    summed = indexed.agg(F.sum("weight").alias("weight"))
+    return sparse_rows(summed, "doc", F.col("index"), F.col("weight"))

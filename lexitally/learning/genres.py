@@ -1,50 +1,65 @@
-"""Predicting a document's genre from its word counts, with multinomial naive Bayes."""
+"""Predicting a document's genre from the words it uses, with multinomial naive Bayes.
+
+The model is a table with a weight for every word and genre that training saw together, so it can
+be as large as the vocabulary. Counts are weighted by how widespread their word is.
+"""
 
 from __future__ import annotations
 
 import json
 import logging
 
-from pyspark.ml import Pipeline, PipelineModel
-from pyspark.ml.classification import NaiveBayes
-from pyspark.ml.feature import StringIndexer
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from lexitally.learning.features import count_vectors, widespread_words
-from lexitally.operators.counts import doc_frequencies
+from lexitally.learning.features import reliability
+from lexitally.operators.counts import doc_frequencies, merge_counts, number_of_docs
 from lexitally.operators.lookups import join_lookup
 from lexitally.storage.outputs import new_output
-from lexitally.storage.paths import Location
+from lexitally.storage.paths import Location, read_parquet
 from lexitally.storage.scratch import materialize, write_table
 
 logger = logging.getLogger(__name__)
 
-# Rarer words are mostly names and subjects of single works, which mislead the model.
-FEATURE_WORDS = 750
+# Each word is given this many more occurrences, spread over the genres like all other words.
+SMOOTHING = 16
 # Works whose catalog number is a multiple of this are held out to measure accuracy.
 HOLD_OUT_EVERY = 5
 
+# Sums of this type are exact in any order, so equal documents get equal predictions.
+_SCORE = "decimal(28, 14)"
+
 
 def train_genre_model(doc_counts: DataFrame, labels: DataFrame, model_path: Location) -> None:
     """Learn from the documents in ``labels`` (``doc``, ``genre``) and save the model."""
-    labels = materialize(labels)
-    counts = join_lookup(doc_counts, labels, "doc")
-    vocabulary = write_table(
-        widespread_words(doc_frequencies(counts), FEATURE_WORDS), f"{model_path}/vocabulary"
-    )
-    examples = count_vectors(counts, vocabulary).join(labels, "doc")
-    stages = [StringIndexer(inputCol="genre", outputCol="label"), NaiveBayes()]
-    Pipeline(stages=stages).fit(examples).save(f"{model_path}/classifier")
+    examples = materialize(join_lookup(doc_counts, labels, "doc"))
+    trust = reliability(number_of_docs(examples)).alias("trust")
+    by_genre = materialize(merge_counts(examples, by=["genre"]))
+    counts = join_lookup(by_genre, doc_frequencies(examples).select("word", trust), "word")
+    sizes = counts.groupBy("genre").agg(F.sum(F.col("cnt") * F.col("trust")).alias("size"))
+    shares = sizes.select("genre", (F.col("size") / sizes.agg(F.sum("size")).scalar()).alias("share"))
+    # This is the word's log-likelihood under the genre, less a part that all genres have in common.
+    weight = F.col("trust") * F.log1p(F.col("cnt") / (SMOOTHING * F.col("share")))
+    weights = join_lookup(counts, shares, "genre").select("word", "genre", weight.alias("weight"))
+    weights.write.parquet(f"{model_path}/weights")
+    priors = examples.groupBy("genre").agg(F.ln(F.count_distinct("doc")).alias("weight"))
+    priors.write.parquet(f"{model_path}/priors")
 
 
 def predict_genres(doc_counts: DataFrame, model_path: Location) -> DataFrame:
-    """``doc`` and ``predicted_genre`` for each document, by the saved model."""
-    vocabulary = doc_counts.sparkSession.read.parquet(f"{model_path}/vocabulary")
-    indexer, classifier = PipelineModel.load(f"{model_path}/classifier").stages
-    genre = F.lit(indexer.labels)[F.col("prediction").cast("int")]
-    predictions = classifier.transform(count_vectors(doc_counts, vocabulary))
-    return predictions.select("doc", genre.alias("predicted_genre"))
+    """``doc`` and ``predicted_genre`` for each document, by the saved model. Ties go by name."""
+    spark, counts = doc_counts.sparkSession, materialize(doc_counts.select("doc", "word", "cnt"))
+    priors = read_parquet(spark, f"{model_path}/priors").agg(F.collect_list(F.struct("*")))
+    docs = counts.select("doc").distinct().withColumn("priors", priors.scalar())
+    costs = (
+        join_lookup(counts, read_parquet(spark, f"{model_path}/weights"), "word")
+        .selectExpr("doc", "genre", "cnt * weight AS weight")
+        .unionByName(docs.select("doc", F.inline("priors")))
+        .groupBy("doc", "genre")
+        .agg((-F.sum(F.col("weight").cast(_SCORE))).alias("cost"))
+    )
+    best = F.min(F.struct("cost", "genre"))["genre"]
+    return costs.groupBy("doc").agg(best.alias("predicted_genre"))
 
 
 def held_out_metrics(predictions: DataFrame) -> dict[str, float | None]:
@@ -75,4 +90,4 @@ def classify_genres(doc_counts: DataFrame, catalog: DataFrame, output: Location)
         metrics = held_out_metrics(write_table(compared, folder / "predictions"))
         (folder / "metrics.json").write_text(json.dumps(metrics) + "\n")
     logger.info("genre accuracy %(accuracy)s on %(held_out_docs)s held-out documents", metrics)
-    return spark.read.schema(compared.schema).parquet(f"{output}/predictions")
+    return read_parquet(spark, f"{output}/predictions", compared.schema)

@@ -4,7 +4,7 @@ Candidates come from an inverted index: an item is matched, on its heaviest feat
 items in which those features weigh most. The items closest to the overall mean are candidates for
 everyone, since they resemble many items without sharing a heavy feature with any. Candidates are
 then scored exactly. The result is checked against an exact search for a few probe items, and the
-index is searched more widely until it is good enough.
+index is searched more widely, a bounded number of times, for the items that still gain from it.
 """
 
 from __future__ import annotations
@@ -38,6 +38,15 @@ def _closest(similarities: DataFrame, k: int) -> DataFrame:
     return first_rows(similarities, [F.desc("similarity"), "other"], k, ["id"])
 
 
+def _indexed_pairs(
+    heaviest: DataFrame, champions: DataFrame, breadth: int, per_item: int
+) -> DataFrame:
+    """Each item's best matches between its ``breadth`` top features and their top items."""
+    within = F.col("rank") <= breadth
+    matches = join_lookup(heaviest.where(within), _as_other(champions.where(within)), "feature")
+    return _closest(_dot_products(matches), per_item).select("id", "other")
+
+
 class _Space:
     """Unit vectors as rows of numeric ``id``, ``feature`` and ``weight``."""
 
@@ -63,12 +72,11 @@ class _Space:
             )
         )
 
-    def indexed_pairs(self, breadth: int, per_item: int) -> DataFrame:
-        """Each item's best matches between its ``breadth`` top features and their top items."""
-        heaviest = first_rows(self.vectors, [F.desc("weight"), "feature"], breadth, ["id"])
-        champions = first_rows(self.vectors, [F.desc("weight"), "id"], breadth, ["feature"])
-        matches = join_lookup(heaviest.drop("rank"), _as_other(champions), "feature")
-        return _closest(_dot_products(matches), per_item).select("id", "other")
+    def postings(self, depth: int) -> tuple[DataFrame, DataFrame]:
+        """Each item's ``depth`` heaviest features and each feature's heaviest items, ranked."""
+        heaviest = first_rows(self.vectors, [F.desc("weight"), "feature"], depth, ["id"])
+        champions = first_rows(self.vectors, [F.desc("weight"), "id"], depth, ["feature"])
+        return materialize(heaviest), materialize(champions)
 
     def central_pairs(self) -> DataFrame:
         """Each item paired with the few items that are closest to the mean of all."""
@@ -100,8 +108,7 @@ class _Space:
             .distinct()
         )
         wanted = join_many(self.vectors, oriented, "id")
-        # Hashing the vectors spares a sort of the many times more numerous lookups.
-        larger = _as_other(self.vectors).hint("shuffle_hash")
+        larger = _as_other(self.vectors).hint("merge")
         products = _dot_products(wanted.join(larger, ["other", "feature"]))
         both_ways = F.stack(F.lit(2), "id", "other", "other", "id").alias("id", "other")
         return products.select(both_ways, "similarity")
@@ -126,28 +133,39 @@ def _quality(found: DataFrame, exact: DataFrame) -> float:
 
 
 def nearest_neighbours(
-    weights: DataFrame, k: int, min_quality: float = 0.88, breadth: int = 24
+    weights: DataFrame, k: int, min_quality: float = 0.88, breadth: int = 24, widenings: int = 4
 ) -> DataFrame:
     """``item``, ``rank``, ``neighbour`` and exact cosine ``similarity``, up to ``k`` per item.
 
     ``weights`` has ``item``, ``feature`` and a positive ``weight``. The search starts at
     ``breadth`` and doubles it until the probes' similarities sum to ``min_quality`` (below 1) of
-    what their true nearest neighbours give.
+    what their true nearest neighbours give. No pair is scored twice, and an item is left alone
+    once two passes in a row have not improved it. The work per item is bounded by ``widenings``;
+    a warning is logged if they do not suffice.
     """
     if not 0 <= min_quality < 1:
         raise ValueError("min_quality must be at least 0 and below 1")
     space = _Space(weights)
     exact = space.exact_for_probes(k)
-    central = space.central_pairs()
-    per_item = k + _CENTRAL_ITEMS
-    while True:
-        pairs = materialize(space.indexed_pairs(breadth, per_item).unionByName(central))
-        found = materialize(_closest(space.similarities(pairs), k))
+    heaviest, champions = space.postings(breadth << widenings)
+    scored = exact.limit(0).withColumnRenamed("rank", "step")
+    for step in range(widenings + 1):
+        pairs = _indexed_pairs(heaviest, champions, breadth << step, (k + _CENTRAL_ITEMS) << step)
+        if step:
+            pairs = pairs.join(scored, ["id", "other"], "left_anti")
+        else:
+            pairs = pairs.unionByName(space.central_pairs())
+        fresh = space.similarities(materialize(pairs)).withColumn("step", F.lit(step))
+        scored = scored.unionByName(materialize(fresh))
+        found = materialize(_closest(scored, k))
         quality = _quality(found, exact)
-        logger.info("neighbour search at breadth %d reached quality %.3f", breadth, quality)
+        logger.info("neighbour search at breadth %d reached quality %.3f", breadth << step, quality)
         if quality >= min_quality:
             break
-        breadth, per_item = 2 * breadth, 2 * per_item
+        gaining = found.where(F.col("step") >= step - 1)
+        heaviest = materialize(heaviest.join(gaining, "id", "left_semi")) if step else heaviest
+    else:
+        logger.warning("the neighbour search stayed below %.2f; raise its breadth", min_quality)
     names = space.items.select(F.col("id").alias("other"), F.col("item").alias("neighbour"))
     named = join_lookup(found, names, "other").join(space.items, "id")
     return named.select("item", "rank", "neighbour", "similarity")

@@ -1,21 +1,33 @@
-"""The themes of a corpus, learned by latent Dirichlet allocation."""
+"""The themes of a corpus: latent Dirichlet allocation, fitted by expectation-maximisation.
+
+In each step the tasks infer the mixes of their own documents and sum the counts that they expect of
+each feature in each topic. Only that matrix, of fixed size, is gathered.
+"""
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from functools import partial
 from typing import NamedTuple
 
-from pyspark.ml.clustering import LDA
-from pyspark.ml.functions import vector_to_array
+import numpy as np
+import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from lexitally.learning.features import count_vectors, widespread_words
+from lexitally.learning.features import hashed_index, hashed_rows, reliability
+from lexitally.learning.matrices import summed_matrix
 from lexitally.operators.counts import doc_frequencies, number_of_docs
-from lexitally.storage.scratch import materialize
+from lexitally.operators.lookups import join_lookup
+from lexitally.operators.ordering import first_rows
+from lexitally.session import share_package
+from lexitally.storage.scratch import materialize, tasks_for
 
-# Each step of the online optimizer learns from a fresh mini-batch. Together they amount to one
-# pass over a large corpus, and to several over a small one.
-_MIN_DOCS_PER_STEP = 1_024
+# What the priors add to each topic of a document, and to each feature of a topic.
+_MIX_PRIOR = 0.1
+_FEATURE_PRIOR = 1e-3
+_MIX_STEPS = 12
 
 _WORDS_SCHEMA = "topic_id int, rank int, word string, weight double"
 _MIXES_SCHEMA = "doc string, topic_id int, share double"
@@ -28,7 +40,7 @@ class Topics(NamedTuple):
     mixes: DataFrame
 
     def labelled_mixes(self) -> DataFrame:
-        """The mixes with each topic's ``leading_words``, most probable first, as one string."""
+        """The mixes with each topic's ``leading_words``, most telling first, as one string."""
         in_order = F.sort_array(F.collect_list(F.struct("rank", "word")))["word"]
         label = F.array_join(in_order, " ").alias("leading_words")
         labels = self.words.groupBy("topic_id").agg(label)
@@ -36,50 +48,90 @@ class Topics(NamedTuple):
         return labelled.select("doc", "topic_id", "share", "leading_words")
 
 
+def _infer_mix(counts: np.ndarray, probable: np.ndarray) -> np.ndarray:
+    """A document's ``mix[model, 1, topic]``, given ``probable[model, topic, its features]``."""
+    mix = np.ones((len(probable), 1, probable.shape[1]))
+    for _ in range(_MIX_STEPS):
+        mix = mix * (counts / (mix @ probable) @ probable.swapaxes(1, 2)) + _MIX_PRIOR
+    return mix / mix.sum(axis=2, keepdims=True)
+
+
+def _expected_counts(docs: pd.DataFrame, models: np.ndarray) -> np.ndarray:
+    """A row per model and topic: expected counts by feature, then the model's log-likelihood."""
+    sums = np.zeros((models.shape[2] + 1, *models.shape[:2]))
+    for indices, counts in zip(docs["indices"], docs["values"], strict=True):
+        probable = models[:, :, indices]
+        mix = _infer_mix(counts, probable)
+        explained = mix @ probable
+        sums[indices] += (mix.swapaxes(1, 2) * probable * (counts / explained)).transpose(2, 0, 1)
+        sums[-1] += np.log(explained) @ counts
+    return sums.reshape(len(sums), -1).T
+
+
+def _fit(docs: DataFrame, shape: tuple[int, int, int], steps: int, seed: int) -> np.ndarray:
+    """Fit several models side by side, and return the likeliest as ``[topic, feature]``."""
+    models = np.random.default_rng(seed).dirichlet(np.full(shape[2], 10), shape[:2])
+    for _ in range(steps):
+        expect = partial(_expected_counts, models=models)
+        sums = summed_matrix(docs, expect, (shape[0] * shape[1], shape[2] + 1))
+        models = sums[:, :-1].reshape(shape) + _FEATURE_PRIOR
+        models /= models.sum(axis=2, keepdims=True)
+    return models[sums[:: shape[1], -1].argmax()]
+
+
+def _mixes(batches: Iterator[pd.DataFrame], model: np.ndarray) -> Iterator[pd.DataFrame]:
+    for docs in batches:
+        rows = zip(docs["indices"], docs["values"], strict=True)
+        mixes = [_infer_mix(counts, model[:, indices][None]).ravel() for indices, counts in rows]
+        yield pd.DataFrame({"doc": docs["doc"], "mix": mixes})
+
+
+def _leading_words(weights: DataFrame, probable: np.ndarray, count: int) -> DataFrame:
+    """Each topic's words that are most probable for being unlike the other topics'.
+
+    Words that share a feature divide its probability in proportion to their weight in the corpus.
+    """
+    lift = np.log(probable / probable.mean(axis=1, keepdims=True))
+    columns = {"index": range(len(probable)), "probable": list(probable), "lift": list(lift)}
+    features = weights.sparkSession.createDataFrame(pa.table(columns))
+    words = weights.groupBy("word").agg(F.sum("weight").alias("own"))
+    words = materialize(words.withColumn("index", hashed_index("word", len(probable))))
+    shared = words.groupBy("index").agg(F.sum("own").alias("shared")).join(features, "index")
+    scored = (
+        join_lookup(words, shared, "index")
+        .select("*", F.posexplode("probable").alias("topic_id", "probability"))
+        .withColumn("weight", F.col("probability") * F.col("own") / F.col("shared"))
+        .selectExpr("topic_id", "word", "weight", "weight * lift[topic_id] AS score")
+    )
+    ranked = first_rows(scored, [F.desc("score"), "word"], count, ["topic_id"])
+    return ranked.select("topic_id", F.col("rank").cast("int"), "word", "weight")
+
+
 def learn_topics(
     doc_counts: DataFrame,
     topics: int = 12,
     leading_words: int = 10,
-    vocabulary_size: int = 750,
+    features: int = 1 << 14,
     steps: int = 20,
+    starts: int = 3,
     seed: int = 0,
 ) -> Topics:
     """Learn ``topics`` themes, and the mix of them in every document that has words.
 
-    The model knows the ``vocabulary_size`` most widespread words among those in at most half of
-    the documents. Words that are everywhere say nothing about a theme, and rare ones are mostly
-    the names of single works, which would crowd the themes out.
+    Every word is hashed to one of so many ``features``, which fixes the size of the model, and
+    each of the ``steps`` learns from every document. Counts are weighted down, but never to
+    nothing, for words that are nearly everywhere or nearly nowhere, since those say little about a
+    theme. The best of several random ``starts`` is kept.
     """
-    spark = doc_counts.sparkSession
-    doc_counts = materialize(doc_counts)
-    docs = number_of_docs(doc_counts)
-    telling = doc_frequencies(doc_counts).where(F.col("doc_cnt") <= max(docs / 2, 1))
-    vocabulary = materialize(widespread_words(telling, vocabulary_size))
-    if vocabulary.isEmpty():
+    spark, doc_counts = doc_counts.sparkSession, materialize(doc_counts)
+    if not (docs := number_of_docs(doc_counts)):
         return Topics(*(spark.createDataFrame([], ddl) for ddl in (_WORDS_SCHEMA, _MIXES_SCHEMA)))
-    vectors = count_vectors(doc_counts, vocabulary)
-    model = LDA(
-        k=topics,
-        maxIter=steps,
-        subsamplingRate=min(1.0, max(1 / steps, _MIN_DOCS_PER_STEP / docs)),
-        learningOffset=1.0,
-        # A learned prior soon pins each document to one topic, which locks in early mistakes.
-        docConcentration=[1.0],
-        optimizeDocConcentration=False,
-        seed=seed,
-    ).fit(vectors)
-    words = (
-        model.describeTopics(leading_words)
-        .select("topic", "termWeights", F.posexplode("termIndices").alias("place", "index"))
-        .join(vocabulary, "index")
-        .select(
-            F.col("topic").alias("topic_id"),
-            (F.col("place") + 1).alias("rank"),
-            "word",
-            F.col("termWeights")[F.col("place")].alias("weight"),
-        )
-    )
-    mixes = model.transform(vectors).withColumn("mix", vector_to_array("topicDistribution"))
-    # MLlib gives zeros to a document without any of the model's words. It gets even shares.
-    mix = F.when(F.array_max("mix") > 0, F.col("mix")).otherwise(F.lit([1 / topics] * topics))
-    return Topics(words, mixes.select("doc", F.posexplode(mix).alias("topic_id", "share")))
+    weight = F.col("cnt") * reliability(docs) * (1 - F.col("doc_cnt") / (docs + 1))
+    spread = join_lookup(doc_counts, doc_frequencies(doc_counts), "word", sizes="doc_cnt")
+    weights = materialize(spread.select("doc", "word", weight.alias("weight")))
+    share_package(spark)
+    rows = materialize(hashed_rows(weights, features).repartition(tasks_for(weights), "doc"))
+    model = _fit(rows, (starts, topics, features), steps, seed)
+    mixes = rows.mapInPandas(partial(_mixes, model=model), "doc string, mix array<double>")
+    shares = mixes.select("doc", F.posexplode("mix").alias("topic_id", "share"))
+    return Topics(_leading_words(weights, model.T, leading_words), shares)

@@ -23,7 +23,7 @@ def approx_related_docs(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def word_usage_neighbours(spark: SparkSession, data_dir: str) -> DataFrame:
-    """For each word with enough evidence, the five words used in the most similar contexts."""
+    """For each word that has a context, the five words used in the most similar contexts."""
     collection = Collection(spark, data_dir)
     lines, rules = collection.numbered_lines(), collection.analysis_rules()
     return nearest_words(word_embeddings(pair_counts(lines, rules, distance=4)))

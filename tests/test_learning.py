@@ -103,7 +103,7 @@ def test_embeddings_equal_a_dense_factorization(frame, as_if_large):
     counts = pairs.toPandas().pivot(index="word", columns="partner", values="pair_cnt").fillna(0)
     totals = counts.sum(axis=1)
     ratios = counts / np.outer(totals, totals) * totals.sum()
-    profiles = np.log(ratios.clip(lower=1))[totals >= 40]
+    profiles = np.log(ratios.clip(lower=1))
     unit = profiles.to_numpy() / np.linalg.norm(profiles, axis=1, keepdims=True)
     left, scales, _ = np.linalg.svd(unit - unit.mean(axis=0))
     expected = left[:, :6] * scales[:6]
@@ -185,3 +185,42 @@ def test_held_out_labels_do_not_reach_the_model(frame, themed_counts, tmp_path):
     unseen = frame([("new", "war3", 4), ("foreign", "unheard", 1)], DOC_COUNTS)
     predicted = dict(rows(predict_genres(unseen, tmp_path / "out/model")))
     assert predicted["new"] == "war" and predicted["foreign"] in THEMES
+
+
+def test_every_word_with_a_context_gets_neighbours_under_any_partitioning(frame, configure):
+    rng = random.Random(3)
+    lines = [" ".join(f"word{int(rng.paretovariate(0.4))}" for _ in range(6)) for _ in range(400)]
+    lines = frame([("a.txt", *line) for line in enumerate([*lines, "only once"])], LINES)
+    results = []
+    for partitions in ("2", "7"):
+        configure("spark.sql.shuffle.partitions", partitions)
+        configure("spark.sql.adaptive.coalescePartitions.enabled", "false")
+        pairs = pair_counts(lines, RULES, distance=4)
+        embeddings = word_embeddings(pairs, dimensions=8, contexts=20, pools=20)
+        results.append(sorted(row[:3] for row in rows(nearest_words(embeddings, block_size=32))))
+    assert {row[0] for row in results[0]} == {row[0] for row in rows(pairs)} > {"only", "once"}
+    assert results[0] == results[1]
+
+
+@pytest.fixture(scope="module")
+def deeply_themed_counts(frame):
+    """Ninety documents whose themes show only in words outside the 800 most widespread."""
+    rng, counts = random.Random(5), []
+    for doc in (f"{theme}{number}" for theme in THEMES for number in range(30)):
+        counts += [(doc, f"filler{n}", 1) for n in range(800) if rng.random() < 0.8]
+        counts += [(doc, f"{doc[:3]}{n}", 6) for n in rng.sample(range(60), 30)]
+    return frame(counts, DOC_COUNTS)
+
+
+def test_topics_see_beyond_the_widespread_words(deeply_themed_counts):
+    mixes = rows(learn_topics(deeply_themed_counts, topics=3).labelled_mixes())
+    main = {doc: words for doc, _, _, words in sorted(mixes, key=lambda row: row[2])}
+    assert len(main) == 90
+    assert all({word[:3] for word in words.split()} == {doc[:3]} for doc, words in main.items())
+
+
+def test_genres_see_beyond_the_widespread_words(frame, deeply_themed_counts, tmp_path):
+    works = [(f"{theme}{number}", number, theme) for theme in THEMES for number in range(30)]
+    catalog = frame(works, "doc string, work_id bigint, genre string")
+    found = rows(classify_genres(deeply_themed_counts, catalog, tmp_path / "out"))
+    assert len(found) == 18 and all(genre == predicted for _, genre, predicted in found)
