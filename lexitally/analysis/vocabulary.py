@@ -77,6 +77,35 @@ def growth(doc_counts: DataFrame, catalog: DataFrame) -> DataFrame:
     )
 
 
+def heaps_fit(doc_counts: DataFrame, growth_factor: int = 10) -> DataFrame:
+    """Least-squares fit of ``ln(vocabulary) = intercept + exponent * ln(occurrences)``.
+
+    Each document, in order of name, gives a point with the totals up to it. The one row has their
+    number, the last totals, ``r2``, and the ``projected_vocabulary`` of a corpus ``growth_factor``
+    times as large. There is no row if the vocabulary never grows.
+    """
+    doc_counts = materialize(doc_counts)
+    new_words = doc_counts.groupBy("word").agg(F.min("doc").alias("doc")).groupBy("doc").count()
+    docs = doc_sizes(doc_counts).join(new_words, "doc", "left").fillna(0)
+    points = running_totals(docs, ["doc"], {"read": F.col("occurrences"), "known": F.col("count")})
+    y, x = F.ln("known"), F.ln("read")
+    projected = F.col("intercept") + F.col("exponent") * F.ln(growth_factor * F.col("occurrences"))
+    return (
+        points.agg(
+            F.count("*").alias("doc_cnt"),
+            F.max("read").alias("occurrences"),
+            F.max("known").alias("vocabulary"),
+            F.regr_slope(y, x).alias("exponent"),
+            F.regr_intercept(y, x).alias("intercept"),
+            F.regr_r2(y, x).alias("r2"),
+            (F.min("known") < F.max("known")).alias("grows"),
+        )
+        .where("grows")
+        .drop("grows")
+        .withColumn("projected_vocabulary", F.exp(projected))
+    )
+
+
 def doc_profiles(doc_counts: DataFrame, docs: DataFrame, k: int = DEFAULT_TOP) -> DataFrame:
     """Size, richness and concentration of the vocabulary of each of ``docs``.
 

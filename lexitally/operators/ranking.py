@@ -54,3 +54,26 @@ def top_k_with_ties(counts: DataFrame, k: int = DEFAULT_TOP, by: Sequence[str] =
         .where(F.col("rank") <= k)
     )
     return join_lookup(counts, ranks, *by, "cnt").select(*by, "rank", "word", "cnt")
+
+
+def cut_ties(counts: DataFrame, by: Sequence[str], k: int = DEFAULT_TOP) -> DataFrame:
+    """The groups whose words at rank ``k`` (``last_kept``) and next (``first_cut``) are tied.
+
+    ``cut_cnt`` is their count, ``tied_words`` how many of the group's words have it, and
+    ``tied_kept`` how many of those are in the top ``k``. Reports that broke ties another way
+    differ in just these groups.
+    """
+    counts = materialize(counts)
+
+    def at(rank: int, column: str) -> Column:
+        return F.max(F.when(F.col("rank") == rank, F.col(column)))
+
+    edges = top_k(counts, k + 1, by).groupBy(*by)
+    edges = edges.agg(at(k, "word").alias("last_kept"), at(k + 1, "word").alias("first_cut"))
+    ties = (
+        ranked_spectrum(counts, by)
+        .withColumn("tied_kept", k - F.col("words_ahead"))
+        .where(F.col("tied_kept").between(1, F.col("word_cnt") - 1))
+        .selectExpr(*by, "cnt AS cut_cnt", "word_cnt AS tied_words", "tied_kept")
+    )
+    return ties.join(edges, list(by))

@@ -6,9 +6,12 @@ from pyspark.sql import DataFrame, SparkSession
 
 from lexitally.analysis.catalog import author_counts, decade_trends, facet_counts
 from lexitally.analysis.keywords import likelihood_keywords, tf_idf_keywords
+from lexitally.analysis.search import search, write_search_tables
 from lexitally.operators.ranking import top_k
 from lexitally.plans import sql
 from lexitally.plans.collection import Collection
+from lexitally.storage.outputs import output_or_scratch
+from lexitally.storage.paths import Location
 
 
 def catalog_top_words(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -86,3 +89,25 @@ AUTHOR_KEYWORDS_SQL = f"""
            row_number() OVER (PARTITION BY author ORDER BY round(score, 6) DESC, word) AS rank,
            word, cnt, other_cnt, score
     FROM scored QUALIFY rank <= 100"""
+
+
+def search_docs(spark: SparkSession, data_dir: str, output: Location | None = None) -> DataFrame:
+    """Save search tables, and rank the works from them by how well they match the watched words."""
+    collection = Collection(spark, data_dir)
+    output = output_or_scratch(spark, output, "search-tables")
+    write_search_tables(collection.doc_counts(), output)
+    return search(output, collection.watched_words())
+
+
+SEARCH_DOCS_SQL = f"""
+    WITH by_doc AS (SELECT *, count(*) OVER (PARTITION BY word) AS d FROM {sql.DOC_COUNTS}),
+         sizes AS (
+            SELECT doc, sum(cnt) / avg(sum(cnt)) OVER () AS size, count(*) OVER () AS docs
+            FROM by_doc GROUP BY doc),
+         scored AS (
+            SELECT doc, count(*) AS matched,
+                   sum(ln(1 + (docs - d + 0.5) / (d + 0.5))
+                       * 2.2 * cnt / (cnt + 1.2 * (0.25 + 0.75 * size))) AS score
+            FROM by_doc JOIN {sql.WATCHED_WORDS} USING (word) JOIN sizes USING (doc) GROUP BY doc)
+    SELECT doc, row_number() OVER (ORDER BY round(score, 8) DESC, doc) AS rank, matched, score
+    FROM scored"""

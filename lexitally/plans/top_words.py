@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from lexitally.jobs.resumable import ResumableCorpusJob
 from lexitally.jobs.top_words import ReportOptions, run_combined_job, run_corpus_job, run_doc_job
 from lexitally.operators.counts import count_words
-from lexitally.operators.ranking import top_k, top_k_with_ties
+from lexitally.operators.ranking import cut_ties, top_k, top_k_with_ties
 from lexitally.operators.tokens import split_lines
 from lexitally.plans import sql
 from lexitally.plans.collection import PUNCTUATION_FILE, Collection
@@ -19,7 +19,7 @@ from lexitally.rules import ASCII_PUNCTUATION, WordList, WordRules
 from lexitally.sources.tables import spread
 from lexitally.sources.word_lists import load_skip_patterns
 from lexitally.storage.outputs import output_or_scratch
-from lexitally.storage.paths import Location
+from lexitally.storage.paths import Location, SharedPath
 
 # Very common English, German, French and Spanish words: the stop list for mixed-language texts.
 MIXED_LANGUAGE_STOP_WORDS = tuple(
@@ -93,7 +93,7 @@ def top_words_after_restart(
 
     def resume() -> ResumableCorpusJob:
         # The stages share nothing but the saved state, as if they ran in separate applications.
-        return ResumableCorpusJob(spark, folder / "state", str(data_dir), rules)
+        return ResumableCorpusJob(spark, folder / "state", str(SharedPath(spark, data_dir)), rules)
 
     if not resume().is_counted():
         resume().count(collection.lines())
@@ -165,6 +165,19 @@ DOC_TOP_WORDS_WITH_TIES_SQL = f"""
     FROM {sql.DOC_COUNTS} QUALIFY rank <= 100"""
 
 
+def top_words_cut_ties(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The documents with a tie across ranks 100 and 101, where older reports may rightly differ."""
+    collection = Collection(spark, data_dir)
+    return cut_ties(count_words(collection.lines(), collection.report_rules(), ["doc"]), ["doc"])
+
+
+TOP_WORDS_CUT_TIES_SQL = f"""
+    SELECT doc, cnt AS cut_cnt, count(*) AS tied_words, count(*) FILTER (rank <= 100) AS tied_kept,
+           max(word) FILTER (rank = 100) AS last_kept, max(word) FILTER (rank = 101) AS first_cut
+    FROM {sql.ranking(sql.REPORT_DOC_COUNTS, "doc", k=None)}
+    GROUP BY doc, cnt HAVING min(rank) <= 100 AND max(rank) > 100"""
+
+
 def _document_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     documents = spread(Collection(spark, data_dir).table("documents"), "doc_id")
     return split_lines(documents.select(F.col("source").alias("doc"), "text"))
