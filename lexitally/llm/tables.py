@@ -11,12 +11,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from lexitally.sources.tables import spread
-from lexitally.storage.paths import Location, SharedPath
+from lexitally.storage.paths import Location, read_parquet
 
 
 def read_table(spark: SparkSession, data_dir: Location, name: str) -> DataFrame:
     """Read ``<data_dir>/<name>.parquet``, a file or a folder, with any further columns it has."""
-    return spark.read.parquet(SharedPath(spark, f"{data_dir}/{name}.parquet").as_pattern())
+    return read_parquet(spark, f"{data_dir}/{name}.parquet")
 
 
 def read_texts(spark: SparkSession, data_dir: Location) -> DataFrame:

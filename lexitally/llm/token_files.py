@@ -11,7 +11,6 @@ shard holds, all little-endian:
 
 from __future__ import annotations
 
-import re
 import struct
 import uuid
 from collections.abc import Iterator
@@ -19,7 +18,6 @@ from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyarrow import fs
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -30,8 +28,9 @@ from lexitally.llm.elias_fano import EliasFano
 from lexitally.llm.token_ids import TOKEN_TYPE, DocumentEncoder, Pool, ids_and_texts
 from lexitally.operators.ordering import running_totals
 from lexitally.session import shuffle_partitions
-from lexitally.storage.paths import Location, SharedPath
+from lexitally.storage.paths import Location, SharedPath, read_parquet
 from lexitally.storage.scratch import materialize, scratch_scope
+from lexitally.storage.worker_files import locate
 
 _MAGIC = b"LXTOKEF1"
 # The magic, bytes per token, tokens, the smallest document id, and the sizes of the two codes.
@@ -43,13 +42,6 @@ _DOCUMENTS = "doc_id bigint, start bigint, n_tokens bigint, ids binary"
 _TOKENS_PER_READ = 1 << 20
 
 
-def _locate(location: str) -> tuple[fs.FileSystem, str]:
-    """The file system and path of a qualified location, as a Python worker reaches it."""
-    if location.startswith("file:"):
-        return fs.LocalFileSystem(), re.sub("^file:/*", "/", location)
-    return fs.FileSystem.from_uri(location)
-
-
 def write_shard(file: pa.NativeFile, pool: Pool) -> None:
     """Write documents that are in order of their ids, null ids first, as one shard."""
     ids = pool.ids.astype("<u2" if pool.ids.max(initial=0) < 1 << 16 else "<u4")
@@ -103,7 +95,7 @@ def _write_shards(
     batches: Batches, encoder: DocumentEncoder, folder: str, shard_tokens: int
 ) -> Iterator[Columns]:
     task, attempt = TaskContext.get().partitionId(), uuid.uuid4().hex[:12]
-    files, path = _locate(folder)
+    files, path = locate(folder)
     for part, pool in enumerate(encoder.pools(batches, shard_tokens)):
         name = f"shard-{task:06d}-{part:05d}-{attempt}.bin"
         with files.open_output_stream(f"{path}/{name}") as file:
@@ -145,7 +137,7 @@ def write_token_store(
 
 
 def _read_shards(batches: Batches, folder: str) -> Iterator[Columns]:
-    files, path = _locate(folder)
+    files, path = locate(folder)
     for entry in (entry for batch in batches for entry in batch.to_pylist()):
         with files.open_input_file(f"{path}/{entry['file']}") as file:
             shard = TokenShard(file)
@@ -163,7 +155,7 @@ def _read_shards(batches: Batches, folder: str) -> Iterator[Columns]:
 def read_manifest(spark: SparkSession, store: Location) -> DataFrame:
     """Each shard's ``file``, the ``start`` of its tokens, its ``n_docs`` and its ``n_tokens``."""
     manifest = (SharedPath(spark, store) / "manifest").require_existing()
-    return spark.read.schema(_MANIFEST).parquet(manifest.as_pattern())
+    return read_parquet(spark, manifest, _MANIFEST)
 
 
 def read_token_store(spark: SparkSession, store: Location) -> DataFrame:
