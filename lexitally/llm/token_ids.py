@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import json
 import os
+import string
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import lru_cache
@@ -32,7 +33,10 @@ _POOL_DOCUMENTS = 100_000
 _REMEMBERED_BYTES = 64 << 20
 _BYTES_PER_CALL = 64 << 10
 
-# Steps that treat the two sides of "a visible character, then a space" independently.
+_IS_LETTER = np.isin(np.arange(256), list(string.ascii_letters.encode()))
+_IS_MARK = np.isin(np.arange(256), list(string.punctuation.encode()))
+
+# Steps that treat the two sides of every cut of _cut_into_words independently.
 _CHARACTER_NORMALIZERS = {"NFC", "NFD", "Lowercase"}
 _SQUEEZE_SPACES = {"type": "Replace", "pattern": {"Regex": r"\s+"}, "content": " "}
 _SPLIT_INTO_WORDS = {
@@ -59,13 +63,17 @@ def _works_word_by_word(definition: dict) -> bool:
     normalizers = normalizer.get("normalizers", [normalizer]) if normalizer else []
     first = splitter.get("pretokenizers", [splitter])[0]
     by_bytes = first["type"] == "ByteLevel" and first.get("use_regex", True)
+    by_bytes = by_bytes and not first["add_prefix_space"]
     return (by_bytes or first == _SPLIT_INTO_WORDS) and all(
         step["type"] in _CHARACTER_NORMALIZERS or step == _SQUEEZE_SPACES for step in normalizers
     )
 
 
-def _cut_before_spaces(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
-    """Cut at spaces that follow a visible character; give the parts and each text's first part."""
+def _cut_into_words(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
+    """The parts of all texts, and each text's first part.
+
+    Cuts fall between a visible character and a space, and between an ASCII letter and a mark.
+    """
     content, offsets = bytes_of(texts)
     spaces = np.flatnonzero(content[3:] == 0x20) + 3
     # All white space beyond ASCII has one of the lead bytes C2, E1, E2 and E3.
@@ -76,6 +84,8 @@ def _cut_before_spaces(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
     )
     is_cut = np.zeros(len(content) + 1, bool)
     is_cut[spaces[~may_be_blank]] = True
+    marks = np.flatnonzero(_IS_MARK[content[1:]]) + 1
+    is_cut[marks[_IS_LETTER[content[marks - 1]]]] = True
     is_cut[offsets] = True
     cuts = np.flatnonzero(is_cut)
     return as_binary(content, cuts).view(pa.string()), np.searchsorted(cuts, offsets)
@@ -93,12 +103,15 @@ class Encoder:
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
         self._word_by_word = _works_word_by_word(json.loads(definition))
-        self._forget()
-
-    def _forget(self) -> None:
         self._words = pa.array([], pa.string())
         self._ids, self._offsets = np.zeros(0, TOKEN_TYPE), np.zeros(1, np.int64)
 
+    def _forget_newer_half(self) -> None:
+        """Frequent words tend to turn up early, so the older half is the one worth keeping."""
+        self._words = self._words[: len(self._words) // 2]
+        self._offsets = self._offsets[: len(self._words) + 1]
+        self._ids = self._ids[: self._offsets[-1]]
+
     def _tokenize(self, strings: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         ids, lengths = [np.zeros(0, TOKEN_TYPE)], []
         for part in bounded_slices(pc.binary_length(strings).to_numpy(), _BYTES_PER_CALL):
@@ -112,7 +125,7 @@ class Encoder:
     def _places(self, distinct: pa.Array) -> np.ndarray:
         """Where each of these words is remembered, after encoding those that are new."""
         if self._words.nbytes + self._ids.nbytes + self._offsets.nbytes > _REMEMBERED_BYTES:
-            self._forget()
+            self._forget_newer_half()
         asked = pc.index_in(self._words, distinct).fill_null(-1).to_numpy()
         places = np.full(len(distinct), -1)
         places[asked[asked >= 0]] = np.flatnonzero(asked >= 0)
@@ -128,7 +141,7 @@ class Encoder:
         """The ids of all texts one after another, and each text's offset in them."""
         if not self._word_by_word:
             return self._tokenize(texts)
-        words, first_words = _cut_before_spaces(texts)
+        words, first_words = _cut_into_words(texts)
         coded = words.dictionary_encode()
         places, codes = self._places(coded.dictionary), coded.indices.to_numpy()
         starts = self._offsets[places]

@@ -27,7 +27,8 @@ from lexitally.llm.token_ids import DocumentEncoder, Encoder, Pool, tokenizer_fi
 from tests.llm.texts import DOCS, ODD_TEXTS, numbered, prose
 
 BYTES, WORDS = "byte_bpe_50k.json", "word_bpe_49k.json"
-FRAGMENTS = [*"   \n\t\x1c\x85\xa0\u1680\u2003\u2028\u3000\u0301aΣé中😀1.", "'s", "<|endoftext|>"]
+BLANKS = "   \n\t\x1c\x85\xa0\u1680\u2003\u2028\u3000"
+FRAGMENTS = [*BLANKS, *"\u0301\u0338aSΣé中😀1.='", "'s", "'ll", "<|endoftext|>"]
 
 
 @cache
