@@ -13,6 +13,9 @@ import numpy as np
 
 from lexitally.llm.arrays import offsets_of, owners_of
 
+# How far to each side to look when proving that a token has label 0.
+_NEIGHBOURS = 3
+
 
 def _time_steps(lengths: np.ndarray) -> list[np.ndarray]:
     """The places of all first tokens, of all second tokens, and so on, longest sequence first."""
@@ -33,17 +36,29 @@ def viterbi(scores: np.ndarray, transitions: np.ndarray, lengths: np.ndarray) ->
     return labels
 
 
+def _may_be_labelled(scores: np.ndarray, transitions: np.ndarray) -> np.ndarray:
+    """False for tokens that provably have label 0 in every best path.
+
+    A path with another label at a token can be given label 0 there and at its labelled neighbours.
+    ``lead`` bounds what each token, with the transition into it, can lose by that; ``before`` and
+    ``after`` bound the loss on either side. If the sum is negative, the path was not the best.
+    """
+    slack = transitions.max() - transitions[0, 0]
+    lead = scores[:, 1:].max(axis=1, initial=-np.inf) - scores[:, 0] + slack
+    before = entering = (transitions - transitions[:, :1]).max()
+    after = leaving = (transitions - transitions[:1]).max()
+    for _ in range(_NEIGHBOURS):
+        before = np.roll(before + lead, 1).clip(0, entering)
+        after = np.roll(after + lead, -1).clip(slack, leaving)
+    return before + lead + after >= 0
+
+
 def decode(scores: np.ndarray, transitions: np.ndarray, lengths: np.ndarray) -> np.ndarray:
     """The same as :func:`viterbi`, but fast on long sequences that are mostly label 0.
 
-    A token whose score for label 0 leads by more than any two transitions could make up has that
-    label in every best path. The chains between such tokens are independent, and short.
+    The chains between tokens that must have label 0 are independent of each other, and short.
     """
-    entering = (transitions - transitions[:, :1]).max(axis=0)
-    leaving = (transitions - transitions[:1]).max(axis=1)
-    is_open = np.zeros(len(scores), bool)
-    for label, gain in list(enumerate(entering + leaving))[1:]:
-        is_open |= scores[:, label] + gain >= scores[:, 0]
+    is_open = _may_be_labelled(scores, transitions)
     tokens = np.flatnonzero(is_open)
     labels = np.zeros(len(scores), np.int64)
     if not len(tokens):
