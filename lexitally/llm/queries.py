@@ -152,7 +152,8 @@ SUBSTRING_DEDUP_SQL = r"""
             SELECT doc_id, regexp_extract_all(coalesce(text, ''), '[^\x20\x09-\x0D]+') AS words
             FROM documents),
          placed AS (
-            SELECT doc_id, unnest(words) AS word, generate_subscripts(words, 1) AS place FROM split),
+            SELECT doc_id, unnest(words) AS word, generate_subscripts(words, 1) AS place
+            FROM split),
          windows AS (
             SELECT doc_id, place, string_agg(word, ' ') OVER ahead AS content FROM placed
             WINDOW ahead AS (
