@@ -11,7 +11,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from lexitally.llm.batches import Columns, annotate
+from lexitally.llm.batches import Columns, annotate, unused_name
 from lexitally.llm.pii_examples import SPANS_TYPE
 from lexitally.llm.pii_patterns import CLUES, KINDS, Span, is_plausible, pattern_spans
 from lexitally.llm.shape_tagger import ShapeTagger
@@ -78,11 +78,12 @@ def masked(text: str, spans: list[Span]) -> str:
     return "".join(parts) + text[done:]
 
 
-def _mask(texts: pa.Array, is_null: pa.Array, tagger: ShapeTagger, column: str) -> Columns:
+def _mask(texts: pa.Array, tagger: ShapeTagger, column: str) -> Columns:
+    """The masked texts, with null for those that need no change and so need not travel back."""
     changed: list[str | None] = [None] * len(texts)
     for number, spans in _with_tagged(texts, _by_pattern(texts), tagger).items():
-        changed[number] = masked(texts[number].as_py(), spans)
-    return {column: pc.coalesce(pa.array(changed, pa.string()), pc.if_else(is_null, None, texts))}
+        changed[number] = masked(texts[number].as_py(), spans) if spans else None
+    return {column: changed}
 
 
 def mask_personal_data(
@@ -92,5 +93,7 @@ def mask_personal_data(
 
     All rows and all other columns stay as they are, as does a text without spans; null stays null.
     """
-    mask = partial(_mask, tagger=tagger, column=text_column)
-    return annotate(docs, mask, f"`{text_column}` string", text_column, F.isnull(text_column))
+    changed = unused_name()
+    mask = partial(_mask, tagger=tagger, column=changed)
+    marked = annotate(docs, mask, f"{changed} string", text_column)
+    return marked.withColumn(text_column, F.coalesce(changed, text_column)).drop(changed)
