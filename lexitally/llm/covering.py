@@ -16,9 +16,11 @@ from itertools import combinations
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from lexitally.llm.arrays import as_lists, bounded_slices, owners_of, ranges, run_starts
 from lexitally.llm.batches import Batches, Columns, map_batches
+from lexitally.operators.lookups import hot_keys, with_every_salt, with_one_salt
 
 COVERING_RADIUS = 1
 
@@ -28,6 +30,7 @@ MAX_DISTANCE = 3
 _RESIDENTS_PER_CELL = 16_384
 _MIN_CELL_BITS = 10
 _COPIES_PER_STEP = 1 << 20
+_CELLS = "cell bigint, fingerprints array<bigint>"
 
 
 def syndromes(words: np.ndarray) -> np.ndarray:
@@ -93,28 +96,40 @@ def _in_steps(words: np.ndarray, copies_per_word: int) -> Iterator[np.ndarray]:
         yield words[part]
 
 
+def _by_cell(cells: np.ndarray, words: np.ndarray) -> Columns:
+    order = np.argsort(cells)
+    starts = run_starts(cells[order])
+    lists = as_lists(words[order].view(np.int64), np.append(starts, len(order)))
+    return {"cell": cells[order[starts]], "fingerprints": lists}
+
+
+def _settle(batches: Batches, cell_bits: int) -> Iterator[Columns]:
+    """Send each fingerprint to the cell of its home."""
+    for batch in batches:
+        words = batch["fingerprint"].to_numpy().view(np.uint64)
+        yield _by_cell(home_anchors(words) % np.uint64(1 << cell_bits), words)
+
+
 def _replicate(batches: Batches, distance: int, cell_bits: int) -> Iterator[Columns]:
+    """Send each fingerprint to the cells of all anchors within reach."""
     anchors = _anchors(distance, cell_bits)
     for batch in batches:
         fingerprints = batch["fingerprint"].to_numpy().view(np.uint64)
         for words in _in_steps(fingerprints, anchors.cells_per_word):
             word, cell = anchors.cells(words)
-            order = np.argsort(cell)
-            starts = run_starts(cell[order])
-            copies = as_lists(words[word[order]].view(np.int64), np.append(starts, len(order)))
-            yield {"cell": cell[order[starts]], "fingerprints": copies}
+            yield _by_cell(cell, words[word])
 
 
-def _compare(cell: int, arrived: np.ndarray, distance: int, cell_bits: int) -> np.ndarray:
-    """Rows of two close fingerprints, the larger of which has its home in ``cell``."""
-    anchors = _anchors(distance, cell_bits)
-    residents = arrived[home_anchors(arrived) & anchors.cell_mask == cell]
+def _compare(
+    anchors: Anchors, cell: int, residents: np.ndarray, visitors: np.ndarray, distance: int
+) -> np.ndarray:
+    """Rows of a visitor and a larger resident that meet at an anchor of ``cell`` and are close."""
     residents = residents[np.argsort(home_anchors(residents))]
     homes, links = home_anchors(residents), [np.zeros((0, 2), np.uint64)]
-    for visitors in _in_steps(arrived, anchors.per_word) if len(residents) else ():
-        visitor, anchor = anchors.in_cell(visitors, cell)
+    for arrived in _in_steps(visitors, anchors.per_word) if len(residents) else ():
+        visitor, anchor = anchors.in_cell(arrived, cell)
         visit, resident = _matches(homes, anchor)
-        left, right = visitors[visitor[visit]], residents[resident]
+        left, right = arrived[visitor[visit]], residents[resident]
         close = (left < right) & (np.bitwise_count(left ^ right) <= distance)
         links.append(np.column_stack([left[close], right[close]]))
     return np.concatenate(links)
@@ -124,19 +139,28 @@ def close_fingerprints(distinct: DataFrame, distance: int) -> DataFrame:
     """``left`` and ``right``: each pair of fingerprints at most ``distance`` bits apart, once.
 
     ``distinct`` should be a stored table, with no ``fingerprint`` twice. That bounds the load of
-    an anchor whatever the data. The number of cells grows with the table.
+    an anchor whatever the data. The number of cells grows with the table, and the visitors of a
+    cell that a large family of near-copies crowds are divided among several tasks.
     """
     if not 0 <= distance <= MAX_DISTANCE:
         raise ValueError(f"the distance must be from 0 to {MAX_DISTANCE}, not {distance}")
+    distinct = distinct.select("fingerprint")
     cell_bits = max(_MIN_CELL_BITS, (distinct.count() // _RESIDENTS_PER_CELL).bit_length())
 
-    def compare_per_anchor(copies: pa.Table) -> pa.Table:
-        arrived = copies["fingerprints"].combine_chunks().flatten().to_numpy().view(np.uint64)
-        links = _compare(copies["cell"][0].as_py(), arrived, distance, cell_bits).view(np.int64)
-        return pa.table({"left": links[:, 0], "right": links[:, 1]})
+    def compare_per_anchor(key: tuple, residents: pa.Table, visitors: pa.Table) -> pa.Table:
+        sides = (x["fingerprints"].combine_chunks().flatten() for x in (residents, visitors))
+        words = (side.to_numpy().view(np.uint64) for side in sides)
+        links = _compare(_anchors(distance, cell_bits), key[0].as_py(), *words, distance)
+        return pa.table(list(links.view(np.int64).T), ["left", "right"])
 
     replicate = partial(_replicate, distance=distance, cell_bits=cell_bits)
-    copies = map_batches(
-        distinct.select("fingerprint"), replicate, "cell bigint, fingerprints array<bigint>"
+    visitors = map_batches(distinct, replicate, _CELLS)
+    residents = map_batches(distinct, partial(_settle, cell_bits=cell_bits), _CELLS)
+    loads = visitors.groupBy("cell").agg(F.sum(F.size("fingerprints")).alias("load"))
+    hot = hot_keys(loads, "cell", sizes="load")
+    return (
+        with_every_salt(residents, hot, "cell")
+        .groupBy("cell", "_salt")
+        .cogroup(with_one_salt(visitors, hot, "cell").groupBy("cell", "_salt"))
+        .applyInArrow(compare_per_anchor, "left bigint, right bigint")
     )
-    return copies.groupBy("cell").applyInArrow(compare_per_anchor, "left bigint, right bigint")

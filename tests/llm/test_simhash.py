@@ -42,7 +42,8 @@ def plain_roots(nodes, links) -> dict:
 
 def test_fingerprints_match_the_definition(frame):
     texts = [*ODD_TEXTS, "tie of four words", prose(1, 300), prose(2, 900_000, vocabulary=6)]
-    found = bag(with_fingerprints(frame(numbered(texts), DOCS).coalesce(1)), "doc_id", "fingerprint")
+    docs = frame(numbered(texts), DOCS).coalesce(1)
+    found = bag(with_fingerprints(docs), "doc_id", "fingerprint")
     assert set(found) == set(numbered(map(plain_fingerprint, texts)))
 
 
@@ -57,19 +58,22 @@ def test_a_word_reaches_exactly_the_anchors_within_radius_plus_threshold():
         reached.update((word, anchor) for anchor in anchors.in_cell(words[[word]], cell)[1])
     flips = [sum(1 << x for x in bits) for n in range(4) for bits in combinations(range(64), n)]
     balls = words[:, None] ^ np.array(flips, np.uint64)
-    expected = [(n, anchor) for n, ball in enumerate(balls) for anchor in ball[syndromes(ball) == 0]]
+    expected = [(n, x) for n, ball in enumerate(balls) for x in ball[syndromes(ball) == 0]]
     assert reached == Counter(expected)
 
 
 @pytest.mark.parametrize("limit", [0, 1, 2, 3])
-def test_close_pairs_match_comparing_all(frame, limit):
+def test_close_pairs_match_comparing_all(frame, configure, limit):
+    # With this many partitions, the cells around each centre count as crowded.
+    configure("spark.sql.shuffle.partitions", "100")
     chance, words = random.Random(limit), set()
     for centre in [0, 2**64 - 1, *(chance.getrandbits(64) for _ in range(8))]:
         places = [0, 63, *chance.sample(range(1, 63), 8)]
         for _ in range(25):
             flips = chance.sample(places, chance.randint(0, 3))
             words.add(signed(centre ^ sum(1 << place for place in flips)))
-    found = close_fingerprints(frame([(word,) for word in words], "fingerprint bigint"), limit)
+    distinct = frame([(word,) for word in words], "fingerprint bigint").repartition(2)
+    found = close_fingerprints(distinct, limit)
     expected = [pair for pair in combinations(sorted(words), 2) if distance(*pair) <= limit]
     assert sorted(tuple(sorted(row)) for row in found.collect()) == expected
 
