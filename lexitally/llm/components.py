@@ -6,38 +6,46 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lexitally.session import default_settings
-from lexitally.storage.scratch import materialize
+from lexitally.storage.scratch import materialize, tasks_for
 
 # The centre of a large component is a hot join key. This has Spark split its partition even
 # where that costs another shuffle.
 _SPLIT_HOT_KEYS = {"spark.sql.adaptive.forceOptimizeSkewedJoin": "true"}
 
+_EDGE_BYTES_PER_TASK = 4 << 20
+
+
+def _sized_like(edges: DataFrame, rows: DataFrame) -> DataFrame:
+    """Links are often few for a corpus, and should not take its many tasks in every step."""
+    return rows.coalesce(tasks_for(edges, _EDGE_BYTES_PER_TASK))
+
 
 def _smallest_parents(edges: DataFrame) -> DataFrame:
-    return materialize(edges.groupBy("node").agg(F.min("parent").alias("least")))
+    least = edges.groupBy("node").agg(F.min("parent").alias("least"))
+    return materialize(_sized_like(edges, least)).hint("merge")
 
 
 def _large_star(edges: DataFrame) -> DataFrame:
     """Move each edge's smaller end to that node's own smallest neighbour."""
-    onward = _smallest_parents(edges).withColumnRenamed("node", "parent").hint("merge")
-    moved = F.coalesce("least", "parent").alias("parent")
-    return materialize(edges.join(onward, "parent", "left").select("node", moved))
+    onward = _smallest_parents(edges).withColumnRenamed("node", "parent")
+    parent = F.coalesce("least", "parent").alias("parent")
+    moved = edges.join(onward, "parent", "left").select("node", parent)
+    return materialize(_sized_like(edges, moved))
 
 
 def _small_star(edges: DataFrame) -> DataFrame:
     """Tie each node, and all its smaller neighbours, to the smallest of them."""
     ends = F.explode(F.array("node", "parent")).alias("node")
-    tied = edges.join(_smallest_parents(edges).hint("merge"), "node")
-    return materialize(
-        tied.select(ends, F.col("least").alias("parent")).where("node != parent").distinct()
-    )
+    tied = edges.join(_smallest_parents(edges), "node").select(ends, F.col("least").alias("parent"))
+    distinct = _sized_like(edges, tied).where("node != parent").distinct()
+    return materialize(_sized_like(edges, distinct))
 
 
 def _are_stars(edges: DataFrame) -> bool:
     """Whether every node that has a parent lies on that one edge alone."""
     ends = edges.select(F.posexplode(F.array("parent", "node")).alias("is_child", "end"))
     degrees = ends.groupBy("end").agg(F.max("is_child").alias("is_child"), F.count("*").alias("n"))
-    return degrees.where("is_child = 1 AND n > 1").count() == 0
+    return _sized_like(edges, degrees).where("is_child = 1 AND n > 1").count() == 0
 
 
 def component_roots(links: DataFrame) -> DataFrame:
