@@ -113,7 +113,7 @@ def _signed(batches: Batches, orderings: range, seed: int) -> Batches:
 
 
 def _nearest_among(asking: pd.DataFrame, offered: pd.DataFrame, k: int) -> pd.DataFrame:
-    """For each word of ``asking``, its ``k`` nearest others in ``offered``, and perhaps one more."""
+    """For each word of ``asking``, its ``k`` nearest others in ``offered``, or one more."""
     cosines = np.stack(asking["vector"].array) @ np.stack(offered["vector"].array).T
     # Without their last digits, the cosines of equal vectors tie, and ties fall the same way.
     cosines = cosines.round(9)
@@ -139,8 +139,8 @@ def _block_candidates(
         return _nearest_among(asking, block, k) if len(asking) else pd.DataFrame()
 
     sign = partial(_signed, orderings=orderings, seed=seed)
-    signed = materialize(embeddings.mapInPandas(sign, "word string, ordering int, signature bigint"))
-    placed = number_rows(signed, ["signature", "word"], ["ordering"], "place")
+    signed = embeddings.mapInPandas(sign, "word string, ordering int, signature bigint")
+    placed = number_rows(materialize(signed), ["signature", "word"], ["ordering"], "place")
     blocks = (F.floor(F.col("place") / block_size + half) for half in (-0.5, 0.5))
     return (
         placed.join(embeddings.hint("merge"), "word")
@@ -157,7 +157,7 @@ def _best(candidates: DataFrame, k: int) -> DataFrame:
 
 
 def _exact_for_probes(embeddings: DataFrame, k: int) -> DataFrame:
-    """For a fixed number of words: how many true nearest they have, and the ``least`` similarity."""
+    """For a fixed number of words, the ``cnt`` and ``least`` similarity of their true nearest."""
     probes = embeddings.orderBy(F.xxhash64("word")).limit(_PROBE_WORDS).toArrow().to_pandas()
 
     def against_all(batches: Batches) -> Batches:

@@ -37,7 +37,8 @@ def train_genre_model(doc_counts: DataFrame, labels: DataFrame, model_path: Loca
     by_genre = materialize(merge_counts(examples, by=["genre"]))
     counts = join_lookup(by_genre, doc_frequencies(examples).select("word", trust), "word")
     sizes = counts.groupBy("genre").agg(F.sum(F.col("cnt") * F.col("trust")).alias("size"))
-    shares = sizes.select("genre", (F.col("size") / sizes.agg(F.sum("size")).scalar()).alias("share"))
+    total = sizes.agg(F.sum("size")).scalar()
+    shares = sizes.select("genre", (F.col("size") / total).alias("share"))
     # This is the word's log-likelihood under the genre, less a part that all genres have in common.
     weight = F.col("trust") * F.log1p(F.col("cnt") / (SMOOTHING * F.col("share")))
     weights = join_lookup(counts, shares, "genre").select("word", "genre", weight.alias("weight"))

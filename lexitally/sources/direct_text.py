@@ -20,7 +20,7 @@ _BATCH_CHARACTERS = 1 << 20
 
 
 def line_batches(name: str, content: BinaryIO, errors: str = "replace") -> Iterator[list[str]]:
-    """The lines of the file ``name``, unpacked and decoded as a stream, in lists of bounded size."""
+    """The lines of the file ``name``, unpacked and decoded as a stream, a megabyte at a time."""
     unpacked = gzip.open(content) if name.endswith(PACKED_SUFFIX) else content
     text = io.TextIOWrapper(unpacked, encoding="utf-8", errors=errors)
     block = text.read(_BATCH_CHARACTERS).removeprefix("\N{BYTE ORDER MARK}")

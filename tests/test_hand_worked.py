@@ -118,7 +118,8 @@ def test_stop_word_hits_credit_only_what_no_other_filter_removes(check):
 
 def test_funnel_puts_a_token_in_the_first_class_that_applies(check):
     expected = [("a", 7, 2, 2, 1, 2, 5), ("blank", 0, 0, 0, 0, 0, 0)]
-    check(rule_effects.token_filter_funnel, {"a": "7 1599 of ox the éa king", "blank": ""}, expected)
+    texts = {"a": "7 1599 of ox the éa king", "blank": ""}
+    check(rule_effects.token_filter_funnel, texts, expected)
 
 
 def test_dropped_token_and_line_end_break_a_phrase_but_punctuation_does_not(check):
@@ -133,7 +134,8 @@ def test_collocates_need_five_meetings_within_four_remaining_places(check):
     far = [f"sun dd{n} ee{n} ff{n} gg{n} moon" for n in range(5)]
     texts = {"a": "\n".join([*near, *far, *["art orb"] * 4, "king"])}
     score = log2(5 * 64 / (6 * 5))
-    check(contexts.word_collocates, texts, [("king", 1, "men", 5, score), ("men", 1, "king", 5, score)])
+    expected = [("king", 1, "men", 5, score), ("men", 1, "king", 5, score)]
+    check(contexts.word_collocates, texts, expected)
 
 
 def test_rank_shift_follows_words_across_rank_100(check):
@@ -166,7 +168,7 @@ def test_refiltering_merges_splits_and_rejects_old_counts(check):
 
 def test_attribution_skips_constant_features_and_breaks_ties_by_name(check):
     texts = {"x": "king art", "y": "men art", "near": "men men men king", "between": "king men"}
-    catalog = works(("x", "Ash", None, None), ("y", "Birch", None, None), ("near", None, None, None))
+    catalog = works(("x", "Ash", None, None), ("y", "Birch", None, None))
     expected = [("near", "Birch", 1.0), ("between", "Ash", 1.0)]
     check(learned.author_attribution, texts, expected, work_catalog=catalog)
 

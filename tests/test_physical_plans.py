@@ -69,7 +69,8 @@ def test_lookup_is_broadcast_only_within_the_limit(collection, lines, configure)
 
 
 def test_table_that_is_small_only_on_disk_is_not_broadcast(spark):
-    lookup = materialize(spark.range(3_000_000).selectExpr("id div 1000 AS doc", "id % 1000 AS cnt"))
+    regular = spark.range(3_000_000).selectExpr("id div 1000 AS doc", "id % 1000 AS cnt")
+    lookup = materialize(regular)
     assert stored_bytes(lookup) < broadcast_limit(spark)
     joined = join_lookup(lookup.limit(10), lookup, "doc", "cnt")
     assert "SortMergeJoin" in physical_plan(joined)
@@ -81,9 +82,8 @@ def test_gaps_of_near_duplicates_grow_linearly_with_their_length(frame):
         variants = [(f"{word[:place]}é{word[place + 1 :]}", 1) for place in range(0, 300, 10)]
         return frame([(word, 9), *variants], COUNTS)
 
-    short, long = (
-        stored_bytes(materialize(hashed_gaps(rank_words(counts(length))))) for length in (350, 3_500)
-    )
+    gaps = (materialize(hashed_gaps(rank_words(counts(length)))) for length in (350, 3_500))
+    short, long = map(stored_bytes, gaps)
     assert long < 11 * short
     assert spelling_parents(counts(3_500)).count() == 30
 

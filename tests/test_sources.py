@@ -223,7 +223,8 @@ def test_stop_word_entries_show_what_older_runs_lacked(spark, tmp_path):
 
 
 def test_skip_pattern_steps_of_any_number_of_lines(spark, tmp_path):
-    lists = {"a.txt": BOM + b",\n" * 10_001, "b.txt": "😀\n\n \n\uffee\r,\nZ".encode(), "c.txt": b""}
+    mixed = "😀\n\n \n\uffee\r,\nZ".encode()
+    lists = {"a.txt": BOM + b",\n" * 10_001, "b.txt": mixed, "c.txt": b""}
     _write(tmp_path, lists)
     steps = skip_pattern_steps(spark, *(tmp_path / name for name in lists))
     assert_same_rows(steps, [(" ", 1), (",", 2), ("Z", 3), ("\uffee", 4), ("😀", 5)])
