@@ -11,6 +11,7 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from functools import partial
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -123,3 +124,29 @@ def candidate_passages(
 def distinct_passages(passages: DataFrame) -> DataFrame:
     """One row per ``key``, with the ``copies`` of all equal passages summed."""
     return passages.groupBy("key", "home", "text", "words").agg(F.sum("copies").alias("copies"))
+
+
+class Reference(NamedTuple):
+    """Stored tables: the distinct passages that go into ``shards``, and where they came from.
+
+    ``passages`` were cut from the texts. The distinct ``crowded`` ones among them were cut again,
+    into the ``refined`` ones.
+    """
+
+    shards: DataFrame
+    passages: DataFrame
+    crowded: DataFrame
+    refined: DataFrame
+
+
+def build_reference(texts: DataFrame, window: int, anchor_words: int, crowd: int) -> Reference:
+    """Give a home to every passage of ``texts`` that may repeat.
+
+    Around a frequent anchor, whole windows serve as anchors. Only equal text then shares a home,
+    and equal passages are merged, so no home grows with the number of copies.
+    """
+    passages = candidate_passages(texts, window, min(anchor_words, window), crowd)
+    crowded = materialize(distinct_passages(passages.where(F.col("home") == CROWDED)))
+    refined = candidate_passages(crowded.select("key", "text", "copies"), window, window)
+    housed = passages.where(F.col("home") != CROWDED).unionByName(refined)
+    return Reference(materialize(distinct_passages(housed)), passages, crowded, refined)

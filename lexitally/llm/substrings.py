@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import math
 import pickle
 from collections.abc import Iterator
 from dataclasses import dataclass
@@ -26,18 +25,12 @@ from lexitally.llm.batches import (
     text_or_empty,
     unused_name,
 )
-from lexitally.llm.reference_shards import (
-    CROWDED,
-    candidate_passages,
-    content_key,
-    distinct_passages,
-)
+from lexitally.llm.reference_shards import Reference, build_reference, content_key
 from lexitally.llm.words import Words
 from lexitally.operators.lookups import join_lookup
-from lexitally.storage.scratch import materialize, tasks_for
+from lexitally.storage.scratch import materialize
 
 _RESULT = "n_words bigint, n_removed bigint, kept_text string"
-_REFERENCE_BYTES_PER_TASK = 4 << 20
 
 
 @dataclass(frozen=True)
@@ -79,10 +72,6 @@ def _shards(batches: Batches, shard_words: int) -> Iterator[tuple[list[dict], Su
         yield finished(shard)
 
 
-def _by_home(reference: DataFrame, tasks: int) -> DataFrame:
-    return reference.repartition(max(tasks, 1), "home").sortWithinPartitions("home")
-
-
 def _without(words: Words, texts: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> Columns:
     """Drop the words of these spans, which may overlap."""
     base, size = words.offsets[texts], len(words.values) + 1
@@ -97,6 +86,14 @@ def _build_automata(batches: Batches, shard_words: int) -> Iterator[Columns]:
         yield {"automaton": [pickle.dumps(automaton)]}
 
 
+def _broadcast_automata(shards: DataFrame, tasks: int, shard_words: int) -> Broadcast:
+    """Build the automata of a reference of checked size on the executors, and send them to all."""
+    by_home = shards.repartition(tasks, "home").sortWithinPartitions("home")
+    build = partial(_build_automata, shard_words=shard_words)
+    built = map_batches(by_home, build, "automaton binary").collect()
+    return shards.sparkSession.sparkContext.broadcast([pickle.loads(x) for (x,) in built])
+
+
 def _stream_documents(texts: pa.Array, automata: Broadcast, min_words: int) -> Columns:
     words = Words.of(texts)
     spans = [
@@ -129,6 +126,16 @@ def _in_sources(passages: DataFrame, matches: DataFrame) -> DataFrame:
     )
 
 
+def _routed_spans(reference: Reference, options: SubstringOptions) -> DataFrame:
+    """Match each shard where it lies, and give the ``key`` and ``spans`` of the documents."""
+    by_home = reference.shards.repartition("home").sortWithinPartitions("home")
+    schema = "key binary, uses bigint, spans array<struct<first: int, stop: int>>"
+    matches = materialize(map_batches(by_home, partial(_stream_passages, options=options), schema))
+    uses = reference.crowded.select("key", F.col("copies").alias("uses"))
+    in_crowded = _in_sources(reference.refined, matches).join(uses.hint("merge"), "key")
+    return materialize(_in_sources(reference.passages, matches.unionByName(in_crowded)))
+
+
 def _cut_spans(texts: pa.Array, spans: pa.Array) -> Columns:
     owners = owners_of(spans.value_lengths().fill_null(0).to_numpy())
     return _without(Words.of(texts), owners, *(x.to_numpy() for x in spans.flatten().flatten()))
@@ -162,30 +169,15 @@ def remove_repeated_passages(
     texts = docs.select(
         doc_key.alias("key"), text_or_empty(text_column).alias("text"), F.lit(1).alias("copies")
     )
-    window = options.min_words
-    passages = candidate_passages(texts, window, min(options.anchor_words, window), options.crowd)
-    # Around a frequent anchor, whole windows serve as anchors. Only equal text then shares a home,
-    # and equal passages are merged, so no shard grows with the number of copies.
-    crowded = materialize(distinct_passages(passages.where(F.col("home") == CROWDED)))
-    refined = candidate_passages(crowded.select("key", "text", "copies"), window, window)
-    housed = passages.where(F.col("home") != CROWDED).unionByName(refined)
-    reference = materialize(distinct_passages(housed))
-
-    words = reference.agg(F.zeroifnull(F.sum("words"))).first()[0]
+    reference = build_reference(texts, options.min_words, options.anchor_words, options.crowd)
+    words = reference.shards.agg(F.zeroifnull(F.sum("words"))).first()[0]
     if words <= options.broadcast_words:
-        shards = _by_home(reference, math.ceil(words / options.shard_words))
-        build = partial(_build_automata, shard_words=options.shard_words)
-        built = map_batches(shards, build, "automaton binary").collect()
-        automata = docs.sparkSession.sparkContext.broadcast([pickle.loads(x) for (x,) in built])
-        stream = partial(_stream_documents, automata=automata, min_words=window)
+        tasks = words // options.shard_words + 1
+        automata = _broadcast_automata(reference.shards, tasks, options.shard_words)
+        stream = partial(_stream_documents, automata=automata, min_words=options.min_words)
         return annotate(docs, stream, _RESULT, text_column)
 
-    shards = _by_home(reference, tasks_for(reference, _REFERENCE_BYTES_PER_TASK))
-    schema = "key binary, uses bigint, spans array<struct<first: int, stop: int>>"
-    matches = materialize(map_batches(shards, partial(_stream_passages, options=options), schema))
-    uses = crowded.select("key", F.col("copies").alias("uses"))
-    in_crowded = _in_sources(refined, matches).join(uses.hint("merge"), "key")
     key, spans = unused_name(), unused_name()
-    cuts = materialize(_in_sources(passages, matches.unionByName(in_crowded))).toDF(key, spans)
+    cuts = _routed_spans(reference, options).toDF(key, spans)
     marked = docs.withColumn(key, doc_key).join(cuts.hint("merge"), key, "left")
     return annotate(marked, _cut_spans, _RESULT, text_column, F.col(spans)).drop(key, spans)
