@@ -24,7 +24,6 @@ from lexitally.storage.scratch import materialize
 # The marks that are ignored at either end of a word.
 _MARKS = string.punctuation + "‘’“”«»…–—"
 
-_FILTER_BITS = 22
 _HITS_PER_STEP = 1 << 16
 
 
@@ -87,13 +86,14 @@ class _SeedTable:
         places = np.flatnonzero((first == last) & (first >= 0))
         self._places = places[np.argsort(hashes[places])].astype(np.int32)
         self._hashes = hashes[self._places]
-        self._filter = np.zeros(1 << _FILTER_BITS, bool)
-        self._filter[self._hashes >> np.uint64(64 - _FILTER_BITS)] = True
+        bits = max(len(places).bit_length() + 3, 22)
+        self._filter, self._shift = np.zeros(1 << bits, bool), np.uint64(64 - bits)
+        self._filter[self._hashes >> self._shift] = True
 
     def join(self, docs: _Tokens) -> Iterator[tuple[np.ndarray, np.ndarray]]:
         """All pairs of a document place and a benchmark place with equal hashes, in steps."""
         hashes = pattern_hashes(docs.hashes, self._seed)
-        places = np.flatnonzero(self._filter[hashes >> np.uint64(64 - _FILTER_BITS)])
+        places = np.flatnonzero(self._filter[hashes >> self._shift])
         first = np.searchsorted(self._hashes, hashes[places])
         counts = np.searchsorted(self._hashes, hashes[places], "right") - first
         for step in bounded_slices(counts, _HITS_PER_STEP):
