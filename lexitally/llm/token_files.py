@@ -3,10 +3,10 @@
 A token store is a folder of shard files and a Parquet ``manifest`` that lists them in order. A
 shard holds, all little-endian:
 
-1. a header of 48 bytes;
-2. the ids of its documents, one after another, in 16 bits if all fit and else in 32;
-3. the documents' boundaries in those ids, Elias-Fano coded;
-4. the documents' ids less the smallest, Elias-Fano coded. Documents without an id come first.
+1. the token ids of its documents, one after another, in 16 bits if the vocabulary allows, else 32;
+2. the documents' boundaries in those ids, Elias-Fano coded;
+3. the documents' ids less the smallest, Elias-Fano coded; documents without an id come first;
+4. a footer of 48 bytes.
 """
 
 from __future__ import annotations
@@ -15,6 +15,7 @@ import struct
 import uuid
 from collections.abc import Iterator
 from functools import partial
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -33,35 +34,55 @@ from lexitally.storage.scratch import materialize, scratch_scope
 from lexitally.storage.worker_files import locate
 
 _MAGIC = b"LXTOKEF1"
-# The magic, bytes per token, tokens, the smallest document id, and the sizes of the two codes.
-_HEADER = struct.Struct("<8sQQqQQ")
+# Bytes per token, tokens, the smallest document id, the sizes of the two codes, and the magic.
+_FOOTER = struct.Struct("<QQqQQ8s")
 
 _SHARDS = "task int, part int, file string, n_docs bigint, n_tokens bigint"
 _MANIFEST = "file string, start bigint, n_docs bigint, n_tokens bigint"
 _DOCUMENTS = "doc_id bigint, start bigint, n_tokens bigint, ids binary"
 _TOKENS_PER_READ = 1 << 20
+_TOKENS_PER_WRITE = 1 << 22
 
+# A writer keeps the id and length of each document until its shard is complete.
+_SHARD_DOCUMENTS = 500_000
 
-def write_shard(file: pa.NativeFile, pool: Pool) -> None:
-    """Write documents that are in order of their ids, null ids first, as one shard."""
-    ids = pool.ids.astype("<u2" if pool.ids.max(initial=0) < 1 << 16 else "<u4")
-    doc_ids = pool.doc_ids.drop_null().to_numpy()
-    smallest = doc_ids[0] if len(doc_ids) else 0
-    boundaries = EliasFano.encode(offsets_of(pool.lengths)).to_bytes()
-    names = EliasFano.encode((doc_ids - smallest).view(np.uint64)).to_bytes()
-    header = _HEADER.pack(_MAGIC, ids.itemsize, len(ids), smallest, len(boundaries), len(names))
-    for section in (header, ids, boundaries, names):
-        file.write(section)
+
+class ShardWriter:
+    """Streams documents, in order of their ids and null ids first, into an open shard file."""
+
+    def __init__(self, file: pa.NativeFile, largest_token: int):
+        self._file, self._type = file, np.dtype("<u2" if largest_token < 1 << 16 else "<u4")
+        self._doc_ids: list[np.ndarray] = []
+        self._lengths: list[np.ndarray] = []
+        self.n_docs = self.n_tokens = 0
+
+    def append(self, pool: Pool) -> None:
+        """Write the tokens of more documents."""
+        self._file.write(pool.ids.astype(self._type))
+        self._doc_ids.append(pool.doc_ids.drop_null().to_numpy())
+        self._lengths.append(pool.lengths)
+        self.n_docs += len(pool.lengths)
+        self.n_tokens += len(pool.ids)
+
+    def finish(self) -> None:
+        """Write the two codes and the footer."""
+        doc_ids = np.concatenate(self._doc_ids)
+        smallest = doc_ids[0] if len(doc_ids) else 0
+        boundaries, names = offsets_of(np.concatenate(self._lengths)), doc_ids - smallest
+        codes = [EliasFano.encode(x.view(np.uint64)).to_bytes() for x in (boundaries, names)]
+        figures = (self._type.itemsize, self.n_tokens, smallest, *map(len, codes))
+        self._file.write(b"".join(codes) + _FOOTER.pack(*figures, _MAGIC))
 
 
 class TokenShard:
     """Random access to an open shard file. Only its two small codes are held in memory."""
 
     def __init__(self, file: pa.NativeFile):
-        header = file.read_at(_HEADER.size, 0).ljust(_HEADER.size)
-        magic, width, tokens, self._smallest_id, boundary_bytes, id_bytes = _HEADER.unpack(header)
-        codes_at = _HEADER.size + width * tokens
-        if magic != _MAGIC or file.size() != codes_at + boundary_bytes + id_bytes:
+        footer_at = max(file.size() - _FOOTER.size, 0)
+        footer = file.read_at(_FOOTER.size, footer_at).ljust(_FOOTER.size)
+        width, tokens, self._smallest_id, boundary_bytes, id_bytes, magic = _FOOTER.unpack(footer)
+        codes_at = width * tokens
+        if magic != _MAGIC or footer_at != codes_at + boundary_bytes + id_bytes:
             raise ValueError("not a complete token shard")
         self._file, self._type = file, np.dtype(f"<u{width}")
         self._boundaries = EliasFano.from_bytes(file.read_at(boundary_bytes, codes_at))
@@ -81,7 +102,7 @@ class TokenShard:
     def tokens(self, start: int, end: int) -> np.ndarray:
         """The ids between two offsets."""
         width = self._type.itemsize
-        content = self._file.read_at(width * (end - start), _HEADER.size + width * start)
+        content = self._file.read_at(width * (end - start), width * start)
         return np.frombuffer(content, self._type).astype(TOKEN_TYPE)
 
     def doc_ids(self) -> pa.Array:
@@ -96,11 +117,17 @@ def _write_shards(
 ) -> Iterator[Columns]:
     task, attempt = TaskContext.get().partitionId(), uuid.uuid4().hex[:12]
     files, path = locate(folder)
-    for part, pool in enumerate(encoder.pools(batches, shard_tokens)):
+    pools = encoder.pools(batches, min(shard_tokens, _TOKENS_PER_WRITE))
+    for part, first in enumerate(pools):
         name = f"shard-{task:06d}-{part:05d}-{attempt}.bin"
         with files.open_output_stream(f"{path}/{name}") as file:
-            write_shard(file, pool)
-        sizes = {"n_docs": [len(pool.lengths)], "n_tokens": [len(pool.ids)]}
+            shard = ShardWriter(file, encoder.largest_id)
+            for pool in chain([first], pools):
+                shard.append(pool)
+                if shard.n_tokens >= shard_tokens or shard.n_docs >= _SHARD_DOCUMENTS:
+                    break
+            shard.finish()
+        sizes = {"n_docs": [shard.n_docs], "n_tokens": [shard.n_tokens]}
         yield {"task": [task], "part": [part], "file": [name], **sizes}
 
 
@@ -108,13 +135,13 @@ def write_token_store(
     docs: DataFrame,
     encoder: DocumentEncoder,
     output: Location,
-    shard_tokens: int = 8_000_000,
+    shard_tokens: int = 250_000_000,
     id_column: str = "doc_id",
     text_column: str = "text",
 ) -> None:
     """Tokenize the documents and write them to the unused folder ``output``, in order of id.
 
-    The texts are range-sorted once, and each task streams its range into shards of about
+    The texts are range-sorted once, and each task streams its range into shards of up to about
     ``shard_tokens``. Every task attempt writes under names of its own, and the manifest, written
     last, lists only the attempts that succeeded. So a lost executor can leave unlisted files, but
     never a wrong store. ``output`` must be on a file system that PyArrow reaches.

@@ -179,15 +179,18 @@ class Pool(NamedTuple):
 
 @dataclass(frozen=True)
 class DocumentEncoder:
-    """A tokenizer that executors can use, and the id that ends each document."""
+    """A tokenizer that executors can use, the id that ends each document, and the largest id."""
 
     definition: Broadcast
     end_id: int
+    largest_id: int
 
     @classmethod
     def load(cls, spark: SparkSession, path: str | os.PathLike, end_id: int) -> DocumentEncoder:
         """Read a tokenizer file on this machine and send it to the executors."""
-        return cls(spark.sparkContext.broadcast(Path(path).read_text("utf-8")), end_id)
+        definition = Path(path).read_text("utf-8")
+        largest_id = max(end_id, *Tokenizer.from_str(definition).get_vocab().values())
+        return cls(spark.sparkContext.broadcast(definition), end_id, largest_id)
 
     def pools(self, batches: Batches, tokens: int) -> Iterator[Pool]:
         """Encode documents in order, handing them over whenever they reach so many ``tokens``."""

@@ -17,10 +17,10 @@ from tokenizers import Tokenizer
 from lexitally.llm.elias_fano import EliasFano
 from lexitally.llm.packing import PackingOptions, balance_steps, pack_documents, plan_windows
 from lexitally.llm.token_files import (
+    ShardWriter,
     TokenShard,
     read_manifest,
     read_token_store,
-    write_shard,
     write_token_store,
 )
 from lexitally.llm.token_ids import DocumentEncoder, Encoder, Pool, tokenizer_file
@@ -123,7 +123,10 @@ def test_elias_fano_is_near_the_least_possible_size():
 @pytest.mark.parametrize("largest", [65_535, 65_536])
 def test_shard_gives_random_access_and_notices_truncation(largest):
     doc_ids, sink = pa.array([None, -(2**63), 2**63 - 1]), pa.BufferOutputStream()
-    write_shard(sink, Pool(doc_ids, np.array([2, largest, 7, 2, 9, 2]), np.array([1, 3, 2])))
+    writer = ShardWriter(sink, largest)
+    writer.append(Pool(doc_ids[:2], np.array([2, largest, 7, 2]), np.array([1, 3])))
+    writer.append(Pool(doc_ids[2:], np.array([9, 2]), np.array([2])))
+    writer.finish()
     content = sink.getvalue()
     shard = TokenShard(pa.BufferReader(content))
     assert (len(shard), shard[1].tolist(), shard.doc_ids()) == (3, [largest, 7, 2], doc_ids)
