@@ -14,7 +14,9 @@ from pyspark.sql import functions as F
 from lexitally.llm.arrays import as_lists, byte_counts, entropy, share
 from lexitally.llm.batches import Columns, annotate
 from lexitally.llm.boosting import BoostedTrees, BoostingOptions
+from lexitally.llm.sampling import bounded_sample
 from lexitally.llm.words import Words
+from lexitally.storage.scratch import materialize
 
 # The kinds of bytes whose shares of a text are features.
 _BYTE_KINDS = {
@@ -100,21 +102,17 @@ def train_quality_classifier(
     text is shuffled. Only the text goes into the features.
 
     Null ids, other labels and ids without a document teach nothing. Repeated labels count once,
-    contradicting ones both count, and so does each document that shares an id. With nothing to
+    contradicting ones both count, and so does each different text under one id. With nothing to
     learn from, every score is 0.5.
     """
     marked = labels.select(F.col(id_column).alias("id"), F.col(label_column).alias("label"))
-    marked = marked.where(F.col("id").isNotNull() & F.col("label").isin(0, 1)).distinct()
-    chosen = marked.orderBy(F.xxhash64("id", "label")).limit(options.max_rows)
+    usable = marked.where(F.col("id").isNotNull() & F.col("label").isin(0, 1))
+    chosen = bounded_sample(usable, options.max_rows)
     texts = docs.select(F.col(id_column).alias("id"), F.col(text_column).alias("text"))
     examples = texts.join(F.broadcast(chosen), "id")
-    sample = (
-        annotate(examples, _feature_lists, "features array<double>", "text")
-        .select(F.xxhash64("id", "label", "features").alias("draw"), "label", "features")
-        .orderBy("draw")
-        .limit(options.max_rows)
-        .toArrow()
-    )
+    measured = annotate(examples, _feature_lists, "features array<double>", "text").drop("text")
+    # Documents that share an id could otherwise exceed the bound.
+    sample = bounded_sample(materialize(measured), options.max_rows).toArrow()
     width = _feature_rows(pa.array([""])).shape[1]
     rows = pc.list_flatten(sample["features"]).to_numpy().reshape(-1, width)
     return BoostedTrees.fit(rows, sample["label"].to_numpy().astype(np.int64), options)

@@ -11,12 +11,12 @@ from functools import lru_cache
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from lexitally.llm.arrays import as_binary, bytes_of
 from lexitally.llm.batches import text_or_empty
 from lexitally.llm.crf import LinearChainCrf, decode
 from lexitally.llm.pii_patterns import Span
+from lexitally.llm.sampling import bounded_sample
 from lexitally.llm.words import Words
 
 _WORD = re.compile(r"[^\x20\x09-\x0D]+")
@@ -92,7 +92,7 @@ class ShapeTagger:
         empty, and null or incomplete spans mark nothing. Without spans the tagger finds none.
         """
         rows = labelled.select(text_or_empty("text").alias("text"), "spans")
-        sample = rows.orderBy(F.xxhash64("text", "spans")).limit(max_examples).toArrow()
+        sample = bounded_sample(rows, max_examples).toArrow()
         texts = sample["text"].to_pylist()
         marked = [
             [span for span in spans or () if span and None not in span.values()]

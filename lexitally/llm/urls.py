@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from lexitally.llm.arrays import byte_counts, entropy, share
 from lexitally.llm.batches import Columns, annotate, text_or_empty
 from lexitally.llm.boosting import BoostedTrees, BoostingOptions
+from lexitally.llm.sampling import bounded_sample
 
 ALLOW, BLOCK = "allow", "block"
 
@@ -157,8 +158,7 @@ class UrlClassifier:
         examples = labelled.where(F.col(label_column).isin(ALLOW, BLOCK)).select(
             text_or_empty(url_column).alias("url"), (F.col(label_column) == BLOCK).alias("blocked")
         )
-        drawn = examples.distinct().orderBy(F.xxhash64("url", "blocked"))
-        sample = drawn.limit(options.max_rows).toArrow()
+        sample = bounded_sample(examples, options.max_rows).toArrow()
         blocked = sample["blocked"].to_numpy().astype(bool)
         parts = _split(sample["url"].cast(pa.string()).combine_chunks())
         suffixes = _suffixes(parts)

@@ -12,6 +12,7 @@ import pytest
 from lexitally.llm.boosting import BoostedTrees, BoostingOptions
 from lexitally.llm.quality import document_statistics, score_quality, train_quality_classifier
 from lexitally.llm.queries import URL_RULES
+from lexitally.llm.sampling import bounded_sample
 from lexitally.llm.urls import UrlClassifier, apply_rules, judge_urls, label_by_terms
 from tests.llm.texts import DOCS, ODD_TEXTS, bag, numbered, prose
 
@@ -42,6 +43,13 @@ def test_trees_without_signal_predict_the_base_rate():
     assert BoostedTrees.fit(rows[:0], np.ones(0)).predict(rows) == pytest.approx(0.5)
 
 
+@pytest.mark.parametrize("size", [1, 300, 30_000])
+def test_sample_is_the_distinct_rows_with_the_least_hashes(spark, size):
+    rows = spark.range(40_000).selectExpr("greatest(id - 20000, 0) AS id")
+    expected = rows.distinct().selectExpr("id", "shiftrightunsigned(xxhash64(id), 1) AS draw")
+    assert bounded_sample(rows, size).collect() == expected.orderBy("draw").select("id").take(size)
+
+
 def test_statistics_of_a_hand_worked_text():
     statistics = document_statistics(pa.array(["a b", "Go go.\nGo go.\n\n#42 x", "", "x a"]))
     expected = {
