@@ -195,6 +195,13 @@ def _shippable(vocabulary: DataFrame) -> DataFrame:
     return vocabulary.where(F.octet_length("word") <= _SHIPPED_WORD_BYTES)
 
 
+def _count_after(words: DataFrame, leading: int) -> int:
+    """The count of the word that follows the ``leading`` most frequent; 0 if there is none."""
+    spectrum = words.groupBy("cnt").count().orderBy(F.desc("cnt")).limit(leading + 1).toArrow()
+    beyond = spectrum["cnt"].to_numpy()[np.cumsum(spectrum["count"].to_numpy()) > leading]
+    return int(beyond.max(initial=0))
+
+
 def train_class_model(
     docs: DataFrame, options: ClassModelOptions = ClassModelOptions(), text_column: str = "text"
 ) -> ClassModel:
@@ -210,7 +217,9 @@ def train_class_model(
     texts = docs.select(text_or_empty(text_column).alias("text"))
     counts = map_batches(texts, _count_words, "word string, cnt bigint")
     vocabulary = materialize(counts.groupBy("word").agg(F.sum("cnt").alias("cnt")))
-    leading = _shippable(vocabulary).orderBy(F.desc("cnt"), "word").limit(options.single_words)
+    words = _shippable(vocabulary)
+    frequent = words.where(F.col("cnt") >= _count_after(words, options.single_words))
+    leading = frequent.orderBy(F.desc("cnt"), "word").limit(options.single_words)
     single_words = pa.array([row["word"] for row in leading.collect()], pa.string())
     units = Units(single_words, options.ending_groups)
 
@@ -224,14 +233,6 @@ def train_class_model(
     return model
 
 
-def _common_words(vocabulary: DataFrame, limit: int) -> pa.Table:
-    """The words above the lowest count that leaves at most ``limit`` of them."""
-    words = _shippable(vocabulary)
-    spectrum = words.groupBy("cnt").count().orderBy(F.desc("cnt")).limit(limit + 1).toArrow()
-    too_many = spectrum["cnt"].to_numpy()[np.cumsum(spectrum["count"].to_numpy()) > limit]
-    return words.where(F.col("cnt") > int(too_many.max(initial=0))).toArrow()
-
-
 @dataclass(frozen=True)
 class _Scorer:
     """What a task needs to score all of a text but the counts of its rare words."""
@@ -282,7 +283,8 @@ def score_texts(
     A null or empty text is one end token, and long texts are scored whole. Every row gets its own
     result, whether its id is null or repeated. No rows give none. Other columns are ignored.
     """
-    common = _common_words(model.vocabulary, common_words)
+    words = _shippable(model.vocabulary)
+    common = words.where(F.col("cnt") > _count_after(words, common_words)).toArrow()
     scorer = _Scorer(model.units, model.classes, model.step_scores(), common, model.smoothing)
     schema = "n_tokens bigint, known bigint, unigram double, bigram double, rare array<string>"
     texts = docs.select(F.col(id_column).alias("doc_id"), F.col(text_column).alias("text"))
