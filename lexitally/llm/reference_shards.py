@@ -29,6 +29,8 @@ CROWDED = -1
 
 # Each stretch of this many windows of a text is a home of its own, so long texts are divided.
 _WINDOWS_PER_HOME = 4_096
+# Countless near-copies can hold every fragment of a stretch: for n windows, n (n + 1) / 2 of them.
+_WINDOWS_PER_REFINED_HOME = 16
 _PLACE_MASK = np.uint64(0xFFFFFFFF)
 
 _RUNS = "anchor bigint, key binary, first int, windows int, copies bigint"
@@ -91,18 +93,19 @@ def _cut_passages(batches: Batches, window: int) -> Iterator[Columns]:
 
 
 def candidate_passages(
-    texts: DataFrame, window: int, anchor_words: int, crowd: int | None = None
+    texts: DataFrame, window: int, anchor_words: int, home_windows: int, crowd: int | None = None
 ) -> DataFrame:
     """A stored table of passages that together hold every window which occurs twice.
 
     ``texts`` has a ``key``, a ``text`` and its number of ``copies``. Each passage has its
     ``source`` text's key, its ``start`` there, its ``home``, its own ``text``, ``words`` and
     ``copies``, and a ``key`` shared by equal passages of that home. No window is in two passages.
-    Windows whose anchor occurs in more than ``crowd`` places get the home :data:`CROWDED`.
+    A home is a stretch of ``home_windows`` of some text. Windows whose anchor occurs in more than
+    ``crowd`` places get the home :data:`CROWDED`.
     """
     find_runs = partial(_anchor_runs, window=window, anchor_words=anchor_words)
     runs = materialize(map_batches(texts, find_runs, _RUNS))
-    block = F.expr(f"first div {_WINDOWS_PER_HOME} % 65536")
+    block = F.expr(f"first div {home_windows:d} % 65536")
     place = F.shiftleft(F.shiftrightunsigned(F.xxhash64("key"), 17), 16) + block
     crowded = F.col("runs") > crowd if crowd else F.lit(False)
     anchors = (
@@ -145,8 +148,9 @@ def build_reference(texts: DataFrame, window: int, anchor_words: int, crowd: int
     Around a frequent anchor, whole windows serve as anchors. Only equal text then shares a home,
     and equal passages are merged, so no home grows with the number of copies.
     """
-    passages = candidate_passages(texts, window, min(anchor_words, window), crowd)
+    anchor_words = min(anchor_words, window)
+    passages = candidate_passages(texts, window, anchor_words, _WINDOWS_PER_HOME, crowd)
     crowded = materialize(distinct_passages(passages.where(F.col("home") == CROWDED)))
-    refined = candidate_passages(crowded.select("key", "text", "copies"), window, window)
+    refined = candidate_passages(crowded, window, window, _WINDOWS_PER_REFINED_HOME)
     housed = passages.where(F.col("home") != CROWDED).unionByName(refined)
     return Reference(materialize(distinct_passages(housed)), passages, crowded, refined)

@@ -11,7 +11,7 @@ from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from lexitally.llm.automaton import SuffixAutomaton
-from lexitally.llm.reference_shards import CROWDED, candidate_passages, distinct_passages
+from lexitally.llm.reference_shards import build_reference
 from lexitally.llm.substrings import SubstringOptions, remove_repeated_passages
 from tests.llm.texts import DOCS, ODD_TEXTS, bag, covered, numbered, prose, windows, words_of
 
@@ -77,12 +77,24 @@ def test_very_long_text_is_searched_whole(frame):
     assert_matches_counting(frame, rows, SubstringOptions(broadcast_words=0))
 
 
+def reference_of(frame, texts):
+    rows = [(b"%d" % number, text, 1) for number, text in numbered(texts)]
+    table = frame(rows, "key binary, text string, copies bigint")
+    return build_reference(table, window=35, anchor_words=8, crowd=10)
+
+
+def fullest_home(reference) -> int:
+    return reference.shards.groupBy("home").count().agg(F.max("count")).first()[0]
+
+
 def test_a_phrase_in_every_document_fills_no_home(frame):
-    phrase = prose(0, 30)
-    rows = [(b"%d" % n, f"{prose(n, 40)} {phrase} {prose(n + 999, 40)}", 1) for n in range(1, 400)]
-    texts = frame(rows, "key binary, text string, copies bigint")
-    passages = candidate_passages(texts, window=35, anchor_words=8, crowd=10)
-    crowded = distinct_passages(passages.where(F.col("home") == CROWDED))
-    assert crowded.count() > len(rows) / 2
-    housed = passages.where(F.col("home") != CROWDED).union(candidate_passages(crowded, 35, 35))
-    assert all(size <= 20 for _, size in housed.groupBy("home").count().collect())
+    texts = [f"{prose(n, 40)} {prose(0, 30)} {prose(n + 999, 40)}" for n in range(1, 400)]
+    reference = reference_of(frame, texts)
+    assert reference.crowded.count() > len(texts) / 2
+    assert fullest_home(reference) <= 20
+
+
+def test_a_family_of_near_copies_fills_no_home(frame):
+    words = prose(0, 100).split()
+    excerpts = [" ".join(words[a:b]) for a in range(66) for b in range(a + 35, 101)]
+    assert fullest_home(reference_of(frame, excerpts)) <= 16 * 17 / 2
