@@ -73,7 +73,6 @@ def annotate(
     schema: str,
     text_column: str,
     *more: Column,
-    slice_bytes: int = SLICE_BYTES,
 ) -> DataFrame:
     """Add the columns of ``schema``, which ``measure`` computes from a slice of texts.
 
@@ -87,8 +86,9 @@ def annotate(
         texts, *others = columns
         parts = [
             _as_struct(measure(texts[part].cast(pa.string()), *(x[part] for x in others)), kind)
-            for part in _text_slices(texts, slice_bytes)
+            for part in _text_slices(texts, SLICE_BYTES)
         ]
+        pa.default_memory_pool().release_unused()
         return pa.concat_arrays(parts) if parts else pa.array([], kind)
 
     # The flag only keeps the optimizer from running the function a second time inside a filter.
@@ -108,6 +108,8 @@ def map_batches(
     def run(batches: Batches) -> Batches:
         for columns in work(batches):
             yield pa.RecordBatch.from_struct_array(_as_struct(columns, kind))
+        # The worker lives on, and would otherwise keep this memory while the JVM needs it.
+        pa.default_memory_pool().release_unused()
 
     run.__name__ = getattr(work, "func", work).__name__
     return rows.mapInArrow(run, fields)

@@ -22,8 +22,7 @@ from lexitally.llm.words import Words
 from lexitally.operators.lookups import join_lookup
 from lexitally.storage.scratch import materialize
 
-_SLICE_BYTES = 4 << 20
-_PENDING_WORDS = 1 << 20
+_PENDING_WORDS = 1 << 19
 _ROWS_PER_BATCH = 128
 _PAIR_ROWS = "unit int, following array<int>, counts array<bigint>"
 
@@ -126,7 +125,7 @@ def _class_of_words(words: pa.Array, units: Units, classes: np.ndarray) -> Colum
 
 
 def _words_in(batches: Batches) -> Iterator[Words]:
-    return (Words.of(pc.ascii_lower(part["text"])) for part in in_slices(batches, _SLICE_BYTES))
+    return (Words.of(pc.ascii_lower(part["text"])) for part in in_slices(batches))
 
 
 def _count_words(batches: Batches) -> Iterator[Columns]:
@@ -288,7 +287,7 @@ def score_texts(
     scorer = _Scorer(model.units, model.classes, model.step_scores(), common, model.smoothing)
     schema = "n_tokens bigint, known bigint, unigram double, bigram double, rare array<string>"
     texts = docs.select(F.col(id_column).alias("doc_id"), F.col(text_column).alias("text"))
-    scored = annotate(texts, scorer, schema, "text", slice_bytes=_SLICE_BYTES).drop("text")
+    scored = annotate(texts, scorer, schema, "text").drop("text")
     scored = materialize(scored.withColumn("row", F.monotonically_increasing_id()))
 
     rare_words = scored.select("row", F.explode("rare").alias("word"))
