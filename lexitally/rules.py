@@ -36,13 +36,15 @@ class WordList:
 
     @classmethod
     def from_table(cls, entries: DataFrame, max_inline: int = MAX_INLINE_WORDS) -> WordList:
-        """The non-null values of ``entries.word``. At most ``max_inline + 1`` rows are fetched."""
-        table = entries.select("word").where(F.col("word").isNotNull()).distinct()
-        head = table.take(max_inline + 1)
-        if len(head) <= max_inline:
-            return cls.of(row.word for row in head)
+        """The non-null values of ``entries.word``. A long list is never fetched whole."""
+        table = entries.select("word").where(F.col("word").isNotNull())
+        # Most lists are short even with their repeats, and then need no shuffle.
+        for words in (table, table.distinct()):
+            head = words.take(max_inline + 1)
+            if len(head) <= max_inline:
+                return cls.of(row.word for row in head)
         # Spark broadcasts a stored table if its size allows, and else splits the skewed join.
-        return cls(table=materialize(table))
+        return cls(table=materialize(table.distinct()))
 
     @property
     def is_inline(self) -> bool:

@@ -17,7 +17,7 @@ def skip_patterns_from_table(entries: DataFrame) -> tuple[str, ...]:
     The fixed order makes overlapping patterns act the same however the files were listed. Patterns
     become part of the plan, which is why they are fetched.
     """
-    present = entries.select("pattern").where(F.col("pattern") != "").distinct()
+    present = entries.select("pattern").where(F.col("pattern") != "").coalesce(1).distinct()
     patterns = tuple(sorted((row.pattern for row in present.collect()), key=str.encode))
     scrub_passes(patterns)
     return patterns
