@@ -59,17 +59,23 @@ def bounded_slices(sizes: np.ndarray, limit: int) -> Iterator[slice]:
         start = stop
 
 
-def pattern_hashes(hashes: np.ndarray, positions: Iterable[int]) -> np.ndarray:
-    """For each place where they fit, one hash of the values at these relative ``positions``."""
-    positions = list(positions)
-    combined = np.zeros(max(len(hashes) - positions[-1], 0), np.uint64)
-    for position in positions:
-        combined += hashes[position : position + len(combined)]
+def combined_hashes(columns: Iterable[np.ndarray], rows: int) -> np.ndarray:
+    """One hash for each of so many ``rows`` of unsigned 64-bit ``columns``."""
+    combined = np.zeros(rows, np.uint64)
+    for column in columns:
+        combined += column
         combined *= _MULTIPLIER
         combined ^= combined >> np.uint64(29)
     return combined
 
 
+def pattern_hashes(hashes: np.ndarray, positions: Iterable[int]) -> np.ndarray:
+    """For each place where they fit, one hash of the values at these relative ``positions``."""
+    positions = list(positions)
+    places = max(len(hashes) - positions[-1], 0)
+    return combined_hashes((hashes[at : at + places] for at in positions), places)
+
+
 def as_lists(values: np.ndarray | pa.Array, offsets: np.ndarray) -> pa.ListArray:
     """An Arrow list per row."""
     return pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), values)

@@ -2,136 +2,21 @@
 
 from __future__ import annotations
 
-import string
 from collections.abc import Iterator
-from dataclasses import dataclass
 from functools import partial
-from itertools import combinations
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from lexitally.llm.arrays import as_lists, bounded_slices, owners_of, pattern_hashes, ranges
+from lexitally.llm.arrays import as_lists
 from lexitally.llm.batches import Columns, annotate, text_or_empty, unused_name
-from lexitally.llm.words import Words, hash_strings
+from lexitally.llm.spaced_seeds import SeedIndex, SeedOptions
 from lexitally.operators.ordering import running_totals
 from lexitally.storage.scratch import materialize
 
-# The marks that are ignored at either end of a word.
-_MARKS = string.punctuation + "‘’“”«»…–—"
-
-_HITS_PER_STEP = 1 << 16
-
-
-@dataclass(frozen=True)
-class SeedOptions:
-    """An overlap is ``window`` words in a row of which at most ``substitutions`` differ.
-
-    A mask hashes the words at its 1s and ignores those at its 0s. The masks must be lossless:
-    wherever the substitutions fall, one of them fits inside the window and avoids them all.
-    About ``block_bytes`` of benchmark text are indexed and broadcast at a time.
-    """
-
-    window: int = 13
-    substitutions: int = 2
-    masks: tuple[str, ...] = ("11110011", "11010111")
-    block_bytes: int = 8 << 20
-
-    def __post_init__(self):
-        placements = [
-            {shift + place for place in seed}
-            for seed in self.seeds
-            for shift in range(self.window - seed[-1])
-        ]
-        for changed in combinations(range(self.window), self.substitutions):
-            if not any(used.isdisjoint(changed) for used in placements):
-                raise ValueError(f"these masks miss substitutions at the places {changed}")
-
-    @property
-    def seeds(self) -> list[list[int]]:
-        """The places that each mask hashes."""
-        return [[n for n, bit in enumerate(mask.strip("0")) if bit == "1"] for mask in self.masks]
-
-
-@dataclass(frozen=True)
-class _Tokens:
-    """Hashes of normalised words, each with the number of its text; -1 marks padding."""
-
-    hashes: np.ndarray
-    owners: np.ndarray
-
-    @classmethod
-    def of(cls, texts: pa.Array, padding: int) -> _Tokens:
-        words = Words.of(texts)
-        codes, distinct = words.coded
-        plain = pc.utf8_trim(pc.utf8_lower(distinct), _MARKS)
-        keep = (pc.binary_length(plain).to_numpy() > 0)[codes]
-        return cls(
-            np.pad(hash_strings(plain)[codes[keep]], padding),
-            np.pad(words.owners[keep].astype(np.int32), padding, constant_values=-1),
-        )
-
-
-class _SeedTable:
-    """The places of one mask's hashes in the benchmark, behind a quick filter on their top bits."""
-
-    def __init__(self, items: _Tokens, seed: list[int]):
-        self._seed = seed
-        hashes = pattern_hashes(items.hashes, seed)
-        first, last = items.owners[: len(hashes)], items.owners[seed[-1] :]
-        places = np.flatnonzero((first == last) & (first >= 0))
-        self._places = places[np.argsort(hashes[places])].astype(np.int32)
-        self._hashes = hashes[self._places]
-        bits = max(len(places).bit_length() + 3, 22)
-        self._filter, self._shift = np.zeros(1 << bits, bool), np.uint64(64 - bits)
-        self._filter[self._hashes >> self._shift] = True
-
-    def join(self, docs: _Tokens) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-        """All pairs of a document place and a benchmark place with equal hashes, in steps."""
-        hashes = pattern_hashes(docs.hashes, self._seed)
-        places = np.flatnonzero(self._filter[hashes >> self._shift])
-        first = np.searchsorted(self._hashes, hashes[places])
-        counts = np.searchsorted(self._hashes, hashes[places], "right") - first
-        for step in bounded_slices(counts, _HITS_PER_STEP):
-            partners = self._places[ranges(first[step], counts[step])]
-            yield places[step][owners_of(counts[step])], partners
-
-
-class SeedIndex:
-    """The seed hashes and words of some benchmark items."""
-
-    def __init__(self, item_ids: pa.Array, texts: pa.Array, options: SeedOptions):
-        self.item_ids, self._window = item_ids, options.window
-        self._items = _Tokens.of(texts, options.window)
-        self._tables = [_SeedTable(self._items, seed) for seed in options.seeds]
-        lengths = np.bincount(self._items.owners + 1, minlength=len(texts) + 1)[1:]
-        tolerant = options.window - options.substitutions
-        self._needed = np.where(lengths >= options.window, tolerant, lengths)
-
-    def _verified(self, docs: _Tokens, in_docs: np.ndarray, in_items: np.ndarray) -> np.ndarray:
-        """Whether enough words agree in any window around each hit, at the hit's alignment."""
-        around = np.arange(-self._window, self._window)
-        here, there = in_docs[:, None] + around, in_items[:, None] + around
-        agree = docs.hashes.take(here, mode="clip") == self._items.hashes[there]
-        agree &= docs.owners.take(here, mode="clip") == docs.owners[in_docs, None]
-        agree &= self._items.owners[there] == self._items.owners[in_items, None]
-        running = agree.cumsum(axis=1)
-        best = (running[:, self._window :] - running[:, : self._window]).max(axis=1)
-        return best >= self._needed[self._items.owners[in_items]]
-
-    def overlaps(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        """The sorted distinct pairs of a text's number and that of an item which it overlaps."""
-        docs, pairs = _Tokens.of(texts, self._window), np.zeros(0, np.int64)
-        for table in self._tables:
-            for in_docs, in_items in table.join(docs):
-                hits = docs.owners[in_docs].astype(np.int64) << 32 | self._items.owners[in_items]
-                pairs = np.union1d(pairs, hits[self._verified(docs, in_docs, in_items)])
-        return pairs >> 32, pairs & 0xFFFFFFFF
-
 
 def _blocks(items: DataFrame, block_bytes: int) -> Iterator[pa.Table]:
     """The benchmark in parts that exceed ``block_bytes`` by one item at most."""
@@ -161,9 +46,10 @@ def find_contamination(
 
     ``benchmark`` has ``item_id`` and ``text``. Words are compared in lower case and without marks
     at their ends. The seed hashes of both sides are joined inside each task, and the words around
-    every hit are then verified, so no document is shuffled. A benchmark beyond one block takes one
-    pass per block. An item shorter than the window must occur whole and unchanged, and one shorter
-    than every mask is too short to tell and is never reported.
+    every hit are then verified, so no document is shuffled. A phrase that many items and documents
+    share is never tried pair by pair. A benchmark beyond one block takes one pass per block. An
+    item shorter than the window must occur whole and unchanged, and one shorter than every mask is
+    too short to tell and is never reported.
 
     Null and empty texts, on either side, overlap nothing. Long texts are searched whole. An item is
     listed once however often it is repeated, and a null ``item_id`` is listed as null. Repeated

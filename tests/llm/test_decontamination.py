@@ -2,29 +2,51 @@
 
 from __future__ import annotations
 
+from functools import partial
 from itertools import combinations
 from operator import eq
 
 import pyarrow as pa
 import pytest
+from hypothesis import given, settings
+from hypothesis import strategies as st
 
-from lexitally.llm.decontamination import SeedIndex, SeedOptions, find_contamination
+from lexitally.llm.decontamination import find_contamination
+from lexitally.llm.spaced_seeds import SeedIndex, SeedOptions
 from tests.llm.texts import DOCS, ODD_TEXTS, numbered, prose, windows
 
 ITEMS = "item_id bigint, text string"
 PASSAGE = [f"word{n}" for n in range(13)]
 
 
-def overlaps(docs, items) -> set[tuple[int, int]]:
-    index = SeedIndex(pa.array(range(len(items))), pa.array(items), SeedOptions())
+def search(docs, items, **options) -> set[tuple[int, int]]:
+    index = SeedIndex(pa.array(range(len(items))), pa.array(items), SeedOptions(**options))
     return set(zip(*index.overlaps(pa.array(docs)), strict=True))
 
 
+@pytest.fixture(params=[0, 1, SeedOptions.crowd], ids=["all crowded", "some crowded", "default"])
+def overlaps(request):
+    return partial(search, crowd=request.param)
+
+
+@pytest.fixture
+def verified_pairs(monkeypatch) -> list[int]:
+    """Records how many pairs of places each step verifies."""
+    steps, verify = [], SeedIndex._verified
+
+    def counting(index, docs, in_docs, in_items):
+        steps.append(len(in_docs))
+        return verify(index, docs, in_docs, in_items)
+
+    monkeypatch.setattr(SeedIndex, "_verified", counting)
+    return steps
+
+
 def changed(places) -> str:
     return " ".join("other" if n in places else word for n, word in enumerate(PASSAGE))
 
 
-def test_any_two_substitutions_are_found_and_three_are_not():
+def test_any_two_substitutions_are_found_and_three_are_not(overlaps):
     for count, found in [(2, True), (3, False)]:
         docs = [f"before {changed(x)} after" for x in combinations(range(13), count)]
         assert len(overlaps(docs, [changed(())])) == found * len(docs)
@@ -35,7 +57,7 @@ def test_masks_that_could_miss_an_overlap_are_refused():
         SeedOptions(masks=("11111111",))
 
 
-def test_overlaps_match_trying_every_alignment():
+def test_overlaps_match_trying_every_alignment(overlaps):
     docs = [prose(seed, 8 + seed % 50, vocabulary=3) for seed in range(150)]
     items = [prose(-seed - 1_000, 13 + seed, vocabulary=3) for seed in range(12)]
 
@@ -49,17 +71,45 @@ def test_overlaps_match_trying_every_alignment():
     assert overlaps(docs, items) == expected
 
 
-def test_short_items_must_occur_whole():
+def test_short_items_must_occur_whole(overlaps):
     nine, five = " ".join(PASSAGE[:9]), " ".join(PASSAGE[:5])
     assert overlaps([f"so {nine}", changed([8]), five], [nine, five]) == {(0, 0)}
 
 
-def test_overlap_never_spans_two_texts():
+def test_overlap_never_spans_two_texts(overlaps):
     halves = [" ".join(PASSAGE[:9]), " ".join(PASSAGE[9:])]
     assert not overlaps(halves, [changed(())])
     assert not overlaps([changed(())], [f"{prose(1, 9)} {halves[0]}", f"{halves[1]} {prose(2, 9)}"])
 
 
+TWO_WORD_TEXTS = st.lists(st.text("ab", min_size=7, max_size=24).map(" ".join), min_size=1)
+
+
+@settings(deadline=None, max_examples=40)
+@given(TWO_WORD_TEXTS, TWO_WORD_TEXTS)
+def test_lengthened_seeds_find_what_verification_finds(docs, items):
+    assert search(docs, items, crowd=0) == search(docs, items, crowd=10**9)
+
+
+def test_phrase_that_all_texts_share_is_not_tried_pair_by_pair(verified_pairs):
+    stem = "which of the following is the best answer"
+    items = [f"{stem} {prose(n, 20)}" for n in range(2_000)]
+    docs = [f"{stem} {prose(n, 20)}" for n in range(1_995, 4_000)]
+    assert search(docs, items) == {(n, 1_995 + n) for n in range(5)}
+    assert sum(verified_pairs) < 10 * len(docs)
+
+
+def test_long_runs_of_one_word_are_not_tried_pair_by_pair(verified_pairs):
+    assert search(["0 " * 200_000, "0 " * 10], ["0 " * 5_000, "0 1 " * 5_000]) == {(0, 0)}
+    assert sum(verified_pairs) < 2_000
+
+
+def test_passage_that_all_texts_share_lists_every_item():
+    items = [f"{changed(())} {prose(n, 10)}" for n in range(100)]
+    docs = [f"{prose(n, 10)} {changed([n % 13])}" for n in range(100, 400)]
+    assert len(search(docs, items)) == len(docs) * len(items)
+
+
 @pytest.mark.parametrize("block_bytes", [1 << 20, 1_500], ids=["one block", "several"])
 def test_documents_are_flagged_with_their_items(frame, block_bytes):
     first, second = prose(1, 40), prose(2, 300)
