@@ -9,17 +9,22 @@ from functools import partial
 from typing import NamedTuple
 
 import numpy as np
+import pyarrow as pa
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
 
-from lexitally.llm.arrays import as_binary, offsets_of, owners_of
+from lexitally.llm.arrays import as_binary, as_lists, bytes_of, offsets_of, owners_of, run_starts
 from lexitally.llm.batches import Batches, Columns, map_batches
-from lexitally.llm.token_ids import DocumentEncoder, ids_and_texts
+from lexitally.llm.token_ids import TOKEN_TYPE, DocumentEncoder, ids_and_texts
 
 _PIECES = (
     "doc_id bigint, start bigint, length bigint, ids binary, doc_tokens bigint, "
     "sequence_id bigint, offset bigint, tier bigint, step_id bigint"
 )
+_SEQUENCES = (
+    "sequence_id bigint, step_id bigint, tier bigint, n_tokens bigint, ids binary, "
+    "pieces array<struct<doc_id: bigint, start: bigint, length: bigint>>"
+)
 
 # Each task numbers its sequences and steps within a range of this many bits.
 _TASK_BITS = 36
@@ -29,12 +34,15 @@ _TASK_BITS = 36
 class PackingOptions:
     """The context sizes in ascending order, and the most tokens in a training step.
 
-    About ``pool_tokens`` are packed together, which bounds a task's memory.
+    About ``pool_tokens`` are packed together, which bounds a task's memory. The layout follows the
+    order of the rows, and a task that is redone after a shuffle may get them in another order. So
+    each task sorts its rows first. Turn ``sort_input`` off only for rows read straight from files.
     """
 
     tiers: tuple[int, ...] = (128, 256, 512, 1024)
     step_tokens: int = 32_768
     pool_tokens: int = 4_000_000
+    sort_input: bool = True
 
     def __post_init__(self):
         if not self.tiers or self.tiers[0] < 1 or list(self.tiers) != sorted(set(self.tiers)):
@@ -140,6 +148,28 @@ def _pack(batches: Batches, encoder: DocumentEncoder, options: PackingOptions) -
         next_step += int(steps.max()) + 1
 
 
+def _assemble(
+    batches: Batches, encoder: DocumentEncoder, options: PackingOptions
+) -> Iterator[Columns]:
+    """Join each pool's pieces, which lie in the order of their sequences, and pad the last."""
+    for pieces in _pack(batches, encoder, options):
+        firsts = run_starts(pieces["sequence_id"])
+        bounds = offsets_of(pieces["tier"][firsts])
+        ids = bytes_of(pieces["ids"])[0].view(TOKEN_TYPE)
+        padded = np.pad(ids, (0, bounds[-1] - len(ids)), constant_values=encoder.end_id)
+        origins = pa.record_batch({name: pieces[name] for name in ("doc_id", "start", "length")})
+        yield {
+            **{name: pieces[name][firsts] for name in ("sequence_id", "step_id", "tier")},
+            "n_tokens": np.add.reduceat(pieces["length"], firsts),
+            "ids": as_binary(padded, bounds),
+            "pieces": as_lists(origins.to_struct_array(), np.append(firsts, len(origins))),
+        }
+
+
+def _in_repeatable_order(texts: DataFrame, options: PackingOptions) -> DataFrame:
+    return texts.sortWithinPartitions("doc_id", "text") if options.sort_input else texts
+
+
 def pack_documents(
     docs: DataFrame,
     encoder: DocumentEncoder,
@@ -161,8 +191,25 @@ def pack_documents(
     not consecutive, and the layout depends on how the input is partitioned.
 
     A null or empty text is just the end id, and texts of any length are packed whole. Every row
-    is a document, whether its id is null or repeated. Pieces of equal length go by input order.
-    No rows give no pieces. Other input columns are ignored.
+    is a document, whether its id is null or repeated. Pieces of equal length go by the order of
+    their rows. No rows give no pieces. Other input columns are ignored.
+    """
+    texts = _in_repeatable_order(ids_and_texts(docs, id_column, text_column), options)
+    return map_batches(texts, partial(_pack, encoder=encoder, options=options), _PIECES)
+
+
+def pack_sequences(
+    docs: DataFrame,
+    encoder: DocumentEncoder,
+    options: PackingOptions = PackingOptions(),
+    id_column: str = "doc_id",
+    text_column: str = "text",
+) -> DataFrame:
+    """The layout of :func:`pack_documents` as a trainer reads it: one row per sequence.
+
+    ``ids`` holds ``tier`` little-endian 32-bit integers: ``n_tokens`` of text, then the end id as
+    padding. ``pieces`` gives the ``doc_id``, ``start`` and ``length`` of each piece in turn, from
+    which attention masks and positions follow. Nothing is shuffled, and odd rows are treated alike.
     """
-    pack = partial(_pack, encoder=encoder, options=options)
-    return map_batches(ids_and_texts(docs, id_column, text_column), pack, _PIECES)
+    texts = _in_repeatable_order(ids_and_texts(docs, id_column, text_column), options)
+    return map_batches(texts, partial(_assemble, encoder=encoder, options=options), _SEQUENCES)

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from lexitally.llm.class_model import score_texts, train_class_model
 from lexitally.llm.decontamination import find_contamination
-from lexitally.llm.packing import pack_documents
+from lexitally.llm.packing import PackingOptions, pack_documents
 from lexitally.llm.pii import find_personal_data
 from lexitally.llm.pii_examples import labelled_examples
 from lexitally.llm.pii_patterns import KINDS
@@ -106,7 +106,8 @@ def benchmark_overlaps(spark: SparkSession, data_dir: str) -> DataFrame:
 def packed_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
     """Where each piece of each document lies in training sequences of at most 1,024 tokens."""
     encoder = DocumentEncoder.load(spark, tokenizer_file("byte_bpe_50k.json"), end_id=0)
-    return pack_documents(read_table(spark, data_dir, "documents"), encoder).select(
+    docs = read_table(spark, data_dir, "documents")
+    return pack_documents(docs, encoder, PackingOptions(sort_input=False)).select(
         *("doc_id", "start", "length"),
         F.crc32("ids").alias("ids_crc32"),
         *("doc_tokens", "sequence_id", "offset", "tier", "step_id"),

@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lexitally.llm.decontamination import find_contamination
-from lexitally.llm.packing import pack_documents
+from lexitally.llm.packing import PackingOptions, pack_documents
 from lexitally.llm.pii import mask_personal_data
 from lexitally.llm.pii_examples import labelled_examples
 from lexitally.llm.repetition import judge_repetition
@@ -55,9 +55,10 @@ def mask_private(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFra
 
 
 def pack(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Pack the documents into training sequences: a row per piece, with its ids and their CRC."""
+    """Pack stored documents into training sequences: a row per piece, with its ids and their CRC."""
     encoder = DocumentEncoder.load(spark, tokenizer_file("byte_bpe_50k.json"), end_id=0)
-    return pack_documents(docs, encoder).withColumn("ids_crc32", F.crc32("ids"))
+    pieces = pack_documents(docs, encoder, PackingOptions(sort_input=False))
+    return pieces.withColumn("ids_crc32", F.crc32("ids"))
 
 
 def run_stages(

@@ -15,7 +15,13 @@ from hypothesis import strategies as st
 from tokenizers import Tokenizer
 
 from lexitally.llm.elias_fano import EliasFano
-from lexitally.llm.packing import PackingOptions, balance_steps, pack_documents, plan_windows
+from lexitally.llm.packing import (
+    PackingOptions,
+    balance_steps,
+    pack_documents,
+    pack_sequences,
+    plan_windows,
+)
 from lexitally.llm.token_files import (
     ShardWriter,
     TokenShard,
@@ -24,7 +30,7 @@ from lexitally.llm.token_files import (
     write_token_store,
 )
 from lexitally.llm.token_ids import DocumentEncoder, Encoder, Pool, tokenizer_file
-from tests.llm.texts import DOCS, ODD_TEXTS, numbered, prose
+from tests.llm.texts import DOCS, ODD_TEXTS, bag, numbered, prose
 
 BYTES, WORDS = "byte_bpe_50k.json", "word_bpe_49k.json"
 BLANKS = "   \n\t\x1c\x85\xa0\u1680\u2003\u2028\u3000"
@@ -103,6 +109,34 @@ def test_packed_sequences_give_the_documents_back(spark, frame, plain_ids):
     assert len({(x.step_id, x.tier) for x in pieces}) == len({x.step_id for x in pieces})
 
 
+def test_layout_does_not_depend_on_the_order_in_which_a_task_gets_its_rows(spark, frame):
+    rows = [(n % 40 or None, prose(n, 30 + n % 3)) for n in range(90)]
+    encoder = DocumentEncoder.load(spark, tokenizer_file(BYTES), end_id=0)
+    first, redone = (
+        pack_documents(frame(order, DOCS).coalesce(1), encoder, PackingOptions(pool_tokens=3_000))
+        for order in (rows, rows[::-1])
+    )
+    assert bag(first) == bag(redone)
+
+
+@pytest.mark.parametrize("count", [0, 70], ids=["empty", "odd"])
+def test_sequences_are_their_pieces_in_turn_and_then_padding(spark, frame, count):
+    texts = [*ODD_TEXTS, prose(0, 9_000), *(prose(n, n * 3) for n in range(59))][:count]
+    docs = frame([(n % 30 or None, text) for n, text in numbered(texts)], DOCS).coalesce(2)
+    encoder = DocumentEncoder.load(spark, tokenizer_file(BYTES), end_id=7)
+    options, expected = PackingOptions(pool_tokens=5_000), defaultdict(list)
+    for piece in sorted(pack_documents(docs, encoder, options).collect(), key=lambda x: x.offset):
+        expected[piece.sequence_id, piece.step_id, piece.tier].append(piece)
+
+    for sequence in pack_sequences(docs, encoder, options).collect():
+        pieces = expected.pop((sequence.sequence_id, sequence.step_id, sequence.tier))
+        assert sequence.pieces == [(x.doc_id, x.start, x.length) for x in pieces]
+        assert sequence.n_tokens == sum(x.length for x in pieces)
+        padding = np.full(sequence.tier - sequence.n_tokens, 7, "<u4").tobytes()
+        assert sequence.ids == b"".join(x.ids for x in pieces) + padding
+    assert not expected
+
+
 @given(st.lists(st.integers(0, 2**64 - 1) | st.integers(0, 600), max_size=400).map(sorted))
 def test_elias_fano_round_trip(values):
     code = EliasFano.from_bytes(EliasFano.encode(values).to_bytes())
