@@ -10,11 +10,13 @@ from __future__ import annotations
 import math
 import tempfile
 import uuid
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
+from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
-from contextvars import ContextVar
+from contextvars import ContextVar, copy_context
 from weakref import WeakKeyDictionary
 
+from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
 from lexitally.session import default_settings
@@ -65,6 +67,21 @@ def scratch_scope(spark: SparkSession) -> Iterator[None]:
         folder.remove()
 
 
+def side_by_side(spark: SparkSession, *steps: Callable[[], object]) -> list:
+    """Run independent steps at once, in the caller's scratch scope, and return their results.
+
+    One step's tasks then fill the cores that another's short stages leave idle. A failure is
+    raised only when all steps have ended, so none still writes while the caller cleans up.
+    """
+    # Holding the setting here keeps the steps from switching it on and off under each other.
+    with default_settings(spark, _RELEASE_SHUFFLES), ThreadPoolExecutor(len(steps)) as threads:
+        running = [
+            threads.submit(copy_context().run, inheritable_thread_target(spark)(step))
+            for step in steps
+        ]
+    return [step.result() for step in running]
+
+
 def scratch_path(spark: SparkSession, label: str) -> SharedPath:
     """An unused path in the scratch space."""
     folder = _scope_folder.get() or _application_folder(spark)

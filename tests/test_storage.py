@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pathlib import Path
+from threading import Barrier
 from types import SimpleNamespace
 
 import pytest
@@ -12,7 +13,7 @@ from pyspark.sql import functions as F
 from lexitally.storage import versioned
 from lexitally.storage.outputs import new_output
 from lexitally.storage.paths import OwnedFolder, SharedPath
-from lexitally.storage.scratch import materialize, scratch_scope, shared_folder
+from lexitally.storage.scratch import materialize, scratch_scope, shared_folder, side_by_side
 from lexitally.storage.versioned import MAX_UNMERGED_UPDATES, VersionedTable
 from tests.support import DOC_COUNTS, assert_same_rows
 
@@ -46,6 +47,29 @@ def test_failed_output_leaves_nothing(spark, tmp_path):
     assert list(tmp_path.iterdir()) == []
 
 
+def test_steps_side_by_side_share_the_caller_s_scope_and_leave_the_settings_alone(spark):
+    both_started, settings = Barrier(2, timeout=30), spark.conf.getAll
+
+    def store(rows):
+        both_started.wait()
+        return materialize(spark.range(rows))
+
+    with scratch_scope(spark):
+        tables = side_by_side(spark, lambda: store(3), lambda: store(5))
+        assert [table.count() for table in tables] == [3, 5]
+        files = [_local(table.inputFiles()[0]) for table in tables]
+    assert not any(file.exists() for file in files)
+    assert spark.conf.getAll == settings
+
+
+def test_failed_step_is_reported_only_after_the_others_have_stopped_writing(spark, tmp_path):
+    finished = []
+    with pytest.raises(ZeroDivisionError), new_output(spark, tmp_path / "out") as draft:
+        write = spark.range(3).write
+        side_by_side(spark, lambda: 1 / 0, lambda: finished.append(write.parquet(f"{draft}/rows")))
+    assert finished and list(tmp_path.iterdir()) == []
+
+
 def test_an_existing_folder_can_never_become_removable(spark, tmp_path):
     with pytest.raises(FileExistsError):
         OwnedFolder(SharedPath(spark, tmp_path))
