@@ -17,10 +17,10 @@ from lexitally.session import scoped_settings
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
-    """One local session, with a checkpoint folder of its own."""
+    """One local session that retries a failed task once, with a checkpoint folder of its own."""
     session = build_session(
         "lexitally tests",
-        master="local[*]",
+        master="local[*,2]",
         settings={
             "spark.sql.shuffle.partitions": "8",
             "spark.driver.memory": "4g",
