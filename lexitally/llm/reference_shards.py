@@ -27,7 +27,8 @@ from lexitally.storage.scratch import materialize
 # The home of windows whose anchor is too frequent for them all to meet in one place.
 CROWDED = -1
 
-# Each stretch of this many windows of a text is a home of its own, so long texts are divided.
+# Each stretch of this many windows of a text is a home of its own, and no run or passage reaches
+# from one stretch into the next. So long texts are divided, even if they only repeat themselves.
 _WINDOWS_PER_HOME = 4_096
 # Countless near-copies can hold every fragment of a stretch: for n windows, n (n + 1) / 2 of them.
 _WINDOWS_PER_REFINED_HOME = 16
@@ -59,14 +60,15 @@ def _anchor_runs(batches: Batches, window: int, anchor_words: int) -> Iterator[C
         starts, texts = ranges(words.offsets[:-1], counts), owners_of(counts)
         hashes = pattern_hashes(words.hashes(), range(anchor_words))
         places = _minimizers(hashes, window - anchor_words + 1)[starts]
-        firsts = run_starts(texts, hashes[places])
+        in_text = starts - words.offsets[texts]
+        firsts = run_starts(texts, in_text // _WINDOWS_PER_HOME, hashes[places])
         sizes = np.diff(np.append(firsts, len(starts)))
         # A run that draws its anchor from two places may repeat within itself.
         recurs = places[firsts] != places[firsts + sizes - 1]
         yield {
             "anchor": hashes[places[firsts]].view(np.int64),
             "key": batch["key"].take(texts[firsts]),
-            "first": starts[firsts] - words.offsets[texts[firsts]],
+            "first": in_text[firsts],
             "windows": sizes,
             "copies": batch["copies"].to_numpy()[texts[firsts]] + recurs,
         }
@@ -79,7 +81,7 @@ def _cut_passages(batches: Batches, window: int) -> Iterator[Columns]:
         texts = owners_of(routes.value_lengths().to_numpy())
         first, windows, home = (field.to_numpy() for field in routes.flatten().flatten())
         taken = offsets_of(windows)
-        heads = run_starts(texts, home, first - taken[:-1])
+        heads = run_starts(texts, first // _WINDOWS_PER_HOME, home, first - taken[:-1])
         lengths = np.diff(taken[np.append(heads, len(texts))]) + window - 1
         chosen = ranges(words.offsets[texts[heads]] + first[heads], lengths)
         yield {

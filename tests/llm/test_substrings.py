@@ -98,3 +98,10 @@ def test_a_family_of_near_copies_fills_no_home(frame):
     words = prose(0, 100).split()
     excerpts = [" ".join(words[a:b]) for a in range(66) for b in range(a + 35, 101)]
     assert fullest_home(reference_of(frame, excerpts)) <= 16 * 17 / 2
+
+
+def test_very_long_text_that_repeats_itself_makes_a_small_reference(frame):
+    texts = [f"once {'ha ' * 150_000}", f"{prose(1, 64)} " * 2_500 + "end"]
+    shards = reference_of(frame, texts).shards
+    assert shards.agg(F.sum("words")).first()[0] < 20_000
+    assert_matches_counting(frame, numbered(texts), SubstringOptions(broadcast_words=-1))
