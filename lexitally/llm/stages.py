@@ -55,7 +55,7 @@ def mask_private(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFra
 
 
 def pack(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Pack stored documents into training sequences: a row per piece, with its ids and their CRC."""
+    """Pack stored documents into sequences: a row per piece, with its ids and their CRC."""
     encoder = DocumentEncoder.load(spark, tokenizer_file("byte_bpe_50k.json"), end_id=0)
     pieces = pack_documents(docs, encoder, PackingOptions(sort_input=False))
     return pieces.withColumn("ids_crc32", F.crc32("ids"))
