@@ -18,7 +18,8 @@ from pyspark.sql import functions as F
 from lexitally.llm.arrays import as_lists, bytes_of, offsets_of, owners_of, pattern_hashes
 from lexitally.llm.batches import Batches, Columns, annotate, in_slices, map_batches, text_or_empty
 from lexitally.llm.exchange import class_pair_counts, exchange_classes
-from lexitally.llm.words import Words
+from lexitally.llm.word_graph import Chain, exchange_all_words
+from lexitally.llm.words import Words, hash_strings
 from lexitally.operators.lookups import join_lookup
 from lexitally.storage.scratch import materialize
 
@@ -34,9 +35,9 @@ _SHIPPED_WORD_BYTES = 40
 class ClassModelOptions:
     """The size of the model, and what is added to each count to smooth it.
 
-    The ``single_words`` most frequent words choose their classes one by one. All other words,
-    unseen ones included, fall into ``ending_groups`` by their last two bytes, and each group
-    chooses a class as a whole. Every word keeps an emission probability of its own.
+    Every training word chooses its own class, in each of up to ``max_sweeps`` sweeps. They start
+    from a coarse clustering, of the ``single_words`` most frequent words and of ``ending_groups``
+    that hold the others by their last two bytes. Unseen words are scored by their ending group.
     """
 
     classes: int = 64
@@ -52,7 +53,7 @@ class ClassModelOptions:
 
 @dataclass(frozen=True)
 class Units:
-    """What is clustered: unit 0 is the end token, then come single words, then ending groups."""
+    """What is clustered first: the end token as unit 0, then single words, then ending groups."""
 
     single_words: pa.Array
     ending_groups: int
@@ -74,14 +75,28 @@ class Units:
         codes, distinct = words.coded
         return np.insert(self.of(distinct)[codes], words.offsets, 0)
 
+    @property
+    def first_group(self) -> int:
+        """The unit of the first ending group."""
+        return 1 + len(self.single_words)
+
+    def keyed(self, words: pa.Array) -> Columns:
+        """Each word's ``unit`` and ``key``: a single word's unit, or else a negative hash."""
+        units, hashes = self.of(words), (hash_strings(words) | np.uint64(1 << 63)).view(np.int64)
+        return {"unit": units, "key": np.where(units < self.first_group, units, hashes)}
+
 
 @dataclass(frozen=True)
 class ClassModel:
-    """A trained model. Its ``vocabulary`` of ``word`` and ``cnt`` is a table; the rest is small."""
+    """A trained model. Its ``vocabulary`` is a table; the rest is small.
+
+    ``ending_shares`` says how each ending group's training words are spread over the classes. An
+    unseen word belongs to the classes in the shares of its group.
+    """
 
     vocabulary: DataFrame
     units: Units
-    classes: np.ndarray
+    ending_shares: np.ndarray
     class_pairs: np.ndarray
     class_words: np.ndarray
     smoothing: float
@@ -102,32 +117,38 @@ class ClassModel:
         return int(self.class_words.sum()) + (self.n_texts > 0)
 
     def step_scores(self) -> np.ndarray:
-        """For each pair of classes, log10 of P(class | previous class) / the class's emission mass.
+        """For each pair of states, log10 of P(class | previous class) / the class's emission mass.
 
+        The states are the classes and then, for unseen words, the ending groups' mixtures of them.
         A word's probability is that times its smoothed count. Each ending group reserves the
         smoothed count of one unseen word.
         """
-        groups = np.bincount(self.classes[-self.units.ending_groups :], None, len(self.class_pairs))
+        groups = self.ending_shares.sum(axis=0)
         mass = self.class_pairs.sum(axis=1) + self.smoothing * (self.class_words + groups)
         mass[0] = 1
         smoothed = (self.class_pairs + self.smoothing) * (mass > 0)
         moves = smoothed / smoothed.sum(axis=1, keepdims=True)
-        return np.log10(np.divide(moves, mass, out=np.ones_like(moves), where=mass > 0))
+        states = np.vstack([np.eye(len(mass)), self.ending_shares])
+        steps = np.divide(moves, mass, out=np.ones_like(moves), where=mass > 0)
+        return np.log10(states @ steps @ states.T)
 
     def word_classes(self) -> DataFrame:
         """Every training ``word`` with its ``cnt`` and its ``word_class``."""
-        measure = partial(_class_of_words, units=self.units, classes=self.classes)
-        return annotate(self.vocabulary, measure, "word_class int", "word")
-
-
-def _class_of_words(words: pa.Array, units: Units, classes: np.ndarray) -> Columns:
-    return {"word_class": classes[units.of(words)]}
+        return self.vocabulary.select("word", "cnt", "word_class")
 
 
 def _words_in(batches: Batches) -> Iterator[Words]:
     return (Words.of(pc.ascii_lower(part["text"])) for part in in_slices(batches))
 
 
+def _chains_in(batches: Batches, units: Units, classes: np.ndarray) -> Iterator[Chain]:
+    for words in _words_in(batches):
+        codes, distinct = words.coded
+        keyed = units.keyed(distinct)
+        columns = keyed["key"], classes[keyed["unit"]]
+        yield tuple(np.insert(column[codes], words.offsets, 0) for column in columns)
+
+
 def _count_words(batches: Batches) -> Iterator[Columns]:
     """Word counts, summed within the task as far as a fixed amount of memory allows."""
     pending: list[pa.StructArray] = []
@@ -201,13 +222,41 @@ def _count_after(words: DataFrame, leading: int) -> int:
     return int(beyond.max(initial=0))
 
 
+def _clustered(
+    texts: DataFrame, vocabulary: DataFrame, units: Units, options: ClassModelOptions
+) -> tuple[DataFrame, np.ndarray, np.ndarray]:
+    """The words with ``unit`` and ``word_class``, the class pairs, and the coarse clustering."""
+    pairs, singles = _unit_pairs(texts, units), slice(units.first_group)
+    start = exchange_classes(pairs, options.classes, options.max_sweeps)
+    words = annotate(vocabulary, units.keyed, "unit int, key bigint", "word")
+    if grouped_tokens := int(pairs[units.first_group :].sum()):
+        compact = start.astype(np.min_scalar_type(options.classes))
+        classes, chosen, class_pairs = exchange_all_words(
+            texts,
+            partial(_chains_in, units=units, classes=compact),
+            pairs[singles, singles],
+            start[singles],
+            grouped_tokens,
+            options.classes,
+            options.max_sweeps,
+        )
+        words = words.join(chosen.hint("merge"), "key", "left")
+    else:
+        classes, class_pairs = start, class_pair_counts(pairs, start, options.classes)
+        words = words.withColumn("word_class", F.lit(None))
+    listed = F.from_json(F.lit(str(classes.tolist())), "array<int>")
+    word_class = F.coalesce("word_class", F.get(listed, "unit")).alias("word_class")
+    return materialize(words.select("word", "cnt", "unit", word_class)), class_pairs, start
+
+
 def train_class_model(
     docs: DataFrame, options: ClassModelOptions = ClassModelOptions(), text_column: str = "text"
 ) -> ClassModel:
     """Count all words and all pairs of neighbours, and cluster the words by exchange.
 
     Both counts are summed within each task before they are shuffled, so frequent words make no hot
-    keys. The clustering works on a matrix whose size is fixed by the ``options``.
+    keys. Every word, however rare or long, chooses its class by its own neighbours. What is held
+    outside tables has a size that is fixed by the ``options``.
 
     A null or empty text contributes one end token, a long text all its words, and a repeated row
     counts again. Words of equal count rank by their bytes. No rows give a model that knows no
@@ -222,22 +271,27 @@ def train_class_model(
     single_words = pa.array([row["word"] for row in leading.collect()], pa.string())
     units = Units(single_words, options.ending_groups)
 
-    pairs = _unit_pairs(texts, units)
-    classes = exchange_classes(pairs, options.classes, options.max_sweeps)
-    class_pairs = class_pair_counts(pairs, classes, options.classes)
-    class_words = np.zeros(options.classes, np.int64)
-    model = ClassModel(vocabulary, units, classes, class_pairs, class_words, options.smoothing)
-    for word_class, words in model.word_classes().groupBy("word_class").count().collect():
-        class_words[word_class] = words
-    return model
+    vocabulary, class_pairs, start = _clustered(texts, vocabulary, units, options)
+    spread = vocabulary.groupBy("unit", "word_class").count().toArrow()
+    unit, word_class, n_words = (column.to_numpy() for column in spread.columns)
+    members = np.zeros((len(units), options.classes), np.int64)
+    members[unit, word_class] = n_words
+    class_words = members.sum(axis=0)
+    empty = np.flatnonzero(~members.any(axis=1))
+    members[empty, start[empty]] = 1
+    shares = (members / members.sum(axis=1, keepdims=True))[units.first_group :]
+    return ClassModel(vocabulary, units, shares, class_pairs, class_words, options.smoothing)
 
 
 @dataclass(frozen=True)
 class _Scorer:
-    """What a task needs to score all of a text but the counts of its rare words."""
+    """What a task needs to score all of a text but the counts and classes of its rare words.
 
-    units: Units
-    classes: np.ndarray
+    Steps to or from a rare word are left open, as ``sources`` and ``targets``. There, -1 stands for
+    the text's next rare word, whose state is that in ``if_unseen`` unless the vocabulary has it.
+    """
+
+    ending_groups: int
     step_scores: np.ndarray
     common: pa.Table
     smoothing: float
@@ -245,24 +299,51 @@ class _Scorer:
     def __call__(self, texts: pa.Array) -> Columns:
         words = Words.of(pc.ascii_lower(texts))
         codes, distinct = words.coded
-        counts = np.zeros(len(distinct) + 1)
+        counts, states = np.zeros(len(distinct) + 1), np.full(len(distinct) + 1, -1)
         places = pc.index_in(self.common["word"], distinct).fill_null(-1).to_numpy()
         counts[places] = self.common["cnt"].to_numpy()
+        states[places] = self.common["word_class"].to_numpy()
         emitted = np.where(counts > 0, np.log10(counts + self.smoothing), 0)
 
-        chain = self.classes[self.units.chain(words)]
-        steps = self.step_scores[chain[:-1], chain[1:]]
-        moved = np.bincount(owners_of(words.counts + 1), steps)
+        chain = np.insert(states[codes], words.offsets, 0)
+        sources, targets, owners = chain[:-1], chain[1:], owners_of(words.counts + 1)
+        is_open = (sources < 0) | (targets < 0)
+        moved = np.bincount(owners, np.where(is_open, 0, self.step_scores[sources, targets]))
+        open_offsets = offsets_of(np.bincount(owners[is_open], minlength=len(texts)))
         rare = words.where((counts == 0)[codes])
+        endings = Units(pa.array([], pa.string()), self.ending_groups)
+        if_unseen = endings.of(rare.values) + len(self.step_scores) - len(endings)
         return {
             "n_tokens": words.counts + 1,
             "known": words.counts - rare.counts,
             "unigram": words.sum_per_text(np.log10(counts + 1)[codes]),
             "bigram": moved + words.sum_per_text(emitted[codes]),
             "rare": as_lists(rare.values, rare.offsets),
+            "if_unseen": as_lists(if_unseen, rare.offsets),
+            "sources": as_lists(sources[is_open], open_offsets),
+            "targets": as_lists(targets[is_open], open_offsets),
         }
 
 
+def _open_steps(step_scores: np.ndarray) -> Column:
+    """The score of a text's open steps, given the place and class of each rare word ``found``."""
+
+    def score_steps(*columns: pa.Array) -> pa.Array:
+        found, if_unseen, *ends = columns
+        states = if_unseen.flatten().to_numpy().copy()
+        firsts = offsets_of(if_unseen.value_lengths().to_numpy())
+        texts = owners_of(found.value_lengths().fill_null(0).to_numpy())
+        places, classes = (field.to_numpy() for field in found.flatten().flatten())
+        states[firsts[texts] + places] = classes
+        sources, targets = (lists.flatten().to_numpy().copy() for lists in ends)
+        sources[sources < 0] = targets[targets < 0] = states
+        owners = owners_of(ends[0].value_lengths().to_numpy())
+        sums = np.bincount(owners, step_scores[sources, targets], len(found))
+        return pa.array(sums, pa.float64())
+
+    return F.arrow_udf(score_steps, "double")("found", "if_unseen", "sources", "targets")
+
+
 def score_texts(
     docs: DataFrame,
     model: ClassModel,
@@ -276,21 +357,24 @@ def score_texts(
     training, and ``perplexity`` follows from it. ``base_score`` is the same under an add-one
     unigram model, for comparison.
 
-    At most ``common_words`` counts are sent to every task. Other words are looked up by a salted
-    join with the vocabulary, so that bound changes the cost but not the result.
+    At most ``common_words`` counts and classes are sent to every task. Other words are looked up by
+    a salted join with the vocabulary, so that bound changes the cost but not the result.
 
     A null or empty text is one end token, and long texts are scored whole. Every row gets its own
     result, whether its id is null or repeated. No rows give none. Other columns are ignored.
     """
-    words = _shippable(model.vocabulary)
+    words, step_scores = _shippable(model.word_classes()), model.step_scores()
     common = words.where(F.col("cnt") > _count_after(words, common_words)).toArrow()
-    scorer = _Scorer(model.units, model.classes, model.step_scores(), common, model.smoothing)
-    schema = "n_tokens bigint, known bigint, unigram double, bigram double, rare array<string>"
+    scorer = _Scorer(model.units.ending_groups, step_scores, common, model.smoothing)
+    schema = (
+        "n_tokens bigint, known bigint, unigram double, bigram double, rare array<string>, "
+        "if_unseen array<int>, sources array<int>, targets array<int>"
+    )
     texts = docs.select(F.col(id_column).alias("doc_id"), F.col(text_column).alias("text"))
     scored = annotate(texts, scorer, schema, "text").drop("text")
     scored = materialize(scored.withColumn("row", F.monotonically_increasing_id()))
 
-    rare_words = scored.select("row", F.explode("rare").alias("word"))
+    rare_words = scored.select("row", F.posexplode("rare").alias("place", "word"))
     rare_sums = (
         join_lookup(rare_words, model.vocabulary, "word")
         .groupBy("row")
@@ -298,6 +382,7 @@ def score_texts(
             F.count("*").alias("rare_known"),
             F.sum(F.log10(F.col("cnt") + 1)).alias("rare_unigram"),
             F.sum(F.log10(F.col("cnt") + model.smoothing)).alias("rare_bigram"),
+            F.collect_list(F.struct("place", "word_class")).alias("found"),
         )
     )
 
@@ -307,8 +392,9 @@ def score_texts(
     unigram_mass = float(np.log10(model.n_tokens + model.n_distinct + 1))
     end_token = float(np.log10(model.n_texts + 1))
     unseen = F.col("n_tokens") - 1 - total("known")
-    score = total("bigram") + unseen * float(np.log10(model.smoothing))
-    return scored.join(rare_sums.hint("merge"), "row", "left").select(
+    score = total("bigram") + F.col("open_steps") + unseen * float(np.log10(model.smoothing))
+    joined = scored.join(rare_sums.hint("merge"), "row", "left")
+    return joined.withColumn("open_steps", _open_steps(step_scores)).select(
         "doc_id",
         "n_tokens",
         (total("known") + int(model.n_texts > 0)).alias("n_known"),

@@ -17,6 +17,11 @@ def _growth(counts: np.ndarray, added: np.ndarray) -> np.ndarray:
     return _n_log_n(counts + added) - _n_log_n(counts)
 
 
+def likelihood(joint: np.ndarray) -> float:
+    """The log likelihood, up to a constant, of a clustering with these counts of class pairs."""
+    return float(_n_log_n(joint).sum() - 2 * _n_log_n(joint.sum(axis=1)).sum())
+
+
 def class_pair_counts(pairs: np.ndarray, classes: np.ndarray, n_classes: int) -> np.ndarray:
     """Sum a matrix of counts by the classes of its rows and columns."""
     counts = np.zeros((n_classes, n_classes))
@@ -32,10 +37,18 @@ def exchange_classes(pairs: np.ndarray, n_classes: int, max_sweeps: int) -> np.n
     frequent first, is moved to the class in which it raises the likelihood most, until a sweep
     moves none. The likelihood never falls, and ties leave a unit where it is.
     """
-    sizes = pairs.sum(axis=1)
-    units = 1 + np.argsort(-sizes[1:], kind="stable")
+    units = 1 + np.argsort(-pairs.sum(axis=1)[1:], kind="stable")
     classes = np.zeros(len(pairs), np.int64)
     classes[units] = 1 + np.arange(len(units)) % (n_classes - 1)
+    return improve_classes(pairs, classes, n_classes, max_sweeps, movable=len(pairs))
+
+
+def improve_classes(
+    pairs: np.ndarray, start: np.ndarray, n_classes: int, max_sweeps: int, movable: int
+) -> np.ndarray:
+    """The sweeps of :func:`exchange_classes` from ``start``, over the first ``movable`` units."""
+    sizes, classes = pairs.sum(axis=1), start.copy()
+    units = 1 + np.argsort(-sizes[1:movable], kind="stable")
     joint = class_pair_counts(pairs, classes, n_classes)
     totals = joint.sum(axis=1)
 
@@ -53,12 +66,16 @@ def exchange_classes(pairs: np.ndarray, n_classes: int, max_sweeps: int) -> np.n
             totals[target] += sign * sizes[unit]
 
         book(old, -1)
+        right, left = after.nonzero()[0], before.nonzero()[0]
         inner = joint.diagonal()
-        gains = _growth(joint, after).sum(axis=1) + _growth(joint.T, before).sum(axis=1)
-        gains += _growth(inner, after + before + loops)
-        gains -= _growth(inner, after) + _growth(inner, before) + 2 * _growth(totals, sizes[unit])
+        cells = np.concatenate([joint.T[right], joint[left], [inner, inner, inner, totals]])
+        added = np.empty_like(cells)
+        added[:-4] = np.concatenate([after[right], before[left]])[:, None]
+        added[-4:-1], added[-1] = (after + before + loops, after, before), sizes[unit]
+        grown = _growth(cells, added)
+        gains = grown[:-3].sum(axis=0) - grown[-3] - grown[-2] - 2 * grown[-1]
         best = 1 + gains[1:].argmax()
-        classes[unit] = old if np.isclose(gains[best], gains[old], 1e-12, 1e-9) else best
+        classes[unit] = old if gains[best] - gains[old] <= 1e-9 + 1e-12 * abs(gains[old]) else best
         book(classes[unit], 1)
         return classes[unit] != old
 
@@ -66,3 +83,47 @@ def exchange_classes(pairs: np.ndarray, n_classes: int, max_sweeps: int) -> np.n
         if not sum(exchange(unit) for unit in units[sizes[units] > 0]):
             break
     return classes
+
+
+def best_classes(
+    joint: np.ndarray, old: np.ndarray, after: np.ndarray, before: np.ndarray, loops: np.ndarray
+) -> np.ndarray:
+    """For each word, the class that raises the likelihood most if no other word moves.
+
+    ``after`` and ``before`` count each word's neighbours by class, except for its ``loops``, where
+    it follows itself. Class 0 is never chosen, and ties leave a word in its ``old`` class.
+    """
+    words, inner, totals = np.arange(len(old)), joint.diagonal(), joint.sum(axis=1)
+    sizes, gains = after.sum(axis=1) + loops, np.zeros(after.shape)
+
+    def add(cells: np.ndarray, counts: np.ndarray, weight: int = 1) -> None:
+        # Most counts are zero and the others repeat, so few logarithms are needed.
+        rows = np.flatnonzero(counts > 0)
+        values, places = np.unique(counts[rows], return_inverse=True)
+        gains[rows] += (weight * _growth(cells, values[:, None]))[places]
+
+    for other in range(len(joint)):
+        add(joint[:, other], after[:, other])
+        add(joint[other], before[:, other])
+    add(inner, loops)
+    add(totals, sizes, -2)
+
+    # A neighbour's class gets both sides in one cell, and shares two cells with the old class.
+    own_after, own_before = after[words, old], before[words, old]
+    word, target = np.nonzero(after + before > 0)
+    right, left, cell = after[word, target], before[word, target], inner[target]
+    into, out = joint[target, old[word]], joint[old[word], target]
+    shared = _growth(cell + loops[word], right + left) - _growth(cell, right) - _growth(cell, left)
+    for cells, taken, added in ((into, left, own_after[word]), (out, right, own_before[word])):
+        at = np.flatnonzero(taken * added > 0)
+        shared[at] += _growth(cells[at] - taken[at], added[at]) - _growth(cells[at], added[at])
+    gains[word, target] += shared
+
+    # Staying gains what leaving loses.
+    lost = (_growth(out, -right) + _growth(into, -left)) * (target != old[word])
+    staying = 2 * _growth(totals[old], -sizes) - np.bincount(word, lost, len(old))
+    staying -= _growth(inner[old], -(own_after + own_before + loops))
+    gains[words, old] = staying
+    best = 1 + gains[:, 1:].argmax(axis=1)
+    rounding = 1e-9 + 1e-15 * _n_log_n(totals.sum())
+    return np.where(gains[words, best] > staying + rounding, best, old)

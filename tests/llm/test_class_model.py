@@ -5,14 +5,14 @@ from __future__ import annotations
 import math
 import random
 from collections import Counter
-from itertools import pairwise
+from itertools import pairwise, product
 
 import numpy as np
 import pyarrow as pa
 import pytest
 
 from lexitally.llm.class_model import ClassModelOptions, score_texts, train_class_model
-from lexitally.llm.exchange import class_pair_counts, exchange_classes
+from lexitally.llm.exchange import best_classes, class_pair_counts, exchange_classes
 from tests.llm.texts import DOCS, ODD_TEXTS, ascii_lower, bag, numbered, prose, words_of
 
 END = " "
@@ -44,6 +44,48 @@ def test_no_single_move_improves_the_clustering(seed):
             assert likelihood(pairs, moved, 4) <= likelihood(pairs, classes, 4) + 1e-6
 
 
+@pytest.mark.parametrize("seed", range(5))
+def test_best_classes_match_trying_every_move(seed):
+    chance = np.random.default_rng(seed)
+    chain, classes = chance.zipf(1.3, 300) % 40, np.append(0, chance.integers(1, 5, 39))
+    pairs = np.zeros((40, 40))
+    np.add.at(pairs, (chain, np.roll(chain, 1)), 1)
+    loops, members = pairs.diagonal(), np.eye(5)[classes]
+    others, joint = pairs - np.diag(loops), class_pair_counts(pairs, classes, 5)
+    best = best_classes(joint, classes, others @ members, others.T @ members, loops)
+    for unit in range(1, 40):
+        moves = (np.where(np.arange(40) == unit, target, classes) for target in range(5))
+        tried = [likelihood(pairs, moved, 5) for moved in moves]
+        assert tried[best[unit]] == pytest.approx(max(tried[1:]), abs=1e-6)
+
+
+def test_rare_words_with_one_ending_choose_their_own_classes(frame):
+    nouns = [*(f"noun{n}er" for n in range(1_400)), "long" * 20 + "er"]
+    verbs = [f"verb{n}er" for n in range(1_400)]
+    late = [f"young{n}er" for n in range(100)]
+    texts = [*(f"the {noun}" for noun in nouns + late), *(f"to {verb} it" for verb in verbs)]
+    model = train_class_model(frame(numbered(texts), DOCS))
+    classes = dict(bag(model.word_classes(), "word", "word_class").keys())
+    assert {classes[noun] for noun in nouns + late}.isdisjoint(classes[verb] for verb in verbs)
+
+
+def test_no_training_word_is_better_off_in_another_class(frame):
+    texts = [prose(n, 60, 40) + " echo echo " + sentences(n, 5) for n in range(3)]
+    model = train_class_model(frame(numbered(texts), DOCS), OPTIONS)
+    chosen = {END: 0, **dict(bag(model.word_classes(), "word", "word_class").keys())}
+    words, classes = list(chosen), np.array(list(chosen.values()))
+    pairs = np.zeros((len(words), len(words)))
+    for text in texts:
+        for left, right in pairwise([END, *tokens_of(text)]):
+            pairs[words.index(left), words.index(right)] += 1
+    assert (class_pair_counts(pairs, classes, OPTIONS.classes) == model.class_pairs).all()
+    reached = likelihood(pairs, classes, OPTIONS.classes)
+    for word in range(1, len(words)):
+        for target in range(1, OPTIONS.classes):
+            moved = np.where(np.arange(len(words)) == word, target, classes)
+            assert likelihood(pairs, moved, OPTIONS.classes) <= reached + 1e-6
+
+
 def test_word_roles_are_recovered_and_predict_held_out_text(frame):
     docs = frame(numbered(sentences(seed, 30) for seed in range(20)), DOCS)
     model = train_class_model(docs, ClassModelOptions(classes=4, ending_groups=3, max_sweeps=20))
@@ -67,20 +109,35 @@ def test_scores_match_direct_computation(frame, as_if_large, common_words):
     training = [*ODD_TEXTS, *(prose(n, 60, 40) + " " + sentences(n, 5) for n in [1, 2, 3, 3])]
     model = train_class_model(frame(numbered(training), DOCS), OPTIONS)
 
-    def class_of(token):
-        return 0 if token == END else model.classes[model.units.of(pa.array([token]))[0]]
+    classes = {END: 0, **dict(bag(model.word_classes(), "word", "word_class").keys())}
+    units = {word: model.units.of(pa.array([word]))[0] for word in classes if word != END}
+
+    def group_shares(unit):
+        members = Counter(classes[word] for word in units if units[word] == unit)
+        members = members or Counter([model.ending_shares[unit - len(model.units)].argmax()])
+        return {own: count / members.total() for own, count in members.items()}
+
+    def shares(token):
+        if token in classes:
+            return {classes[token]: 1}
+        return group_shares(model.units.of(pa.array([token]))[0])
 
     counts = Counter(token for text in training for token in tokens_of(text))
-    chains = [[0, *map(class_of, tokens_of(text))] for text in training]
+    chains = [[0, *map(classes.get, tokens_of(text))] for text in training]
     moves = Counter(move for chain in chains for move in pairwise(chain))
     sizes = Counter(own for chain in chains for own in chain[1:])
-    slots = Counter([*map(class_of, counts), *model.classes[-OPTIONS.ending_groups :]])
+    slots = Counter(classes[token] for token in counts)
+    for unit in range(len(model.units))[-OPTIONS.ending_groups :]:
+        slots.update(group_shares(unit))
 
-    def probability(before, token):
-        own = class_of(token)
+    def step(before, own, token):
         emission = (counts[token] + 0.5) / (sizes[own] + 0.5 * slots[own])
         return (moves[before, own] + 0.5) / (sizes[before] + 0.5 * len(slots)) * emission
 
+    def probability(previous, token):
+        ways = product(shares(previous).items(), shares(token).items())
+        return sum(a * b * step(before, own, token) for (before, a), (own, b) in ways)
+
     texts = [*training, "Never SEEN before", prose(9, 200, 80)]
     scored = score_texts(frame(numbered(texts), DOCS), model, common_words).collect()
     assert len(scored) == len(texts)
@@ -88,7 +145,7 @@ def test_scores_match_direct_computation(frame, as_if_large, common_words):
     for row in scored:
         tokens = tokens_of(texts[row.doc_id])
         base = [(counts[token] + 1) / (counts.total() + len(counts) + 1) for token in tokens]
-        steps = [probability(class_of(a), b) for a, b in pairwise([END, *tokens])]
+        steps = [probability(a, b) for a, b in pairwise([END, *tokens])]
         assert (row.n_tokens, row.n_known) == (len(tokens), sum(x in counts for x in tokens))
         assert row.base_score == pytest.approx(sum(map(math.log10, base)))
         assert row.score == pytest.approx(sum(map(math.log10, steps)))
