@@ -48,8 +48,8 @@ def find_contamination(
     at their ends. The seed hashes of both sides are joined inside each task, and the words around
     every hit are then verified, so no document is shuffled. A phrase that many items and documents
     share is never tried pair by pair. A benchmark beyond one block takes one pass per block. An
-    item shorter than the window must occur whole and unchanged, and one shorter than every mask is
-    too short to tell and is never reported.
+    item shorter than the window is compared whole, with the same share of substitutions, so even an
+    item of one word flags every document that has that word.
 
     Null and empty texts, on either side, overlap nothing. Long texts are searched whole. An item is
     listed once however often it is repeated, and a null ``item_id`` is listed as null. Repeated

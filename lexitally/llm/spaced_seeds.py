@@ -36,6 +36,9 @@ class SeedOptions:
     A mask hashes the words at its 1s and ignores those at its 0s. The masks must be lossless:
     wherever the substitutions fall, one of them fits inside the window and avoids them all.
 
+    An item shorter than the window is compared whole, and the same share of its words, rounded
+    down, may differ: by default one of 7 to 12 words, and none of fewer.
+
     The other options never change the result. About ``block_bytes`` of benchmark text are indexed
     and broadcast at a time. A seed with more than ``crowd`` places on both sides is lengthened
     instead of having each pair of its places verified.
@@ -62,6 +65,10 @@ class SeedOptions:
         """The places that each mask hashes."""
         return [[n for n, bit in enumerate(mask.strip("0")) if bit == "1"] for mask in self.masks]
 
+    def allowed(self, spans: np.ndarray | int) -> np.ndarray | int:
+        """How many words may differ in a window, or in a shorter item, of so many words."""
+        return self.substitutions * spans // self.window
+
 
 @dataclass(frozen=True)
 class _Tokens:
@@ -119,13 +126,14 @@ class _Postings(NamedTuple):
 
 
 class _SeedTable:
-    """The places of one mask's hashes in the benchmark, behind a quick filter on their top bits."""
+    """The places of one mask's hashes in chosen items, behind a quick filter on their top bits."""
 
-    def __init__(self, items: _Tokens, seed: list[int], window: int):
+    def __init__(self, items: _Tokens, chosen: np.ndarray, seed: list[int], window: int):
         self.seed, self._window = seed, window
         hashes = pattern_hashes(items.hashes, seed)
         first, last = items.owners[: len(hashes)], items.owners[seed[-1] :]
-        places = items.distinct_places(np.flatnonzero((first == last) & (first >= 0)), window)
+        places = np.flatnonzero((first == last) & (first >= 0))
+        places = items.distinct_places(places[chosen[first[places]]], window)
         places = places[np.argsort(hashes[places])].astype(np.int32)
         self.places = _Postings(hashes[places], places)
         bits = max(len(places).bit_length() + 3, 22)
@@ -174,13 +182,18 @@ class SeedIndex:
     def __init__(self, item_ids: pa.Array, texts: pa.Array, options: SeedOptions):
         self.item_ids, self._options, self._window = item_ids, options, options.window
         self._items = _Tokens.of(texts, options.window)
-        self._tables = [_SeedTable(self._items, seed, options.window) for seed in options.seeds]
         lengths = np.bincount(self._items.owners + 1, minlength=len(texts) + 1)[1:]
         self._spans = np.minimum(lengths, options.window)
+        short = lengths < options.window
+        # With k substitutions, one of a short item's k + 1 equal parts is always left intact.
+        parts = short * (self._spans // (options.allowed(self._spans) + 1))
+        seeds = [(~short, seed) for seed in options.seeds]
+        seeds += [(parts == size, list(range(size))) for size in np.unique(parts[parts > 0])]
+        self._tables = [_SeedTable(self._items, *seeded, options.window) for seeded in seeds]
 
     def _needed(self, spans: np.ndarray | int) -> np.ndarray | int:
-        """How many words must agree: most of a window, but all of a shorter item."""
-        return spans - self._options.substitutions * (spans == self._window)
+        """How many words of a window, or of a shorter item, must agree."""
+        return spans - self._options.allowed(spans)
 
     def _verified(self, docs: _Tokens, in_docs: np.ndarray, in_items: np.ndarray) -> np.ndarray:
         """The overlaps where enough words agree in any window around a hit, at its alignment."""

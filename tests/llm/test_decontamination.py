@@ -71,9 +71,26 @@ def test_overlaps_match_trying_every_alignment(overlaps):
     assert overlaps(docs, items) == expected
 
 
-def test_short_items_must_occur_whole(overlaps):
-    nine, five = " ".join(PASSAGE[:9]), " ".join(PASSAGE[:5])
-    assert overlaps([f"so {nine}", changed([8]), five], [nine, five]) == {(0, 0)}
+@pytest.mark.parametrize("length", range(1, 13))
+def test_short_items_allow_the_same_share_of_substitutions(overlaps, length):
+    item, allowed = " ".join(PASSAGE[:length]), int(length >= 7)
+    for count in range(allowed + 2):
+        docs = [f"so {changed(x)}" for x in combinations(range(length), count)]
+        assert len(overlaps(docs, [item])) == (count <= allowed) * len(docs)
+
+
+def test_short_items_match_trying_every_alignment(overlaps):
+    docs = [prose(seed, 1 + seed % 40, vocabulary=3) for seed in range(150)]
+    items = [prose(-seed - 1_000, 1 + seed % 12, vocabulary=3) for seed in range(36)]
+
+    def aligned(doc, item):
+        words = item.split()
+        needed = len(words) - (len(words) >= 7)
+        here = windows([1, *doc.split(), 1], len(words))
+        return any(sum(map(eq, window, words)) >= needed for window in here)
+
+    expected = {(d, i) for d, doc in numbered(docs) for i, x in numbered(items) if aligned(doc, x)}
+    assert overlaps(docs, [*items, changed(())]) == expected
 
 
 def test_overlap_never_spans_two_texts(overlaps):
@@ -116,7 +133,8 @@ def test_documents_are_flagged_with_their_items(frame, block_bytes):
     items = [(5, first), (5, first), (3, second), (None, prose(3, 20)), *numbered(ODD_TEXTS)]
     disguised = " | ".join(f"“{word.upper()}”," for word in first.split())
     expected = {
-        **{text: [] for text in [*ODD_TEXTS[:6], prose(4, 500)]},
+        **{text: [] for text in [*ODD_TEXTS[:3], prose(4, 500)]},
+        **{ODD_TEXTS[n]: [n] for n in range(3, 6)},
         disguised: [5],
         f"{prose(5, 300_000)} {first}\n{' '.join(second.split()[100:113])}": [3, 5],
         prose(3, 20): [None],
