@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
+from pyspark.errors import SparkRuntimeException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lexitally.functions.patterns import scrub_passes
+from lexitally.functions.patterns import InvalidPatternError, scrub_passes
+from lexitally.operators.ordering import number_rows
 from lexitally.rules import WordList
 from lexitally.sources.text_folder import number_lines, scan_lines
 from lexitally.storage.paths import HIDDEN_PREFIXES, Location, SharedPath
@@ -61,10 +63,23 @@ def load_skip_patterns(spark: SparkSession, *paths: Location) -> tuple[str, ...]
 
 
 def skip_pattern_steps(spark: SparkSession, *paths: Location) -> DataFrame:
-    """Each ``pattern`` of the skip files with its ``step``, from 1, in the order they apply."""
-    patterns = load_skip_patterns(spark, *paths)
-    steps = [(pattern, step) for step, pattern in enumerate(patterns, 1)]
-    return spark.createDataFrame(steps, "pattern string, step bigint")
+    """Each ``pattern`` of the skip files with its ``step``, from 1, in the order they apply.
+
+    Patterns are checked and numbered in tasks. A missing file or bad pattern is an error.
+    """
+    if not paths:
+        return spark.createDataFrame([], "pattern string, step bigint")
+    lines = _read_lists(spark, *paths).select(F.col("line").alias("pattern"))
+    # This holds for every pattern that compiles, and fails the task for any other.
+    compiles = F.regexp_count(F.lit(""), F.col("pattern")) >= 0
+    patterns = lines.where(F.col("pattern") != "").distinct().where(compiles)
+    try:
+        return number_rows(patterns, ["pattern"], name="step")
+    except SparkRuntimeException as error:
+        if error.getCondition() != "INVALID_PARAMETER_VALUE.PATTERN":
+            raise
+        pattern = error.getMessageParameters()["value"]
+        raise InvalidPatternError(f"invalid skip pattern {pattern}") from error
 
 
 def stop_word_entries(spark: SparkSession, path: Location) -> DataFrame:

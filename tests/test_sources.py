@@ -230,6 +230,26 @@ def test_skip_pattern_steps_of_any_number_of_lines(spark, tmp_path):
     assert_same_rows(steps, [(" ", 1), (",", 2), ("Z", 3), ("\uffee", 4), ("😀", 5)])
 
 
+def test_skip_pattern_steps_are_numbered_without_fetching_them(spark, tmp_path, monkeypatch):
+    patterns = [f"p{number}+" for number in range(3_000)]
+    lists = {"a.txt": "\n".join(patterns).encode(), "b.txt": "\n".join(patterns[::7]).encode()}
+    _write(tmp_path, lists)
+    kind, fetched = type(spark.range(0)), []
+    collect = kind.collect
+    monkeypatch.setattr(kind, "collect", lambda rows: fetched.extend(got := collect(rows)) or got)
+    steps = skip_pattern_steps(spark, *(tmp_path / name for name in lists))
+    assert len(fetched) < 10
+    assert_same_rows(steps, [(pattern, n) for n, pattern in enumerate(sorted(patterns), 1)])
+
+
+def test_skip_pattern_steps_of_no_patterns_and_of_a_bad_one(spark, tmp_path):
+    _write(tmp_path, {"empty.txt": b"", "bad.txt": b"fine\n[a-\n"})
+    assert skip_pattern_steps(spark).isEmpty()
+    assert skip_pattern_steps(spark, tmp_path / "empty.txt").isEmpty()
+    with pytest.raises(InvalidPatternError, match=r"\[a-"):
+        skip_pattern_steps(spark, tmp_path / "bad.txt")
+
+
 def test_fingerprint_of_a_list_ignores_repeats_and_how_it_is_held(frame):
     words = [f"wörd{number}" for number in range(600)]
     twice = frame([(word,) for word in words * 2], "word string")
