@@ -15,15 +15,19 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lexitally.learning.features import inverse_doc_frequencies
-from lexitally.operators.lookups import join_lookup, join_many
+from lexitally.learning.sparse_products import pair_products, parts_for
+from lexitally.operators.lookups import join_counted, join_lookup
 from lexitally.operators.ordering import first_rows
-from lexitally.storage.scratch import materialize
+from lexitally.storage.scratch import materialize, source_bytes, tasks_for
 
 logger = logging.getLogger(__name__)
 
 _CENTRAL_ITEMS = 3
 _PROBE_ITEMS = 48
 
+# Stored weights take some twenty times their size while they are sorted.
+_BYTES_PER_TASK = 8 << 20
+
 
 def _as_other(vectors: DataFrame) -> DataFrame:
     return vectors.selectExpr("id AS other", "feature", "weight AS other_weight")
@@ -38,80 +42,141 @@ def _closest(similarities: DataFrame, k: int) -> DataFrame:
     return first_rows(similarities, [F.desc("similarity"), "other"], k, ["id"])
 
 
-def _indexed_pairs(
-    heaviest: DataFrame, champions: DataFrame, breadth: int, per_item: int
-) -> DataFrame:
-    """Each item's best matches between its ``breadth`` top features and their top items."""
-    within = F.col("rank") <= breadth
-    matches = join_lookup(heaviest.where(within), _as_other(champions.where(within)), "feature")
+def _indexed_pairs(heaviest: DataFrame, champions: DataFrame, per_item: int) -> DataFrame:
+    """Each item's best matches between its top features and their top items."""
+    listed = F.collect_list(F.struct("other", "other_weight")).alias("listed")
+    lists = _as_other(champions).groupBy("feature").agg(listed)
+    # The lists are unpacked only in the task of the item that asked, so no match is shuffled.
+    tasks = tasks_for(heaviest, _BYTES_PER_TASK // per_item)
+    asked = join_lookup(heaviest, lists, "feature").repartition(tasks, "id")
+    matches = asked.select("id", "weight", F.inline("listed"))
     return _closest(_dot_products(matches), per_item).select("id", "other")
 
 
-class _Space:
-    """Unit vectors as rows of numeric ``id``, ``feature`` and ``weight``."""
-
-    def __init__(self, weights: DataFrame):
-        self.items = materialize(
-            weights.groupBy("item")
-            .agg(F.sqrt(F.sum(F.pow("weight", 2))).alias("length"), F.count("*").alias("size"))
-            .withColumn("id", F.monotonically_increasing_id())
+def _packed(weights: DataFrame, features: DataFrame, tasks: int) -> DataFrame:
+    """A row for each ``part`` of each item, with its shared features as arrays, heaviest first."""
+    parts = weights.groupBy("item").agg(parts_for(F.count("*")).alias("parts"))
+    scaled = F.col("weight") * F.coalesce("scale", F.lit(1.0))
+    weight = F.col("weight").cast("double").alias("weight")
+    entry = F.struct((-scaled).alias("order"), "number", weight, "scale")
+    return (
+        join_counted(weights, features, "feature", "count", how="left")
+        .where(F.col("item").isNotNull())
+        .join(F.broadcast(parts.where("parts > 1")), "item", "left")
+        .fillna({"parts": 1, "number": 0})
+        .withColumn("part", F.col("number") % F.col("parts"))
+        .withColumn("is_shared", F.col("count") > 1)
+        .repartition(tasks, "item", "part")
+        .groupBy("item", "part", "parts")
+        .agg(
+            F.sqrt(F.sum(scaled * scaled)).alias("length"),
+            F.count("*").alias("size"),
+            # A feature of a single item adds to that item's length but to no similarity.
+            F.sort_array(F.collect_list(F.when(F.col("is_shared"), entry))).alias("entries"),
         )
-        # A feature of a single item adds to that item's length but to no similarity.
-        shared = (
-            weights.groupBy("feature")
-            .count()
-            .where(F.col("count") > 1)
-            .select("feature", F.monotonically_increasing_id().alias("feature_id"))
+        .selectExpr(
+            *("item", "part", "parts", "length", "size", "monotonically_increasing_id() AS id"),
+            *("entries.number AS features", "entries.weight AS values", "entries.scale AS scales"),
         )
-        self.vectors = materialize(
-            join_lookup(join_lookup(weights, shared, "feature"), self.items, "item").select(
-                "id",
-                F.col("feature_id").alias("feature"),
-                (F.col("weight") / F.col("length")).alias("weight"),
-                "size",
+    )
+
+
+def _entries(packed: DataFrame, depth: int | None = None) -> DataFrame:
+    """``id``, ``feature``, unit ``weight`` and ``scale``: all, or each row's first ``depth``."""
+    arrays = ["features", "values", "scales"]
+    if depth:
+        arrays = [F.slice(name, 1, depth).alias(name) for name in arrays]
+    return packed.select("id", "length", F.inline(F.arrays_zip(*arrays))).selectExpr(
+        "id", "features AS feature", "values * scales / length AS weight", "scales AS scale"
+    )
+
+
+class _Space:
+    """Unit vectors, stored as arrays and also seen as rows of ``id``, ``feature``, ``weight``."""
+
+    def __init__(self, weights: DataFrame, scales: DataFrame | None):
+        cores = weights.sparkSession.sparkContext.defaultParallelism
+        self._tasks = max(cores, source_bytes(weights) // _BYTES_PER_TASK)
+        features = weights.groupBy("feature").count()
+        if scales is None:
+            features = features.withColumn("scale", F.lit(1.0))
+        else:
+            features = features.join(scales, "feature")
+        self._features = materialize(features.withColumn("number", F.monotonically_increasing_id()))
+        packed = materialize(_packed(weights, self._features, self._tasks))
+        self.items = materialize(
+            packed.groupBy("item", "parts").agg(
+                F.min("id").alias("id"),
+                F.sqrt(F.sum(F.pow("length", 2))).alias("length"),
+                F.sum("size").alias("size"),
             )
         )
+        # Only the few items of several parts have an id and a length other than their row's.
+        whole = self.items.where("parts > 1").select("item", F.struct("id", "length").alias("all"))
+        self._packed = packed.join(F.broadcast(whole), "item", "left").withColumns(
+            {name: F.coalesce(F.col("all")[name], name) for name in ("id", "length")}
+        )
+        self.vectors = _entries(self._packed).drop("scale")
+
+    def heaviest(self, depth: int, among: DataFrame | None) -> DataFrame:
+        """The ``depth`` heaviest features of all items, or of those whose id is ``among``."""
+        leading = _entries(self._packed, depth).drop("scale")
+        if among is not None:
+            leading = leading.join(among, "id", "left_semi")
+        return materialize(first_rows(leading, [F.desc("weight"), "feature"], depth, ["id"]))
+
+    def champions(self, depth: int) -> DataFrame:
+        """Each feature's ``depth`` heaviest items."""
+        return first_rows(self.vectors, [F.desc("weight"), "id"], depth, ["feature"])
 
-    def postings(self, depth: int) -> tuple[DataFrame, DataFrame]:
-        """Each item's ``depth`` heaviest features and each feature's heaviest items, ranked."""
-        heaviest = first_rows(self.vectors, [F.desc("weight"), "feature"], depth, ["id"])
-        champions = first_rows(self.vectors, [F.desc("weight"), "id"], depth, ["feature"])
-        return materialize(heaviest), materialize(champions)
+    def _products(self, pairs: DataFrame, hosts: DataFrame) -> DataFrame:
+        """The ``similarity`` of unit vectors with ``hosts``, whose values include both scales.
+
+        Visitors thus travel with their plain weights, which are often small counts and pack well.
+        """
+        visitors = self._packed.select("id", "features", "values")
+        products = pair_products(pairs, visitors, hosts, self._tasks).join(self.items, "id")
+        return products.selectExpr("id", "other", "product / length AS similarity")
 
     def central_pairs(self) -> DataFrame:
         """Each item paired with the few items that are closest to the mean of all."""
-        sums = self.vectors.groupBy("feature").agg(F.sum("weight").alias("total"))
-        central = (
-            join_lookup(self.vectors, sums, "feature")
-            .groupBy("id")
-            .agg(F.sum(F.col("weight") * F.col("total")).alias("closeness"))
-            .orderBy(F.desc("closeness"), "id")
-            .take(_CENTRAL_ITEMS)
+        parts, mean = parts_for(F.lit(self._features.count())), F.lit(-1).cast("bigint")
+        sums = (
+            _entries(self._packed)
+            .groupBy("feature")
+            .agg(F.sum(F.col("weight") * F.col("scale")).alias("total"))
+            .groupBy(mean.alias("other"), (F.col("feature") % parts).alias("part"))
+            .agg(F.collect_list(F.struct("feature", "total")).alias("entries"))
+            .selectExpr("other", "part", "entries.feature AS features", "entries.total AS values")
         )
+        pairs = self.items.select("id", mean.alias("other"), parts.alias("parts"))
+        closeness = self._products(pairs, materialize(sums))
+        central = closeness.orderBy(F.desc("similarity"), "id").take(_CENTRAL_ITEMS)
         others = F.lit([row.id for row in central]).cast("array<bigint>")
         return self.items.select("id", F.explode(others).alias("other"))
 
     def similarities(self, pairs: DataFrame) -> DataFrame:
-        """The exact cosine, both ways, of each pair that shares a feature.
+        """The exact cosine, both ways, of each pair of different items that shares a feature.
 
         The smaller vector of a pair is looked up in the larger, so a huge item that is a candidate
-        for everyone is never copied.
+        for everyone is not copied for each.
         """
 
         def sized(name: str) -> DataFrame:
-            return self.items.select("id", F.struct("size", "id")).toDF(name, f"{name}_size")
+            sizes = self.items.select("id", F.struct("size", "id", "parts"))
+            return sizes.toDF(name, f"{name}_size")
 
-        ends = ("id_size", "other_size")
+        pairs, ends = pairs.where("id <> other"), ("id_size", "other_size")
         oriented = (
             join_lookup(pairs.join(sized("id"), "id"), sized("other"), "other")
-            .select(F.least(*ends)["id"].alias("id"), F.greatest(*ends)["id"].alias("other"))
+            .select(F.least(*ends).alias("smaller"), F.greatest(*ends).alias("larger"))
+            .selectExpr("smaller.id", "larger.id AS other", "larger.parts")
             .distinct()
         )
-        wanted = join_many(self.vectors, oriented, "id")
-        larger = _as_other(self.vectors).hint("merge")
-        products = _dot_products(wanted.join(larger, ["other", "feature"]))
+        factors = "zip_with(values, scales, (value, scale) -> value * scale * scale / length)"
+        hosts = self._packed.selectExpr("id AS other", "part", "features", f"{factors} AS values")
         both_ways = F.stack(F.lit(2), "id", "other", "other", "id").alias("id", "other")
-        return products.select(both_ways, "similarity")
+        return self._products(oriented, hosts).select(both_ways, "similarity")
 
     def exact_for_probes(self, k: int) -> DataFrame:
         """The true ``k`` nearest of a fixed number of pseudo-random items."""
@@ -133,7 +198,12 @@ def _quality(found: DataFrame, exact: DataFrame) -> float:
 
 
 def nearest_neighbours(
-    weights: DataFrame, k: int, min_quality: float = 0.88, breadth: int = 24, widenings: int = 4
+    weights: DataFrame,
+    k: int,
+    min_quality: float = 0.88,
+    breadth: int = 24,
+    widenings: int = 4,
+    scales: DataFrame | None = None,
 ) -> DataFrame:
     """``item``, ``rank``, ``neighbour`` and exact cosine ``similarity``, up to ``k`` per item.
 
@@ -142,15 +212,18 @@ def nearest_neighbours(
     what their true nearest neighbours give. No pair is scored twice, and an item is left alone
     once two passes in a row have not improved it. The work per item is bounded by ``widenings``;
     a warning is logged if they do not suffice.
+
+    ``scales``, if given, has every ``feature`` with a positive ``scale`` for its weights.
     """
     if not 0 <= min_quality < 1:
         raise ValueError("min_quality must be at least 0 and below 1")
-    space = _Space(weights)
+    space = _Space(weights, scales)
     exact = space.exact_for_probes(k)
-    heaviest, champions = space.postings(breadth << widenings)
-    scored = exact.limit(0).withColumnRenamed("rank", "step")
+    scored, gaining = exact.limit(0).withColumnRenamed("rank", "step"), None
     for step in range(widenings + 1):
-        pairs = _indexed_pairs(heaviest, champions, breadth << step, (k + _CENTRAL_ITEMS) << step)
+        heaviest = space.heaviest(breadth << step, gaining)
+        champions = space.champions(breadth << step)
+        pairs = _indexed_pairs(heaviest, champions, (k + _CENTRAL_ITEMS) << step)
         if step:
             pairs = pairs.join(scored, ["id", "other"], "left_anti")
         else:
@@ -162,8 +235,8 @@ def nearest_neighbours(
         logger.info("neighbour search at breadth %d reached quality %.3f", breadth << step, quality)
         if quality >= min_quality:
             break
-        gaining = found.where(F.col("step") >= step - 1)
-        heaviest = materialize(heaviest.join(gaining, "id", "left_semi")) if step else heaviest
+        if step:
+            gaining = found.where(F.col("step") >= step - 1).join(heaviest, "id", "left_semi")
     else:
         logger.warning("the neighbour search stayed below %.2f; raise its breadth", min_quality)
     names = space.items.select(F.col("id").alias("other"), F.col("item").alias("neighbour"))
@@ -174,6 +247,7 @@ def nearest_neighbours(
 def related_docs(doc_counts: DataFrame, k: int = 5) -> DataFrame:
     """``doc``, ``other_doc`` and the cosine ``similarity`` of their full tf-idf vectors."""
     doc_counts = materialize(doc_counts)
-    weighted = join_lookup(doc_counts, inverse_doc_frequencies(doc_counts), "word")
-    weights = weighted.selectExpr("doc AS item", "word AS feature", "cnt * idf AS weight")
-    return nearest_neighbours(weights, k).drop("rank").toDF("doc", "other_doc", "similarity")
+    weights = doc_counts.selectExpr("doc AS item", "word AS feature", "cnt AS weight")
+    scales = inverse_doc_frequencies(doc_counts).toDF("feature", "scale")
+    found = nearest_neighbours(weights, k, scales=scales)
+    return found.drop("rank").toDF("doc", "other_doc", "similarity")

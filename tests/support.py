@@ -8,12 +8,16 @@ import math
 import re
 import string
 from collections import Counter
+from collections.abc import Iterator
+from contextlib import contextmanager
 from datetime import datetime, timedelta, timezone
 from pathlib import Path
+from unittest.mock import patch
 
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
+from pyspark.sql import DataFrameWriter
 
 from lexitally import ASCII_PUNCTUATION, WordList, WordRules
 from lexitally.sources.tables import SCHEMAS
@@ -140,3 +144,16 @@ def joined_parts(folder: Path) -> str:
 def physical_plan(result) -> str:
     """The plan that Spark would run."""
     return result._jdf.queryExecution().executedPlan().toString()
+
+
+@contextmanager
+def written_plans() -> Iterator[list[str]]:
+    """Collect the physical plan of each Parquet table that is written inside the block."""
+    plans, write = [], DataFrameWriter.parquet
+
+    def recorded(writer, *args, **options):
+        plans.append(physical_plan(writer._df))
+        write(writer, *args, **options)
+
+    with patch.object(DataFrameWriter, "parquet", recorded):
+        yield plans
