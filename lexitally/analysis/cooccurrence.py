@@ -16,7 +16,7 @@ from lexitally.operators.ordering import first_rows
 from lexitally.operators.ranking import DEFAULT_TOP
 from lexitally.operators.tokens import line_words
 from lexitally.rules import WordRules
-from lexitally.storage.scratch import materialize
+from lexitally.storage.scratch import in_bounded_tasks, materialize
 
 
 def _runs(lines: DataFrame, rules: WordRules, length: int, keep_gaps: bool) -> DataFrame:
@@ -32,13 +32,14 @@ def phrase_counts(lines: DataFrame, rules: WordRules, sizes: Sequence[int] = (2,
     for n in sizes:
         parts = [part for step in range(n) for part in (F.lit(" "), F.col("run")[step])]
         phrases.append(F.struct(F.lit(n).alias("n"), F.concat(*parts[1:]).alias("phrase")))
-    return (
+    counts = (
         _runs(lines, rules, max(sizes), keep_gaps=True)
         .select(F.inline(F.array(*phrases)))
         .where(F.col("phrase").isNotNull())
         .groupBy("n", "phrase")
         .agg(F.count("*").alias("cnt"))
     )
+    return in_bounded_tasks(counts, expansion=len(sizes))
 
 
 def top_phrases(phrases: DataFrame, k: int = DEFAULT_TOP) -> DataFrame:
@@ -67,9 +68,10 @@ def pair_counts(
     )
     ends = F.when(is_diagonal, F.array("low")).otherwise(F.array("low", "high"))
     partner = F.when(F.col("word") == F.col("low"), F.col("high")).otherwise(F.col("low"))
-    return unordered.withColumn("word", F.explode(ends)).select(
+    both_ways = unordered.withColumn("word", F.explode(ends)).select(
         "word", partner.alias("partner"), "pair_cnt"
     )
+    return in_bounded_tasks(both_ways, expansion=distance)
 
 
 def collocates(

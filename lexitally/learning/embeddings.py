@@ -15,17 +15,16 @@ from functools import partial
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from lexitally.learning.features import hashed_index, sparse_rows
 from lexitally.learning.matrices import summed_matrix
 from lexitally.operators.counts import total_count
-from lexitally.operators.lookups import join_lookup
 from lexitally.operators.ordering import first_rows, number_rows
 from lexitally.operators.ranking import top_k
 from lexitally.session import share_package
-from lexitally.storage.scratch import materialize, tasks_for
+from lexitally.storage.scratch import in_bounded_tasks, materialize, tasks_for
 
 logger = logging.getLogger(__name__)
 
@@ -33,6 +32,7 @@ Batches = Iterator[pd.DataFrame]
 
 _SIGNATURE_BITS = 48
 _PROBE_WORDS = 200
+_BLOCKS_PER_STRETCH = 16
 _CANDIDATES = "word string, neighbour string, similarity double"
 
 
@@ -43,11 +43,14 @@ def _context_profiles(pairs: DataFrame, contexts: int, pools: int) -> DataFrame:
     common = F.broadcast(top_k(totals, contexts).selectExpr("word AS partner", "rank"))
     column = F.coalesce(F.col("rank") - 1, contexts + hashed_index("partner", pools))
     cells = pairs.join(common, "partner", "left").groupBy("word", column.alias("column"))
-    cells = materialize(cells.agg(F.sum("pair_cnt").alias("pair_cnt")))
+    cells = materialize(in_bounded_tasks(cells.agg(F.sum("pair_cnt").alias("pair_cnt"))))
     shares = cells.groupBy("column").agg((F.sum("pair_cnt") / total_count(totals)).alias("share"))
     information = F.ln(F.col("pair_cnt") / (F.col("cnt") * F.col("share")))
-    entries = join_lookup(cells, totals, "word").join(F.broadcast(shares), "column")
-    return sparse_rows(entries, "word", F.col("column"), F.greatest(information, F.lit(0)))
+    # A word has one cell per column at most, so its total comes from the shuffle that gathers them.
+    total = F.sum("pair_cnt").over(Window.partitionBy("word"))
+    entries = cells.withColumn("cnt", total).join(F.broadcast(materialize(shares)), "column")
+    profiles = sparse_rows(entries, "word", F.col("column"), F.greatest(information, F.lit(0)))
+    return in_bounded_tasks(profiles)
 
 
 def _unit_rows(matrix: np.ndarray) -> np.ndarray:
@@ -129,30 +132,45 @@ def _nearest_among(asking: pd.DataFrame, offered: pd.DataFrame, k: int) -> pd.Da
 
 
 def _block_candidates(
-    embeddings: DataFrame, k: int, orderings: range, block_size: int, seed: int
+    embeddings: DataFrame, bars: DataFrame, k: int, orderings: range, block_size: int, seed: int
 ) -> DataFrame:
-    """Compare each block of each ordering with itself and the near halves of its two neighbours."""
+    """Compare each block of each ordering with itself and the near halves of its two neighbours.
 
-    def within_block(block: pd.DataFrame) -> pd.DataFrame:
-        block = block.sort_values("place")
-        asking = block[block["place"] // block_size == block["block"]]
-        return _nearest_among(asking, block, k) if len(asking) else pd.DataFrame()
+    Consecutive blocks travel as one stretch, so only the vectors at its ends are sent twice. A
+    candidate below its word's ``bar``, the last of the ``k`` found so far, is not passed on.
+    """
+    stretch_size = block_size * _BLOCKS_PER_STRETCH
+
+    def within_block(stretch: pd.DataFrame, block: int) -> pd.DataFrame:
+        inside = stretch["place"] / block_size - block
+        asking = stretch[inside.between(0, 1, "left")]
+        found = _nearest_among(asking, stretch[inside.between(-0.5, 1.5, "left")], k)
+        return found[found["similarity"] >= found["word"].map(asking.groupby("word")["bar"].min())]
+
+    def within_stretch(stretch: pd.DataFrame) -> pd.DataFrame:
+        stretch = stretch.sort_values("place")
+        own = stretch["place"][stretch["place"] // stretch_size == stretch["stretch"]]
+        found = [within_block(stretch, block) for block in (own // block_size).unique()]
+        return pd.concat(found) if found else pd.DataFrame()
 
     sign = partial(_signed, orderings=orderings, seed=seed)
     signed = embeddings.mapInPandas(sign, "word string, ordering int, signature bigint")
     placed = number_rows(materialize(signed), ["signature", "word"], ["ordering"], "place")
-    blocks = (F.floor(F.col("place") / block_size + half) for half in (-0.5, 0.5))
+    ends = (F.floor((F.col("place") + half * block_size) / stretch_size) for half in (-0.5, 0.5))
+    barred = embeddings.join(bars.hint("merge"), "word", "left").fillna({"bar": 0})
     return (
-        placed.join(embeddings.hint("merge"), "word")
-        .withColumn("block", F.explode(F.array(*blocks)))
-        .repartition(len(orderings) * tasks_for(embeddings), "ordering", "block")
-        .groupBy("ordering", "block")
-        .applyInPandas(within_block, _CANDIDATES)
+        placed.join(barred.hint("merge"), "word")
+        .withColumn("stretch", F.explode(F.array_distinct(F.array(*ends))))
+        .repartition(len(orderings) * tasks_for(embeddings), "ordering", "stretch")
+        .groupBy("ordering", "stretch")
+        .applyInPandas(within_stretch, _CANDIDATES)
     )
 
 
 def _best(candidates: DataFrame, k: int) -> DataFrame:
-    distinct = candidates.groupBy("word", "neighbour").agg(F.max("similarity").alias("similarity"))
+    # A word has few candidates, so one shuffle by word serves both to merge and to rank them.
+    by_pair = candidates.repartition("word").groupBy("word", "neighbour")
+    distinct = by_pair.agg(F.max("similarity").alias("similarity"))
     return materialize(first_rows(distinct, [F.desc("similarity"), "neighbour"], k, ["word"]))
 
 
@@ -189,9 +207,12 @@ def nearest_words(
     exact = materialize(_exact_for_probes(embeddings, k))
     wanted = total_count(exact)
     found = embeddings.sparkSession.createDataFrame([], _CANDIDATES)
+    bars = found.selectExpr("word", "similarity AS bar")
     for done in range(0, max_passes * orderings, orderings):
-        fresh = _block_candidates(embeddings, k, range(done, done + orderings), block_size, seed)
+        tried = range(done, done + orderings)
+        fresh = _block_candidates(embeddings, bars, k, tried, block_size, seed)
         found = _best(found.drop("rank").unionByName(fresh), k)
+        bars = found.where(F.col("rank") == k).selectExpr("word", "similarity AS bar")
         hits = found.join(F.broadcast(exact), "word").where("similarity > least - 1e-8").count()
         logger.info("%d orderings found %d of %d true neighbours", done + orderings, hits, wanted)
         if hits >= min_recall * wanted:
