@@ -6,6 +6,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lexitally.operators.counts import doc_frequencies, number_of_docs
+from lexitally.operators.lookups import hot_keys
+from lexitally.storage.scratch import materialize, tasks_for
+
+# Stored weights take some twenty times their size while they are summed.
+_BYTES_PER_TASK = 8 << 20
 
 
 def inverse_doc_frequencies(doc_counts: DataFrame, one_doc_in: int | None = None) -> DataFrame:
@@ -51,8 +56,17 @@ def hashed_index(word: Column | str, width: int) -> Column:
 def hashed_rows(weights: DataFrame, width: int) -> DataFrame:
     """Each ``doc`` as :func:`sparse_rows` of every ``word``'s ``weight`` at its hashed index.
 
-    Every word counts, yet no row is longer than ``width``, however large the document.
+    Every word counts, yet no row is longer than ``width``, however large the document. Large
+    documents are first reduced to that width in parallel; all others are shuffled only once.
     """
-    indexed = weights.groupBy("doc", hashed_index("word", width).alias("index"))
-    summed = indexed.agg(F.sum("weight").alias("weight"))
-    return sparse_rows(summed, "doc", F.col("index"), F.col("weight"))
+
+    def summed(entries: DataFrame) -> DataFrame:
+        return entries.groupBy("doc", "index").agg(F.sum("weight").alias("weight"))
+
+    weights = materialize(weights)
+    indexed = weights.select("doc", hashed_index("word", width).alias("index"), "weight")
+    large = F.broadcast(hot_keys(weights, "doc"))
+    reduced = summed(indexed.join(large, "doc", "left_semi"))
+    entries = indexed.join(large, "doc", "left_anti").unionByName(reduced)
+    gathered = entries.repartition(tasks_for(weights, _BYTES_PER_TASK), "doc")
+    return sparse_rows(summed(gathered), "doc", F.col("index"), F.col("weight"))

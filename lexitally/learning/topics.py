@@ -19,16 +19,19 @@ from pyspark.sql import functions as F
 from lexitally.learning.features import hashed_index, hashed_rows, reliability
 from lexitally.learning.matrices import summed_matrix
 from lexitally.operators.counts import doc_frequencies, number_of_docs
-from lexitally.operators.lookups import join_lookup
+from lexitally.operators.lookups import join_counted, join_lookup
 from lexitally.operators.ordering import first_rows
 from lexitally.session import share_package
-from lexitally.storage.scratch import materialize, tasks_for
+from lexitally.storage.scratch import materialize
 
 # What the priors add to each topic of a document, and to each feature of a topic.
 _MIX_PRIOR = 0.1
 _FEATURE_PRIOR = 1e-3
 _MIX_STEPS = 12
 
+# Documents are worked on together while their probabilities fit a processor's cache.
+_ENTRIES_PER_GROUP = 2_048
+
 _WORDS_SCHEMA = "topic_id int, rank int, word string, weight double"
 _MIXES_SCHEMA = "doc string, topic_id int, share double"
 
@@ -49,22 +52,43 @@ class Topics(NamedTuple):
 
 
 def _infer_mix(counts: np.ndarray, probable: np.ndarray) -> np.ndarray:
-    """A document's ``mix[model, 1, topic]``, given ``probable[model, topic, its features]``."""
-    mix = np.ones((len(probable), 1, probable.shape[1]))
+    """Each document's ``mix[..., 1, topic]``, given ``probable[..., topic, its features]``."""
+    mix = np.ones((*probable.shape[:-2], 1, probable.shape[-2]))
     for _ in range(_MIX_STEPS):
-        mix = mix * (counts / (mix @ probable) @ probable.swapaxes(1, 2)) + _MIX_PRIOR
-    return mix / mix.sum(axis=2, keepdims=True)
+        mix = mix * (counts / (mix @ probable) @ probable.swapaxes(-2, -1)) + _MIX_PRIOR
+    return mix / mix.sum(axis=-1, keepdims=True)
+
+
+def _in_groups(docs: pd.DataFrame) -> Iterator[list[tuple[np.ndarray, np.ndarray]]]:
+    """The documents' indices and counts, in groups of similar length with the longest first."""
+    rows = sorted(zip(docs["indices"], docs["values"], strict=True), key=lambda row: -len(row[0]))
+    start = 0
+    while start < len(rows):
+        stop = start + max(1, _ENTRIES_PER_GROUP // max(len(rows[start][0]), 1))
+        yield rows[start:stop]
+        start = stop
 
 
 def _expected_counts(docs: pd.DataFrame, models: np.ndarray) -> np.ndarray:
     """A row per model and topic: expected counts by feature, then the model's log-likelihood."""
-    sums = np.zeros((models.shape[2] + 1, *models.shape[:2]))
-    for indices, counts in zip(docs["indices"], docs["values"], strict=True):
-        probable = models[:, :, indices]
-        mix = _infer_mix(counts, probable)
-        explained = mix @ probable
-        sums[indices] += (mix.swapaxes(1, 2) * probable * (counts / explained)).transpose(2, 0, 1)
-        sums[-1] += np.log(explained) @ counts
+    by_feature = np.ascontiguousarray(models.transpose(2, 0, 1))
+    sums = np.zeros((len(by_feature) + 1, *models.shape[:2]))
+    for group in _in_groups(docs):
+        # Shorter documents are padded with counts of zero, which add nothing to any sum.
+        places = np.zeros((len(group), len(group[0][0])), np.intp)
+        counts = np.zeros((len(group), 1, 1, places.shape[1]))
+        for row, (indices, values) in enumerate(group):
+            places[row, : len(indices)], counts[row, ..., : len(indices)] = indices, values
+        probable = np.ascontiguousarray(by_feature.take(places, axis=0).transpose(0, 2, 3, 1))
+        mixes = _infer_mix(counts, probable)
+        explained = mixes @ probable
+        # With each model's mix in columns of its own, one product serves all models.
+        apart = (mixes * np.eye(len(models))[:, :, None]).reshape(len(group), len(models), -1)
+        shares = (counts / explained)[:, :, 0].swapaxes(1, 2) @ apart
+        for (indices, _), share in zip(group, shares, strict=True):
+            sums[indices] += share[: len(indices)].reshape(-1, *models.shape[:2])
+        sums[-1] += (np.log(explained) * counts).sum(axis=(0, 3))
+    sums[:-1] *= by_feature
     return sums.reshape(len(sums), -1).T
 
 
@@ -127,10 +151,10 @@ def learn_topics(
     if not (docs := number_of_docs(doc_counts)):
         return Topics(*(spark.createDataFrame([], ddl) for ddl in (_WORDS_SCHEMA, _MIXES_SCHEMA)))
     weight = F.col("cnt") * reliability(docs) * (1 - F.col("doc_cnt") / (docs + 1))
-    spread = join_lookup(doc_counts, doc_frequencies(doc_counts), "word", sizes="doc_cnt")
+    spread = join_counted(doc_counts, doc_frequencies(doc_counts), "word", "doc_cnt")
     weights = materialize(spread.select("doc", "word", weight.alias("weight")))
     share_package(spark)
-    rows = materialize(hashed_rows(weights, features).repartition(tasks_for(weights), "doc"))
+    rows = materialize(hashed_rows(weights, features))
     model = _fit(rows, (starts, topics, features), steps, seed)
     mixes = rows.mapInPandas(partial(_mixes, model=model), "doc string, mix array<double>")
     shares = mixes.select("doc", F.posexplode("mix").alias("topic_id", "share"))
