@@ -19,8 +19,9 @@ def _transitions(links: DataFrame, nodes: DataFrame) -> DataFrame:
 
     Each node also has a link to itself, without a share, along which it keeps its last scores.
     """
-    targets = nodes.select(F.col("word").alias("partner"), F.col("node").alias("target"))
-    flows = join_lookup(join_lookup(links, nodes, "word"), targets, "partner").select(
+    targets = nodes.selectExpr("word AS partner", "node AS target", "neighbours AS sources")
+    numbered = join_lookup(links, nodes, "word", sizes="neighbours").drop("word", "neighbours")
+    flows = join_lookup(numbered, targets, "partner", sizes="sources").select(
         "node", "target", (F.col("pair_cnt") / F.col("strength")).alias("share")
     )
     loops = nodes.select("node", F.col("node").alias("target"))
@@ -38,7 +39,9 @@ class _Network:
             transitions = with_one_salt(transitions, hubs, "node")
             self._key.append("_salt")
         partitions = shuffle_partitions(transitions.sparkSession)
-        self._transitions = transitions.repartition(partitions, *self._key)
+        # In order of target, a step adds to each sum in turn instead of all over a large table.
+        by_node = transitions.repartition(partitions, *self._key)
+        self._transitions = by_node.sortWithinPartitions("target")
 
     def __enter__(self) -> _Network:
         self._transitions.persist(StorageLevel.MEMORY_AND_DISK_DESER).count()
