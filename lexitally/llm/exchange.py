@@ -6,8 +6,13 @@ class pairs, less twice that sum over the counts of classes.
 
 from __future__ import annotations
 
+from itertools import pairwise
+
 import numpy as np
 
+# Nearly all of a rare word's counts of neighbours by class are at most this.
+_SMALL_COUNT = 3
+
 
 def _n_log_n(counts: np.ndarray) -> np.ndarray:
     return counts * np.log(np.maximum(counts, 1))
@@ -85,6 +90,26 @@ def improve_classes(
     return classes
 
 
+def _summed_growth(cells: np.ndarray, counts: np.ndarray) -> np.ndarray:
+    """For each word and class, the growth of ``cells[n, class]`` by ``counts[word, n]`` over all n.
+
+    Each small count takes one matrix product. The others repeat, so few logarithms are needed.
+    """
+    gains = (counts == 1).astype(float) @ _growth(cells, 1)
+    words = np.flatnonzero((counts > 1).any(axis=1))
+    counts = counts[words]
+    more = sum((counts == n).astype(float) @ _growth(cells, n) for n in range(2, _SMALL_COUNT + 1))
+    others, rows = np.nonzero(counts.T > _SMALL_COUNT)
+    cases = counts[rows, others].astype(np.int64) * len(cells) + others
+    cases, places = np.unique(cases, return_inverse=True)
+    added, own = np.divmod(cases, len(cells))
+    grown = _n_log_n(cells[own] + added[:, None]) - _n_log_n(cells)[own]
+    for start, stop in pairwise(np.searchsorted(others, np.arange(len(cells) + 1))):
+        more[rows[start:stop]] += grown[places[start:stop]]
+    gains[words] += more
+    return gains
+
+
 def best_classes(
     joint: np.ndarray, old: np.ndarray, after: np.ndarray, before: np.ndarray, loops: np.ndarray
 ) -> np.ndarray:
@@ -94,7 +119,8 @@ def best_classes(
     it follows itself. Class 0 is never chosen, and ties leave a word in its ``old`` class.
     """
     words, inner, totals = np.arange(len(old)), joint.diagonal(), joint.sum(axis=1)
-    sizes, gains = after.sum(axis=1) + loops, np.zeros(after.shape)
+    sizes = after.sum(axis=1) + loops
+    gains = _summed_growth(joint.T, after) + _summed_growth(joint, before)
 
     def add(cells: np.ndarray, counts: np.ndarray, weight: int = 1) -> None:
         # Most counts are zero and the others repeat, so few logarithms are needed.
@@ -102,9 +128,6 @@ def best_classes(
         values, places = np.unique(counts[rows], return_inverse=True)
         gains[rows] += (weight * _growth(cells, values[:, None]))[places]
 
-    for other in range(len(joint)):
-        add(joint[:, other], after[:, other])
-        add(joint[other], before[:, other])
     add(inner, loops)
     add(totals, sizes, -2)
 

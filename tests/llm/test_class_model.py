@@ -6,11 +6,13 @@ import math
 import random
 from collections import Counter
 from itertools import pairwise, product
+from unittest.mock import patch
 
 import numpy as np
 import pyarrow as pa
 import pytest
 
+from lexitally.llm import exchange
 from lexitally.llm.class_model import ClassModelOptions, score_texts, train_class_model
 from lexitally.llm.exchange import best_classes, class_pair_counts, exchange_classes
 from tests.llm.texts import DOCS, ODD_TEXTS, ascii_lower, bag, numbered, prose, words_of
@@ -59,6 +61,19 @@ def test_best_classes_match_trying_every_move(seed):
         assert tried[best[unit]] == pytest.approx(max(tried[1:]), abs=1e-6)
 
 
+def test_more_classes_take_no_more_passes_of_logarithms():
+    def passes(n_classes):
+        chance = np.random.default_rng(0)
+        pairs = chance.poisson(0.5, (90, 90)) * (1 - np.eye(90))
+        classes = np.arange(90) % n_classes
+        members, joint = np.eye(n_classes)[classes], class_pair_counts(pairs, classes, n_classes)
+        with patch.object(exchange, "_n_log_n", wraps=exchange._n_log_n) as logarithms:
+            best_classes(joint, classes, pairs @ members, pairs.T @ members, np.zeros(90))
+        return logarithms.call_count
+
+    assert passes(32) == passes(4)
+
+
 def test_rare_words_with_one_ending_choose_their_own_classes(frame):
     nouns = [*(f"noun{n}er" for n in range(1_400)), "long" * 20 + "er"]
     verbs = [f"verb{n}er" for n in range(1_400)]
