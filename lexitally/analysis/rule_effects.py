@@ -13,7 +13,7 @@ from lexitally.operators.counts import doc_sizes, word_counts
 from lexitally.operators.lookups import join_lookup
 from lexitally.operators.tokens import all_tokens, line_tokens
 from lexitally.rules import WordList, WordRules
-from lexitally.storage.scratch import materialize
+from lexitally.storage.scratch import in_bounded_tasks, materialize
 
 
 def filter_funnel(lines: DataFrame, rules: WordRules) -> DataFrame:
@@ -45,7 +45,7 @@ def stop_word_hits(lines: DataFrame, stop_words: DataFrame, rules: WordRules) ->
     ``removed`` is 0 for an entry whose hits the number or length filter would drop anyway.
     """
     flagged = WordList.from_table(stop_words).flag(
-        word_counts(all_tokens(lines, rules), ["doc"]), "listed"
+        in_bounded_tasks(word_counts(all_tokens(lines, rules), ["doc"])), "listed"
     )
     hits = (
         flagged.where("listed")

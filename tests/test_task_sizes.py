@@ -5,6 +5,7 @@ from __future__ import annotations
 import pytest
 
 from lexitally import count_words
+from lexitally.jobs.top_words import count_input_words
 from lexitally.session import shuffle_partitions
 from lexitally.sources import tables
 from lexitally.storage import scratch
@@ -27,11 +28,12 @@ def stored_lines(spark, tmp_path, monkeypatch):
     return store
 
 
-def test_rows_counted_by_one_task_do_not_grow_with_the_text(spark, stored_lines):
+@pytest.mark.parametrize("count", [count_words, count_input_words])
+def test_rows_counted_by_one_task_do_not_grow_with_the_text(spark, stored_lines, count):
     cores, partitions = spark.sparkContext.defaultParallelism, shuffle_partitions(spark)
     for docs in (100 * cores, 400 * cores):
         lines = stored_lines(docs)
-        counts = count_words(lines, RULES, ["doc"])
+        counts = count(lines, RULES, ["doc"])
         expected = [(doc, *x) for doc, _ in lines.collect() for x in (("king", 2), ("queen", 1))]
         assert_same_rows(counts, expected)
         by_task = scratch.materialize(counts).groupBy("_metadata.file_name").count()
