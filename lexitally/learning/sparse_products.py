@@ -21,7 +21,7 @@ from lexitally.storage.scratch import materialize
 FEATURES_PER_PART = 1 << 18
 _VISITORS_PER_PART = 1 << 12
 
-_MEETING = ("other", "part", "_salt")
+_MEETING = ("other", "part", "copy")
 
 
 def parts_for(size: Column) -> Column:
@@ -45,7 +45,7 @@ def _cut_like_hosts(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatc
         order = np.argsort(pieces, kind="stable")
         starts = np.flatnonzero(np.diff(pieces[order], prepend=-1))
         pieces, bounds = pieces[order[starts]], pa.array(np.append(starts, len(order)), pa.int32())
-        columns = {name: batch[name].take(pieces >> 32) for name in ("id", "other", "_salt")}
+        columns = {name: batch[name].take(pieces >> 32) for name in ("id", "other", "copy")}
         columns["part"] = pieces & 0xFFFFFFFF
         columns["features"] = pa.ListArray.from_arrays(bounds, features[order])
         columns["values"] = pa.ListArray.from_arrays(bounds, values[order])
@@ -82,12 +82,12 @@ def pair_products(pairs: DataFrame, visitors: DataFrame, hosts: DataFrame, tasks
     pairs = materialize(pairs)
     copies = F.ceil(F.count("*") / F.max("parts") / _VISITORS_PER_PART).cast("int")
     popular = pairs.groupBy("other").agg(copies.alias("_salts")).where("_salts > 1")
-    pairs = with_one_salt(pairs, popular, "other")
+    pairs = with_one_salt(pairs, popular, "other").withColumnRenamed("_salt", "copy")
     visits = join_many(visitors, pairs, "id").mapInArrow(
         _cut_like_hosts,
-        "id long, other long, _salt int, part long, features array<long>, values array<double>",
+        "id long, other long, copy int, part long, features array<long>, values array<double>",
     )
-    visited = pairs.select("other", "_salt").distinct()
+    visited = pairs.select("other", "copy").distinct()
     return (
         hosts.where(F.size("features") > 0)
         .join(visited.hint("shuffle_hash"), "other")
