@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from lexitally.operators.counts import count_spectrum, doc_sizes
@@ -16,7 +16,7 @@ from lexitally.operators.lookups import join_lookup
 from lexitally.operators.ordering import running_totals
 from lexitally.operators.ranking import DEFAULT_TOP, ranked_spectrum
 from lexitally.session import shuffle_partitions
-from lexitally.storage.scratch import materialize
+from lexitally.storage.scratch import in_bounded_tasks, materialize
 
 COVERAGE_PERCENTS = (50, 80, 90, 95, 99)
 
@@ -54,18 +54,20 @@ def coverage(counts: DataFrame, percents: Sequence[int] = COVERAGE_PERCENTS) ->
     )
 
 
+def _new_words(doc_words: DataFrame, first_doc: Column) -> DataFrame:
+    """Each ``doc`` with ``new_words``, the number of words whose ``first_doc`` it is."""
+    # To take the least of strings, Spark sorts all of a task's rows.
+    firsts = in_bounded_tasks(doc_words.groupBy("word").agg(first_doc.alias("doc")).select("doc"))
+    return firsts.groupBy("doc").agg(F.count("*").alias("new_words"))
+
+
 def growth(doc_counts: DataFrame, catalog: DataFrame) -> DataFrame:
     """The words that each document adds, reading by ``written_year`` (unknown last), then name."""
     doc_counts = materialize(doc_counts)
     years = materialize(catalog.select("doc", "written_year"))
     place = F.struct(F.col("written_year").isNull().alias("undated"), "written_year", "doc")
-    new_words = (
-        join_lookup(doc_counts.select("doc", "word"), years, "doc", how="left")
-        .groupBy("word")
-        .agg(F.min(place)["doc"].alias("doc"))
-        .groupBy("doc")
-        .agg(F.count("*").alias("new_words"))
-    )
+    dated = join_lookup(doc_counts.select("doc", "word"), years, "doc", how="left")
+    new_words = _new_words(dated, F.min(place)["doc"])
     docs = doc_sizes(doc_counts).join(new_words, "doc", "left").fillna(0).join(years, "doc", "left")
     totals = {
         "pos": F.lit(1),
@@ -85,9 +87,10 @@ def heaps_fit(doc_counts: DataFrame, growth_factor: int = 10) -> DataFrame:
     times as large. There is no row if the vocabulary never grows.
     """
     doc_counts = materialize(doc_counts)
-    new_words = doc_counts.groupBy("word").agg(F.min("doc").alias("doc")).groupBy("doc").count()
+    new_words = _new_words(doc_counts, F.min("doc"))
     docs = doc_sizes(doc_counts).join(new_words, "doc", "left").fillna(0)
-    points = running_totals(docs, ["doc"], {"read": F.col("occurrences"), "known": F.col("count")})
+    totals = {"read": F.col("occurrences"), "known": F.col("new_words")}
+    points = running_totals(docs, ["doc"], totals)
     y, x = F.ln("known"), F.ln("read")
     projected = F.col("intercept") + F.col("exponent") * F.ln(growth_factor * F.col("occurrences"))
     return (
