@@ -8,8 +8,8 @@ import pytest
 
 from lexitally.analysis.vocabulary import growth, heaps_fit
 from lexitally.session import shuffle_partitions
-from lexitally.storage import scratch
-from tests.support import assert_same_rows, physical_plan, rows, written_plans
+from lexitally.storage import scratch, versioned
+from tests.support import DOC_COUNTS, assert_same_rows, physical_plan, rows, written_plans
 
 
 @pytest.fixture(scope="module")
@@ -49,3 +49,15 @@ def test_first_documents_of_words_for_the_growth_fit(doc_counts, widened_shuffle
 def test_first_documents_of_words_by_year(frame, doc_counts, widened_shuffles):
     years = frame([("doc70", 1700), ("huge", 1800)], "doc string, written_year int")
     assert "word" in widened_shuffles(lambda counts: growth(counts, years), doc_counts)
+
+
+def test_sorting_saved_rows_into_buckets(spark, frame, doc_counts, widened_shuffles, monkeypatch):
+    monkeypatch.setattr(versioned, "BUCKET_BYTES", scratch.source_bytes(doc_counts) // 2)
+
+    def save_and_look_up(counts):
+        path = scratch.scratch_path(spark, "counts")
+        table = versioned.VersionedTable(spark, path, DOC_COUNTS, ["doc"])
+        table.update("initial", counts)
+        return table.rows_for(frame([("huge",), ("doc70",)], "doc string"))
+
+    assert "bucket doc word cnt" in widened_shuffles(save_and_look_up, doc_counts)
