@@ -9,10 +9,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lexitally.operators.counts import count_words, doc_sizes, merge_counts
-from lexitally.operators.lookups import join_lookup
+from lexitally.operators.lookups import join_in_bounded_tasks
 from lexitally.operators.ranking import DEFAULT_TOP, top_k
 from lexitally.rules import WordRules
-from lexitally.storage.scratch import materialize
+from lexitally.storage.scratch import in_bounded_tasks, materialize
 
 # 2^14 HyperLogLog registers: a standard error of 0.8%, in at most 16 KB.
 _HLL_REGISTER_BITS = 14
@@ -120,12 +120,13 @@ def rate_quantiles(
     Each ``rate`` is an actual rate whose place is off by at most 0.1% of those documents.
     """
     doc_counts = materialize(doc_counts)
-    leaders = F.broadcast(top_k(merge_counts(doc_counts), k))
+    leaders = F.broadcast(top_k(in_bounded_tasks(merge_counts(doc_counts)), k))
+    leading = doc_counts.join(leaders, "word", "left_semi")
     rate = F.col("cnt") / F.col("occurrences")
     quantiles = F.percentile_approx(rate, [percent / 100 for percent in percents], 1_000)
     labelled = F.inline(F.arrays_zip(F.lit(list(percents)), "rates"))
     return (
-        join_lookup(doc_counts.join(leaders, "word", "left_semi"), doc_sizes(doc_counts), "doc")
+        join_in_bounded_tasks(leading, doc_sizes(doc_counts), "doc")
         .groupBy("word")
         .agg(quantiles.alias("rates"), F.count("*").alias("doc_cnt"))
         .select("word", labelled.alias("quantile_percent", "rate"), "doc_cnt")

@@ -5,8 +5,11 @@ from __future__ import annotations
 import re
 
 import pytest
+from pyspark.sql import functions as F
 
+from lexitally.analysis.sketches import rate_quantiles
 from lexitally.analysis.vocabulary import growth, heaps_fit
+from lexitally.operators import lookups
 from lexitally.session import shuffle_partitions
 from lexitally.storage import scratch, versioned
 from tests.support import DOC_COUNTS, assert_same_rows, physical_plan, rows, written_plans
@@ -61,3 +64,22 @@ def test_sorting_saved_rows_into_buckets(spark, frame, doc_counts, widened_shuff
         return table.rows_for(frame([("huge",), ("doc70",)], "doc string"))
 
     assert "bucket doc word cnt" in widened_shuffles(save_and_look_up, doc_counts)
+
+
+def test_word_totals_and_document_sizes_for_rate_quantiles(doc_counts, widened_shuffles):
+    assert {"word", "doc _salt"} <= widened_shuffles(rate_quantiles, doc_counts)
+
+
+@pytest.mark.parametrize("hot", ["'huge'", "NULL"])
+def test_hot_and_null_keys_span_the_tasks_of_a_join(frame, doc_counts, widened_shuffles, hot):
+    table = doc_counts.withColumn("doc", F.expr(f"if(doc = 'huge', {hot}, doc)"))
+    tags = frame([("huge", 1), ("doc70", 2), ("doc70", 3), (None, 4)], "doc string, tag int")
+
+    def join(counts):
+        return lookups.join_in_bounded_tasks(counts, tags, "doc", how="left")
+
+    assert "doc _salt" in widened_shuffles(join, table)
+    joined = rows(join(table).select("*", F.spark_partition_id()))
+    assert_same_rows(table.join(tags, "doc", "left"), [row[:-1] for row in joined])
+    tasks = [row[-1] for row in joined]
+    assert max(map(tasks.count, set(tasks))) < len(joined) / 6
