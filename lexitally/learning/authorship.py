@@ -9,21 +9,24 @@ from lexitally.operators.counts import merge_counts
 from lexitally.operators.lookups import join_lookup
 from lexitally.operators.ordering import first_rows
 from lexitally.operators.ranking import DEFAULT_TOP, top_k
-from lexitally.storage.scratch import materialize
+from lexitally.storage.scratch import in_bounded_tasks, materialize
 
 
 def _feature_rates(doc_counts: DataFrame, catalog: DataFrame, features: int) -> DataFrame:
     """``doc``, ``author``, ``feature`` and ``rate`` for each of the top words, zeros included."""
     doc_counts = materialize(doc_counts)
-    leaders = F.broadcast(top_k(merge_counts(doc_counts), features).select("word", "rank"))
+    totals = in_bounded_tasks(merge_counts(doc_counts))
+    leaders = F.broadcast(top_k(totals, features).select("word", "rank"))
     # A document's map has at most one entry per feature.
     entries = F.collect_list(F.when(F.col("rank").isNotNull(), F.struct("rank", "cnt")))
-    docs = materialize(
+    # To collect lists for many documents, Spark sorts all of a task's rows.
+    docs = in_bounded_tasks(
         doc_counts.join(leaders, "word", "left")
         .groupBy("doc")
         .agg(F.sum("cnt").alias("occurrences"), F.map_from_entries(entries).alias("counts"))
         .join(catalog.select("doc", "author"), "doc", "left")
     )
+    docs = materialize(docs)
     rate = F.zeroifnull(F.col("counts")[F.col("feature")]) / F.col("occurrences")
     every_feature = F.explode(F.sequence(F.lit(1), F.lit(features).cast("bigint")))
     return docs.withColumn("feature", every_feature).select(

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from lexitally.analysis.sketches import rate_quantiles
 from lexitally.analysis.vocabulary import growth, heaps_fit
+from lexitally.learning.authorship import attribute_authors
 from lexitally.operators import lookups
 from lexitally.session import shuffle_partitions
 from lexitally.storage import scratch, versioned
@@ -83,3 +84,9 @@ def test_hot_and_null_keys_span_the_tasks_of_a_join(frame, doc_counts, widened_s
     assert_same_rows(table.join(tags, "doc", "left"), [row[:-1] for row in joined])
     tasks = [row[-1] for row in joined]
     assert max(map(tasks.count, set(tasks))) < len(joined) / 6
+
+
+def test_collecting_the_features_of_documents(frame, doc_counts, widened_shuffles):
+    known = frame([(f"doc{n}", f"pen{n % 3}") for n in range(60, 90)], "doc string, author string")
+    widened = widened_shuffles(lambda counts: attribute_authors(counts, known), doc_counts)
+    assert {"word", "doc"} <= widened
