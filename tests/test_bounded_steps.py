@@ -11,6 +11,7 @@ from lexitally.analysis.sketches import rate_quantiles
 from lexitally.analysis.vocabulary import growth, heaps_fit
 from lexitally.learning.authorship import attribute_authors
 from lexitally.operators import lookups
+from lexitally.operators.ranking import top_k_with_ties
 from lexitally.session import shuffle_partitions
 from lexitally.storage import scratch, versioned
 from tests.support import DOC_COUNTS, assert_same_rows, physical_plan, rows, written_plans
@@ -90,3 +91,8 @@ def test_collecting_the_features_of_documents(frame, doc_counts, widened_shuffle
     known = frame([(f"doc{n}", f"pen{n % 3}") for n in range(60, 90)], "doc string, author string")
     widened = widened_shuffles(lambda counts: attribute_authors(counts, known), doc_counts)
     assert {"word", "doc"} <= widened
+
+
+def test_finding_and_joining_shared_ranks(doc_counts, widened_shuffles):
+    widened = widened_shuffles(lambda counts: top_k_with_ties(counts, 10, ["doc"]), doc_counts)
+    assert {"doc cnt", "doc cnt _salt"} <= widened
