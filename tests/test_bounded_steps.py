@@ -11,7 +11,7 @@ from lexitally.analysis.sketches import rate_quantiles
 from lexitally.analysis.vocabulary import growth, heaps_fit
 from lexitally.learning.authorship import attribute_authors
 from lexitally.operators import lookups
-from lexitally.operators.ranking import top_k_with_ties
+from lexitally.operators.ranking import rank_words, top_k_with_ties
 from lexitally.session import shuffle_partitions
 from lexitally.storage import scratch, versioned
 from tests.support import DOC_COUNTS, assert_same_rows, physical_plan, rows, written_plans
@@ -96,3 +96,8 @@ def test_collecting_the_features_of_documents(frame, doc_counts, widened_shuffle
 def test_finding_and_joining_shared_ranks(doc_counts, widened_shuffles):
     widened = widened_shuffles(lambda counts: top_k_with_ties(counts, 10, ["doc"]), doc_counts)
     assert {"doc cnt", "doc cnt _salt"} <= widened
+
+
+def test_slicing_and_numbering_whole_rankings(doc_counts, widened_shuffles):
+    widened = widened_shuffles(lambda counts: rank_words(counts, ["doc"]), doc_counts)
+    assert {"doc cnt word", "_run _salt"} <= widened
