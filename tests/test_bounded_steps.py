@@ -11,7 +11,7 @@ from lexitally.analysis.sketches import rate_quantiles
 from lexitally.analysis.vocabulary import growth, heaps_fit
 from lexitally.learning.authorship import attribute_authors
 from lexitally.operators import lookups
-from lexitally.operators.ranking import rank_words, top_k_with_ties
+from lexitally.operators.ranking import rank_words, sort_by_frequency, top_k_with_ties
 from lexitally.session import shuffle_partitions
 from lexitally.storage import scratch, versioned
 from tests.support import DOC_COUNTS, assert_same_rows, physical_plan, rows, written_plans
@@ -101,3 +101,10 @@ def test_finding_and_joining_shared_ranks(doc_counts, widened_shuffles):
 def test_slicing_and_numbering_whole_rankings(doc_counts, widened_shuffles):
     widened = widened_shuffles(lambda counts: rank_words(counts, ["doc"]), doc_counts)
     assert {"doc cnt word", "_run _salt"} <= widened
+
+
+def test_sorting_by_frequency(doc_counts, widened_shuffles):
+    widened = widened_shuffles(lambda counts: sort_by_frequency(counts, ["doc"]), doc_counts)
+    assert "doc cnt word" in widened
+    in_order = sorted(rows(doc_counts), key=lambda row: (row[0], -row[2], row[1]))
+    assert rows(sort_by_frequency(doc_counts, ["doc"])) == in_order
