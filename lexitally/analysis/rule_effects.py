@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from lexitally.functions import text
 from lexitally.functions.patterns import scrub_passes
 from lexitally.operators.counts import doc_sizes, word_counts
-from lexitally.operators.lookups import join_lookup
+from lexitally.operators.lookups import join_in_bounded_tasks
 from lexitally.operators.tokens import all_tokens, line_tokens
 from lexitally.rules import WordList, WordRules
 from lexitally.storage.scratch import in_bounded_tasks, materialize
@@ -131,7 +131,7 @@ def stop_word_candidates(doc_counts: DataFrame, min_doc_share: float = 0.5) -> D
     doc_counts = materialize(doc_counts)
     sizes = materialize(doc_sizes(doc_counts))
     docs, total = sizes.agg(F.count("*"), F.sum("occurrences")).first()
-    widespread = (
+    widespread = in_bounded_tasks(
         doc_counts.groupBy("word")
         .agg(F.sum("cnt").alias("word_total"), F.count("*").alias("doc_cnt"))
         .where(F.col("doc_cnt") >= min_doc_share * docs)
@@ -139,8 +139,9 @@ def stop_word_candidates(doc_counts: DataFrame, min_doc_share: float = 0.5) -> D
     # Both shares sum to 1, so half the absolute differences equals the sum of the positive ones,
     # and documents without the word need no row.
     excess = F.col("cnt") / F.col("word_total") - F.col("occurrences") / F.lit(total)
+    uses = join_in_bounded_tasks(doc_counts, widespread, "word")
     return (
-        join_lookup(join_lookup(doc_counts, widespread, "word"), sizes, "doc")
+        join_in_bounded_tasks(uses, sizes, "doc")
         .groupBy("word", "word_total", "doc_cnt")
         .agg(F.sum(F.greatest(excess, F.lit(0.0))).alias("unevenness"))
         .withColumnRenamed("word_total", "cnt")

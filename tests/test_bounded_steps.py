@@ -7,6 +7,7 @@ import re
 import pytest
 from pyspark.sql import functions as F
 
+from lexitally.analysis.rule_effects import stop_word_candidates
 from lexitally.analysis.sketches import rate_quantiles
 from lexitally.analysis.vocabulary import growth, heaps_fit
 from lexitally.learning.authorship import attribute_authors
@@ -108,3 +109,7 @@ def test_sorting_by_frequency(doc_counts, widened_shuffles):
     assert "doc cnt word" in widened
     in_order = sorted(rows(doc_counts), key=lambda row: (row[0], -row[2], row[1]))
     assert rows(sort_by_frequency(doc_counts, ["doc"])) == in_order
+
+
+def test_finding_widespread_words(doc_counts, widened_shuffles):
+    assert {"word", "word _salt", "doc _salt"} <= widened_shuffles(stop_word_candidates, doc_counts)
