@@ -4,18 +4,22 @@ from __future__ import annotations
 
 import re
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
-from lexitally.analysis.rule_effects import stop_word_candidates
+from lexitally.analysis.rule_effects import stop_word_candidates, stop_word_hits
 from lexitally.analysis.sketches import rate_quantiles
 from lexitally.analysis.vocabulary import growth, heaps_fit
+from lexitally.jobs.top_words import count_input_words
 from lexitally.learning.authorship import attribute_authors
 from lexitally.operators import lookups
+from lexitally.operators.counts import count_words
 from lexitally.operators.ranking import rank_words, sort_by_frequency, top_k_with_ties
 from lexitally.session import shuffle_partitions
 from lexitally.storage import scratch, versioned
-from tests.support import DOC_COUNTS, assert_same_rows, physical_plan, rows, written_plans
+from lexitally.storage.paths import read_parquet
+from tests.support import DOC_COUNTS, RULES, assert_same_rows, physical_plan, rows, written_plans
 
 
 @pytest.fixture(scope="module")
@@ -113,3 +117,35 @@ def test_sorting_by_frequency(doc_counts, widened_shuffles):
 
 def test_finding_widespread_words(doc_counts, widened_shuffles):
     assert {"word", "word _salt", "doc _salt"} <= widened_shuffles(stop_word_candidates, doc_counts)
+
+
+@pytest.fixture
+def one_file(spark, tmp_path):
+    """Stores 4,000 lines, some null and some twice, as one file with row groups of a given size."""
+
+    def store(lines_per_group):
+        lines = spark.range(4_000).selectExpr(
+            "if(id < 2000, 'huge', md5(string(id div 4))) AS doc",
+            "if(id % 7 = 0, NULL, concat('the king ', md5(string(id div 2)))) AS line",
+        )
+        path = tmp_path / "100% of a+b [é].parquet"
+        pq.write_table(lines.toArrow(), path, row_group_size=lines_per_group)
+        return read_parquet(spark, path)
+
+    return store
+
+
+@pytest.mark.parametrize("count", [count_words, count_input_words])
+@pytest.mark.parametrize("lines_per_group, is_dealt_out", [(4_000, True), (20, False)])
+def test_only_large_row_groups_are_dealt_out_for_counting(
+    one_file, widened_shuffles, count, lines_per_group, is_dealt_out
+):
+    stored = one_file(lines_per_group)
+    widened = widened_shuffles(lambda lines: count(lines, RULES, ["doc"]), stored)
+    assert ("doc line" in widened) == is_dealt_out
+
+
+def test_stop_word_hits_in_a_large_row_group(frame, one_file, widened_shuffles):
+    listed = frame([("the",)], "word string")
+    widened = widened_shuffles(lambda lines: stop_word_hits(lines, listed, RULES), one_file(4_000))
+    assert "doc line" in widened
