@@ -16,7 +16,7 @@ from lexitally.operators.lookups import join_lookup
 from lexitally.operators.ordering import running_totals
 from lexitally.operators.ranking import DEFAULT_TOP, ranked_spectrum
 from lexitally.session import shuffle_partitions
-from lexitally.storage.scratch import in_bounded_tasks, materialize
+from lexitally.storage.scratch import bounded_partitions, in_bounded_tasks, materialize
 
 COVERAGE_PERCENTS = (50, 80, 90, 95, 99)
 
@@ -152,10 +152,11 @@ def zipf_fit(counts: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     last_rank = F.col("words_ahead") + F.col("word_cnt")
     chunk_starts = F.sequence(F.col("words_ahead") + 1, last_rank, F.lit(_RANKS_PER_CHUNK))
     chunk_end = F.least(F.col("start") + (_RANKS_PER_CHUNK - 1), last_rank)
+    tasks = bounded_partitions(counts) or shuffle_partitions(counts.sparkSession)
     points = (
         ranked_spectrum(counts, by)
         .withColumn("start", F.explode(chunk_starts))
-        .repartition(shuffle_partitions(counts.sparkSession), *by, "start")
+        .repartition(tasks, *by, "start")
         .withColumn("rank", F.explode(F.sequence("start", chunk_end)))
         .select(*by, "cnt", F.ln("cnt").alias("y"), F.ln("rank").alias("x"))
     )

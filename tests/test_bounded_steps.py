@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from lexitally.analysis.rule_effects import stop_word_candidates, stop_word_hits
 from lexitally.analysis.sketches import rate_quantiles
-from lexitally.analysis.vocabulary import growth, heaps_fit
+from lexitally.analysis.vocabulary import growth, heaps_fit, zipf_fit
 from lexitally.jobs.top_words import count_input_words
 from lexitally.learning.authorship import attribute_authors
 from lexitally.operators import lookups
@@ -149,3 +149,8 @@ def test_stop_word_hits_in_a_large_row_group(frame, one_file, widened_shuffles):
     listed = frame([("the",)], "word string")
     widened = widened_shuffles(lambda lines: stop_word_hits(lines, listed, RULES), one_file(4_000))
     assert "doc line" in widened
+
+
+def test_fitting_the_ranks_of_each_document(doc_counts, widened_shuffles):
+    widened = widened_shuffles(lambda counts: zipf_fit(counts, ["doc"]), doc_counts)
+    assert {"doc cnt", "doc start"} <= widened
