@@ -14,7 +14,7 @@ from lexitally.analysis.vocabulary import growth, heaps_fit, zipf_fit
 from lexitally.jobs.top_words import count_input_words
 from lexitally.learning.authorship import attribute_authors
 from lexitally.operators import lookups
-from lexitally.operators.counts import count_words
+from lexitally.operators.counts import count_words, invert_counts
 from lexitally.operators.ranking import rank_words, sort_by_frequency, top_k_with_ties
 from lexitally.session import shuffle_partitions
 from lexitally.storage import scratch, versioned
@@ -154,3 +154,12 @@ def test_stop_word_hits_in_a_large_row_group(frame, one_file, widened_shuffles):
 def test_fitting_the_ranks_of_each_document(doc_counts, widened_shuffles):
     widened = widened_shuffles(lambda counts: zipf_fit(counts, ["doc"]), doc_counts)
     assert {"doc cnt", "doc start"} <= widened
+
+
+def test_inverting_adds_no_shuffle_to_the_bounded_count(one_file, widened_shuffles):
+    def inverted(lines):
+        return invert_counts(count_words(lines, RULES, ["doc"]), ["doc"])
+
+    stored = one_file(4_000)
+    assert widened_shuffles(inverted, stored) == {"doc line", "doc word"}
+    assert not re.search("Exchange|Sort|Aggregate\\(", physical_plan(inverted(stored)))
