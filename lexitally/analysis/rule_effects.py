@@ -13,7 +13,7 @@ from lexitally.operators.counts import doc_sizes, word_counts
 from lexitally.operators.lookups import join_in_bounded_tasks
 from lexitally.operators.tokens import all_tokens, line_tokens
 from lexitally.rules import WordList, WordRules
-from lexitally.storage.scratch import in_bounded_tasks, materialize, split_row_groups
+from lexitally.storage.scratch import aggregate_lines, in_bounded_tasks, materialize
 
 
 def filter_funnel(lines: DataFrame, rules: WordRules) -> DataFrame:
@@ -44,10 +44,9 @@ def stop_word_hits(lines: DataFrame, stop_words: DataFrame, rules: WordRules) ->
 
     ``removed`` is 0 for an entry whose hits the number or length filter would drop anyway.
     """
-    lines = split_row_groups(lines, "doc", "line")
-    flagged = WordList.from_table(stop_words).flag(
-        in_bounded_tasks(word_counts(all_tokens(lines, rules), ["doc"])), "listed"
-    )
+    by = ["doc"]
+    counts = aggregate_lines(lines, by, lambda part: word_counts(all_tokens(part, rules), by))
+    flagged = WordList.from_table(stop_words).flag(counts, "listed")
     hits = (
         flagged.where("listed")
         .groupBy("word")
