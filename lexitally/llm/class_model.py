@@ -15,10 +15,18 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from lexitally.llm.arrays import as_lists, bytes_of, offsets_of, owners_of, pattern_hashes
+from lexitally.llm.arrays import (
+    as_binary,
+    as_lists,
+    bytes_of,
+    offsets_of,
+    owners_of,
+    pattern_hashes,
+)
 from lexitally.llm.batches import Batches, Columns, annotate, in_slices, map_batches, text_or_empty
 from lexitally.llm.exchange import class_pair_counts, exchange_classes
 from lexitally.llm.word_graph import Chain, exchange_all_words
+from lexitally.llm.word_table import WordTable
 from lexitally.llm.words import Words, hash_strings
 from lexitally.operators.lookups import join_lookup
 from lexitally.storage.scratch import materialize
@@ -72,8 +80,7 @@ class Units:
 
     def chain(self, words: Words) -> np.ndarray:
         """The units of all texts in a row, with an end token before the first and after each."""
-        codes, distinct = words.coded
-        return np.insert(self.of(distinct)[codes], words.offsets, 0)
+        return np.insert(self.of(words.values), words.offsets, 0)
 
     @property
     def first_group(self) -> int:
@@ -283,6 +290,11 @@ def train_class_model(
     return ClassModel(vocabulary, units, shares, class_pairs, class_words, options.smoothing)
 
 
+def _state_type(step_scores: np.ndarray) -> np.dtype:
+    """The narrowest type for the states and -1. Lists of them pass through Spark as bytes."""
+    return np.min_scalar_type(-len(step_scores))
+
+
 @dataclass(frozen=True)
 class _Scorer:
     """What a task needs to score all of a text but the counts and classes of its rare words.
@@ -293,16 +305,18 @@ class _Scorer:
 
     ending_groups: int
     step_scores: np.ndarray
-    common: pa.Table
+    common: WordTable
     smoothing: float
 
     def __call__(self, texts: pa.Array) -> Columns:
         words = Words.of(pc.ascii_lower(texts))
         codes, distinct = words.coded
-        counts, states = np.zeros(len(distinct) + 1), np.full(len(distinct) + 1, -1)
-        places = pc.index_in(self.common["word"], distinct).fill_null(-1).to_numpy()
-        counts[places] = self.common["cnt"].to_numpy()
-        states[places] = self.common["word_class"].to_numpy()
+        state_type = _state_type(self.step_scores)
+        counts, states = np.zeros(len(distinct)), np.full(len(distinct), -1, state_type)
+        places = self.common.places(distinct)
+        listed = np.flatnonzero(places >= 0)
+        found = self.common.rows.select(["cnt", "word_class"]).take(places[listed])
+        counts[listed], states[listed] = (column.to_numpy() for column in found.columns)
         emitted = np.where(counts > 0, np.log10(counts + self.smoothing), 0)
 
         chain = np.insert(states[codes], words.offsets, 0)
@@ -319,25 +333,27 @@ class _Scorer:
             "unigram": words.sum_per_text(np.log10(counts + 1)[codes]),
             "bigram": moved + words.sum_per_text(emitted[codes]),
             "rare": as_lists(rare.values, rare.offsets),
-            "if_unseen": as_lists(if_unseen, rare.offsets),
-            "sources": as_lists(sources[is_open], open_offsets),
-            "targets": as_lists(targets[is_open], open_offsets),
+            "if_unseen": as_binary(if_unseen.astype(state_type), rare.offsets),
+            "sources": as_binary(sources[is_open], open_offsets),
+            "targets": as_binary(targets[is_open], open_offsets),
         }
 
 
 def _open_steps(step_scores: np.ndarray) -> Column:
     """The score of a text's open steps, given the place and class of each rare word ``found``."""
 
+    def unpacked(states: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        (content, offsets), kind = bytes_of(states.cast(pa.binary())), _state_type(step_scores)
+        return content.copy().view(kind), offsets // kind.itemsize
+
     def score_steps(*columns: pa.Array) -> pa.Array:
-        found, if_unseen, *ends = columns
-        states = if_unseen.flatten().to_numpy().copy()
-        firsts = offsets_of(if_unseen.value_lengths().to_numpy())
+        found, *packed = columns
+        (states, firsts), (sources, open_offsets), (targets, _) = map(unpacked, packed)
         texts = owners_of(found.value_lengths().fill_null(0).to_numpy())
         places, classes = (field.to_numpy() for field in found.flatten().flatten())
         states[firsts[texts] + places] = classes
-        sources, targets = (lists.flatten().to_numpy().copy() for lists in ends)
         sources[sources < 0] = targets[targets < 0] = states
-        owners = owners_of(ends[0].value_lengths().to_numpy())
+        owners = owners_of(np.diff(open_offsets))
         sums = np.bincount(owners, step_scores[sources, targets], len(found))
         return pa.array(sums, pa.float64())
 
@@ -365,18 +381,20 @@ def score_texts(
     """
     words, step_scores = _shippable(model.word_classes()), model.step_scores()
     common = words.where(F.col("cnt") > _count_after(words, common_words)).toArrow()
-    scorer = _Scorer(model.units.ending_groups, step_scores, common, model.smoothing)
+    scorer = _Scorer(model.units.ending_groups, step_scores, WordTable(common), model.smoothing)
     schema = (
         "n_tokens bigint, known bigint, unigram double, bigram double, rare array<string>, "
-        "if_unseen array<int>, sources array<int>, targets array<int>"
+        "if_unseen binary, sources binary, targets binary"
     )
     texts = docs.select(F.col(id_column).alias("doc_id"), F.col(text_column).alias("text"))
     scored = annotate(texts, scorer, schema, "text").drop("text")
     scored = materialize(scored.withColumn("row", F.monotonically_increasing_id()))
 
     rare_words = scored.select("row", F.posexplode("rare").alias("place", "word"))
+    # The join scatters a text's words, so summing them before they meet again would save nothing.
     rare_sums = (
         join_lookup(rare_words, model.vocabulary, "word")
+        .repartition("row")
         .groupBy("row")
         .agg(
             F.count("*").alias("rare_known"),

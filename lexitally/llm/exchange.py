@@ -6,12 +6,10 @@ class pairs, less twice that sum over the counts of classes.
 
 from __future__ import annotations
 
-from itertools import pairwise
-
 import numpy as np
+import pyarrow as pa
 
-# Nearly all of a rare word's counts of neighbours by class are at most this.
-_SMALL_COUNT = 3
+from lexitally.llm.arrays import offsets_of
 
 
 def _n_log_n(counts: np.ndarray) -> np.ndarray:
@@ -90,24 +88,33 @@ def improve_classes(
     return classes
 
 
-def _summed_growth(cells: np.ndarray, counts: np.ndarray) -> np.ndarray:
-    """For each word and class, the growth of ``cells[n, class]`` by ``counts[word, n]`` over all n.
+def _flagged(flags: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The rows and columns of a matrix's flags, several times faster than ``np.nonzero``."""
+    places = np.flatnonzero(flags)
+    rows = places // flags.shape[1]
+    return rows, places - rows * flags.shape[1]
+
+
+def _add_growth(
+    gains: np.ndarray, cells: np.ndarray, words: np.ndarray, rows: np.ndarray, counts: np.ndarray
+) -> None:
+    """Add to each ``gains[word]`` the growth of ``cells[row]`` by its count. The words ascend.
 
-    Each small count takes one matrix product. The others repeat, so few logarithms are needed.
+    Few rows and counts are distinct, so few logarithms are needed. Words with equally many counts
+    are summed together.
     """
-    gains = (counts == 1).astype(float) @ _growth(cells, 1)
-    words = np.flatnonzero((counts > 1).any(axis=1))
-    counts = counts[words]
-    more = sum((counts == n).astype(float) @ _growth(cells, n) for n in range(2, _SMALL_COUNT + 1))
-    others, rows = np.nonzero(counts.T > _SMALL_COUNT)
-    cases = counts[rows, others].astype(np.int64) * len(cells) + others
-    cases, places = np.unique(cases, return_inverse=True)
-    added, own = np.divmod(cases, len(cells))
+    cases = pa.array(counts.astype(np.int64) * len(cells) + rows).dictionary_encode()
+    added, own = np.divmod(cases.dictionary.to_numpy(), len(cells))
     grown = _n_log_n(cells[own] + added[:, None]) - _n_log_n(cells)[own]
-    for start, stop in pairwise(np.searchsorted(others, np.arange(len(cells) + 1))):
-        more[rows[start:stop]] += grown[places[start:stop]]
-    gains[words] += more
-    return gains
+    lengths = np.bincount(words, minlength=len(gains))
+    places, starts = cases.indices.to_numpy(), offsets_of(lengths)
+    for length in 1 + np.flatnonzero(np.bincount(lengths)[1:]):
+        alike = np.flatnonzero(lengths == length)
+        first, *others = places[starts[alike] + np.arange(length)[:, None]]
+        sums = grown.take(first, axis=0)
+        for more in others:
+            sums += grown.take(more, axis=0)
+        gains[alike if len(alike) < len(gains) else slice(None)] += sums
 
 
 def best_classes(
@@ -116,37 +123,44 @@ def best_classes(
     """For each word, the class that raises the likelihood most if no other word moves.
 
     ``after`` and ``before`` count each word's neighbours by class, except for its ``loops``, where
-    it follows itself. Class 0 is never chosen, and ties leave a word in its ``old`` class.
+    it follows itself. Class 0 is never chosen, and ties leave a word in its ``old`` class. Most
+    words have neighbours in very few classes, and only those counts are weighed.
     """
     words, inner, totals = np.arange(len(old)), joint.diagonal(), joint.sum(axis=1)
     sizes = after.sum(axis=1) + loops
-    gains = _summed_growth(joint.T, after) + _summed_growth(joint, before)
-
-    def add(cells: np.ndarray, counts: np.ndarray, weight: int = 1) -> None:
-        # Most counts are zero and the others repeat, so few logarithms are needed.
-        rows = np.flatnonzero(counts > 0)
-        values, places = np.unique(counts[rows], return_inverse=True)
-        gains[rows] += (weight * _growth(cells, values[:, None]))[places]
-
-    add(inner, loops)
-    add(totals, sizes, -2)
+    distinct, places = np.unique(sizes, return_inverse=True)
+    gains = (-2 * _growth(totals, distinct[:, None])).take(places, axis=0)
+    looping = np.flatnonzero(loops)
+    gains[looping] += _growth(inner, loops[looping, None])
 
-    # A neighbour's class gets both sides in one cell, and shares two cells with the old class.
+    # Staying gains what leaving loses.
     own_after, own_before = after[words, old], before[words, old]
-    word, target = np.nonzero(after + before > 0)
+    staying = 2 * _growth(totals[old], -sizes)
+    staying -= _growth(inner[old], -(own_after + own_before + loops))
+
+    follows, precedes = after > 0, before > 0
+    sides = (joint.T, after, follows, own_before), (joint, before, precedes, own_after)
+    for cells, counts, present, opposite in sides:
+        word, target = _flagged(present)
+        taken, own = counts[word, target], old[word]
+        _add_growth(gains, cells, word, target, taken)
+        cell = cells[target, own]
+        lost = _n_log_n(cell - taken) - _n_log_n(cells)[target, own]
+        staying -= np.bincount(word, lost * (target != own), len(old))
+        # Between the old class and a neighbour's, one side leaves the cell that the other enters.
+        at = np.flatnonzero((opposite > 0)[word])
+        word, target = word[at], target[at]
+        gains[word, target] += _growth(cell[at] + opposite[word], -taken[at]) - lost[at]
+
+    # A neighbour's class gets both sides and the loops in one cell.
+    shared = follows & precedes
+    shared[looping] = follows[looping] | precedes[looping]
+    word, target = _flagged(shared)
     right, left, cell = after[word, target], before[word, target], inner[target]
-    into, out = joint[target, old[word]], joint[old[word], target]
-    shared = _growth(cell + loops[word], right + left) - _growth(cell, right) - _growth(cell, left)
-    for cells, taken, added in ((into, left, own_after[word]), (out, right, own_before[word])):
-        at = np.flatnonzero(taken * added > 0)
-        shared[at] += _growth(cells[at] - taken[at], added[at]) - _growth(cells[at], added[at])
-    gains[word, target] += shared
+    apart = _growth(cell, right) + _growth(cell, left)
+    gains[word, target] += _growth(cell + loops[word], right + left) - apart
 
-    # Staying gains what leaving loses.
-    lost = (_growth(out, -right) + _growth(into, -left)) * (target != old[word])
-    staying = 2 * _growth(totals[old], -sizes) - np.bincount(word, lost, len(old))
-    staying -= _growth(inner[old], -(own_after + own_before + loops))
-    gains[words, old] = staying
-    best = 1 + gains[:, 1:].argmax(axis=1)
+    gains[words, old], gains[:, 0] = staying, -np.inf
+    best = gains.argmax(axis=1)
     rounding = 1e-9 + 1e-15 * _n_log_n(totals.sum())
     return np.where(gains[words, best] > staying + rounding, best, old)

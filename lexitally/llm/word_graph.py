@@ -22,7 +22,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from lexitally.llm.arrays import offsets_of, owners_of, run_starts
+from lexitally.llm.arrays import offsets_of, ranges
 from lexitally.llm.batches import Batches, Columns, map_batches
 from lexitally.llm.exchange import best_classes, class_pair_counts, improve_classes, likelihood
 from lexitally.storage.scratch import materialize
@@ -60,6 +60,18 @@ def _narrow(counts: np.ndarray) -> np.ndarray:
     return counts.astype(np.min_scalar_type(int(counts.max(initial=0))))
 
 
+def _compressed(values: np.ndarray) -> tuple:
+    """An array that is shuffled in every sweep, with its mostly zero high bytes side by side."""
+    planes = values.reshape(-1).view(np.uint8).reshape(-1, values.itemsize).T
+    return values.dtype, values.shape, pa.compress(planes.flatten(), "zstd", asbytes=True)
+
+
+def _restored(kind: np.dtype, shape: tuple, content: bytes) -> np.ndarray:
+    planes = pa.decompress(content, kind.itemsize * math.prod(shape), "zstd")
+    values = np.stack(np.frombuffer(planes, np.uint8).reshape(kind.itemsize, -1), axis=1)
+    return values.reshape(-1).view(kind).reshape(shape)
+
+
 def _packed(parcels: Iterable[_Parcel]) -> Columns:
     rows = [parcel._replace(content=pickle.dumps(parcel.content)) for parcel in parcels]
     return {name: [row[n] for row in rows] for n, name in enumerate(_Parcel._fields)}
@@ -75,6 +87,12 @@ def _contents(parcels: list[_Parcel], kind: str) -> list:
     return [parcel.content for parcel in parcels if parcel.kind == kind]
 
 
+def _pairs_and_loops(parcels: list[_Parcel]) -> tuple[_Pairs, np.ndarray]:
+    (arrays,) = _contents(parcels, "pairs")
+    *pairs, loops = (_restored(*array) for array in arrays)
+    return _Pairs(*pairs), loops
+
+
 def _of_kind(parcels: DataFrame, *kinds: str) -> DataFrame:
     return parcels.where(F.col("kind").isin(*kinds))
 
@@ -137,6 +155,14 @@ def _count_neighbours(
         yield _packed(summed())
 
 
+def _summed(cells: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The distinct cells in order, and their totals. Most counts are 1, and need not be sorted."""
+    distinct, totals = np.unique(cells, return_counts=True)
+    more = np.flatnonzero(counts > 1)
+    np.add.at(totals, np.searchsorted(distinct, cells[more]), counts[more].astype(np.int64) - 1)
+    return distinct, totals
+
+
 def _merge(shard: int, parcels: list[_Parcel], n_frequent: int, shards: int) -> Iterator[_Parcel]:
     """Sum a shard's pair counts, and tell each shard which of its words are neighbours here."""
     columns = zip(*_contents(parcels, "counts"), strict=True)
@@ -144,10 +170,7 @@ def _merge(shard: int, parcels: list[_Parcel], n_frequent: int, shards: int) ->
     words, first, own = np.unique(keys, return_index=True, return_inverse=True)
     cells, neighbours, slices = _coded(neighbours, n_frequent, shards)
     cells |= np.repeat((2 * own[:, None] + [0, 1]).ravel() << 32, degrees.ravel())
-    order = np.argsort(cells)
-    cells = cells[order]
-    runs = run_starts(cells)
-    cells, counts = cells[runs], np.add.reduceat(counts[order], runs, dtype=np.int64)
+    cells, counts = _summed(cells, counts)
 
     doubled = words[cells >> 33] == neighbours[cells & 0xFFFFFFFF]
     loops = np.zeros(len(words), np.int64)
@@ -155,7 +178,7 @@ def _merge(shard: int, parcels: list[_Parcel], n_frequent: int, shards: int) ->
     cells, counts = cells[~doubled], counts[~doubled]
     degrees = np.bincount(cells >> 32, minlength=2 * len(words)).reshape(-1, 2)
     pairs = _Pairs(words, *map(_narrow, (degrees, cells & 0xFFFFFFFF, counts)))
-    yield _Parcel(shard, "pairs", shard, (pairs, _narrow(loops)))
+    yield _Parcel(shard, "pairs", shard, [_compressed(x) for x in (*pairs, _narrow(loops))])
     yield _Parcel(shard, "start", shard, (words, start[first]))
     yield from (_Parcel(home, "wanted", shard, neighbours[part]) for home, part in slices.items())
 
@@ -178,18 +201,22 @@ def _move(
     shard: int, parcels: list[_Parcel], frequent: np.ndarray, joint: np.ndarray, turn: tuple
 ) -> Iterator[_Parcel]:
     """Move each word to its best class, if its key has the ``turn``'s divisor and remainder."""
-    ((pairs, loops),), ((old, _),) = _contents(parcels, "pairs"), _contents(parcels, "own")
+    (pairs, loops), ((old, _),) = _pairs_and_loops(parcels), _contents(parcels, "own")
     (routes,), (divisor, remainder) = _contents(parcels, "routes"), turn
     known = np.concatenate([frequent, *_contents(parcels, "classes")])
-    offsets, new = offsets_of(pairs.degrees.sum(axis=1)), old.copy()
-    for first in range(0, len(old), _WORDS_PER_STEP):
-        own = slice(first, min(first + _WORDS_PER_STEP, len(old)))
-        part, degrees = slice(offsets[own.start], offsets[own.stop]), pairs.degrees[own].ravel()
-        cells = owners_of(degrees) * len(joint) + known[pairs.neighbours[part]]
-        sides = np.bincount(cells, pairs.counts[part], len(degrees) * len(joint))
-        after, before = sides.reshape(-1, 2, len(joint)).swapaxes(0, 1)
-        best = best_classes(joint, old[own], after, before, loops[own])
-        new[own] = np.where(pairs.words[own] % divisor == remainder, best, old[own])
+    lengths = pairs.degrees.sum(axis=1, dtype=np.int64)
+    offsets, new = offsets_of(lengths), old.copy()
+    moving = np.flatnonzero(pairs.words % divisor == remainder)
+    # Words with equally many neighbours have much the same counts, which a step weighs only once.
+    moving = moving[np.argsort(_narrow(lengths[moving]), kind="stable")]
+    for first in range(0, len(moving), _WORDS_PER_STEP):
+        own = moving[first : first + _WORDS_PER_STEP]
+        part, rows = ranges(offsets[own], lengths[own]), np.arange(2 * len(own)).reshape(2, -1)
+        cells = np.repeat(rows.T * len(joint), pairs.degrees[own].ravel())
+        cells += known.take(pairs.neighbours[part])
+        sides = np.bincount(cells, pairs.counts[part], rows.size * len(joint))
+        after, before = sides.reshape(2, -1, len(joint))
+        new[own] = best_classes(joint, old[own], after, before, loops[own])
     yield from _announced(shard, new, int((new != old).sum()), routes)
 
 
@@ -197,7 +224,7 @@ def _tally(
     shard: int, parcels: list[_Parcel], n_frequent: int, n_classes: int
 ) -> Iterator[_Parcel]:
     """How often each frequent word and each class stands after and before each class's words."""
-    ((pairs, loops),), ((own, moved),) = _contents(parcels, "pairs"), _contents(parcels, "own")
+    (pairs, loops), ((own, moved),) = _pairs_and_loops(parcels), _contents(parcels, "own")
     others = (n_frequent + x.astype(np.int64) for x in _contents(parcels, "classes"))
     units, size = np.concatenate([np.arange(n_frequent), *others]), n_frequent + n_classes
     rows = (2 * own.astype(np.int64)[:, None] + [0, 1]).ravel()
