word_index: read long documents apart from the rest

Symptom: word_index read 80 million rows to index 3 million lines.
Evidence: Each step that needed the few long documents scanned a whole table for them, so the postings were read eight times and the entries twice.
Fix: Pick the long documents' postings out once, merge their counts from the written blocks, count hot words straight from the postings, and keep their entries in an is_long partition. Indexes written earlier can still be read.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1712 -> 1695 s, shuffle 4.91 -> 4.88 GB, spill 0.00 -> 0.00 GB, read 8.86 -> 5.80 GB, longest task 13 -> 12 s, peak JVM execution memory of a task 117 -> 117 MB; at 6 GB of input CPU 8787 -> 8197 s, shuffle 29.77 -> 29.62 GB, spill 15.86 -> 14.42 GB, read 53.76 -> 35.08 GB, longest task 14 -> 15 s, peak JVM execution memory of a task 1174 -> 1174 MB; with hot keys, at 1 GB of input CPU 1758 -> 1976 s, shuffle 4.91 -> 4.88 GB, spill 0.00 -> 0.00 GB, read 8.86 -> 5.80 GB, longest task 12 -> 13 s, peak JVM execution memory of a task 117 -> 117 MB.

@@ -3,7 +3,7 @@
 The index is a folder of two Parquet tables, both in word order so that a lookup reads little.
 ``entries`` has one row per word and document, with the line numbers of any ordinary document. Those
 of a long document are kept block by block in ``blocks`` instead, so that no stored row grows with
-the size of a document.
+the size of a document. ``entries`` is partitioned by ``is_long``, so each kind is read on its own.
 """
 
 from __future__ import annotations
@@ -16,26 +16,33 @@ from lexitally.operators.lookups import hot_keys, join_lookup
 from lexitally.operators.ordering import LINES_PER_BLOCK, line_block, number_rows
 from lexitally.operators.tokens import words
 from lexitally.rules import WordRules
+from lexitally.session import scoped_settings, shuffle_partitions
 from lexitally.storage.outputs import new_output
 from lexitally.storage.paths import Location, read_parquet
-from lexitally.storage.scratch import materialize, source_bytes, tasks_for
+from lexitally.storage.scratch import materialize, source_bytes, tasks_for, write_table
 
 # Lines and postings take some forty times their stored size while their words are sorted.
 _BYTES_PER_TASK = 4 << 20
 
+# Spark sorts a task's rows by partition once this many files are open. Two are all it needs here.
+_WRITE_WITHOUT_SORTING = {"spark.sql.maxConcurrentOutputFileWriters": "3"}
+
 _ENTRIES = "word string, doc string, doc_rank bigint, cnt bigint, line_nos array<bigint>"
 _BLOCKS = "word string, doc string, block bigint, cnt bigint, line_nos array<bigint>"
 
 
-def _ranked(entries: DataFrame, tasks: int) -> DataFrame:
+def _ranked(entries: DataFrame, hot_words: DataFrame, tasks: int) -> DataFrame:
     """Add ``doc_rank``, in the same shuffle that puts the entries in word order.
 
-    The few words with too many documents for one task are ranked in slices, in files of their own.
+    The few ``hot_words``, too frequent for one task, are ranked in slices, in files of their own.
     """
-    order, hot = [F.desc("cnt"), "doc"], F.broadcast(hot_keys(entries, "word"))
+    spark, order, hot = entries.sparkSession, [F.desc("cnt"), "doc"], F.broadcast(hot_words)
     rank = F.row_number().over(Window.partitionBy("word").orderBy(*order)).cast("bigint")
     ordinary = entries.join(hot, "word", "left_anti").repartitionByRange(tasks, "word")
-    sliced = number_rows(entries.join(hot, "word", "left_semi"), order, ["word"], "doc_rank")
+    # Hot words may hold most of the entries, so they get no fewer tasks than the others.
+    slices = max(tasks, shuffle_partitions(spark))
+    with scoped_settings(spark, {"spark.sql.shuffle.partitions": str(slices)}):
+        sliced = number_rows(entries.join(hot, "word", "left_semi"), order, ["word"], "doc_rank")
     return ordinary.withColumn("doc_rank", rank).unionByName(sliced)
 
 
@@ -53,13 +60,18 @@ def write_word_index(
         by_block = words(gathered, rules).groupBy("word", "doc", "block")
         postings = materialize(by_block.agg(F.count("*").alias("cnt"), line_nos))
         tasks = tasks_for(postings, _BYTES_PER_TASK)
+        # A word has no more entries than postings, which can be counted without a join or a merge.
+        hot_words = hot_keys(postings, "word")
         spans = postings.groupBy("doc").agg((F.min("block") < F.max("block")).alias("is_long"))
         postings = join_lookup(postings, spans.where("is_long"), "doc", how="left")
         whole = postings.where("is_long IS NULL").drop("is_long", "block")
-        blocks = postings.where("is_long").drop("is_long")
-        blocks.orderBy("word", "doc", "block").write.parquet(f"{folder}/blocks")
+        # Sorting reads its input twice, so the long documents are picked out beforehand.
+        long = materialize(postings.where("is_long").drop("is_long"))
+        blocks = write_table(long.orderBy("word", "doc", "block"), folder / "blocks")
         entries = whole.unionByName(merge_counts(blocks, by=["doc"]), allowMissingColumns=True)
-        _ranked(entries, tasks).write.parquet(f"{folder}/entries")
+        ranked = _ranked(entries, hot_words, tasks).withColumn("is_long", F.isnull("line_nos"))
+        with scoped_settings(lines.sparkSession, _WRITE_WITHOUT_SORTING):
+            ranked.write.partitionBy("is_long").parquet(f"{folder}/entries")
 
 
 def read_blocks(spark: SparkSession, index: Location) -> DataFrame:
@@ -73,8 +85,10 @@ def read_word_index(spark: SparkSession, index: Location) -> DataFrame:
     A filter on ``word`` reaches both tables. Each row holds all line numbers of its word and
     document; where those could be too many for one row, use :func:`read_blocks`.
     """
-    entries = read_parquet(spark, f"{index}/entries", _ENTRIES)
+    entries = read_parquet(spark, f"{index}/entries", f"{_ENTRIES}, is_long boolean")
+    # In an older index, which has no partitions, is_long is null.
+    whole = entries.where("is_long IS NOT true AND line_nos IS NOT NULL").drop("is_long")
+    long = entries.where("is_long IS NOT false AND line_nos IS NULL").drop("is_long", "line_nos")
     line_nos = F.flatten(F.sort_array(F.collect_list("line_nos"))).alias("line_nos")
     joined_up = read_blocks(spark, index).groupBy("word", "doc").agg(line_nos)
-    long = entries.where("line_nos IS NULL").drop("line_nos").join(joined_up, ["word", "doc"])
-    return entries.where("line_nos IS NOT NULL").unionByName(long)
+    return whole.unionByName(long.join(joined_up, ["word", "doc"]))

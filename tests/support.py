@@ -7,8 +7,9 @@ import gzip
 import math
 import re
 import string
+import uuid
 from collections import Counter
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from datetime import datetime, timedelta, timezone
 from pathlib import Path
@@ -157,3 +158,20 @@ def written_plans() -> Iterator[list[str]]:
 
     with patch.object(DataFrameWriter, "parquet", recorded):
         yield plans
+
+
+def rows_read(spark, step: Callable[[], object]) -> int:
+    """How many rows Spark's tasks read from files while ``step`` runs."""
+    context, tag = spark.sparkContext, uuid.uuid4().hex
+    context.addJobTag(tag)
+    try:
+        step()
+    finally:
+        context.removeJobTag(tag)
+    engine = context._jsc.sc()
+    engine.listenerBus().waitUntilEmpty()
+    jobs = map(context.statusTracker().getJobInfo, engine.statusTracker().getJobIdsForTag(tag))
+    stages = {stage for job in jobs for stage in job.stageIds}
+    # Spark forgets skipped stages first, and those have read nothing.
+    known = filter(context.statusTracker().getStageInfo, stages)
+    return sum(engine.statusStore().lastStageAttempt(stage).inputRecords() for stage in known)
