@@ -19,7 +19,9 @@ def tf_idf_keywords(doc_counts: DataFrame, k: int = 20) -> DataFrame:
     """
     doc_counts = materialize(doc_counts)
     score = F.col("cnt") * F.ln(number_of_docs(doc_counts) / F.col("doc_cnt"))
-    scored = join_lookup(doc_counts, doc_frequencies(doc_counts), "word").withColumn("score", score)
+    # doc_cnt is each word's number of rows, so the join need not count them again for hot words.
+    joined = join_lookup(doc_counts, doc_frequencies(doc_counts), "word", sizes="doc_cnt")
+    scored = joined.withColumn("score", score)
     ranked = first_rows(scored, [F.round("score", 8).desc(), "word"], k, ["doc"])
     return ranked.select("doc", "rank", "word", "cnt", "doc_cnt", "score")
 
